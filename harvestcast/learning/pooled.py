@@ -1,0 +1,70 @@
+"""One model per target that all markets share, fitted by an MLlib regressor."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from harvestcast.columns import DAY_KEY
+from harvestcast.config import BoostingConfig
+from harvestcast.operators.imputation import filled_array, pooled_medians
+from harvestcast.session import cached, run_together
+from harvestcast.sources.datasets import empty_dataset
+
+FORECAST_SCHEMA = "market_id bigint, date date, target string, actual double, prediction double"
+ROWS_PER_TASK = 10_000
+
+
+def boosted_trees(config: BoostingConfig = BoostingConfig()) -> GBTRegressor:
+    """MLlib's boosted trees with the given settings; they have no L2 term."""
+    return GBTRegressor(
+        maxIter=config.trees,
+        maxDepth=config.depth,
+        stepSize=config.learning_rate,
+        subsamplingRate=config.row_share,
+        featureSubsetStrategy=str(float(config.input_share)),
+        seed=config.seed,
+    )
+
+
+def random_forest(trees: int = 30, depth: int = 9, seed: int = 42) -> RandomForestRegressor:
+    """A random forest, with bins fine enough to tell the markets' price levels apart."""
+    return RandomForestRegressor(numTrees=trees, maxDepth=depth, maxBins=64, minInstancesPerNode=5, seed=seed)
+
+
+@dataclass(frozen=True)
+class PooledModel:
+    """The fill value of each input, in input order, and the fitted regressor of each target."""
+
+    fill_values: dict[str, float]
+    regressors: dict[str, Transformer]
+
+    def forecast(self, rows: DataFrame) -> DataFrame:
+        """One row per input row and target, with the `actual` value and the `prediction`."""
+        if not self.regressors:
+            return empty_dataset(rows.sparkSession, FORECAST_SCHEMA)
+        scored = rows.withColumn("features", array_to_vector(filled_array(self.fill_values)))
+        for regressor in self.regressors.values():
+            scored = regressor.transform(scored)
+        cases = (f"struct('{t}' AS target, double(`{t}`) AS actual, `{t}_pred` AS prediction)" for t in self.regressors)
+        return scored.selectExpr(*DAY_KEY, f"inline(array({', '.join(cases)}))")
+
+
+def fit_pooled(train: DataFrame, inputs: Sequence[str], targets: Sequence[str], regressor: Estimator) -> PooledModel:
+    """Fit a copy of `regressor` per target, all at once, with missing inputs at their medians."""
+    medians = {row.input_name: row for row in pooled_medians(train, inputs).collect()}
+    fill_values = {name: medians[name].median_value or 0.0 for name in inputs}
+    row_count = medians[inputs[0]].value_count + medians[inputs[0]].null_count
+    if row_count == 0:
+        return PooledModel(fill_values, {})
+    ordered = train.repartition(math.ceil(row_count / ROWS_PER_TASK), *DAY_KEY).sortWithinPartitions(*DAY_KEY)
+    with cached(ordered.select(array_to_vector(filled_array(fill_values)).alias("features"), *targets)) as examples:
+        copies = [regressor.copy().setParams(labelCol=t, predictionCol=f"{t}_pred") for t in targets]
+        fitted = run_together(train.sparkSession, *(partial(copy.fit, examples) for copy in copies))
+    return PooledModel(fill_values, dict(zip(targets, fitted, strict=True)))
