@@ -1,9 +1,16 @@
 """Next-day produce price forecasting for many markets, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from harvestcast.config import AlarmRule, BoostingConfig, FeatureConfig, ProviderConfig, SplitConfig
 from harvestcast.errors import DataError, ValidationError
 from harvestcast.session import build_session
 
+# Tasks carry the little Python code that they run, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"
 
 __all__ = [

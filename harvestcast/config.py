@@ -118,10 +118,11 @@ class BoostingConfig:
     row_share: float = 0.9
     input_share: float = 0.9
     l2: float = 1.0
+    cuts_per_input: int = 4
     seed: int = 42
 
     def __post_init__(self) -> None:
-        _require(self.trees > 0 and self.depth > 0, "trees and depth must be positive")
+        _require(min(self.trees, self.depth, self.cuts_per_input) > 0, "trees, depth and cuts must be positive")
         shares = (self.learning_rate, self.row_share, self.input_share)
         _require(all(0 < share <= 1 for share in shares), "rate and shares must lie in (0, 1]")
         _require(self.l2 >= 0, "l2 must not be negative")

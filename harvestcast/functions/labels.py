@@ -7,19 +7,14 @@ once per distinct label of a batch.
 import csv
 import io
 import re
-import sys
 import unicodedata
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Tasks carry this module's code with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # How UTF-8 lead bytes of Latin letters, punctuation and Thai look when read as Windows-1252.
 MISREAD_UTF8 = re.compile("Â|Ã|â|à¸|à¹")
 

@@ -6,23 +6,19 @@ in the same stage.
 """
 
 import json
-import sys
 from collections.abc import Sequence
 from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from harvestcast.config import BoostingConfig
 from harvestcast.functions.trees import MODEL_SCHEMA
 from harvestcast.functions.values import number_array
-from harvestcast.learning.boosting import Ensemble, boost
-
-# Tasks carry this module's code with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from harvestcast.learning.boosting import Ensemble, as_lists, as_matrix, boost, predict
+from harvestcast.session import task_count
 
 FIT_KEY = ["market_id", "train_rows", "validation_rows"]
 TASKS_PER_CORE = 4
@@ -34,35 +30,22 @@ def _by_fit(split: DataFrame, inputs: Sequence[str], targets: Sequence[str]) ->
     A fit takes long for its few bytes, by which Spark would size the tasks, so their number is
     set here.
     """
-    spark = split.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(partitions, TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    tasks = task_count(split.sparkSession, TASKS_PER_CORE)
     rows = split.select(
         *FIT_KEY, "date", number_array(inputs).alias("inputs"), number_array(targets).alias("actual")
     )
     return rows.repartitionByRange(tasks, F.desc("train_rows"), "market_id").groupBy(*FIT_KEY)
 
 
-def _matrix(rows: pa.Table, name: str) -> np.ndarray:
-    values = rows[name].combine_chunks().flatten()
-    return values.to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1)
-
-
-def _as_lists(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(0, matrix.size + 1, matrix.shape[-1], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+def _filled(rows: pa.Table, fill_values: np.ndarray) -> np.ndarray:
+    inputs = as_matrix(rows["inputs"])
+    return np.where(np.isfinite(inputs), inputs, fill_values)
 
 
-def _fit(rows: pa.Table, settings: dict) -> tuple[np.ndarray, Ensemble, np.ndarray]:
-    """Fill values, trees and predictions for date-ordered rows, learned from the training rows.
-
-    An input without training values is filled with a constant, on which no tree can split.
-    """
-    train_rows = rows["train_rows"][0].as_py()
-    inputs = np.ma.masked_invalid(_matrix(rows, "inputs"))
-    medians = np.ma.filled(np.ma.median(inputs[:train_rows], axis=0), 0.0)
-    filled = np.where(inputs.mask, medians, inputs.data)
-    return medians, *boost(filled, _matrix(rows, "actual")[:train_rows].T, **settings)
+def _fit(train: pa.Table, config: BoostingConfig) -> tuple[np.ndarray, Ensemble]:
+    """The inputs' medians and the trees. An input without values becomes a constant, never split."""
+    medians = np.ma.filled(np.ma.median(np.ma.masked_invalid(as_matrix(train["inputs"])), axis=0), 0.0)
+    return medians, boost(_filled(train, medians), as_matrix(train["actual"]).T.copy(), config)
 
 
 def forecast_validation(
@@ -72,13 +55,12 @@ def forecast_validation(
 
     A split is identified by its market, `train_rows` and `validation_rows`.
     """
-    settings = asdict(config)
 
     def forecast(group: pa.Table) -> pa.Table:
-        rows = group.sort_by("date")
-        predicted = _as_lists(_fit(rows, settings)[2].T)
-        scored = rows.select([*FIT_KEY, "date", "actual"]).append_column("prediction", predicted)
-        return scored.slice(rows["train_rows"][0].as_py())
+        rows, train_rows = group.sort_by("date"), group["train_rows"][0].as_py()
+        medians, trees = _fit(rows[:train_rows], config)
+        predicted = as_lists(predict(_filled(rows[train_rows:], medians), trees).T)
+        return rows[train_rows:].select([*FIT_KEY, "date", "actual"]).append_column("prediction", predicted)
 
     schema = (
         "market_id bigint, train_rows bigint, validation_rows bigint, date date, "
@@ -93,18 +75,18 @@ def fit_models(
     labelled: DataFrame, inputs: Sequence[str], targets: Sequence[str], config: BoostingConfig = BoostingConfig()
 ) -> DataFrame:
     """One model row per market, fitted on all its labelled rows, with its targets and settings."""
-    settings, inputs, targets = asdict(config), list(inputs), list(targets)
+    inputs, targets = list(inputs), list(targets)
 
     def model_row(group: pa.Table) -> pa.Table:
-        medians, ensemble, _ = _fit(group.sort_by("date"), settings)
-        names = pa.array(np.repeat(targets, settings["trees"]), pa.string())
-        trees = pa.StructArray.from_arrays([names, *map(_as_lists, ensemble)], ["target_name", *ensemble._fields])
+        medians, ensemble = _fit(group.sort_by("date"), config)
+        names = pa.array(targets * config.trees)
+        trees = pa.StructArray.from_arrays([names, *map(as_lists, ensemble)], ["target_name", *ensemble._fields])
         return pa.table(
             {
                 "market_id": group["market_id"][:1],
                 "fitted_rows": group["train_rows"][:1],
                 "feature_columns": [inputs],
-                "fill_values": _as_lists(medians),
+                "fill_values": as_lists(medians),
                 "trees": pa.ListArray.from_arrays([0, len(trees)], trees),
             }
         )
@@ -112,4 +94,4 @@ def fit_models(
     everything = labelled.withColumns({"train_rows": F.col("labelled_rows"), "validation_rows": F.lit(0)})
     schema = f"market_id bigint, fitted_rows bigint, {MODEL_SCHEMA}"
     models = _by_fit(everything, inputs, targets).applyInArrow(model_row, schema)
-    return models.withColumns({"targets": F.lit(targets), "settings": F.lit(json.dumps(settings))})
+    return models.withColumns({"targets": F.lit(targets), "settings": F.lit(json.dumps(asdict(config)))})

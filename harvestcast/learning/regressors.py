@@ -1,4 +1,4 @@
-"""One model per target that all markets share, fitted by an MLlib regressor."""
+"""Any MLlib regressor as the model that all markets share, with one copy per target."""
 
 import math
 from collections.abc import Sequence
@@ -39,7 +39,7 @@ def random_forest(trees: int = 30, depth: int = 9, seed: int = 42) -> RandomFore
 
 
 @dataclass(frozen=True)
-class PooledModel:
+class FittedRegressors:
     """The fill value of each input, in input order, and the fitted regressor of each target."""
 
     fill_values: dict[str, float]
@@ -56,15 +56,15 @@ class PooledModel:
         return scored.selectExpr(*DAY_KEY, f"inline(array({', '.join(cases)}))")
 
 
-def fit_pooled(train: DataFrame, inputs: Sequence[str], targets: Sequence[str], regressor: Estimator) -> PooledModel:
+def fit_regressors(train: DataFrame, inputs: Sequence[str], targets: Sequence[str], regressor: Estimator) -> FittedRegressors:
     """Fit a copy of `regressor` per target, all at once, with missing inputs at their medians."""
     medians = {row.input_name: row for row in pooled_medians(train, inputs).collect()}
     fill_values = {name: medians[name].median_value or 0.0 for name in inputs}
     row_count = medians[inputs[0]].value_count + medians[inputs[0]].null_count
     if row_count == 0:
-        return PooledModel(fill_values, {})
+        return FittedRegressors(fill_values, {})
     ordered = train.repartition(math.ceil(row_count / ROWS_PER_TASK), *DAY_KEY).sortWithinPartitions(*DAY_KEY)
     with cached(ordered.select(array_to_vector(filled_array(fill_values)).alias("features"), *targets)) as examples:
         copies = [regressor.copy().setParams(labelCol=t, predictionCol=f"{t}_pred") for t in targets]
         fitted = run_together(train.sparkSession, *(partial(copy.fit, examples) for copy in copies))
-    return PooledModel(fill_values, dict(zip(targets, fitted, strict=True)))
+    return FittedRegressors(fill_values, dict(zip(targets, fitted, strict=True)))

@@ -1,0 +1,167 @@
+"""One boosted-tree model per target that all markets share.
+
+The rows stay cached on the executors. In each pass they add up their residuals beside every
+candidate cut, and only those sums, whose size is fixed by the settings, are brought together.
+
+A tree needs one pass per level. To spare most of them, all targets share the passes and trees
+overlap: each pass starts one tree and deepens the unfinished ones. Upper splits thus follow
+residuals that are a few trees old, while the lowest splits and all leaves use current ones. That
+takes `trees + depth - 1` passes, where MLlib takes `trees * depth` for every target.
+"""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import batched
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, Broadcast, StorageLevel
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from harvestcast.columns import DAY_KEY
+from harvestcast.config import BoostingConfig
+from harvestcast.functions.values import number_array
+from harvestcast.learning.boosting import (
+    Cuts,
+    Ensemble,
+    as_lists,
+    as_matrix,
+    blank_ensemble,
+    choose_splits,
+    draw_cuts,
+    left_of_cuts,
+    left_sums,
+    node_of,
+    predict,
+)
+from harvestcast.operators.imputation import filled_array, pooled_quantiles
+from harvestcast.session import task_count
+
+QUANTILE_STEPS = 512
+BLOCK_ROWS = 1_024
+TREES_PER_RECACHE = 12
+SUMS_PER_MERGE = 32
+
+# Some training rows: their inputs, their residuals by target, and a random number for each.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+class Growing(NamedTuple):
+    """An unfinished tree: the level that it needs next, its cuts, and an odd number to draw rows."""
+
+    level: int
+    cuts: Cuts
+    multiplier: np.uint64
+
+
+def _to_blocks(rows: Iterable[Row], mean: np.ndarray) -> Iterator[Block]:
+    for batch in batched(rows, BLOCK_ROWS):
+        inputs, labels, lots = map(np.array, zip(*batch, strict=True))
+        yield inputs, labels.T - mean, lots.astype(np.uint64)
+
+
+def _subtract(block: Block, trees: Broadcast) -> Block:
+    inputs, residual, lots = block
+    return inputs, residual - predict(inputs, Ensemble(*trees.value)), lots
+
+
+def _block_sums(block: Block, recent: Ensemble, growing: list[Growing], row_share: float) -> np.ndarray:
+    """The sums for the next level of each growing tree, which are the last of the `recent` ones."""
+    inputs, residual, lots = block
+    finished = len(recent.leaf) - len(growing)
+    residual = residual - predict(inputs, recent.part(0, finished))
+    sums = []
+    for tree, (level, cuts, multiplier) in enumerate(growing, finished):
+        sampled = lots * multiplier / 2.0**64 <= row_share
+        node = node_of(inputs, recent, tree, level)
+        sums.append(left_sums(left_of_cuts(inputs, cuts), node, 2**level, residual, sampled))
+    return np.concatenate(sums, axis=None)
+
+
+def _grow_trees(blocks: RDD, quantiles: np.ndarray, targets: int, config: BoostingConfig) -> Ensemble:
+    """Run the passes. Finished trees are folded into the cached residuals every so often."""
+    model, random = blank_ensemble(targets, config), np.random.default_rng(config.seed)
+    merge_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), SUMS_PER_MERGE)))
+    cached, folded, growing = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], 0, []
+    try:
+        for step in range(config.trees + config.depth - 1):
+            if step < config.trees:
+                multiplier = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
+                growing.append(Growing(0, draw_cuts(random, quantiles, config), multiplier))
+            finished = step - growing[0].level
+            if finished - folded == TREES_PER_RECACHE:
+                fold = partial(_subtract, trees=blocks.context.broadcast(tuple(model.part(folded, finished))))
+                cached.append(cached[-1].map(fold).persist(StorageLevel.MEMORY_AND_DISK))
+                folded = finished
+            measure = partial(
+                _block_sums, recent=model.part(folded, step + 1), growing=growing, row_share=config.row_share
+            )
+            sums = cached[-1].map(measure).treeReduce(np.add, merge_depth)
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
+            for level, cuts, _ in growing:
+                own, sums = np.split(sums, [2 * targets * 2**level * len(cuts.threshold)])
+                choose_splits(model, step - level, own.reshape(2, targets, 2**level, -1), cuts, config)
+            growing = [tree._replace(level=tree.level + 1) for tree in growing if tree.level + 1 < config.depth]
+    finally:
+        for stage in cached:
+            stage.unpersist()
+    return model
+
+
+@dataclass(frozen=True)
+class SharedTrees:
+    """A fitted model. Its size depends on the settings alone, so tasks can each carry a copy."""
+
+    fill_values: dict[str, float]
+    targets: list[str]
+    trees: Ensemble
+
+    def staged_forecast(self, rows: DataFrame, tree_counts: Sequence[int], keep: Sequence[str]) -> DataFrame:
+        """The `keep` columns with `actual` and `prediction`, per target and rising `tree_count`."""
+        stages = [self.trees.part(*bounds) for bounds in zip([0, *tree_counts], tree_counts, strict=False)]
+
+        @F.arrow_udf("array<double>")
+        def staged_sums(inputs: pa.Array) -> pa.Array:
+            matrix = as_matrix(inputs)
+            staged = np.cumsum([predict(matrix, stage) for stage in stages], axis=0)
+            return as_lists(staged.reshape(-1, len(matrix)).T)
+
+        predicted = F.posexplode_outer(staged_sums(filled_array(self.fill_values))).alias("place", "prediction")
+        stage, target = (F.expr(f"int(place {operator} {len(self.targets)})") for operator in ("div", "%"))
+        return rows.select(*keep, number_array(self.targets).alias("actuals"), predicted).select(
+            *keep,
+            F.get(F.lit(self.targets), target).alias("target"),
+            F.get(F.lit(list(tree_counts)), stage).alias("tree_count"),
+            F.get("actuals", target).alias("actual"),
+            "prediction",
+        )
+
+    def forecast(self, rows: DataFrame) -> DataFrame:
+        """One row per input row and target, with the `actual` value and the `prediction`."""
+        return self.staged_forecast(rows, [len(self.trees.leaf)], DAY_KEY).drop("tree_count")
+
+
+def fit_shared(
+    train: DataFrame, inputs: Sequence[str], targets: Sequence[str], config: BoostingConfig = BoostingConfig()
+) -> SharedTrees:
+    """Fit every target's trees on all the rows together, with missing inputs at their medians."""
+    sketched = dict(pooled_quantiles(train, inputs, QUANTILE_STEPS).collect())
+    quantiles = np.array([sketched.get(name) or [0.0] * (QUANTILE_STEPS + 1) for name in inputs])
+    fill_values = dict(zip(inputs, quantiles[:, QUANTILE_STEPS // 2].tolist(), strict=True))
+    row_count, *means = train.agg(F.count("*"), *map(F.avg, targets)).first()
+    if row_count == 0:
+        return SharedTrees(fill_values, list(targets), blank_ensemble(len(targets), config))
+
+    mean = np.array(means)[:, None]
+    tasks = min(math.ceil(row_count / BLOCK_ROWS), task_count(train.sparkSession))
+    ordered = train.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
+    examples = ordered.select(filled_array(fill_values), number_array(targets), F.xxhash64(*DAY_KEY))
+    blocks = examples.toDF("inputs", "labels", "lot").rdd.mapPartitions(partial(_to_blocks, mean=mean))
+    trees = _grow_trees(blocks, quantiles, len(targets), config)
+    trees.leaf[0] += mean
+    return SharedTrees(fill_values, list(targets), trees)

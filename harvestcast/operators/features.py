@@ -5,6 +5,7 @@ time its rows meet in one task.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,6 +95,19 @@ def newest_days(features: DataFrame, lookback_days: int) -> DataFrame:
     return features.withColumn("row_id", F.row_number().over(market.orderBy("date")).cast("bigint") - 1)
 
 
+def since(features: DataFrame, first_day: date) -> DataFrame:
+    """The rows from a day on, phrased so that a scan skips the partitions of earlier months."""
+    months = F.col("year") * 12 + F.col("month") >= first_day.year * 12 + first_day.month
+    return features.where(months & (F.col("date") >= first_day))
+
+
+def known_before(features: DataFrame, day: date, config: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """The rows before a day, with the targets that fall on or after it still unknown."""
+    settled = F.date_add("date", config.horizon) < day
+    earlier = features.where(F.col("date") < day)
+    return earlier.withColumns({target: F.when(settled, F.col(target)) for target in config.targets})
+
+
 def without_targets(features: DataFrame) -> DataFrame:
     """The rows without any column that looks into the future."""
     return features.drop(*(name for name in features.columns if name.startswith(TARGET_PREFIX)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from harvestcast.columns import DAY_KEY, OVERALL
 from harvestcast.config import BoostingConfig, FeatureConfig, SplitConfig
-from harvestcast.learning import backtest, per_market, pooled
+from harvestcast.learning import backtest, per_market, regressors, shared
 from harvestcast.operators import evaluation, splits
 from harvestcast.operators.features import newest_days, without_targets
 from harvestcast.plans.features import flat_features
@@ -164,6 +164,33 @@ def score_with_saved_model(
         return replace_dataset(forecasts, f"{output}/saved_model_forecasts")
 
 
+def holdout_forecasts(
+    spark: SparkSession,
+    data_dir: str | None,
+    output_dir: str | None = None,
+    features_dir: str | None = None,
+    targets: Sequence[str] = (),
+    config: FeatureConfig = FeatureConfig(),
+    split: SplitConfig = SplitConfig(),
+    boosting: BoostingConfig = BoostingConfig(),
+    regressor: Estimator | None = None,
+) -> DataFrame:
+    """Fit one model per target across all markets, and forecast the holdout days.
+
+    The models are boosted trees, unless an MLlib `regressor` is given to take their place.
+    """
+    with Scratch(spark) as scratch:
+        data = TrainingSet.of(scratch, flat_features(spark, data_dir, config, features_dir), targets)
+        rows = splits.holdout_split(data.labelled, split)
+        train = rows.where("role = 'train'")
+        if regressor is None:
+            model = shared.fit_shared(train, data.inputs, data.targets, boosting)
+        else:
+            model = regressors.fit_regressors(train, data.inputs, data.targets, regressor)
+        forecasts = model.forecast(rows.where("role = 'validation'"))
+        return replace_dataset(forecasts, f"{output_folder(spark, output_dir)}/holdout_forecasts")
+
+
 def single_target_forest(
     spark: SparkSession,
     data_dir: str | None,
@@ -174,15 +201,31 @@ def single_target_forest(
     split: SplitConfig = SplitConfig(),
     regressor: Estimator | None = None,
 ) -> DataFrame:
-    """Forecast the holdout days with an MLlib regressor that all markets share, by default a forest.
+    """Forecast one target's holdout days with a random forest, or with another MLlib regressor.
 
     Targets that aren't requested are no inputs either. With several, `target` tells them apart.
     """
-    regressor = regressor or pooled.random_forest()
+    regressor = regressor or regressors.random_forest()
+    forecasts = holdout_forecasts(spark, data_dir, output_dir, features_dir, targets, config, split, regressor=regressor)
+    return forecasts.drop("target") if len(targets) == 1 else forecasts
+
+
+def boosting_error_curve(
+    spark: SparkSession,
+    data_dir: str | None,
+    output_dir: str | None = None,
+    features_dir: str | None = None,
+    targets: Sequence[str] = (),
+    every: int = 25,
+    config: FeatureConfig = FeatureConfig(),
+    split: SplitConfig = SplitConfig(),
+    boosting: BoostingConfig = BoostingConfig(),
+) -> DataFrame:
+    """Track the shared models' training and validation error as trees are added, `every` at a time."""
+    tree_counts = [*range(every, boosting.trees, every), boosting.trees]
     with Scratch(spark) as scratch:
         data = TrainingSet.of(scratch, flat_features(spark, data_dir, config, features_dir), targets)
         rows = splits.holdout_split(data.labelled, split)
-        model = pooled.fit_pooled(rows.where("role = 'train'"), data.inputs, data.targets, regressor)
-        forecasts = model.forecast(rows.where("role = 'validation'"))
-        stored = replace_dataset(forecasts, f"{output_folder(spark, output_dir)}/regressor_forecasts")
-    return stored.drop("target") if len(data.targets) == 1 else stored
+        model = shared.fit_shared(rows.where("role = 'train'"), data.inputs, data.targets, boosting)
+        curve = evaluation.error_curve(model.staged_forecast(rows, tree_counts, ["role"]))
+        return write_report(curve, output_folder(spark, output_dir), "error_curve")

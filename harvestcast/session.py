@@ -46,6 +46,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return apply_defaults((builder.master(master) if master else builder).getOrCreate())
 
 
+def task_count(spark: SparkSession, per_core: int = 1) -> int:
+    """Tasks for a stage that is heavy for its bytes: some per core, or the shuffle partitions."""
+    return max(per_core * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

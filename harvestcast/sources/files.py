@@ -28,6 +28,9 @@ class Location:
     def child_count(self) -> int:
         return len(self._system.listStatus(self._path)) if self.exists() else 0
 
+    def child_names(self) -> list[str]:
+        return [child.getPath().getName() for child in self._system.listStatus(self._path)] if self.exists() else []
+
     def qualified(self) -> str:
         """The absolute path, with its scheme and host."""
         return self._system.makeQualified(self._path).toString()
