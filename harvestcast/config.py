@@ -110,7 +110,11 @@ class SplitConfig:
 
 @dataclass(frozen=True)
 class BoostingConfig:
-    """Squared-error boosted trees. The shares say how many rows and inputs each tree sees."""
+    """Squared-error boosted trees.
+
+    The shares say how many rows and inputs each tree sees. Those inputs divide `cuts_per_tree`
+    candidate thresholds among them, which are drawn anew for every tree.
+    """
 
     trees: int = 300
     depth: int = 6
@@ -118,11 +122,11 @@ class BoostingConfig:
     row_share: float = 0.9
     input_share: float = 0.9
     l2: float = 1.0
-    cuts_per_input: int = 4
+    cuts_per_tree: int = 288
     seed: int = 42
 
     def __post_init__(self) -> None:
-        _require(min(self.trees, self.depth, self.cuts_per_input) > 0, "trees, depth and cuts must be positive")
+        _require(min(self.trees, self.depth, self.cuts_per_tree) > 0, "trees, depth and cuts must be positive")
         shares = (self.learning_rate, self.row_share, self.input_share)
         _require(all(0 < share <= 1 for share in shares), "rate and shares must lie in (0, 1]")
         _require(self.l2 >= 0, "l2 must not be negative")

@@ -8,9 +8,7 @@ shape then becomes null on its own, without taking its document with it.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from harvestcast.functions.values import let
-
-BYTE_ORDER_MARK = "\ufeff"
+from harvestcast.functions.values import let, strip_byte_order_mark
 
 # From the previous match, step over strings and other text to the next bare NaN or Infinity.
 BARE_NON_NUMBER = r'\G((?:[^"NI-]++|-(?![NI])|"(?:[^"\\]++|\\.)*+")*+)(?:NaN|-?Infinity)'
@@ -18,11 +16,6 @@ BARE_NON_NUMBER = r'\G((?:[^"NI-]++|-(?![NI])|"(?:[^"\\]++|\\.)*+")*+)(?:NaN|-?I
 STRING_OR_INTEGER = r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23]\d),0\))\z"
 
 
-def strip_byte_order_mark(text: Column) -> Column:
-    """The text without one leading byte order mark."""
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-
-
 def _null_non_numbers(text: Column) -> Column:
     suspect = text.contains("NaN") | text.contains("Infinity")
     return F.when(suspect, F.regexp_replace(text, BARE_NON_NUMBER, "$1null")).otherwise(text)

@@ -1,73 +1,42 @@
-"""Label text: encoding repair, Unicode normalisation, series keys and CSV name pairs.
+"""Label text: encoding repair, Unicode normalisation and series keys, all inside the JVM."""
 
-Spark has neither NFKC nor Windows-1252, so these few steps run in Python, on Arrow batches and
-once per distinct label of a batch.
-"""
-
-import csv
-import io
-import re
-import unicodedata
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # How UTF-8 lead bytes of Latin letters, punctuation and Thai look when read as Windows-1252.
-MISREAD_UTF8 = re.compile("Â|Ã|â|à¸|à¹")
-
-
-def repair(text: str) -> str:
-    """Undo one misreading of UTF-8 as Windows-1252; other text stays as it is."""
-    try:
-        return text.encode("cp1252").decode("utf-8") if MISREAD_UTF8.search(text) else text
-    except UnicodeError:
-        return text
-
+MISREAD_UTF8 = "Â|Ã|â|à¸|à¹"
+# Unicode white space, and the four ASCII separators.
+WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]+"
+# Spark has no normalisation function, but ships ICU for its collations.
+NORMALIZER = "com.ibm.icu.text.Normalizer"
 
-def clean(text: str) -> str | None:
-    """Repair, apply NFKC and collapse white space; None if nothing is left."""
-    return " ".join(unicodedata.normalize("NFKC", repair(text)).split()) or None
+# Windows-1252 is Latin-1 with printable characters in place of most controls from 0x80 to 0x9f.
+WINDOWS_EXTRAS = bytes(range(0x80, 0xA0)).decode("cp1252", errors="ignore")
+LATIN1_CONTROLS = WINDOWS_EXTRAS.encode("cp1252").decode("latin-1")
+OUTSIDE_WINDOWS = rf"[^\x00-\x7f\xa0-\xff{WINDOWS_EXTRAS}]"
 
 
-def _per_distinct(texts: pa.Array, change: Callable[[str], str | None]) -> pa.Array:
-    encoded = texts.dictionary_encode()
-    changed = pa.array(map(change, encoded.dictionary.to_pylist()), pa.string())
-    return changed.take(encoded.indices)
-
-
-@F.arrow_udf(T.StringType())
-def repair_encoding(texts: pa.Array) -> pa.Array:
-    """Column form of `repair`."""
-    return _per_distinct(texts, repair)
-
-
-@F.arrow_udf(T.StringType())
-def clean_label(texts: pa.Array) -> pa.Array:
-    """Column form of `clean`."""
-    return _per_distinct(texts, clean)
+def repair_encoding(text: Column) -> Column:
+    """Undo one misreading of UTF-8 as Windows-1252; other text stays as it is."""
+    misread = text.rlike(MISREAD_UTF8) & ~text.rlike(OUTSIDE_WINDOWS)
+    original = F.encode(F.translate(text, WINDOWS_EXTRAS, LATIN1_CONTROLS), "ISO-8859-1").cast("string")
+    return F.coalesce(F.when(misread, F.try_validate_utf8(original)), text)
 
 
-@F.arrow_udf(T.ArrayType(T.ArrayType(T.StringType())))
-def name_pairs(files: pa.Array) -> pa.Array:
-    """The cleaned [thai_name, english_name] of every record of a CSV text, in file order."""
-    csv.field_size_limit(2**31 - 1)
+def _normalised(text: Column) -> Column:
+    present = F.coalesce(repair_encoding(text), F.lit(""))
+    return F.reflect(F.lit(NORMALIZER), F.lit("compose"), present, F.lit(True))
 
-    def pairs(text: str) -> list[list[str | None]]:
-        records = csv.DictReader(io.StringIO(text.removeprefix("\ufeff"), newline=""))
-        return [
-            [clean(record.get(column) or "") for column in ("thai_name", "english_name")]
-            for record in records
-        ]
 
-    texts = files.fill_null("").to_pylist()
-    return pa.array(map(pairs, texts), pa.list_(pa.list_(pa.string())))
+def clean_label(label: Column | str) -> Column:
+    """Repair, apply NFKC and collapse white space; null if nothing is left."""
+    text = F.col(label) if isinstance(label, str) else label
+    collapsed = F.trim(F.regexp_replace(_normalised(text), WHITE_SPACE, " "))
+    return F.get(F.array_remove(F.array(collapsed), ""), 0)
 
 
-def series_key(name: Column | str) -> Column:
+def series_key(name: Column) -> Column:
     """A machine-friendly key for a product name: 'Long Bean*' gives long_bean."""
-    ascii_only = F.lower(F.regexp_replace(clean_label(name), r"[^\x00-\x7f]+", ""))
-    words = F.regexp_extract_all(ascii_only, F.lit("[a-z0-9]+"), 0)
-    return F.when(F.size(words) > 0, F.array_join(words, "_")).otherwise("unnamed")
+    ascii_only = F.lower(F.regexp_replace(_normalised(name), r"[^\x00-\x7f]+", ""))
+    words = F.array_join(F.regexp_extract_all(ascii_only, F.lit("[a-z0-9]+"), 0), "_")
+    return F.regexp_replace(words, r"\A\z", "unnamed")

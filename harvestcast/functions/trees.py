@@ -50,7 +50,7 @@ def predictions(record: Column) -> Column:
         return F.transform(
             "feature_columns",
             lambda name, place: F.coalesce(
-                F.try_element_at(values, name), finite(F.get("fill_values", place))
+                finite(F.try_element_at(values, name)), finite(F.get("fill_values", place))
             ),
         )
 

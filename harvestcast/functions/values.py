@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+BYTE_ORDER_MARK = "\N{BOM}"
 
 # Accepted spellings of numbers, days and times.
 NUMBER = r"\A *-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)? *\z"
@@ -36,7 +37,12 @@ def finite(value: Column | str) -> Column:
 
 def number_array(columns: Iterable[str]) -> Column:
     """The given columns as one array of doubles."""
-    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})")
+    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})").cast("array<double>")
+
+
+def strip_byte_order_mark(text: Column) -> Column:
+    """The text without one leading byte order mark."""
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def parse_number(text: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from harvestcast.config import BoostingConfig
+from harvestcast.errors import DataError
 from harvestcast.functions.trees import MODEL_SCHEMA
 from harvestcast.functions.values import number_array
 from harvestcast.learning.boosting import Ensemble, as_lists, as_matrix, boost, predict
@@ -37,15 +38,15 @@ def _by_fit(split: DataFrame, inputs: Sequence[str], targets: Sequence[str]) ->
     return rows.repartitionByRange(tasks, F.desc("train_rows"), "market_id").groupBy(*FIT_KEY)
 
 
-def _filled(rows: pa.Table, fill_values: np.ndarray) -> np.ndarray:
-    inputs = as_matrix(rows["inputs"])
+def _filled(inputs: np.ndarray, fill_values: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(inputs), inputs, fill_values)
 
 
 def _fit(train: pa.Table, config: BoostingConfig) -> tuple[np.ndarray, Ensemble]:
     """The inputs' medians and the trees. An input without values becomes a constant, never split."""
-    medians = np.ma.filled(np.ma.median(np.ma.masked_invalid(as_matrix(train["inputs"])), axis=0), 0.0)
-    return medians, boost(_filled(train, medians), as_matrix(train["actual"]).T.copy(), config)
+    inputs = as_matrix(train["inputs"])
+    medians = np.ma.filled(np.ma.median(np.ma.masked_invalid(inputs), axis=0), 0.0)
+    return medians, boost(_filled(inputs, medians), as_matrix(train["actual"]).T.copy(), config)
 
 
 def forecast_validation(
@@ -59,8 +60,9 @@ def forecast_validation(
     def forecast(group: pa.Table) -> pa.Table:
         rows, train_rows = group.sort_by("date"), group["train_rows"][0].as_py()
         medians, trees = _fit(rows[:train_rows], config)
-        predicted = as_lists(predict(_filled(rows[train_rows:], medians), trees).T)
-        return rows[train_rows:].select([*FIT_KEY, "date", "actual"]).append_column("prediction", predicted)
+        validation = rows[train_rows:]
+        predicted = as_lists(predict(_filled(as_matrix(validation["inputs"]), medians), trees).T)
+        return validation.select([*FIT_KEY, "date", "actual"]).append_column("prediction", predicted)
 
     schema = (
         "market_id bigint, train_rows bigint, validation_rows bigint, date date, "
@@ -95,3 +97,32 @@ def fit_models(
     schema = f"market_id bigint, fitted_rows bigint, {MODEL_SCHEMA}"
     models = _by_fit(everything, inputs, targets).applyInArrow(model_row, schema)
     return models.withColumns({"targets": F.lit(targets), "settings": F.lit(json.dumps(asdict(config)))})
+
+
+def score_days(days: DataFrame, models: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Score feature rows with models from `fit_models`: the `keep` columns and a `predictions` map.
+
+    These models have thousands of trees, so each meets its market's days once, instead of being
+    joined onto every row. Fails if the rows lack an input that a model names.
+    """
+    inputs = sorted(row[0] for row in models.select(F.explode("feature_columns")).distinct().collect())
+    if absent := sorted(set(inputs) - set(days.columns)):
+        raise DataError(f"The rows to score lack these model inputs: {', '.join(absent)}.")
+    kept = ["market_id", *keep]
+
+    def score(rows: pa.Table, model: pa.Table) -> pa.Table:
+        scores = []
+        if rows.num_rows and model.num_rows:
+            trees = model["trees"][0].values
+            targets = trees.field("target_name").unique().to_pylist()
+            shape = len(trees) // len(targets), len(targets), -1
+            ensemble = Ensemble(*(as_matrix(trees.field(name)).reshape(shape) for name in Ensemble._fields))
+            stored_order = [inputs.index(name) for name in model["feature_columns"][0].as_py()]
+            values = _filled(as_matrix(rows["inputs"]).take(stored_order, axis=1), as_matrix(model["fill_values"]))
+            scores = [list(zip(targets, row, strict=True)) for row in predict(values, ensemble).T.tolist()]
+        as_maps = pa.array(scores, pa.map_(pa.string(), pa.float64()))
+        return rows[: len(scores)].select(kept).append_column("predictions", as_maps)
+
+    packed = days.select(*kept, number_array(inputs).alias("inputs"))
+    schema = f"{packed.select(*kept).schema.toNullable().toDDL()}, predictions map<string, double>"
+    return packed.groupBy("market_id").cogroup(models.groupBy("market_id")).applyInArrow(score, schema)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from harvestcast.columns import RUN_KEY, TRACKED_KEYS, prediction_column, target_column
 from harvestcast.functions.json_text import parse_document
 from harvestcast.functions.values import finite, parse_number, utc_text
+from harvestcast.operators.joins import look_up
 
 RUN_COUNTS = ["manifest_rows", "output_files", "prediction_rows", "malformed_lines"]
 
@@ -128,7 +129,7 @@ def replace_runs(stored: DataFrame, curated: DataFrame) -> DataFrame:
 def with_is_latest(predictions: DataFrame) -> DataFrame:
     """Mark the rows of each market's newest run."""
     newest = predictions.groupBy("market_id").agg(F.max("run_date").alias("newest_run"))
-    return predictions.join(newest, "market_id").select(*predictions.columns, F.expr("run_date = newest_run AS is_latest"))
+    return look_up(predictions, newest, "market_id").select(*predictions.columns, F.expr("run_date = newest_run AS is_latest"))
 
 
 def latest_run(predictions: DataFrame) -> DataFrame:

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestcast.columns import PRICE_PREFIX, SERIES_KEY
-from harvestcast.functions.labels import name_pairs, series_key
+from harvestcast.functions.csv_text import csv_fields, csv_records
+from harvestcast.functions.labels import clean_label, series_key
+from harvestcast.functions.values import add_once, strip_byte_order_mark
+from harvestcast.operators.joins import look_up
 
 # Dictionary kinds and the label that each translates.
 LABEL_OF_KIND = {
@@ -30,12 +33,19 @@ def name_dictionary(mapping_files: DataFrame) -> DataFrame:
     """One entry per kind and name. Own files beat built-in ones; then later files and rows win."""
     name = F.lower("file_name")
     kind = F.coalesce(*(F.when(name.contains(k), k) for k in ("category", "group", "unit")), F.lit("product"))
-    records = mapping_files.where(F.col("file_name").endswith(".csv")).select(
-        "file_name", "is_builtin", F.posexplode_outer(name_pairs("file_text")).alias("record_no", "pair")
+    files = mapping_files.where(F.col("file_name").endswith(".csv"))
+    records = (
+        add_once(files, "records", csv_records(strip_byte_order_mark(F.col("file_text"))))
+        .withColumn("header", csv_fields(F.get("records", 0)))
+        .select("file_name", "is_builtin", "header", F.posexplode("records").alias("record_no", "record"))
+        .where("record_no > 0")
+        .withColumn("fields", csv_fields(F.col("record")))
     )
-    entries = records.withColumns(
-        {"kind": kind, "thai_name": F.get("pair", 0), "english_name": F.get("pair", 1)}
-    ).dropna(subset=["thai_name", "english_name"])
+    names = {
+        column: clean_label(F.get("fields", F.array_position("header", column).cast("int") - 1))
+        for column in ("thai_name", "english_name")
+    }
+    entries = records.withColumns({"kind": kind, **names}).dropna(subset=list(names))
     precedence = F.struct(~F.col("is_builtin"), "file_name", "record_no", "english_name")
     return (
         entries.groupBy("kind", "thai_name")
@@ -50,12 +60,12 @@ def resolve_products(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
     All four lookups join the same relation, so Spark builds it once and broadcasts it only while
     its size allows.
     """
-    lookup = dictionary.groupBy("thai_name").agg(
+    by_name = dictionary.groupBy("thai_name").agg(
         F.map_from_entries(F.collect_list(F.struct("kind", "english_name"))).alias("english")
     )
     for kind, label in LABEL_OF_KIND.items():
         documents = (
-            documents.join(lookup.withColumnRenamed("thai_name", f"{label}_th"), f"{label}_th", "left")
+            look_up(documents, by_name.withColumnRenamed("thai_name", f"{label}_th"), f"{label}_th", "left")
             .withColumn(f"{label}_en", F.try_element_at("english", F.lit(kind)))
             .drop("english")
         )
@@ -78,7 +88,7 @@ def untranslated_names(documents: DataFrame, dictionary: DataFrame) -> DataFrame
 
 def mapped_keys(dictionary: DataFrame) -> DataFrame:
     """The distinct series `key` of the dictionary's products."""
-    return dictionary.where("kind = 'product'").select(series_key("english_name").alias("key")).distinct()
+    return dictionary.where("kind = 'product'").select(series_key(F.col("english_name")).alias("key")).distinct()
 
 
 def expected_series(clean_prices: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ def scan_documents(files: DataFrame) -> DataFrame:
     return add_once(files, "envelope", envelope).select(
         "source_key",
         "market_id",
+        "landed_at",
         status.otherwise("other").alias("status"),
         F.when(is_known, parse_time(F.col("envelope.fetched_at_utc"))).alias("fetched_at_utc"),
         json_string(F.col("envelope.request.params.product_id")).alias("requested_product_id"),
@@ -89,7 +90,7 @@ def label_spellings(scanned: DataFrame) -> DataFrame:
         "field",
         "raw_text",
         clean_label("raw_text").alias("clean_text"),
-        (repair_encoding("raw_text") != F.col("raw_text")).alias("was_repaired"),
+        (repair_encoding(F.col("raw_text")) != F.col("raw_text")).alias("was_repaired"),
         "document_count",
     )
 

@@ -37,7 +37,7 @@ def current_prices(history: DataFrame) -> DataFrame:
     keyed = history.withColumnRenamed("obs_date", "date").where(
         "market_id IS NOT NULL AND product_id IS NOT NULL AND date IS NOT NULL"
     )
-    winners = latest_fetch(keyed, PRICE_KEY, ["quote_id"], ["product_key", "price_min", "price_max"])
+    winners = latest_fetch(keyed, [*DAY_KEY, "product_id"], ["quote_id"], ["product_key", "price_min", "price_max"])
     bounds = winners.withColumns({name: finite(name) for name in ("price_min", "price_max")})
     return documents.with_mid_and_spread(bounds).select(
         *PRICE_KEY, "product_key", *PRICE_VALUES, "source_record_count", "fetched_at_utc"

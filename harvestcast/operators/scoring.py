@@ -17,6 +17,7 @@ from harvestcast.functions.json_text import parse_document
 from harvestcast.functions.trees import MODEL_COLUMNS, predictions, record_of
 from harvestcast.functions.values import add_once, parse_day, parse_number
 from harvestcast.operators.evaluation import error_metrics
+from harvestcast.operators.joins import look_up
 
 APPROVED = "Approved"
 REJECTED = "Rejected"
@@ -86,13 +87,13 @@ def unscored_requests(requests: DataFrame, versions: DataFrame, inputs: Sequence
     """The requests that are rejected or whose market has no approved model, with the reason."""
     served = versions.where(F.col("approval_status") == APPROVED).select("market_id", F.lit(True).alias("served"))
     reason = F.coalesce("reason", F.when(F.col("served").isNull(), "no_approved_model"))
-    judged = read_requests(requests, inputs).join(served.distinct(), "market_id", "left")
+    judged = look_up(read_requests(requests, inputs), served.distinct(), "market_id", "left")
     return judged.select(*REQUEST_COLUMNS, reason.alias("reason")).dropna(subset="reason")
 
 
 def score(records: DataFrame, models: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Join records with their market's models and add `predictions`, a map from target to value."""
-    joined = records.join(models, "market_id")
+    joined = look_up(records, models, "market_id")
     return add_once(joined, "predictions", predictions(record_of(inputs))).drop(*MODEL_COLUMNS)
 
 
@@ -109,18 +110,12 @@ def response_lines(scored: DataFrame) -> DataFrame:
     return scored.groupBy(*REQUEST_COLUMNS).agg(line.alias("line"))
 
 
-def evaluate_models(
-    validation: DataFrame, models: DataFrame, inputs: Sequence[str], targets: Sequence[str]
-) -> DataFrame:
-    """The errors of every model on its market's validation rows, per target and overall."""
-    outcomes = [F.struct(F.lit(target).alias("target"), F.col(target).alias("actual")) for target in targets]
-    scored = (
-        score(validation, models, inputs)
-        .select("*", F.inline(F.array(*outcomes)))
-        .withColumn("prediction", F.try_element_at("predictions", F.col("target")))
-    )
-    model_key = [name for name in models.columns if name not in MODEL_COLUMNS]
-    return error_metrics(scored, [*model_key, "train_rows", "validation_rows"])
+def model_errors(scored: DataFrame, model_key: Sequence[str], targets: Sequence[str]) -> DataFrame:
+    """Each model's errors on its scored validation rows, per target and overall."""
+    outcomes = [F.struct(F.lit(t).alias("target"), F.col(t).cast("double").alias("actual")) for t in targets]
+    by_target = scored.select("*", F.inline(F.array(*outcomes)))
+    paired = by_target.withColumn("prediction", F.try_element_at("predictions", F.col("target")))
+    return error_metrics(paired, [*model_key, "train_rows", "validation_rows"])
 
 
 def recursive_forecast(

@@ -19,6 +19,7 @@ from harvestcast.columns import (
 )
 from harvestcast.config import FeatureConfig
 from harvestcast.functions.series import DailyWindow, day_numbers, missing_flag, month_windows
+from harvestcast.operators.joins import look_up
 
 PER_SERIES = DailyWindow(SERIES_KEY)
 
@@ -41,17 +42,29 @@ def series_values(prices: DataFrame, weather: DataFrame) -> DataFrame:
     return by_key.unionByName(weather.unpivot(DAY_KEY, list(MEASURES), "series", "raw_value"))
 
 
-def market_calendars(values: DataFrame) -> DataFrame:
-    """Each market's `first_date` and `last_date`, among its prices and its weather rows."""
-    counted = values.where(F.col("raw_value").isNotNull() | ~_is_price())
-    return counted.groupBy("market_id").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+def series_extents(values: DataFrame) -> DataFrame:
+    """One row per series, with the days that count for its market's calendar and its `observed` days.
+
+    Every weather row counts, but a price row only if it has a value.
+    """
+    counted = F.when(F.col("raw_value").isNotNull() | ~_is_price(), F.col("date"))
+    extent = F.struct(
+        F.min(counted).alias("first_date"), F.max(counted).alias("last_date"), F.count("raw_value").alias("observed")
+    )
+    # Kept whole behind a generator, the aggregate is the same for all its readers and runs once.
+    return values.groupBy(*SERIES_KEY).agg(F.array(extent).alias("extent")).select(*SERIES_KEY, F.inline_outer("extent"))
+
+
+def market_calendars(extents: DataFrame) -> DataFrame:
+    """Each market's `first_date` and `last_date` over all its series."""
+    bounds = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    return extents.groupBy("market_id").agg(*bounds).dropna()
 
 
 def series_spans(calendars: DataFrame, own_series: DataFrame, common_series: Sequence[str]) -> DataFrame:
     """A market's own series and those that all markets have, each with the market's calendar."""
-    common = calendars.withColumn("series", F.explode(F.lit(list(common_series))))
-    own = own_series.select(*SERIES_KEY).distinct().where(~F.col("series").isin(*common_series))
-    return own.join(calendars, "market_id").unionByName(common)
+    names = F.explode(F.array_append(F.lit(list(common_series)), F.col("series")))
+    return look_up(own_series.select("market_id", names.alias("series")).distinct(), calendars, "market_id")
 
 
 def _stretches(values: DataFrame, spans: DataFrame) -> DataFrame:
@@ -83,7 +96,8 @@ def lay_on_calendar(values: DataFrame, spans: DataFrame) -> DataFrame:
 
 def history_spans(values: DataFrame, tracked_keys: Sequence[str] = TRACKED_KEYS) -> DataFrame:
     """The spans of the weather measures, the tracked products and each market's other products."""
-    return series_spans(market_calendars(values), values, base_columns(tracked_keys))
+    extents = series_extents(values)
+    return series_spans(market_calendars(extents), extents, base_columns(tracked_keys))
 
 
 def daily_series(prices: DataFrame, weather: DataFrame, tracked_keys: Sequence[str] = TRACKED_KEYS) -> DataFrame:
@@ -136,8 +150,9 @@ def monthly_coverage(filled: DataFrame) -> DataFrame:
 
 def gap_windows(values: DataFrame, fill_limit: int) -> DataFrame:
     """The gaps longer than the fill limit in series that have any value, cut into months."""
-    observed_series = values.dropna(subset="raw_value").select(*SERIES_KEY).distinct()
-    gaps = _stretches(values, observed_series.join(market_calendars(values), "market_id")).select(
+    extents = series_extents(values)
+    spans = look_up(extents.where("observed > 0").select(*SERIES_KEY), market_calendars(extents), "market_id")
+    gaps = _stretches(values, spans).select(
         *SERIES_KEY,
         F.date_add("date", 1).alias("gap_start"),
         F.date_sub("next_date", 1).alias("gap_end"),

@@ -12,7 +12,7 @@ from harvestcast.columns import BY_MONTH, DAY_KEY, PRICE_KEY
 from harvestcast.config import FeatureConfig
 from harvestcast.functions.values import month_columns
 from harvestcast.operators import documents, observations, refresh, series
-from harvestcast.plans.cleaning import name_dictionary
+from harvestcast.plans.cleaning import Step, name_dictionary
 from harvestcast.session import run_together
 from harvestcast.sources import datasets
 from harvestcast.sources.files import Scratch, output_folder
@@ -41,14 +41,10 @@ def _weather_table(spark: SparkSession, data_dir: str, output: str) -> MergedTab
     return table.start_with(lambda: observations.as_stored_history(current_weather(spark, data_dir)))
 
 
-def _merge_prices(table: MergedTable, scanned: DataFrame, names: DataFrame, files: DataFrame) -> None:
-    if not files.isEmpty():
-        table.merge(observations.price_updates(scanned, names), partial(observations.upsert, keys=PRICE_KEY), files)
-
-
-def _merge_weather(table: MergedTable, scanned: DataFrame, files: DataFrame) -> None:
-    if not files.isEmpty():
-        table.merge(observations.clean_weather(scanned), partial(observations.upsert, keys=DAY_KEY), files)
+def _merge_new(table: MergedTable, files: DataFrame, clean: Step, keys: list[str]) -> None:
+    """Upsert what `clean` makes of those files that the table hasn't taken yet."""
+    if (new := table.unmerged(files)) is not None:
+        table.merge(clean(new), partial(observations.upsert, keys=keys), new)
 
 
 def upsert_prices(
@@ -60,8 +56,8 @@ def upsert_prices(
 ) -> DataFrame:
     """Merge the raw zone's new and corrected prices into the stored price history."""
     table = _price_table(spark, data_dir, output_folder(spark, output_dir))
-    files = table.unmerged(read_documents(spark, data_dir, raw_dir))
-    _merge_prices(table, documents.scan_documents(files), name_dictionary(spark, data_dir, mapping_dir), files)
+    files, names = read_documents(spark, data_dir, raw_dir), name_dictionary(spark, data_dir, mapping_dir)
+    _merge_new(table, files, lambda new: observations.price_updates(documents.scan_documents(new), names), PRICE_KEY)
     return table.read().drop(*BY_MONTH)
 
 
@@ -70,8 +66,8 @@ def upsert_weather(
 ) -> DataFrame:
     """Merge the raw zone's new and corrected weather into the stored weather history."""
     table = _weather_table(spark, data_dir, output_folder(spark, output_dir))
-    files = table.unmerged(read_documents(spark, data_dir, raw_dir))
-    _merge_weather(table, documents.scan_documents(files), files)
+    files = read_documents(spark, data_dir, raw_dir)
+    _merge_new(table, files, lambda new: observations.clean_weather(documents.scan_documents(new)), DAY_KEY)
     return table.read().drop(*BY_MONTH)
 
 
@@ -116,15 +112,15 @@ def refresh_features(
 
     table = MergedTable(spark, f"{output}/series_features", BY_MONTH).start_with(full_build)
     files = table.unmerged(read_documents(spark, data_dir, raw_dir))
-    if not files.isEmpty():
+    if files is not None:
         with Scratch(spark) as scratch:
-            scanned, names = scratch.table(documents.scan_documents(files)), name_dictionary(spark, data_dir, mapping_dir)
-            for_prices, for_weather = prices.unmerged(scanned), weather.unmerged(scanned)
+            scanned = scratch.table(documents.scan_documents(files))
+            updates = partial(observations.price_updates, dictionary=name_dictionary(spark, data_dir, mapping_dir))
             months, *_ = run_together(
                 spark,
                 lambda: _touched_months(scanned),
-                lambda: _merge_prices(prices, for_prices, names, for_prices),
-                lambda: _merge_weather(weather, for_weather, for_weather),
+                lambda: _merge_new(prices, scanned, updates, PRICE_KEY),
+                lambda: _merge_new(weather, scanned, observations.clean_weather, DAY_KEY),
             )
             values = scratch.table(series.series_values(prices.read(), weather.read()))
             changes = _feature_changes(scratch, table.read(), values, months, config)

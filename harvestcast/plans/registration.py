@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from harvestcast.columns import OVERALL
 from harvestcast.config import MAPE_THRESHOLD, BoostingConfig, FeatureConfig, SplitConfig
-from harvestcast.functions.trees import MODEL_COLUMNS
+from harvestcast.learning.per_market import score_days
 from harvestcast.operators import monitoring, scoring, splits
 from harvestcast.operators.features import newest_days
 from harvestcast.plans.features import filled_days, flat_features
@@ -48,8 +48,8 @@ def evaluate_saved_model(
     versions = read_table(spark, data_dir, "model_versions")
     labelled = splits.labelled_rows(filled_days(spark, data_dir, config), config.targets)
     validation = splits.holdout_split(labelled, split).where("role = 'validation'")
-    models = versions.select("package_id", "market_id", "version_no", *MODEL_COLUMNS)
-    metrics = scoring.evaluate_models(validation, models, config.base_columns, config.targets)
+    scored = scoring.score(validation, versions, config.base_columns)
+    metrics = scoring.model_errors(scored, ["package_id", "market_id", "version_no"], config.targets)
     described = versions.select("package_id", "approval_status", F.col("feature_columns").alias("inputs"))
     report = _evaluation_report(metrics, config.targets).join(described, "package_id")
     stored = write_report(report, output_folder(spark, output_dir), "evaluation").select("*", F.inline("metrics"))
@@ -80,7 +80,9 @@ def offer_versions(
         save_models(models.withColumn("package_id", package_id()), f"{folder}/model")
 
         validation = splits.holdout_split(data.labelled, split).where("role = 'validation'")
-        metrics = scoring.evaluate_models(validation, load_models(spark, f"{folder}/model"), data.inputs, data.targets)
+        saved = load_models(spark, f"{folder}/model")
+        scored = score_days(validation, saved, ["train_rows", "validation_rows", *data.targets])
+        metrics = scoring.model_errors(scored, ["market_id"], data.targets)
         context = {"inputs": F.lit(data.inputs), "in_sample": F.lit(True)}
         report = write_json(_evaluation_report(metrics, data.targets).withColumns(context), f"{folder}/evaluation")
 

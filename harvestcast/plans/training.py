@@ -20,7 +20,7 @@ from harvestcast.plans.features import flat_features
 from harvestcast.session import run_together
 from harvestcast.sources.datasets import replace_dataset, write_report
 from harvestcast.sources.files import Scratch, output_folder
-from harvestcast.sources.registry import save_models, score_with_saved
+from harvestcast.sources.registry import load_models, save_models
 
 
 @dataclass(frozen=True)
@@ -157,7 +157,8 @@ def score_with_saved_model(
             data = TrainingSet.of(scratch, features)
             features, model_dir = data.features, f"{output}/model"
             save_models(data.final_models(split, boosting), model_dir)
-        scored = score_with_saved(newest_days(without_targets(features), lookback_days), model_dir)
+        newest = newest_days(without_targets(features), lookback_days)
+        scored = per_market.score_days(newest, load_models(spark, model_dir), ["date", "row_id"])
         forecasts = scored.select("*", F.explode("predictions").alias("target", "prediction")).select(
             *DAY_KEY, "target", "row_id", F.date_add("date", config.horizon).alias("forecast_date"), "prediction"
         )

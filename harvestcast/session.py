@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 DEFAULTS = {
     # A key that occurs twice in a JSON object must not lose the document: its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # One market may hold much of a table: split it in joins even where that costs a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Calendars, windows and tree walks do much work per shuffled byte, so keep small stages wide.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
 }
@@ -40,6 +42,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             **(settings or {}),
         }
     )

@@ -35,10 +35,6 @@ class Location:
         """The absolute path, with its scheme and host."""
         return self._system.makeQualified(self._path).toString()
 
-    def absolute(self) -> str:
-        """The absolute path, without scheme or host."""
-        return self._system.makeQualified(self._path).toUri().getPath()
-
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -42,10 +42,16 @@ class MergedTable:
             self._create(rows(), None)
         return self
 
-    def unmerged(self, files: DataFrame) -> DataFrame:
-        """The rows whose `source_key` no applied batch has named among its files."""
-        merged = datasets.read_dataset(self._spark, f"{self.path}/_log/files", "source_key string, batch int")
-        return files.join(merged.where(F.col("batch") < self.batch_count), "source_key", "left_anti")
+    def unmerged(self, files: DataFrame) -> DataFrame | None:
+        """The files that no applied batch has named, or None if there are none.
+
+        A pass over the names alone finds when the first of them landed, so that the text of older
+        files is neither read nor shuffled.
+        """
+        named = datasets.read_dataset(self._spark, f"{self.path}/_log/files", "source_key string, batch int")
+        new = files.join(named.where(F.col("batch") < self.batch_count), "source_key", "left_anti")
+        earliest = new.agg(F.min(F.unix_micros("landed_at"))).first()[0]
+        return None if earliest is None else new.where(F.col("landed_at") >= F.timestamp_micros(F.lit(earliest)))
 
     def merge(
         self, batch: DataFrame, combine: Combine, files: DataFrame | None = None, deletes: bool = False

@@ -11,20 +11,20 @@ from harvestcast.sources.files import Location
 from harvestcast.sources.tables import SCHEMAS, read_table, spread
 
 SINGLE_MARKET_ID = 1
+BUNDLED_MARKER = "_BUNDLED"
 
 
 def read_file_tree(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """One row per non-empty file under a folder: its relative `path` and its whole `file_text`."""
+    """One row per non-empty file under a folder: its relative `path`, `landed_at` and `file_text`."""
     root = Location(spark, folder)
     if not root.is_folder():
         raise DataError(f"There is no folder {folder}.")
-    files = apply_defaults(spark).read.text(
-        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern
+    reader = apply_defaults(spark).read.format("binaryFile")
+    return reader.load(folder, recursiveFileLookup=True, pathGlobFilter=pattern).select(
+        F.substr("path", F.lit(len(root.qualified().rstrip("/")) + 2)).alias("path"),
+        F.col("modificationTime").alias("landed_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
     )
-    encoded = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(?://[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    relative = F.substr(path, F.lit(len(root.absolute().rstrip("/")) + 2))
-    return files.select(relative.alias("path"), F.make_valid_utf8("value").alias("file_text"))
 
 
 def folder_value(name: str) -> Column:
@@ -38,11 +38,16 @@ def market_of_path() -> Column:
 
 
 def read_documents(spark: SparkSession, data_dir: str | None, raw_dir: str | None = None) -> DataFrame:
-    """Raw files as (source_key, market_id, file_text), from a folder tree or else the table."""
+    """One row per raw file, from `raw_dir` or else from the `raw_documents` table.
+
+    `raw_dir` is a tree of JSON files, or a zone that `land_envelopes` has filled.
+    """
     if raw_dir is None:
-        return spread(read_table(spark, data_dir, "raw_documents"), "source_key").drop("landed_at")
+        return spread(read_table(spark, data_dir, "raw_documents"), "source_key")
+    if Location(spark, f"{raw_dir}/{BUNDLED_MARKER}").exists():
+        return read_landed(spark, raw_dir)
     return read_file_tree(spark, raw_dir, "*.json").select(
-        F.col("path").alias("source_key"), market_of_path().alias("market_id"), "file_text"
+        F.col("path").alias("source_key"), market_of_path().alias("market_id"), "landed_at", "file_text"
     )
 
 
@@ -88,6 +93,7 @@ def land_envelopes(outcomes: DataFrame, zone: str, source_kind: str) -> None:
         day.substr(9, 2).alias("day"),
         *subfolders,
     )
+    Location(outcomes.sparkSession, f"{zone}/{BUNDLED_MARKER}").write_text()
     path = f"{zone}/source={source_kind}"
     append_new(documents, path, ["source_key"], ["year", "month", "day"], subfolders, "json")
 

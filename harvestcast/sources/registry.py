@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestcast.errors import DataError
 from harvestcast.functions.trees import MODEL_COLUMNS, MODEL_SCHEMA
-from harvestcast.operators.scoring import PENDING, score
+from harvestcast.operators.scoring import PENDING
 from harvestcast.sources.datasets import append_new, empty_dataset, read_dataset
 from harvestcast.sources.files import OwnFolder
 from harvestcast.sources.tables import read_table, table_path
@@ -33,15 +32,6 @@ def load_models(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"market_id bigint, {MODEL_SCHEMA}").parquet(path)
 
 
-def score_with_saved(features: DataFrame, path: str) -> DataFrame:
-    """Score feature rows with the models at `path`, failing if they lack an input that one names."""
-    models = load_models(features.sparkSession, path)
-    inputs = sorted(row[0] for row in models.select(F.explode("feature_columns")).distinct().collect())
-    if absent := sorted(set(inputs) - set(features.columns)):
-        raise DataError(f"The rows to score lack these model inputs: {', '.join(absent)}.")
-    return score(features, models, inputs)
-
-
 def package_id() -> Column:
     """The id of the version that a market gets for a `trigger`; one trigger has one version."""
     return F.xxhash64(*TRIGGER_KEY)

@@ -8,6 +8,7 @@ from harvestcast.config import AlarmRule, FeatureConfig
 from harvestcast.functions.values import month_columns, period_number, utc_day
 from harvestcast.operators import alarms, monitoring
 from harvestcast.operators.curation import as_curated
+from harvestcast.operators.joins import look_up
 from harvestcast.plans.features import filled_days
 from harvestcast.session import cached
 from harvestcast.sources.datasets import empty_dataset
@@ -67,11 +68,11 @@ def _restated_periods(batch: DataFrame, points: DataFrame, transitions: DataFram
     period = period_number("measured_at", rule.period_seconds)
     since = batch.groupBy("market_id").agg(F.timestamp_seconds(F.min(period) * rule.period_seconds).alias("since"))
     if rule.periods > 1 or rule.missing != "ignore":
-        return alarms.alarm_states(alarms.period_means(points.join(since, "market_id"), rule), rule)
+        return alarms.alarm_states(alarms.period_means(look_up(points, since, "market_id"), rule), rule)
 
     first_month = since.agg(F.trunc(utc_day(F.min("since")), "month")).first()[0]
     recent = points.where(F.make_date("year", "month", F.lit(1)) >= first_month)
-    periods = alarms.period_means(recent.join(since, "market_id").where("measured_at >= since"), rule)
+    periods = alarms.period_means(look_up(recent, since, "market_id").where("measured_at >= since"), rule)
     earlier = transitions.join(since, "market_id").where("period_start < since")
     carried = earlier.groupBy("market_id").agg(F.max_by("state", "period_start").alias("carried_state"))
     initial_state = F.coalesce("carried_state", F.lit(alarms.INSUFFICIENT_DATA))

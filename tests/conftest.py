@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
