@@ -103,6 +103,7 @@ JOBS = {
         live_monitoring.stream_drift_alarm,
         registration.latest_approved_model,
         registration.evaluate_saved_model,
+        registration.pending_version_review,
         registration.train_evaluate_register,
         registration.retrain_on_drift,
         training.train_models,

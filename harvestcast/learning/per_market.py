@@ -22,11 +22,11 @@ from harvestcast.learning.boosting import Ensemble, as_lists, as_matrix, boost,
 from harvestcast.session import task_count
 
 FIT_KEY = ["market_id", "train_rows", "validation_rows"]
-TASKS_PER_CORE = 4
+TASKS_PER_CORE = 12
 
 
 def _by_fit(split: DataFrame, inputs: Sequence[str], targets: Sequence[str]) -> GroupedData:
-    """Group rows by fit, in tasks of about equal work with the longest fits first.
+    """Group rows by fit, in many tasks of about equally many rows.
 
     A fit takes long for its few bytes, by which Spark would size the tasks, so their number is
     set here.
@@ -35,7 +35,7 @@ def _by_fit(split: DataFrame, inputs: Sequence[str], targets: Sequence[str]) ->
     rows = split.select(
         *FIT_KEY, "date", number_array(inputs).alias("inputs"), number_array(targets).alias("actual")
     )
-    return rows.repartitionByRange(tasks, F.desc("train_rows"), "market_id").groupBy(*FIT_KEY)
+    return rows.repartitionByRange(tasks, *FIT_KEY).groupBy(*FIT_KEY)
 
 
 def _filled(inputs: np.ndarray, fill_values: np.ndarray) -> np.ndarray:

@@ -9,7 +9,6 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from harvestcast.columns import DAY_KEY
 from harvestcast.config import BoostingConfig
@@ -56,7 +55,9 @@ class FittedRegressors:
         return scored.selectExpr(*DAY_KEY, f"inline(array({', '.join(cases)}))")
 
 
-def fit_regressors(train: DataFrame, inputs: Sequence[str], targets: Sequence[str], regressor: Estimator) -> FittedRegressors:
+def fit_regressors(
+    train: DataFrame, inputs: Sequence[str], targets: Sequence[str], regressor: Estimator
+) -> FittedRegressors:
     """Fit a copy of `regressor` per target, all at once, with missing inputs at their medians."""
     medians = {row.input_name: row for row in pooled_medians(train, inputs).collect()}
     fill_values = {name: medians[name].median_value or 0.0 for name in inputs}

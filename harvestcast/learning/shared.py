@@ -39,10 +39,10 @@ from harvestcast.learning.boosting import (
     predict,
 )
 from harvestcast.operators.imputation import filled_array, pooled_quantiles
-from harvestcast.session import task_count
 
 QUANTILE_STEPS = 512
 BLOCK_ROWS = 1_024
+MAX_TASK_ROWS = 1_000_000
 TREES_PER_RECACHE = 12
 SUMS_PER_MERGE = 32
 
@@ -105,7 +105,7 @@ def _grow_trees(blocks: RDD, quantiles: np.ndarray, targets: int, config: Boosti
                 cached.pop(0).unpersist()
             for level, cuts, _ in growing:
                 own, sums = np.split(sums, [2 * targets * 2**level * len(cuts.threshold)])
-                choose_splits(model, step - level, own.reshape(2, targets, 2**level, -1), cuts, config)
+                choose_splits(model, step - level, own.reshape(2, 2**level, targets, -1), cuts, config)
             growing = [tree._replace(level=tree.level + 1) for tree in growing if tree.level + 1 < config.depth]
     finally:
         for stage in cached:
@@ -158,7 +158,8 @@ def fit_shared(
         return SharedTrees(fill_values, list(targets), blank_ensemble(len(targets), config))
 
     mean = np.array(means)[:, None]
-    tasks = min(math.ceil(row_count / BLOCK_ROWS), task_count(train.sparkSession))
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(max(min(row_count / BLOCK_ROWS, cores), row_count / MAX_TASK_ROWS))
     ordered = train.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
     examples = ordered.select(filled_array(fill_values), number_array(targets), F.xxhash64(*DAY_KEY))
     blocks = examples.toDF("inputs", "labels", "lot").rdd.mapPartitions(partial(_to_blocks, mean=mean))

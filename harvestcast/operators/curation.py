@@ -129,7 +129,8 @@ def replace_runs(stored: DataFrame, curated: DataFrame) -> DataFrame:
 def with_is_latest(predictions: DataFrame) -> DataFrame:
     """Mark the rows of each market's newest run."""
     newest = predictions.groupBy("market_id").agg(F.max("run_date").alias("newest_run"))
-    return look_up(predictions, newest, "market_id").select(*predictions.columns, F.expr("run_date = newest_run AS is_latest"))
+    compared = look_up(predictions, newest, "market_id")
+    return compared.selectExpr(*predictions.columns, "run_date = newest_run AS is_latest")
 
 
 def latest_run(predictions: DataFrame) -> DataFrame:

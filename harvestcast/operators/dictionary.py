@@ -94,6 +94,7 @@ def mapped_keys(dictionary: DataFrame) -> DataFrame:
 def expected_series(clean_prices: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each market's price series, observed or merely mapped, numbered in name order."""
     observed = clean_prices.select("market_id", F.col("product_name_en_key").alias("key"), "product_id")
+    # The dictionary is shared and doesn't grow with the markets, so its keys fit in one array.
     every_mapped_key = mapped_keys(dictionary).agg(F.collect_list("key")).scalar()
     mapped = (
         observed.select("market_id")

@@ -101,7 +101,8 @@ def comparison_report(fold_metrics: DataFrame) -> DataFrame:
 
 def error_curve(staged: DataFrame) -> DataFrame:
     """Pooled RMSE of both roles per target and `tree_count`, marking each target's best count."""
-    squared = {role: F.expr(f"if(role = '{role}', pow(actual - prediction, 2), NULL)") for role in ("train", "validation")}
+    miss = F.col("actual") - F.col("prediction")
+    squared = {role: F.when(F.col("role") == role, miss * miss) for role in ("train", "validation")}
     curve = staged.groupBy("target", "tree_count").agg(
         *(F.count(error).alias(f"{role}_rows") for role, error in squared.items()),
         *(F.sqrt(F.avg(error)).alias(f"{role}_rmse") for role, error in squared.items()),

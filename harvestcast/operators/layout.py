@@ -50,7 +50,9 @@ def to_wide(long: DataFrame, price_series: Sequence[str], config: FeatureConfig)
     """One row per market and day. A series that the market doesn't have is null, flag included."""
     flat = [*MEASURES, *price_series]
     entry = F.struct("series", F.struct(*config.series_fields))
-    days = long.groupBy(*DAY_KEY).agg(F.map_from_entries(F.collect_list(entry)).alias("by_series"))
+    # Collecting before the shuffle would shrink nothing, since a day's series lie in different tasks.
+    by_day = long.repartition(*DAY_KEY).groupBy(*DAY_KEY)
+    days = by_day.agg(F.map_from_entries(F.collect_list(entry)).alias("by_series"))
     others = F.map_filter("by_series", lambda series, _: ~series.isin(flat))
     picked = days.select(*DAY_KEY, *(F.expr(f"by_series['{s}'] AS {s}") for s in flat), others.alias("others"))
 

@@ -58,7 +58,8 @@ def add_totals(first: DataFrame, second: DataFrame) -> DataFrame:
 
 def with_mapes(totals: DataFrame) -> DataFrame:
     """Add each product's mean absolute percentage error, and their plain mean as `overall_mape`."""
-    mapes = {f"mape_{key}": F.expr(f"100 * try_divide(sum_{key}, count_{key})") for key in compared_keys(totals, "sum_")}
+    keys = compared_keys(totals, "sum_")
+    mapes = {f"mape_{key}": F.expr(f"100 * try_divide(sum_{key}, count_{key})") for key in keys}
     return totals.withColumns(mapes).withColumn("overall_mape", mean_of_present(*mapes))
 
 

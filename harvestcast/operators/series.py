@@ -52,7 +52,8 @@ def series_extents(values: DataFrame) -> DataFrame:
         F.min(counted).alias("first_date"), F.max(counted).alias("last_date"), F.count("raw_value").alias("observed")
     )
     # Kept whole behind a generator, the aggregate is the same for all its readers and runs once.
-    return values.groupBy(*SERIES_KEY).agg(F.array(extent).alias("extent")).select(*SERIES_KEY, F.inline_outer("extent"))
+    packed = values.groupBy(*SERIES_KEY).agg(F.array(extent).alias("extent"))
+    return packed.select(*SERIES_KEY, F.inline_outer("extent"))
 
 
 def market_calendars(extents: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from harvestcast.columns import OVERALL
 from harvestcast.config import MAPE_THRESHOLD, BoostingConfig, FeatureConfig, SplitConfig
 from harvestcast.learning.per_market import score_days
-from harvestcast.operators import monitoring, scoring, splits
+from harvestcast.operators import approvals, monitoring, scoring, splits
 from harvestcast.operators.features import newest_days
 from harvestcast.plans.features import filled_days, flat_features
 from harvestcast.plans.monitoring import stored_forecasts
@@ -37,6 +37,12 @@ def _evaluation_report(metrics: DataFrame, targets: Sequence[str]) -> DataFrame:
     return metrics.groupBy(*model).agg(errors.alias("metrics"), F.lit(list(targets)).alias("targets"))
 
 
+def _holdout_errors(days: DataFrame, versions: DataFrame, config: FeatureConfig, split: SplitConfig) -> DataFrame:
+    validation = splits.holdout_split(splits.labelled_rows(days, config.targets), split).where("role = 'validation'")
+    scored = scoring.score(validation, versions, config.base_columns)
+    return scoring.model_errors(scored, ["package_id", "market_id", "version_no"], config.targets)
+
+
 def evaluate_saved_model(
     spark: SparkSession,
     data_dir: str,
@@ -46,16 +52,30 @@ def evaluate_saved_model(
 ) -> DataFrame:
     """Score every registered version on its market's holdout days, and store the approver's report."""
     versions = read_table(spark, data_dir, "model_versions")
-    labelled = splits.labelled_rows(filled_days(spark, data_dir, config), config.targets)
-    validation = splits.holdout_split(labelled, split).where("role = 'validation'")
-    scored = scoring.score(validation, versions, config.base_columns)
-    metrics = scoring.model_errors(scored, ["package_id", "market_id", "version_no"], config.targets)
+    metrics = _holdout_errors(filled_days(spark, data_dir, config), versions, config, split)
     described = versions.select("package_id", "approval_status", F.col("feature_columns").alias("inputs"))
     report = _evaluation_report(metrics, config.targets).join(described, "package_id")
     stored = write_report(report, output_folder(spark, output_dir), "evaluation").select("*", F.inline("metrics"))
     return stored.select("market_id", "version_no", "target", "train_rows", "validation_rows", "mae", "rmse")
 
 
+def pending_version_review(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: FeatureConfig = FeatureConfig(),
+    split: SplitConfig = SplitConfig(),
+) -> DataFrame:
+    """Show an approver each waiting version's holdout error beside that of the version in use."""
+    versions = read_table(spark, data_dir, "model_versions")
+    pending, in_use = versions.where(F.col("approval_status") == scoring.PENDING), scoring.latest_approved(versions)
+    metrics = _holdout_errors(filled_days(spark, data_dir, config), pending.unionByName(in_use), config, split)
+    with Scratch(spark) as scratch:
+        errors = scratch.table(metrics.where(F.col("target") == OVERALL))
+        review = approvals.version_review(pending, in_use, errors)
+        return write_report(review, output_folder(spark, output_dir), "pending_version_review")
+
+
 def offer_versions(
     registry: ModelRegistry,
     data: TrainingSet,

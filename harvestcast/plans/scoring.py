@@ -60,7 +60,7 @@ def daily_scoring(
     The lines hold no keys, so the same predictions are also stored by request in `scored_records`.
     """
     output, inputs = output_folder(spark, output_dir), config.base_columns
-    requests = read_table(spark, data_dir, "scoring_requests")
+    requests = spread(read_table(spark, data_dir, "scoring_requests"), "request_id")
     scored = scoring.score(scoring.request_records(requests, inputs), approved_models(spark, data_dir), inputs)
     unscored = scoring.unscored_requests(requests, read_table(spark, data_dir, "model_versions"), inputs)
     stored, _ = run_together(

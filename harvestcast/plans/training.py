@@ -207,7 +207,9 @@ def single_target_forest(
     Targets that aren't requested are no inputs either. With several, `target` tells them apart.
     """
     regressor = regressor or regressors.random_forest()
-    forecasts = holdout_forecasts(spark, data_dir, output_dir, features_dir, targets, config, split, regressor=regressor)
+    forecasts = holdout_forecasts(
+        spark, data_dir, output_dir, features_dir, targets, config, split, regressor=regressor
+    )
     return forecasts.drop("target") if len(targets) == 1 else forecasts
 
 

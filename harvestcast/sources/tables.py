@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestcast.columns import MEASURES
+from harvestcast.errors import DataError
 from harvestcast.functions.trees import MODEL_SCHEMA
 from harvestcast.session import apply_defaults
 
@@ -42,12 +43,14 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str | None, name: str) -> str:
     """Where an input table lies; it may be one Parquet file or a folder of them."""
+    if data_dir is None:
+        raise DataError(f"The job needs the {name} table, but no folder of input tables was given.")
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str | None, name: str) -> DataFrame:
     """Scan an input table. `forecasts` has a column per product, so its files give its schema."""
     reader = apply_defaults(spark).read
     if name in SCHEMAS:

@@ -14,7 +14,27 @@ START = date(2024, 12, 1)
 BASIL, CABBAGE, MANGO, RETAIL, GREENS, PER_KILO = "โหระพา", "กะหล่ำปลี", "มะม่วง", "แผงลอย", "ผักใบ", "บาทต่อกิโล"
 TARGETS = [target_column(key) for key in TRACKED_KEYS]
 INPUTS = base_columns(TRACKED_KEYS)
-NUMBERS = [7, "7.5", " 8 ", "1e1", "12,5", "-", "", True, None, NAN, "NaN", "1d", "+3", "07", "1e999", [1], {}, 0, "3\n"]
+NUMBERS = [
+    7,
+    "7.5",
+    " 8 ",
+    "1e1",
+    "12,5",
+    "-",
+    "",
+    True,
+    None,
+    NAN,
+    "NaN",
+    "1d",
+    "+3",
+    "07",
+    "1e999",
+    [1],
+    {},
+    0,
+    "3\n",
+]
 BODIES = [
     '{"price_list": [], "note": "NaN \\" NaN", "exact": 1.10, "big": 12345678901234567890123}',
     BOM + '{\n "a": NaN,\r\n "b": -Infinity}',
@@ -48,7 +68,9 @@ def garbled(text: str) -> str:
 
 def price_file(product, entries, fetched="2025-03-01T00:00:00Z", requested=None, **labels) -> str:
     """A price envelope whose entries are (date, low, high), or anything else as it is."""
-    listed = [dict(zip(("date", "price_min", "price_max"), e, strict=True)) if isinstance(e, tuple) else e for e in entries]
+    listed = [
+        dict(zip(("date", "price_min", "price_max"), e, strict=True)) if isinstance(e, tuple) else e for e in entries
+    ]
     response = {"product_id": product, "category_name": RETAIL, "group_name": GREENS, "unit": PER_KILO}
     envelope = {"source": "price", "fetched_at_utc": fetched, "request": {"params": {"product_id": requested}}}
     return json.dumps(envelope | {"raw_response": response | {"price_list": listed} | labels}, indent=1, default=str)
@@ -82,12 +104,29 @@ def _histories(dice: random.Random) -> tuple[list[tuple], list[tuple]]:
                 level = 20 * (place + market) + day / 2 + dice.randint(0, 4)
                 if market != 1 or not (key == "mango" and 25 <= day < 37 or key == "basil" and 50 <= day < 57):
                     price(market, f"P{place}", key, on(day), level, level + 2)
-    for product, key in [("P9", "basil"), ("p0", "basil"), ("Z", "Sweet Corn"), ("E", ""), ("N", None), (None, "basil")]:
+    for product, key in [
+        ("P9", "basil"),
+        ("p0", "basil"),
+        ("Z", "Sweet Corn"),
+        ("E", ""),
+        ("N", None),
+        (None, "basil"),
+    ]:
         for day in dice.sample(range(110), 6):
             price(1, product, key, on(day), dice.choice([None, 0, 9]), dice.choice([None, 0, 5, NAN]))
     for day in dice.sample(range(110), 25):
-        fetched = dice.choice([None, utc("2025-03-01T00:00:00"), utc("2025-03-01T00:00:00.000001"), utc("2024-01-01T00:00:00")])
-        price(1, "P2", dice.choice(["garlic"] * 4 + ["leek"]), on(day), dice.choice([0, 70, INF]), dice.choice([0, 60]), fetched)
+        fetched = dice.choice(
+            [None, utc("2025-03-01T00:00:00"), utc("2025-03-01T00:00:00.000001"), utc("2024-01-01T00:00:00")]
+        )
+        price(
+            1,
+            "P2",
+            dice.choice(["garlic"] * 4 + ["leek"]),
+            on(day),
+            dice.choice([0, 70, INF]),
+            dice.choice([0, 60]),
+            fetched,
+        )
     price(1, "P0", "basil", on(130), None, NAN)
     price(1, "U", "unpriced", on(3), None, None)
     price(5, "P0", "basil", on(0), 1, 2)
@@ -100,7 +139,9 @@ def _histories(dice: random.Random) -> tuple[list[tuple], list[tuple]]:
         for day in [*days, *dice.sample(days, len(days) // 3)]:
             if not (market == 1 and 60 <= day < 68):
                 values = [dice.choice([None, NAN] + [dice.randint(0, 40)] * 12) for _ in MEASURES]
-                weather.append((next(ids), market, on(day), *values, dice.choice([None] + [utc("2025-03-01T00:00:00")] * 5)))
+                weather.append(
+                    (next(ids), market, on(day), *values, dice.choice([None] + [utc("2025-03-01T00:00:00")] * 5))
+                )
     weather.append((next(ids), 8, None, 1, 2, 3, None))
     return prices + dice.sample(prices, 30), weather + dice.sample(weather, 10)
 
@@ -110,7 +151,18 @@ def _raw_documents() -> list[tuple]:
     days += ["2025-02-30", "2025-3-1", "01/03/2025", "", None, 20250301, "0000-01-01", " 2025-03-01", "2025-03-01\n"]
     times = ["2025-03-01T07:00:00+07:00", "2025-03-01T00:00:00.5", "2025-03-01T00:00:00.25Z", "2025-03-09T02:30:00"]
     bad_times = ["2025-03-01 00:00:00", "2025-03-01T24:00:00", "2025-03-01T00:00:00.1234567", "2025-03-01", 5, None]
-    names = [garbled("Café au lait"), "château", "Ｌong\u00a0\x1fBean*", "ผัก", "basil lag 1", "Ã\x81", 12, 1.5, True, " "]
+    names = [
+        garbled("Café au lait"),
+        "château",
+        "Ｌong\u00a0\x1fBean*",
+        "ผัก",
+        "basil lag 1",
+        "Ã\x81",
+        12,
+        1.5,
+        True,
+        " ",
+    ]
     names += [garbled(garbled("é x")), ["Basil"]]
     files = [
         (1, price_file("P0", [(on(day), 50 + day, 52 + day) for day in range(105, 125)], product_name=BASIL)),
@@ -147,7 +199,11 @@ def mapping_files() -> list[tuple]:
     return [
         ("zz_defaults.csv", True, f"{header}{BASIL},Herb\nขิง,Ginger\n"),
         ("a_names.csv", False, f"{BOM}thai_name,english_name\r\n{BASIL},Old\r\n\r\n{CABBAGE},Cabbage\r\nshort\r\n"),
-        ("b_names.csv", False, f'note,english_name,thai_name\n"a ""b"",\nc",First,{BASIL}\n,Basil,{BASIL},extra\n,,{CABBAGE}\n'),
+        (
+            "b_names.csv",
+            False,
+            f'note,english_name,thai_name\n"a ""b"",\nc",First,{BASIL}\n,Basil,{BASIL},extra\n,,{CABBAGE}\n',
+        ),
         ("c_names.csv", False, f'{header}{garbled(MANGO)},Mango\n"x, y","Two\nLines"'),
         ("d_names.CSV", False, f"{header}{BASIL},Ignored\n"),
         ("e_names.csv", False, f"thai_name, english_name\n{BASIL},Spaced header\n"),
@@ -164,7 +220,9 @@ def _fetches() -> tuple[list[tuple], list[tuple]]:
     def attempt(run, kind, source, product, body, status=200, first=on(0), last=on(0), zone="Etc/GMT+7 *~é/&"):
         number = next(ids)
         at = utc("2025-03-09T02:59:59.000250") + timedelta(hours=number % 3 * 11)
-        attempts.append((number, run, run % 3, kind, source, product, "-1.5", None, zone, first, last, at, status, body))
+        attempts.append(
+            (number, run, run % 3, kind, source, product, "-1.5", None, zone, first, last, at, status, body)
+        )
 
     for n, body in enumerate(BODIES):
         attempt(1, "daily", "price", f"P{n % 4}", body)
@@ -221,6 +279,7 @@ def _model_versions(dice: random.Random) -> list[tuple]:
         (1, 5, january + timedelta(days=1), "approved", INPUTS, fills, sound),
         (2, 1, january, "Approved", ["price_basil", None, "date"], [NAN, 1.0, 3.0], broken),
         (3, 1, january, None, INPUTS, fills, sound),
+        *((market, 0, january, "PendingManualApproval", INPUTS, fills, sound[::2]) for market in (1, 2, 99)),
         (4, 1, january, "Approved", [], [], []),
         (5, 1, january, "Approved", INPUTS, fills, sound),
         (99, 1, january, "Approved", INPUTS, fills, sound),
@@ -246,7 +305,10 @@ def _scorer_runs() -> tuple[list[tuple], list[tuple]]:
 
     runs = {
         (1, 60): (4, {"b-2.out": line(3) + "\r\n \t\r\n" + line("4"), "b-10.out": line(1, NAN), "x.log": "{"}),
-        (1, 200): (3, {"a.out": BOM + '{"predictions": [null, 3]}\n{"other": 1}\n{"predictions": {}}\n' + line("x"), "e.out": ""}),
+        (1, 200): (
+            3,
+            {"a.out": BOM + '{"predictions": [null, 3]}\n{"other": 1}\n{"predictions": {}}\n' + line("x"), "e.out": ""},
+        ),
         (1, 61): (2, {"a.out": line(1)}),
         (1, 62): (1, {"a.out": line(1) + "\n[1]\n" + line(2)[:-3] + "\n{} {}\nnull"}),
         (2, 60): (1, {"a.OUT": line(1)}),
@@ -263,7 +325,13 @@ def _scorer_runs() -> tuple[list[tuple], list[tuple]]:
 def _forecasts(dice: random.Random) -> list[tuple]:
     runs = [(1, run) for run in [*range(45, 66), 110, 300]] + [(2, 30), (2, 60), (3, 20), (4, 2), (5, 70), (42, 10)]
     return [
-        (market, on(run), on(run - back), *(dice.choice([None, NAN, INF, 0] + [dice.randint(40, 150)] * 20) for _ in TARGETS), group)
+        (
+            market,
+            on(run),
+            on(run - back),
+            *(dice.choice([None, NAN, INF, 0] + [dice.randint(40, 150)] * 20) for _ in TARGETS),
+            group,
+        )
         for market, run in runs
         for back, group in zip(range(1, 2 if run == 110 else 4), ("g", None, "g"), strict=False)
     ]
@@ -272,7 +340,9 @@ def _forecasts(dice: random.Random) -> list[tuple]:
 def _metric_points(dice: random.Random) -> list[tuple]:
     start, points = utc("2025-02-25T00:00:00"), []
     for point in range(150):
-        at = start + timedelta(days=dice.choice([0, 1, 2, 3, 4, 6, 12, 13, 40]), seconds=dice.choice([0, 299.999999, 300, 86_399]))
+        at = start + timedelta(
+            days=dice.choice([0, 1, 2, 3, 4, 6, 12, 13, 40]), seconds=dice.choice([0, 299.999999, 300, 86_399])
+        )
         value = dice.choice([None, NAN, INF, 12, 12, 11.5, 12.5, 3, 20, 30])
         points.append((point, dice.randint(1, 3), dice.choice(["OverallMAPE"] * 6 + ["overallmape"]), at, value))
     return points + points[::4]

@@ -194,7 +194,8 @@ class Expected:
         for row in attempts:
             kind, at, product = row["source_kind"], row["fetched_at"], row["product_id"]
             response, code = parse(row["response_text"]), row["http_status_code"]
-            saved = code is not None and code < 400 and response is not INVALID and (kind != "price" or product is not None)
+            answered = code is not None and code < 400 and response is not INVALID
+            saved = answered and (kind != "price" or product is not None)
             first, last = str(row["from_date"]), str(row["to_date"])
             params = {"latitude": row["latitude"] or "", "longitude": row["longitude"] or "", "start_date": first}
             params |= {"end_date": last, "daily": ",".join(MEASURES), "timezone": row["zone_name"] or ""}
@@ -249,7 +250,9 @@ class Expected:
     def backfill_prices(self):
         windows, requests = grouped(self.sql("monthly_windows"), "run_id"), []
         for run in grouped(self.table("backfill_runs"), "source_kind")["price"]:
-            products = dict.fromkeys(filter(None, (piece.strip(" ") for piece in (run["product_ids"] or "").split(","))))
+            products = dict.fromkeys(
+                filter(None, (piece.strip(" ") for piece in (run["product_ids"] or "").split(",")))
+            )
             pairs = [(w, p) for w in sorted(windows[run["run_id"]], key=lambda w: w["window_no"]) for p in products]
             for place, (window, product) in enumerate(pairs, 1):
                 requests.append(omit(window, "window_no", "source_kind") | {"request_no": place, "product_id": product})
@@ -374,7 +377,8 @@ class Expected:
         for rows in grouped(observations, *key).values():
             row = max(rows, key=lambda r: (fetch_order(r), r["source_key"], r["position"]))
             provenance = {"source_record_count": len(rows), "latest_source_key": row["source_key"]}
-            yield omit(row, "source_key", "position") | provenance | {"year": row["date"].year, "month": row["date"].month}
+            partition = {"year": row["date"].year, "month": row["date"].month}
+            yield omit(row, "source_key", "position") | provenance | partition
 
     @cached_property
     def stream_clean_prices(self):
@@ -420,7 +424,8 @@ class Expected:
 
     @cached_property
     def built_series(self):
-        with_weather, expected = grouped(self.stream_clean_weather, "market_id"), grouped(self.expected_series, "market_id")
+        with_weather = grouped(self.stream_clean_weather, "market_id")
+        expected = grouped(self.expected_series, "market_id")
         return {market: [row["series"] for row in rows] for market, rows in expected.items() if market in with_weather}
 
     @cached_property
@@ -446,7 +451,13 @@ class Expected:
             }
             columns = [(role, *column) for role, columns in roles.items() for column in columns]
             for position, (role, name, base) in enumerate(columns, 1):
-                yield {"market_id": market, "position": position, "column_name": name, "role": role, "base_series": base}
+                yield {
+                    "market_id": market,
+                    "position": position,
+                    "column_name": name,
+                    "role": role,
+                    "base_series": base,
+                }
 
     @property
     def daily_transform_run(self):
@@ -474,7 +485,8 @@ class Expected:
             if old is None:
                 table[k] = new | {"outcome": "inserted"}
             else:
-                table[k] = new | {"outcome": "replaced"} if fetch_order(new) >= fetch_order(old) else old | {"outcome": "kept"}
+                batch_wins = fetch_order(new) >= fetch_order(old)
+                table[k] = new | {"outcome": "replaced"} if batch_wins else old | {"outcome": "kept"}
                 table[k]["source_record_count"] = old["source_record_count"] + new["source_record_count"]
         return list(table.values())
 
@@ -523,7 +535,9 @@ class Expected:
 
     @property
     def daily_scoring(self):
-        return [row | {"target": t, "prediction": p} for row, scores in self._scored_records() for t, p in scores.items()]
+        return [
+            row | {"target": t, "prediction": p} for row, scores in self._scored_records() for t, p in scores.items()
+        ]
 
     @property
     def stream_scoring(self):
@@ -548,6 +562,20 @@ class Expected:
                     mae, rmse = errors.get(target, (None, None))
                     yield pick(model, "market_id", "version_no") | sizes | {"target": target, "mae": mae, "rmse": rmse}
 
+    @property
+    def pending_version_review(self):
+        overall = grouped(self.evaluate_saved_model, "target")["overall"]
+        errors = {(row["market_id"], row["version_no"]): row["mae"] for row in overall}
+        for model in grouped(self.table("model_versions"), "approval_status")["PendingManualApproval"]:
+            in_use = dig(self.approved.get(model["market_id"]), "version_no")
+            new, old = (errors.get((model["market_id"], version)) for version in (model["version_no"], in_use))
+            verdict = {
+                "version_in_use": in_use,
+                "mae_in_use": old,
+                "improves": None if None in (new, old) else new < old,
+            }
+            yield pick(model, "package_id", "market_id", "version_no") | {"mae": new} | verdict
+
     @property
     def recursive_week_forecast(self):
         for market, rows in grouped(self.sql("feature_table"), "market_id").items():
@@ -556,7 +584,10 @@ class Expected:
             for step in range(1, 8) if model else []:
                 scores = walk(model, record)
                 record |= {target.removeprefix("target_next_day_"): scores.get(target) for target in TARGETS}
-                row = pick(model, "market_id", "version_no") | {"step": step, "forecast_date": last["date"] + step * DAY}
+                row = pick(model, "market_id", "version_no") | {
+                    "step": step,
+                    "forecast_date": last["date"] + step * DAY,
+                }
                 yield from (row | {"target": target, "prediction": scores.get(target)} for target in TARGETS)
 
     @property
@@ -641,4 +672,6 @@ class Expected:
         for run, rows in grouped(self.curate_predictions, "market_id", "run_date").items():
             runs[run] = [row | {"origin": "replaced" if run in runs else "added"} for row in rows]
         newest = dict(sorted(runs))
-        return [row | {"is_latest": row["run_date"] == newest[market]} for (market, _), rows in runs.items() for row in rows]
+        return [
+            row | {"is_latest": row["run_date"] == newest[market]} for (market, _), rows in runs.items() for row in rows
+        ]

@@ -31,7 +31,7 @@ BY_BRUTE_FORCE = """
     clean_label_text name_dictionary resolve_products price_observations weather_observations
     untranslated_names expected_series clean_prices clean_weather feature_schema upsert_prices upsert_weather
     parse_scoring_requests daily_scoring stream_scoring evaluate_saved_model recursive_week_forecast
-    parse_prediction_files curation_audit curate_predictions publish_curated_runs
+    parse_prediction_files curation_audit curate_predictions publish_curated_runs pending_version_review
 """.split()
 EXACT_JOBS = [*BY_BRUTE_FORCE, *BY_SQL]
 

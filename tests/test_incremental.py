@@ -59,7 +59,9 @@ def test_only_touched_months_are_rewritten_and_a_rerun_rewrites_none(spark, tmp_
 def test_refreshing_in_steps_equals_a_full_rebuild(spark, awkward, tmp_path, output):
     tables = awkward_tables()
     first_files = sorted(tables["raw_documents"])[:12]
-    history.refresh_features(spark, write_tables(tmp_path / "early", **tables | {"raw_documents": first_files}), str(output))
+    history.refresh_features(
+        spark, write_tables(tmp_path / "early", **tables | {"raw_documents": first_files}), str(output)
+    )
     refreshed = rows_of(history.refresh_features(spark, awkward, str(output)))
 
     expected = Expected(awkward)
@@ -85,10 +87,17 @@ def test_publishing_survives_a_stop_that_has_lost_rows_and_can_be_repeated(spark
     untouched = data_files(output / f"predictions/run_date={on(61)}")
 
     for _ in range(2):
-        assert_same_rows(curation.publish_curated_runs(spark, awkward, str(output)), Expected(awkward).publish_curated_runs)
+        assert_same_rows(
+            curation.publish_curated_runs(spark, awkward, str(output)), Expected(awkward).publish_curated_runs
+        )
     assert data_files(output / f"predictions/run_date={on(61)}") == untouched
     for market, newest_run, row_count in ((1, on(300), 3), (77, on(60), 1)):
         (snapshot,) = json_lines(output / f"latest/snapshots/market_id={market}")
         assert (snapshot["run_date"], snapshot["row_count"]) == (str(newest_run), row_count)
     assert spark.read.parquet(str(output / "latest/predictions")).where("market_id = 1").count() == 3
-    assert {row["status"] for row in json_lines(output / "reports/refused_runs")} == {"no_output", "no_manifest", "malformed", "count_mismatch"}
+    assert {row["status"] for row in json_lines(output / "reports/refused_runs")} == {
+        "no_output",
+        "no_manifest",
+        "malformed",
+        "count_mismatch",
+    }

@@ -47,7 +47,12 @@ def test_landed_envelopes_feed_the_clean_tables(spark, tmp_path, output):
     ingestion.ingest_weather(spark, data, str(output))
 
     (price,) = cleaning.clean_prices(spark, None, raw_dir=zone).collect()
-    assert (price.market_id, price.product_id, price.price_mid, price.fetched_at_utc) == (5, "A", 11, "2026-04-07T12:30:00Z")
+    assert (price.market_id, price.product_id, price.price_mid, price.fetched_at_utc) == (
+        5,
+        "A",
+        11,
+        "2026-04-07T12:30:00Z",
+    )
     (reading,) = cleaning.weather_observations(spark, None, raw_dir=zone).collect()
     assert (reading.market_id, reading.date, reading.temperature_2m_mean) == (5, day, 30)
 
@@ -62,4 +67,5 @@ def test_backfills_land_successes_and_list_what_is_left(spark, awkward, output):
     left = rows_of(spark.read.parquet(str(output / "price_backfill/resume")))
     assert len(requests) == 9 and sorted(row["state"] for row in left) == ["failed"] + ["pending"] * 7
     reasons = {row["run_id"]: row["reason"] for row in json_lines(output / "reports")}
-    assert reasons == {12: "no_products", 13: "no_products", 14: "reversed_range"} | dict.fromkeys([15, 16, 17], "invalid_date")
+    invalid = dict.fromkeys([15, 16, 17], "invalid_date")
+    assert reasons == {12: "no_products", 13: "no_products", 14: "reversed_range"} | invalid

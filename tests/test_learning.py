@@ -46,7 +46,8 @@ def toy_features(markets=(1, 2, 3), days=100):
 
 
 def holdout(spark, frame):
-    return splits.holdout_split(splits.labelled_rows(spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False)), BOTH))
+    features = spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
+    return splits.holdout_split(splits.labelled_rows(features, BOTH))
 
 
 def mean_miss(rows):
@@ -63,7 +64,9 @@ def features_dir(tmp_path):
 @pytest.fixture(scope="module")
 def training_mean_miss():
     """The sample's holdout error of always predicting each market's training mean."""
-    frame, split = (run_sql(sql_definition(name), sample_dir()).to_pandas() for name in ("modeling_frame", "holdout_split"))
+    frame, split = (
+        run_sql(sql_definition(name), sample_dir()).to_pandas() for name in ("modeling_frame", "holdout_split")
+    )
     rows = frame.merge(split).set_index("market_id")
     means = rows[rows.role == "train"].groupby("market_id")[TARGETS].mean()
     return (rows[rows.role == "validation"][TARGETS] - means).abs().to_numpy().mean()
@@ -102,17 +105,23 @@ def test_a_markets_forecasts_ignore_other_markets_and_validation_labels(spark):
 
 def test_saved_models_predict_as_before_with_either_scorer(spark, tmp_path):
     rows = holdout(spark, toy_features())
-    before = per_market.forecast_validation(rows, INPUTS, BOTH, QUICK).select("market_id", "date", "target", "prediction")
+    before = per_market.forecast_validation(rows, INPUTS, BOTH, QUICK).select(
+        "market_id", "date", "target", "prediction"
+    )
     train, validation = rows.where("role = 'train'"), rows.where("role = 'validation'")
     save_models(per_market.fit_models(train, INPUTS, BOTH, QUICK), str(tmp_path / "model"))
     models, reordered = load_models(spark, str(tmp_path / "model")), validation.select(*reversed(rows.columns))
     for scored in (per_market.score_days(reordered, models, ["date"]), scoring.score(reordered, models, INPUTS[::-1])):
-        assert_same_rows(scored.select("market_id", "date", F.explode("predictions").alias("target", "prediction")), before)
+        assert_same_rows(
+            scored.select("market_id", "date", F.explode("predictions").alias("target", "prediction")), before
+        )
     with pytest.raises(DataError, match="noise"):
         per_market.score_days(validation.drop("noise"), models, ["date"])
 
     gaps = imputation.impute_medians(rows.withColumn("gap", F.isnull("gappy")), ["gappy"]).where("gap")
-    assert_same_rows(models.selectExpr("market_id", "fill_values[2] AS gappy"), gaps.select("market_id", "gappy").distinct())
+    assert_same_rows(
+        models.selectExpr("market_id", "fill_values[2] AS gappy"), gaps.select("market_id", "gappy").distinct()
+    )
 
 
 def test_shared_trees_learn_from_every_task(spark, monkeypatch):
@@ -129,7 +138,9 @@ def test_error_curve_falls_and_marks_one_best_count(spark, features_dir):
     curve = rows_of(training.boosting_error_curve(spark, None, features_dir=features_dir, every=8, boosting=QUICK))
     for points in grouped(curve, "target").values():
         points.sort(key=lambda point: point["tree_count"])
-        assert [(p["tree_count"], p["train_rows"], p["validation_rows"]) for p in points] == [(n, 240, 60) for n in (8, 16, 20)]
+        assert [(p["tree_count"], p["train_rows"], p["validation_rows"]) for p in points] == [
+            (n, 240, 60) for n in (8, 16, 20)
+        ]
         assert points[0]["train_rmse"] > points[1]["train_rmse"] > points[2]["train_rmse"]
         assert [p for p in points if p["is_best"]] == [min(points, key=lambda point: point["validation_rmse"])]
 
@@ -158,28 +169,45 @@ def test_no_target_is_an_input_and_bad_columns_are_refused(spark):
 def test_training_saves_models_and_reports_and_replaces_them(spark, features_dir, output):
     training.train_models(spark, None, str(output), features_dir, boosting=QUICK)
     metrics = rows_of(training.train_models(spark, None, str(output), features_dir, BOTH[:1], boosting=QUICK))
-    assert {(row["market_id"], row["target"]) for row in metrics} == {(m, t) for m in (1, 2, 3) for t in (BOTH[0], "overall")}
-    assert {(r["train_rows"], r["validation_rows"], r["fold_count"], r["winner"]) for r in metrics} == {(80, 20, 3, "gbt")}
+    assert {(row["market_id"], row["target"]) for row in metrics} == {
+        (m, t) for m in (1, 2, 3) for t in (BOTH[0], "overall")
+    }
+    assert {(r["train_rows"], r["validation_rows"], r["fold_count"], r["winner"]) for r in metrics} == {
+        (80, 20, 3, "gbt")
+    }
     assert {(r["train_end"], r["validation_start"]) for r in metrics} == {(date(2025, 3, 21), date(2025, 3, 22))}
 
     models = rows_of(spark.read.parquet(str(output / "model")))
-    assert [(m["fitted_rows"], m["feature_columns"], m["targets"], len(m["trees"])) for m in models] == [(100, INPUTS, BOTH[:1], 20)] * 3
+    assert (
+        [
+            (m["fitted_rows"], m["feature_columns"], m["targets"], len(m["trees"])) for m in models
+        ] == [(100, INPUTS, BOTH[:1], 20)] * 3
+    )
     reports = output / "reports"
     assert json_lines(reports / "markets_too_short") == [{"market_id": 4, "labelled_rows": 43, "required_rows": 44}]
     assert [summary["settings"]["trees"] for summary in json_lines(reports / "training_summary")] == [20] * 3
     for comparison in json_lines(reports / "comparison_report"):
         learned = [fold for fold in comparison["folds"] if (fold["model"], fold["target"]) == ("gbt", "overall")]
         assert [fold["train_rows"] for fold in learned] == [40, 60, 80]
-        assert learned[-1]["mae"] == grouped(metrics, "market_id", "target")[comparison["market_id"], "overall"][0]["mae"]
+        (overall,) = grouped(metrics, "market_id", "target")[comparison["market_id"], "overall"]
+        assert learned[-1]["mae"] == overall["mae"]
 
 
 def test_backtest_of_one_steadily_rising_market(spark, tmp_path):
     days = pd.DataFrame({"date": pd.date_range("2025-01-01", periods=80).astype(str), "price": np.arange(100.0, 180.0)})
     days.assign(target_next_day_price=days.price + 1).to_parquet(tmp_path / "one.parquet")
     split = SplitConfig(validation_share=0.25, folds=2)
-    ranking = training.model_backtest(spark, None, features_dir=str(tmp_path / "one.parquet"), split=split, boosting=QUICK)
+    ranking = training.model_backtest(
+        spark, None, features_dir=str(tmp_path / "one.parquet"), split=split, boosting=QUICK
+    )
     first, second, third = ranking.where("target = 'overall'").orderBy("model_rank").collect()
-    assert (first.model, first.fold_count, first.mean_mae, first.mean_rmse, first.is_winner) == ("persistence", 2, 1, 1, True)
+    assert (first.model, first.fold_count, first.mean_mae, first.mean_rmse, first.is_winner) == (
+        "persistence",
+        2,
+        1,
+        1,
+        True,
+    )
     assert (second.model, second.mean_mae, second.mean_rmse) == ("seasonal_naive", 7, 7)
     assert third.model == "gbt" and third.mean_mae <= third.mean_rmse
 

@@ -24,7 +24,11 @@ def assert_near_quantile(estimate, values, quantile, rank_error):
 
 def test_errors_and_drill_of_a_worked_example(spark):
     comparison = spark.createDataFrame(
-        [(1, on(2), on(0), 100.0, 90.0, 0.0, 4.0), (1, on(2), on(1), 50.0, 55.0, 5.0, 5.0), (1, on(3), on(2), None, 60.0, None, 5.0)],
+        [
+            (1, on(2), on(0), 100.0, 90.0, 0.0, 4.0),
+            (1, on(2), on(1), 50.0, 55.0, 5.0, 5.0),
+            (1, on(3), on(2), None, 60.0, None, 5.0),
+        ],
         "market_id bigint, run_date date, date date, actual_a double, pred_a double, actual_b double, pred_b double",
     )
     runs = errors.mape_by_run(comparison)
@@ -46,7 +50,9 @@ def test_registered_tables_show_late_partitions_to_the_monitor(spark, awkward, o
         latest = rows_of(monitoring.monitor_overall_mape(spark, None, str(output), "watch", utc("2026-02-01T06:00:00")))
     assert grouped(latest, "market_id")[3][0]["run_date"] == on(400)
 
-    published = {(row["market_id"], "OverallMAPE", row["overall_mape"]) for row in grouped(latest, "status")["published"]}
+    published = {
+        (row["market_id"], "OverallMAPE", row["overall_mape"]) for row in grouped(latest, "status")["published"]
+    }
     points = read_points(spark, str(output)).select("market_id", "metric_name", "metric_value").collect()
     assert 0 < len(points) == len(published) < len(latest) and set(points) == published
 
@@ -62,7 +68,10 @@ def test_registered_tables_show_late_partitions_to_the_monitor(spark, awkward, o
 )
 def test_two_of_three_under_each_treatment_of_silence(spark, tmp_path, output, missing, states):
     start, hourly = utc("2025-01-01T00:00:00"), {0: 9, 2: 9, 3: 5, 7: 9}
-    data = write_tables(tmp_path / "data", metric_points=[(h, 1, "OverallMAPE", start + timedelta(hours=h), v) for h, v in hourly.items()])
+    data = write_tables(
+        tmp_path / "data",
+        metric_points=[(h, 1, "OverallMAPE", start + timedelta(hours=h), v) for h, v in hourly.items()],
+    )
     result = alarms.drift_alarm(spark, data, str(output), AlarmRule(3_600, 5.0, 2, 3, missing))
     assert [row.state for row in result.orderBy("period_start").collect()] == states.split()
     assert [event["previous_state"] for event in json_lines(output / "retrain_signals")] == ["OK"]
@@ -82,11 +91,15 @@ def test_sketched_key_counts_are_within_three_percent(spark):
     rows = [row for row in load(data, "price_history") if row["product_id"] is not None and row["obs_date"]]
     periods = grouped([row | {"period": f"{row['obs_date']:%Y-%m}"} for row in rows], "period") | {"all": rows}
     estimates = rows_of(quality.approx_key_counts(spark, data))
-    assert {row["period"]: row["row_count"] for row in estimates} == {period: len(own) for period, own in periods.items()}
+    assert {row["period"]: row["row_count"] for row in estimates} == {
+        period: len(own) for period, own in periods.items()
+    }
     counted = {"markets": ["market_id"], "products": ["product_id"], "keys": ["market_id", "product_id", "obs_date"]}
     for estimate in estimates:
         for name, key in counted.items():
-            assert estimate[f"approx_{name}"] == pytest.approx(len(grouped(periods[estimate["period"]], *key)), rel=0.03, abs=2)
+            assert estimate[f"approx_{name}"] == pytest.approx(
+                len(grouped(periods[estimate["period"]], *key)), rel=0.03, abs=2
+            )
 
 
 def test_sketched_medians_are_within_their_rank_error(spark):
@@ -105,8 +118,14 @@ def test_sketched_medians_are_within_their_rank_error(spark):
 
 def test_sketched_error_quantiles_are_within_their_rank_error(spark):
     data = sample_dir("sf0.01")
-    compared = [row for row in rows_of(run_sql(sql_definition("compared_forecasts"), data)) if row["actual"] and row["pred"] is not None]
-    groups, estimates = grouped(compared, "run_date", "target"), monitoring.approx_error_quantiles(spark, data).collect()
+    compared = [
+        row
+        for row in rows_of(
+            run_sql(sql_definition("compared_forecasts"), data)
+        ) if row["actual"] and row["pred"] is not None
+    ]
+    groups = grouped(compared, "run_date", "target")
+    estimates = monitoring.approx_error_quantiles(spark, data).collect()
     assert len(estimates) == len(groups)
     for run_date, target, count, *quantiles in estimates:
         values = [100 * abs((row["actual"] - row["pred"]) / row["actual"]) for row in groups[run_date, target]]

@@ -30,7 +30,9 @@ def test_a_stopped_and_repeated_training_registers_each_version_once(spark, awkw
     assert_same_rows(registration.train_evaluate_register(spark, awkward, str(output), boosting=QUICK), entries)
 
     assert {entry["market_id"]: entry["version_no"] for entry in entries} == {1: 6, 2: 2}
-    assert all(e["approval_status"] == scoring.PENDING and e["in_sample"] and 0 <= e["mae"] <= e["rmse"] for e in entries)
+    assert all(
+        e["approval_status"] == scoring.PENDING and e["in_sample"] and 0 <= e["mae"] <= e["rmse"] for e in entries
+    )
     versions = ModelRegistry(spark, str(output / "registry")).versions()
     assert versions.count() == len(load(awkward, "model_versions")) + 2
     new = versions.dropna(subset="trigger").first()
@@ -56,10 +58,14 @@ def test_requests_take_their_first_timely_answer(spark):
     # Made-up decisions, by the hours after the request at which each market's approvers answered.
     answers = {1: [(2, True), (3, False)], 2: [(2, False)], 3: [(25, True)], 4: [(-1, True)], 5: [(20, True)]}
     asked = utc("2025-03-09T00:00:00")
-    signals = spark.createDataFrame([(m, asked, 20.0) for m in answers], "market_id long, period_start timestamp, mean_value double")
+    signals = spark.createDataFrame(
+        [(m, asked, 20.0) for m in answers], "market_id long, period_start timestamp, mean_value double"
+    )
     requests = approvals.retraining_requests(signals, asked)
     subject = requests.first().subject
-    rows = [(market, subject, yes, asked + timedelta(hours=hours)) for market, own in answers.items() for hours, yes in own]
+    rows = [
+        (market, subject, yes, asked + timedelta(hours=hours)) for market, own in answers.items() for hours, yes in own
+    ]
     decisions = spark.createDataFrame(rows, approvals.DECISION_SCHEMA)
 
     def statuses(hours):
@@ -74,7 +80,9 @@ def test_the_loop_switches_models_only_after_both_approvals(spark, tmp_path, out
     # Made-up markets whose price is 10 while their model says 20. Market 1 approves everything,
     # market 2 only the retraining, and market 3 never answers.
     markets, long_ago = (1, 2, 3), utc("2024-01-01T00:00:00")
-    days = [(market, key, key, on(day), 10, 10, long_ago) for market in markets for key in TRACKED_KEYS for day in range(70)]
+    days = [
+        (market, key, key, on(day), 10, 10, long_ago) for market in markets for key in TRACKED_KEYS for day in range(70)
+    ]
     stale = [tree(target, [], [], [20]) for target in TARGETS]
     data = write_tables(
         tmp_path / "data",
@@ -100,7 +108,10 @@ def test_the_loop_switches_models_only_after_both_approvals(spark, tmp_path, out
     journal = advance_retraining_loop(spark, data, str(output), on(63), boosting=QUICK).orderBy("run_date").collect()
 
     def story(market):
-        return [(r.version_no, r.alarm_state, r.request_status, r.registered_version) for r in journal if r.market_id == market]
+        return [
+            (r.version_no, r.alarm_state, r.request_status, r.registered_version)
+            for r in journal if r.market_id == market
+        ]
 
     retrained = [(1, "ALARM", "waiting", None), (1, "ALARM", "approved", 2)]
     assert story(1) == [*retrained, (2, "ALARM", "approved", None), (2, "OK", "approved", None)]

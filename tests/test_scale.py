@@ -59,7 +59,9 @@ def test_a_scan_with_enough_splits_is_not_shuffled(spark):
 
 
 def test_a_market_with_most_of_the_records_is_scored_by_several_tasks(spark, awkward):
-    records = spark.range(0, 12_000, numPartitions=8).selectExpr("if(id % 3 = 0, 100 + id, 4) AS market_id", "rand(1) AS x")
+    records = spark.range(0, 12_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 100 + id, 4) AS market_id", "rand(1) AS x"
+    )
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -71,14 +73,18 @@ def test_a_market_with_most_of_the_records_is_scored_by_several_tasks(spark, awk
 
 
 def test_reading_touched_months_skips_the_other_folders(spark, output):
-    stored = datasets.replace_dataset(spark.range(3).selectExpr("id", "2025 AS year", "int(id + 1) AS month"), str(output), BY_MONTH)
+    stored = datasets.replace_dataset(
+        spark.range(3).selectExpr("id", "2025 AS year", "int(id + 1) AS month"), str(output), BY_MONTH
+    )
     for file in (output / "year=2025/month=2").glob("part-*"):
         file.write_text("made-up damage, which fails any scan that opens this file")
     assert [row.id for row in datasets.in_partitions(stored, BY_MONTH, ["year=2025/month=3"]).collect()] == [2]
 
 
 def test_shared_trees_come_out_the_same_after_all_cached_rows_are_lost(spark, monkeypatch):
-    train = spark.range(200).selectExpr("id % 4 AS market_id", "date_from_unix_date(int(id)) AS date", "sin(id) AS x", "cos(id) AS y")
+    train = spark.range(200).selectExpr(
+        "id % 4 AS market_id", "date_from_unix_date(int(id)) AS date", "sin(id) AS x", "cos(id) AS y"
+    )
     config, choose_splits = BoostingConfig(trees=16, depth=2), shared.choose_splits
     undisturbed = shared.fit_shared(train, ["x"], ["y"], config)
 

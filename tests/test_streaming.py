@@ -45,7 +45,9 @@ def test_a_late_point_withdraws_transitions_even_in_later_months(spark, tmp_path
     def point(number, time, value):
         return number, 1, "OverallMAPE", utc(time), value
 
-    deliver(tmp_path, "metric_points", [point(n, f"2025-0{n}-01T00:00:00", value) for n, value in enumerate([5, 13, 5], 1)])
+    deliver(
+        tmp_path, "metric_points", [point(n, f"2025-0{n}-01T00:00:00", value) for n, value in enumerate([5, 13, 5], 1)]
+    )
     transitions = stream_drift_alarm(spark, str(tmp_path), str(output))
     assert [row.state for row in transitions.orderBy("period_start").collect()] == ["OK", "ALARM", "OK"]
 
@@ -57,4 +59,6 @@ def test_a_late_point_withdraws_transitions_even_in_later_months(spark, tmp_path
 @pytest.mark.parametrize("rule", [TWO_DAY_RULE, AlarmRule(period_seconds=7 * 86_400)])
 def test_the_live_alarm_follows_other_rules_too(spark, awkward, rule):
     live = stream_drift_alarm(spark, awkward, batches=2, rule=rule)
-    assert_same_rows(live, drift_alarm(spark, awkward, rule=rule).where("state <> previous_state").select(*live.columns))
+    assert_same_rows(
+        live, drift_alarm(spark, awkward, rule=rule).where("state <> previous_state").select(*live.columns)
+    )

@@ -82,7 +82,9 @@ def test_clean_tables_reports_and_scoring_input_are_published(spark, published):
     marker = published / "features/_SUCCESS"
     assert all(file.stat().st_mtime <= marker.stat().st_mtime for file in (published / "features").rglob("part-*"))
 
-    statuses = {(row["market_id"], row["market_status"]) for row in json_lines(published / "features/_meta/validation_report")}
+    statuses = {
+        (row["market_id"], row["market_status"]) for row in json_lines(published / "features/_meta/validation_report")
+    }
     assert statuses == {(1, "passed"), (2, "failed")}
     assert json_lines(published / "reports/malformed_files") == [{"source_key": "market=2/cut.json", "market_id": 2}]
     assert {row["lacks"] for row in json_lines(published / "reports/unbuilt_markets")} == {"prices", "weather"}
@@ -96,10 +98,14 @@ def test_failed_validation_leaves_the_published_datasets_alone(spark, folders, p
     with pytest.raises(ValidationError):
         transform.build_datasets(spark, None, str(published), **folders, required_columns=["price_durian"])
     assert data_files(published / "features") | data_files(published / "clean_prices") == before
-    assert [(row["check_name"], row["observed"]) for row in json_lines(published / "reports/failed_checks")] == [("missing_required", 1)]
+    assert [(row["check_name"], row["observed"]) for row in json_lines(published / "reports/failed_checks")] == [
+        ("missing_required", 1)
+    ]
 
 
-def test_a_stopped_run_has_no_marker_and_a_rerun_replaces_everything(spark, awkward, folders, published, output, monkeypatch):
+def test_a_stopped_run_has_no_marker_and_a_rerun_replaces_everything(
+    spark, awkward, folders, published, output, monkeypatch
+):
     def stop(*_):
         raise InterruptedError
 
