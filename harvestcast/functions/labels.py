@@ -1,5 +1,7 @@
 """Label text: encoding repair, Unicode normalisation and series keys, all inside the JVM."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,19 +26,21 @@ def repair_encoding(text: Column) -> Column:
 
 
 def _normalised(text: Column) -> Column:
-    present = F.coalesce(repair_encoding(text), F.lit(""))
-    return F.reflect(F.lit(NORMALIZER), F.lit("compose"), present, F.lit(True))
+    """Repaired, in NFKC and with single spaces; empty for null."""
+    composed = F.reflect(F.lit(NORMALIZER), F.lit("compose"), F.coalesce(repair_encoding(text), F.lit("")), F.lit(True))
+    return F.trim(F.regexp_replace(composed, WHITE_SPACE, " "))
 
 
 def clean_label(label: Column | str) -> Column:
     """Repair, apply NFKC and collapse white space; null if nothing is left."""
     text = F.col(label) if isinstance(label, str) else label
-    collapsed = F.trim(F.regexp_replace(_normalised(text), WHITE_SPACE, " "))
-    return F.get(F.array_remove(F.array(collapsed), ""), 0)
+    # Unlike nullif, this evaluates its argument only once.
+    return F.get(F.array_remove(F.array(_normalised(text)), ""), 0)
 
 
 def series_key(name: Column) -> Column:
     """A machine-friendly key for a product name: 'Long Bean*' gives long_bean."""
-    ascii_only = F.lower(F.regexp_replace(_normalised(name), r"[^\x00-\x7f]+", ""))
-    words = F.array_join(F.regexp_extract_all(ascii_only, F.lit("[a-z0-9]+"), 0), "_")
+    ascii_only = F.regexp_replace(_normalised(name), r"[^\x00-\x7f]+", "")
+    lower_case = F.translate(ascii_only, ascii_uppercase, ascii_lowercase)
+    words = F.array_join(F.regexp_extract_all(lower_case, F.lit("[a-z0-9]+"), 0), "_")
     return F.regexp_replace(words, r"\A\z", "unnamed")

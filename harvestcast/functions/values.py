@@ -12,7 +12,7 @@ BYTE_ORDER_MARK = "\N{BOM}"
 NUMBER = r"\A *-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)? *\z"
 DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}"
 CLOCK = r"T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?"
-ZONE = r"(?:Z|[+-]\d{2}:\d{2})"
+OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -62,10 +62,10 @@ def parse_exact_day(text: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """The instant of an ISO 8601 text, taken as UTC if it names no offset; otherwise null."""
-    zoned = F.when(text.rlike(DAY + CLOCK + ZONE + r"\z"), text).when(
-        text.rlike(DAY + CLOCK + r"\z"), F.concat(text, F.lit("Z"))
-    )
-    return zoned.try_cast("timestamp")
+    as_if_utc = F.regexp_replace(text, rf"({CLOCK}).*", "$1Z").try_cast("timestamp")
+    minutes_ahead = F.regexp_substr(text, F.lit(OFFSET)).try_cast("interval hour to minute").cast("bigint")
+    instant = F.timestamp_micros(F.unix_micros(as_if_utc) - F.coalesce(minutes_ahead, F.lit(0)) * 60_000_000)
+    return F.when(text.rlike(rf"{DAY}{CLOCK}(?:Z|{OFFSET})?\z"), instant)
 
 
 def period_number(instant: Column | str, seconds: int) -> Column:

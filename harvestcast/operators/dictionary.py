@@ -31,8 +31,8 @@ LABEL_COLUMNS = [
 
 def name_dictionary(mapping_files: DataFrame) -> DataFrame:
     """One entry per kind and name. Own files beat built-in ones; then later files and rows win."""
-    name = F.lower("file_name")
-    kind = F.coalesce(*(F.when(name.contains(k), k) for k in ("category", "group", "unit")), F.lit("product"))
+    named_kinds = [F.when(F.col("file_name").rlike(f"(?i){kind}"), kind) for kind in ("category", "group", "unit")]
+    kind = F.coalesce(*named_kinds, F.lit("product"))
     files = mapping_files.where(F.col("file_name").endswith(".csv"))
     records = (
         add_once(files, "records", csv_records(strip_byte_order_mark(F.col("file_text"))))

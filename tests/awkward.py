@@ -35,6 +35,7 @@ NUMBERS = [
     0,
     "3\n",
 ]
+# Made-up response bodies: valid JSON down to the bare NaN, deliberately broken after it.
 BODIES = [
     '{"price_list": [], "note": "NaN \\" NaN", "exact": 1.10, "big": 12345678901234567890123}',
     BOM + '{\n "a": NaN,\r\n "b": -Infinity}',
@@ -63,6 +64,7 @@ def on(offset: int) -> date:
 
 
 def garbled(text: str) -> str:
+    """Made-up corruption: the text's UTF-8 bytes, misread as Windows-1252."""
     return text.encode().decode("cp1252")
 
 

@@ -61,7 +61,7 @@ def day(value):
 
 def instant(value):
     try:
-        shape = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?"
+        shape = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)?"
         read = datetime.fromisoformat(re.fullmatch(shape, value, re.ASCII)[0])
         return read.astimezone(UTC).replace(tzinfo=None) if read.tzinfo else read
     except (TypeError, ValueError):
