@@ -32,7 +32,7 @@ def boosted_trees(config: BoostingConfig = BoostingConfig()) -> GBTRegressor:
     )
 
 
-def random_forest(trees: int = 30, depth: int = 9, seed: int = 42) -> RandomForestRegressor:
+def random_forest(trees: int = 20, depth: int = 8, seed: int = 42) -> RandomForestRegressor:
     """A random forest, with bins fine enough to tell the markets' price levels apart."""
     return RandomForestRegressor(numTrees=trees, maxDepth=depth, maxBins=64, minInstancesPerNode=5, seed=seed)
 

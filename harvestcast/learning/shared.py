@@ -82,6 +82,11 @@ def _block_sums(block: Block, recent: Ensemble, growing: list[Growing], row_shar
     return np.concatenate(sums, axis=None)
 
 
+def _add_sums(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Single precision suffices for one block, but would stop counting at 16 million rows."""
+    return np.add(first, second, dtype=np.float64)
+
+
 def _grow_trees(blocks: RDD, quantiles: np.ndarray, targets: int, config: BoostingConfig) -> Ensemble:
     """Run the passes. Finished trees are folded into the cached residuals every so often."""
     model, random = blank_ensemble(targets, config), np.random.default_rng(config.seed)
@@ -100,7 +105,7 @@ def _grow_trees(blocks: RDD, quantiles: np.ndarray, targets: int, config: Boosti
             measure = partial(
                 _block_sums, recent=model.part(folded, step + 1), growing=growing, row_share=config.row_share
             )
-            sums = cached[-1].map(measure).treeReduce(np.add, merge_depth)
+            sums = cached[-1].map(measure).treeReduce(_add_sums, merge_depth)
             if len(cached) > 1:
                 cached.pop(0).unpersist()
             for level, cuts, _ in growing:
@@ -132,7 +137,7 @@ class SharedTrees:
             return as_lists(staged.reshape(-1, len(matrix)).T)
 
         predicted = F.posexplode_outer(staged_sums(filled_array(self.fill_values))).alias("place", "prediction")
-        stage, target = (F.expr(f"int(place {operator} {len(self.targets)})") for operator in ("div", "%"))
+        stage, target = (F.col("place") / len(self.targets)).cast("int"), F.col("place") % len(self.targets)
         return rows.select(*keep, number_array(self.targets).alias("actuals"), predicted).select(
             *keep,
             F.get(F.lit(self.targets), target).alias("target"),

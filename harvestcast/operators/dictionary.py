@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestcast.columns import PRICE_PREFIX, SERIES_KEY
+from harvestcast.columns import PRICE_PREFIX
 from harvestcast.functions.csv_text import csv_fields, csv_records
 from harvestcast.functions.labels import clean_label, series_key
 from harvestcast.functions.values import add_once, strip_byte_order_mark
@@ -93,24 +93,25 @@ def mapped_keys(dictionary: DataFrame) -> DataFrame:
 
 def expected_series(clean_prices: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each market's price series, observed or merely mapped, numbered in name order."""
-    observed = clean_prices.select("market_id", F.col("product_name_en_key").alias("key"), "product_id")
-    # The dictionary is shared and doesn't grow with the markets, so its keys fit in one array.
-    every_mapped_key = mapped_keys(dictionary).agg(F.collect_list("key")).scalar()
-    mapped = (
-        observed.select("market_id")
-        .distinct()
-        .withColumn("keys", every_mapped_key)
-        .select("market_id", F.explode("keys").alias("key"))
+    by_key = Window.partitionBy("market_id").orderBy("key")
+    observed = clean_prices.groupBy("market_id", F.col("product_name_en_key").alias("key")).agg(
+        F.count_distinct("product_id").alias("products")
     )
-    series = (
-        observed.distinct()
-        .unionByName(mapped, allowMissingColumns=True)
-        .groupBy("market_id", F.concat(F.lit(PRICE_PREFIX), "key").alias("series"))
-        .agg(F.count("product_id").alias("product_count"), F.bool_or(F.isnull("product_id")).alias("is_mapped"))
+    # The dictionary is shared and doesn't grow with the markets, so its keys fit in one array.
+    # Each market takes them in, as keys without products, along with its first observed key.
+    mapped = mapped_keys(dictionary).agg(F.expr("collect_list(struct(key, 0L AS products))")).scalar()
+    own = F.array(F.struct("key", "products"))
+    keys = (
+        observed.withColumn("is_first", F.row_number().over(by_key) == 1)
+        .withColumn("mapped", mapped)
+        .select("market_id", F.inline(F.when(F.col("is_first"), F.concat(own, "mapped")).otherwise(own)))
+        .groupBy("market_id", "key")
+        .agg(F.max("products").alias("product_count"), (F.min("products") == 0).alias("is_mapped"))
     )
-    return series.select(
-        *SERIES_KEY,
-        F.row_number().over(Window.partitionBy("market_id").orderBy("series")).alias("position"),
+    return keys.select(
+        "market_id",
+        F.concat(F.lit(PRICE_PREFIX), "key").alias("series"),
+        F.row_number().over(by_key).alias("position"),
         (F.col("product_count") > 0).alias("is_observed"),
         "is_mapped",
         "product_count",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from harvestcast.columns import BY_MONTH
 from harvestcast.errors import DataError
 from harvestcast.operators import dictionary, documents, observations
+from harvestcast.session import run_together
 from harvestcast.sources.datasets import replace_dataset, write_report
 from harvestcast.sources.files import Scratch, output_folder
 from harvestcast.sources.raw_zone import read_documents, read_mapping_files, require_json_files
@@ -79,13 +80,21 @@ def expected_series(
 
 def _store_clean_table(files: DataFrame, flatten: Step, clean: Step, output: str, name: str) -> DataFrame:
     """Parse the files once, report the malformed ones and replace the table, unless it is empty."""
-    with Scratch(files.sparkSession) as scratch:
-        scanned = scratch.table(documents.scan_documents(files))
-        write_report(documents.malformed_files(scanned), output, "malformed_files")
+
+    def store(scanned: DataFrame) -> DataFrame:
         if flatten(scanned).isEmpty():
             raise DataError(f"The raw zone holds no observation for {name}.")
         return replace_dataset(observations.format_for_export(clean(scanned)), f"{output}/{name}", BY_MONTH)
 
+    with Scratch(files.sparkSession) as scratch:
+        scanned = scratch.table(documents.scan_documents(files))
+        stored, _ = run_together(
+            files.sparkSession,
+            lambda: store(scanned),
+            lambda: write_report(documents.malformed_files(scanned), output, "malformed_files"),
+        )
+    return stored
+
 
 def clean_prices(
     spark: SparkSession,
