@@ -86,12 +86,13 @@ def to_long(wide: DataFrame, config: FeatureConfig) -> DataFrame:
         return f"struct('{series}' AS series, {', '.join(fields)})"
 
     flat = [name.removesuffix("_was_missing") for name in wide.columns if name.endswith("_was_missing")]
-    others = F.transform(
+    others = F.zip_with(
         F.map_entries(OTHER_INPUTS),
-        lambda entry: F.struct(
+        F.map_values(OTHER_TARGETS),
+        lambda entry, target: F.struct(
             entry["key"].alias("series"),
             *(entry["value"][field].alias(field) for field in config.series_fields[:-1]),
-            F.col(OTHER_TARGETS)[entry["key"]].alias("target_next_day"),
+            target.alias("target_next_day"),
         ),
     )
     cells = F.concat(F.expr(f"array({', '.join(map(cell, flat))})"), others)

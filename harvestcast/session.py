@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # One market may hold much of a table: split it in joins even where that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small cached batch should not keep all the shuffle partitions that a large table needs.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Calendars, windows and tree walks do much work per shuffled byte, so keep small stages wide.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
 }
