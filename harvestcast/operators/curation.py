@@ -51,8 +51,7 @@ def parse_output_files(files: DataFrame, keys: Sequence[str] = TRACKED_KEYS) ->
     texts = F.split(F.when(is_output_file(), F.col("file_text")).otherwise(""), "\n")
     malformed = F.filter("lines", lambda line: line["has_text"] & line["content"].isNull())
     return files.withColumn("lines", F.transform(texts, parse_line)).select(
-        *RUN_KEY,
-        "file_key",
+        *files.drop("file_text").columns,
         F.flatten(F.transform("lines", predictions_of)).alias("predictions"),
         malformed["line_no"].alias("malformed"),
     )
@@ -63,17 +62,32 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     return parsed.select(*RUN_KEY, "file_key", F.explode_outer("malformed").alias("line_no")).dropna(subset="line_no")
 
 
-def numbered_predictions(parsed: DataFrame) -> DataFrame:
+def in_stretches(files: DataFrame) -> DataFrame:
+    """Cut the files, in run and key order, into about equal parts that are numbered by `stretch`.
+
+    The cuts come from a sample, so store the result before reading it more than once.
+    """
+    return files.repartitionByRange(*RUN_KEY, "file_key").withColumn("stretch", F.spark_partition_id())
+
+
+def _count_before(keys: Sequence[str], order: str) -> Column:
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("count").over(earlier), F.lit(0))
+
+
+def numbered_predictions(stretched: DataFrame) -> DataFrame:
     """One row per prediction, with its `prediction_no` in the run: by file, line and position.
 
-    Only each file's count passes through a window. The predictions themselves are numbered from
-    their file's offset, so a large run stays spread over its files.
+    Each stretch is numbered on its own and then shifted by the sizes of those before it, so a
+    run of any size stays spread over the tasks.
     """
-    earlier_files = Window.partitionBy(*RUN_KEY).orderBy("file_key").rowsBetween(Window.unboundedPreceding, -1)
-    counts = parsed.select(*RUN_KEY, "file_key", F.size("predictions.position").alias("count"))
-    offsets = counts.select("file_key", F.coalesce(F.sum("count").over(earlier_files), F.lit(0)).alias("offset"))
-    rows = parsed.join(offsets, "file_key").select("*", F.posexplode("predictions").alias("place", "prediction"))
-    return rows.select(*RUN_KEY, F.expr("offset + place AS prediction_no"), "file_key", "prediction.*")
+    stretch = [*RUN_KEY, "stretch"]
+    files = stretched.withColumn("count", F.size("predictions.position"))
+    sizes = files.groupBy(*stretch).agg(F.sum("count").alias("count"))
+    starts = sizes.select(*stretch, _count_before(RUN_KEY, "stretch").alias("start"))
+    placed = files.withColumn("offset", _count_before(stretch, "file_key")).join(starts, stretch)
+    rows = placed.select("*", F.posexplode("predictions").alias("place", "prediction"))
+    return rows.select(*RUN_KEY, F.expr("start + offset + place AS prediction_no"), "file_key", "prediction.*")
 
 
 def audit_runs(manifests: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -100,12 +114,14 @@ def audit_runs(manifests: DataFrame, parsed: DataFrame) -> DataFrame:
     return counts.withColumn("status", status)
 
 
-def curate(manifests: DataFrame, parsed: DataFrame, keys: Sequence[str] = TRACKED_KEYS) -> DataFrame:
+def curate(manifests: DataFrame, parsed: DataFrame, audit: DataFrame, keys: Sequence[str] = TRACKED_KEYS) -> DataFrame:
     """Give the k-th manifest row of each sound run its k-th prediction; other runs give no rows."""
-    sound_runs = audit_runs(manifests, parsed).where("status = 'ok'")
+    sound_runs = audit.where("status = 'ok'").select(*RUN_KEY)
+    # A sound run has one prediction per day, so the files that hold any make one small stretch.
+    files = parsed.where(F.size("predictions") > 0).join(sound_runs, RUN_KEY).withColumn("stretch", F.lit(0))
     place = F.row_number().over(Window.partitionBy(*RUN_KEY).orderBy("row_id", "feature_date"))
-    days = manifests.join(sound_runs, RUN_KEY, "left_semi").withColumn("prediction_no", place.cast("bigint") - 1)
-    return days.join(numbered_predictions(parsed), [*RUN_KEY, "prediction_no"]).select(
+    days = manifests.withColumn("prediction_no", place.cast("bigint") - 1)
+    return days.join(numbered_predictions(files), [*RUN_KEY, "prediction_no"]).select(
         *RUN_KEY,
         F.col("feature_date").alias("date"),
         *(F.col(target_column(key)).alias(prediction_column(key)) for key in keys),

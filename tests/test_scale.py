@@ -1,5 +1,6 @@
 """The shape of query plans, and the behaviour that large clusters depend on."""
 
+import json
 from contextlib import contextmanager
 from types import SimpleNamespace
 
@@ -16,6 +17,9 @@ from harvestcast.plans.scoring import approved_models
 from harvestcast.sources import datasets
 from harvestcast.sources.files import Location, Scratch, shared_folder
 from harvestcast.sources.tables import read_table, spread
+from tests.awkward import on
+from tests.brute_force import Expected
+from tests.support import assert_same_rows, write_tables
 
 LAZY_JOBS = """
     ingest_run_summary clean_label_text resolve_products expected_series weather_observations rolling_means
@@ -72,6 +76,19 @@ def test_a_market_with_most_of_the_records_is_scored_by_several_tasks(spark, awk
     assert len(tasks) == 8_000 and len(set(tasks)) > 3
 
 
+def test_a_run_with_most_of_the_files_is_numbered_in_several_stretches(spark, tmp_path, output):
+    def line(count):
+        return json.dumps({"predictions": [{}] * count})
+
+    files = [(f"batch-{n}.out", 1 if n % 10 else n, on(0), line(n % 4)) for n in range(300)]
+    data = write_tables(tmp_path / "data", prediction_files=files)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = JOBS["parse_prediction_files"](spark, data, str(output))
+        assert_same_rows(numbered, Expected(data).parse_prediction_files)
+    stretches = spark.read.parquet(str(output / "parsed_output")).where("market_id = 1").select("stretch")
+    assert stretches.distinct().count() > 3
+
+
 def test_reading_touched_months_skips_the_other_folders(spark, output):
     stored = datasets.replace_dataset(
         spark.range(3).selectExpr("id", "2025 AS year", "int(id + 1) AS month"), str(output), BY_MONTH
