@@ -40,6 +40,12 @@ def number_array(columns: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})").cast("array<double>")
 
 
+def one_row_each(columns: Iterable[str]) -> Column:
+    """A (name, value) row per column. Unlike `unpivot`, this keeps the rows' partitioning usable."""
+    entries = ", ".join(f"'{name}', `{name}`" for name in columns)
+    return F.explode(F.expr(f"map({entries})"))
+
+
 def strip_byte_order_mark(text: Column) -> Column:
     """The text without one leading byte order mark."""
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from harvestcast.columns import DAY_KEY, OVERALL
 from harvestcast.config import SplitConfig
+from harvestcast.functions.values import one_row_each
 from harvestcast.operators.splits import walk_forward_splits
 
 LEARNED_MODEL = "gbt"
@@ -64,7 +65,7 @@ def baseline_forecasts(labelled: DataFrame, targets: Sequence[str], config: Spli
 def baseline_fold_metrics(labelled: DataFrame, targets: Sequence[str], config: SplitConfig) -> DataFrame:
     """The errors of both baselines per market, fold and target."""
     forecasts = baseline_forecasts(labelled, targets, config)
-    scored = forecasts.unpivot([*FOLD_COLUMNS, "target", "actual"], BASELINES, "model", "prediction")
+    scored = forecasts.select("*", one_row_each(BASELINES).alias("model", "prediction"))
     return error_metrics(scored, [*FOLD_COLUMNS, "model"]).select(
         "market_id", "fold", "model", "target", "train_rows", "validation_rows", "mae", "rmse"
     )

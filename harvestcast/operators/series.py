@@ -19,6 +19,7 @@ from harvestcast.columns import (
 )
 from harvestcast.config import FeatureConfig
 from harvestcast.functions.series import DailyWindow, day_numbers, missing_flag, month_windows
+from harvestcast.functions.values import one_row_each
 from harvestcast.operators.joins import look_up
 
 PER_SERIES = DailyWindow(SERIES_KEY)
@@ -28,31 +29,38 @@ def _is_price() -> Column:
     return F.col("series").startswith(PRICE_PREFIX)
 
 
+def _price_rows(prices: DataFrame) -> DataFrame:
+    named = {"series": F.concat(F.lit(PRICE_PREFIX), "product_key"), "raw_value": F.col("price_mid")}
+    return prices.dropna(subset="product_key").withColumns(named)
+
+
+def _weather_rows(weather: DataFrame) -> DataFrame:
+    return weather.select(*DAY_KEY, one_row_each(MEASURES).alias("series", "raw_value"))
+
+
 def series_values(prices: DataFrame, weather: DataFrame) -> DataFrame:
     """The `raw_value` of every series on the days that have a row, which may hold null.
 
     Where products share a key, the greatest product id that has a price supplies it.
     """
-    priced_product = F.when(F.col("price_mid").isNotNull(), F.col("product_id"))
-    by_key = (
-        prices.dropna(subset="product_key")
-        .groupBy(*DAY_KEY, F.concat(F.lit(PRICE_PREFIX), "product_key").alias("series"))
-        .agg(F.max_by("price_mid", priced_product).alias("raw_value"))
-    )
-    return by_key.unionByName(weather.unpivot(DAY_KEY, list(MEASURES), "series", "raw_value"))
+    priced_product = F.when(F.col("raw_value").isNotNull(), F.col("product_id"))
+    by_key = _price_rows(prices).groupBy(*DAY_KEY, "series")
+    return by_key.agg(F.max_by("raw_value", priced_product).alias("raw_value")).unionByName(_weather_rows(weather))
 
 
-def series_extents(values: DataFrame) -> DataFrame:
-    """One row per series, with the days that count for its market's calendar and its `observed` days.
+def series_extents(prices: DataFrame, weather: DataFrame) -> DataFrame:
+    """One row per series, with the days that count for its market's calendar and its `observed` values.
 
     Every weather row counts, but a price row only if it has a value.
     """
+    rows = _price_rows(prices).select(*SERIES_DAY_KEY, "raw_value").unionByName(_weather_rows(weather))
     counted = F.when(F.col("raw_value").isNotNull() | ~_is_price(), F.col("date"))
     extent = F.struct(
         F.min(counted).alias("first_date"), F.max(counted).alias("last_date"), F.count("raw_value").alias("observed")
     )
-    # Kept whole behind a generator, the aggregate is the same for all its readers and runs once.
-    packed = values.groupBy(*SERIES_KEY).agg(F.array(extent).alias("extent"))
+    # Spark runs the aggregate once only if it is the same for all its readers. So it is kept whole
+    # behind a generator, and already has the null check that a join would add for some of them.
+    packed = rows.where("market_id IS NOT NULL").groupBy(*SERIES_KEY).agg(F.array(extent).alias("extent"))
     return packed.select(*SERIES_KEY, F.inline_outer("extent"))
 
 
@@ -95,16 +103,15 @@ def lay_on_calendar(values: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def history_spans(values: DataFrame, tracked_keys: Sequence[str] = TRACKED_KEYS) -> DataFrame:
+def history_spans(prices: DataFrame, weather: DataFrame, tracked_keys: Sequence[str] = TRACKED_KEYS) -> DataFrame:
     """The spans of the weather measures, the tracked products and each market's other products."""
-    extents = series_extents(values)
+    extents = series_extents(prices, weather)
     return series_spans(market_calendars(extents), extents, base_columns(tracked_keys))
 
 
 def daily_series(prices: DataFrame, weather: DataFrame, tracked_keys: Sequence[str] = TRACKED_KEYS) -> DataFrame:
     """All series of each market on the market's gapless calendar; nothing is filled."""
-    values = series_values(prices, weather)
-    return lay_on_calendar(values, history_spans(values, tracked_keys))
+    return lay_on_calendar(series_values(prices, weather), history_spans(prices, weather, tracked_keys))
 
 
 def forward_fill(daily: DataFrame, limit: int) -> DataFrame:
@@ -149,11 +156,11 @@ def monthly_coverage(filled: DataFrame) -> DataFrame:
     )
 
 
-def gap_windows(values: DataFrame, fill_limit: int) -> DataFrame:
+def gap_windows(prices: DataFrame, weather: DataFrame, fill_limit: int) -> DataFrame:
     """The gaps longer than the fill limit in series that have any value, cut into months."""
-    extents = series_extents(values)
+    extents = series_extents(prices, weather)
     spans = look_up(extents.where("observed > 0").select(*SERIES_KEY), market_calendars(extents), "market_id")
-    gaps = _stretches(values, spans).select(
+    gaps = _stretches(series_values(prices, weather), spans).select(
         *SERIES_KEY,
         F.date_add("date", 1).alias("gap_start"),
         F.date_sub("next_date", 1).alias("gap_end"),

@@ -4,6 +4,7 @@ The stored tables remember which raw files they have taken. A later run parses o
 new, and rewrites only the months that those touch.
 """
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,14 +79,21 @@ def _touched_months(scanned: DataFrame) -> list[str]:
 
 
 def _feature_changes(
-    scratch: Scratch, stored: DataFrame, values: DataFrame, months: list[str], config: FeatureConfig
+    scratch: Scratch, stored: DataFrame, history: tuple[DataFrame, DataFrame], months: list[str], config: FeatureConfig
 ) -> DataFrame:
-    """The rows that bring stored features up to `values`, which differ only in `months`."""
-    touched_values = datasets.in_partitions(values.withColumns(month_columns()), BY_MONTH, months)
-    changes = refresh.changed_days(datasets.in_partitions(stored, BY_MONTH, months), touched_values)
-    spans = series.history_spans(values, config.tracked_keys)
+    """The rows that bring stored features up to the prices and weather, which changed in `months`.
+
+    Other months are only scanned for the ends of each series, which shuffles a row per series.
+    """
+
+    def values_in(names: Collection[str]) -> DataFrame:
+        return series.series_values(*(datasets.in_partitions(table, BY_MONTH, names) for table in history))
+
+    changes = refresh.changed_days(datasets.in_partitions(stored, BY_MONTH, months), values_in(months))
+    spans = series.history_spans(*history, config.tracked_keys)
     stale = scratch.table(refresh.stale_rows(changes, refresh.stored_spans(stored), spans, config))
-    return refresh.recompute(stale, values, config)
+    context = datasets.partitions_of(refresh.context_months(stale, config), BY_MONTH)
+    return refresh.recompute(stale, values_in({*months, *context}), config)
 
 
 def refresh_features(
@@ -122,8 +130,7 @@ def refresh_features(
                 lambda: _merge_new(prices, scanned, updates, PRICE_KEY),
                 lambda: _merge_new(weather, scanned, observations.clean_weather, DAY_KEY),
             )
-            values = scratch.table(series.series_values(prices.read(), weather.read()))
-            changes = _feature_changes(scratch, table.read(), values, months, config)
+            changes = _feature_changes(scratch, table.read(), (prices.read(), weather.read()), months, config)
             changes = datasets.replace_dataset(changes, f"{output}/feature_changes/batch={table.batch_count}")
             table.merge(changes, refresh.apply_changes, scanned, deletes=True)
     latest = f"{output}/feature_changes/batch={table.batch_count - 1}"

@@ -55,7 +55,7 @@ def monthly_coverage(spark: SparkSession, data_dir: str, config: FeatureConfig =
 
 def gap_backfill_plan(spark: SparkSession, data_dir: str, config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Turn the gaps that are too long to fill into monthly backfill windows."""
-    return series.gap_windows(series.series_values(*current_history(spark, data_dir)), config.fill_limit)
+    return series.gap_windows(*current_history(spark, data_dir), config.fill_limit)
 
 
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:

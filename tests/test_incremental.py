@@ -74,6 +74,15 @@ def test_refreshing_in_steps_equals_a_full_rebuild(spark, awkward, tmp_path, out
     assert data_files(output) == files
 
 
+def test_a_refresh_draws_on_months_that_the_new_files_do_not_touch(spark, tmp_path, output):
+    # One made-up correction on a month's first day, and one price long after the history ends.
+    late = [(1, price_file("P0", [(day, 1, 2)], None, product_desc_en="Basil")) for day in (date(2025, 1, 1), on(290))]
+    data = write_tables(tmp_path / "data", **awkward_tables() | {"raw_documents": raw_rows(late)})
+    assert_same_rows(history.refresh_features(spark, data, str(output)), list(Expected(data).refresh_features))
+    stored = spark.read.parquet(str(output / "series_features")).drop(*BY_MONTH)
+    assert_same_rows(stored, Expected(data).rebuilt_features)
+
+
 def test_publishing_survives_a_stop_that_has_lost_rows_and_can_be_repeated(spark, awkward, output, monkeypatch):
     replace_partitions = datasets.replace_partitions
 

@@ -57,6 +57,13 @@ def test_repeated_fetches_are_reduced_before_the_only_shuffle(spark, awkward):
     assert "IsNotNull(product_id), IsNotNull(obs_date)" in before
 
 
+def test_calendars_and_series_lists_share_one_pass_over_the_history(spark, awkward):
+    daily = JOBS["daily_series"](spark, awkward)
+    daily.collect()
+    executed = plan_of(daily).split("== Initial Plan ==")[0]
+    assert (executed.count("FileScan"), executed.count("partial_count(raw_value")) == (2, 1)
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     scan = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(scan, "id") is scan
