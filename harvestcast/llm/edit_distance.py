@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from harvestcast.llm.spans import let
+from harvestcast.llm.spans import let, narrowed, wide_length, wide_slice, widened
 
 MAX_LIMIT = 14
 
@@ -19,28 +19,38 @@ def bounded_edit_distance(left: Column, right: Column, limit: int) -> Column:
     """
     if not 0 <= limit <= MAX_LIMIT:
         raise ValueError(f"The band must fit an integer: choose a limit from 0 to {MAX_LIMIT}.")
-    shorter = F.least(F.length(left), F.length(right))
+    return let(widened(left), lambda one: let(widened(right), lambda other: _wide_distance(one, other, limit)))
+
+
+def _wide_distance(left: Column, right: Column, limit: int) -> Column:
+    shorter = F.least(wide_length(left), wide_length(right))
+
+    def start(wide: Column, count: Column) -> Column:
+        return wide_slice(wide, F.lit(0), count)
+
+    def end(wide: Column, count: Column) -> Column:
+        return wide_slice(wide, wide_length(wide) - count, count)
 
     def between(head: Column, tail: Column) -> Column:
-        def middle(text: Column) -> Column:
+        def middle(wide: Column) -> Column:
             # A common last character changes no distance, and keeps the arrays from being empty.
-            return F.split(F.concat(F.substring(text, head + 1, F.length(text) - head - tail), F.lit(".")), "")
+            return F.split(F.concat(narrowed(wide_slice(wide, head, wide_length(wide) - head - tail)), F.lit(".")), "")
 
         return let(middle(left), lambda rows: let(middle(right), lambda columns: _walk_band(rows, columns, limit)))
 
     distance = let(
-        _common_length(left, right, shorter, F.left),
-        lambda head: let(_common_length(left, right, shorter - head, F.right), lambda tail: between(head, tail)),
+        _common_length(left, right, shorter, start),
+        lambda head: let(_common_length(left, right, shorter - head, end), lambda tail: between(head, tail)),
     )
-    return F.when(F.abs(F.length(left) - F.length(right)) <= limit, distance).otherwise(limit + 1)
+    return F.when(F.abs(wide_length(left) - wide_length(right)) <= limit, distance).otherwise(limit + 1)
 
 
-def _common_length(left: Column, right: Column, most: Column, end: Callable[[Column, Column], Column]) -> Column:
-    """How many characters, up to `most`, agree at one end; found by bisection."""
+def _common_length(left: Column, right: Column, most: Column, side: Callable[[Column, Column], Column]) -> Column:
+    """How many characters, up to `most`, agree on one side; found by bisection."""
 
     def extend(known: Column, bit: Column) -> Column:
         longer = known + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when((longer <= most) & (end(left, longer) == end(right, longer)), longer).otherwise(known)
+        return F.when((longer <= most) & (side(left, longer) == side(right, longer)), longer).otherwise(known)
 
     return F.aggregate(F.sequence(F.log2(most + 1).cast("int"), F.lit(0), F.lit(-1)), F.lit(0), extend)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from harvestcast.llm.edit_distance import MAX_LIMIT, bounded_edit_distance
 from harvestcast.llm.frames import row_key, stored, text_or_empty, with_facts, workspace
-from harvestcast.llm.spans import let
+from harvestcast.llm.spans import let, wide_length, wide_slice, widened
 
 PLACE = ["doc_order", "line_no"]
 LAST_ID = 2**63 - 1
@@ -123,14 +123,15 @@ def _distinct_lines(lines: DataFrame, matching: LineMatching) -> DataFrame:
         edits = matching.edits(length_class)
         size = (length_class / (edits + 1)).cast("int")
         inset = segment // 2 * size + shift
-        piece = F.substring("line", (length - inset - size if segment % 2 else inset) + 1, size)
+        piece = wide_slice(F.col("wide"), length - inset - size if segment % 2 else inset, size)
         return F.when(edits >= max(segment, 1), F.xxhash64(length_class, F.lit(segment), piece))
 
     in_own, in_lower = (F.array(*(bucket(one, *probe) for probe in matching.probes)) for one in (own, lower))
     buckets = F.concat(in_own, F.when(lower < own, in_lower).otherwise(F.array()))
     return (
         _with_hashes(lines)
-        .withColumn("length", F.length("line"))
+        .withColumn("wide", widened(F.col("line")))
+        .withColumn("length", wide_length(F.col("wide")))
         .withColumn("own_class", matching.length_class(length))
         .withColumn("lower_class", matching.length_class(length - matching.max_edits))
         .select("hash_a", "hash_b", F.struct(*PLACE, buckets.alias("buckets")).alias("occurrence"))
@@ -155,7 +156,7 @@ def _shared_buckets(distinct: DataFrame, matching: LineMatching) -> DataFrame:
 
 def _with_histogram(lines: DataFrame) -> DataFrame:
     """Count a line's characters by the last hexadecimal digit of their code points."""
-    digits = F.regexp_replace(F.hex(F.encode("line", "UTF-32")), r"\G.{7}(.)", "$1")
+    digits = F.regexp_replace(F.hex(widened(F.col("line"))), r"\G.{7}(.)", "$1")
 
     def counts(text: Column) -> Column:
         return F.array(*(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(c))) for c in CHARACTER_CLASSES))

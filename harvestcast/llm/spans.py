@@ -70,16 +70,27 @@ def match_spans(text: Column, pattern: str, needs: str = "") -> Column:
     return F.when(text.contains(needs), located).otherwise(none) if needs else located
 
 
-def with_cutter(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
-    """Give `body` a function that cuts (start, end) out of the text without scanning up to it."""
+def widened(text: Column) -> Column:
+    """The text at four bytes per code point. Unlike a string, it can be measured and cut without a scan."""
+    return F.encode(text, "UTF-32")
 
-    def cutter(wide: Column) -> Callable[[Column, Column], Column]:
-        # The decoder drops one leading byte order mark, which must not be the text's own.
-        return lambda start, end: F.decode(
-            F.concat(F.lit(UTF32_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32"
-        )
 
-    return let(F.encode(text, "UTF-32"), lambda wide: body(cutter(wide)))
+def wide_length(wide: Column) -> Column:
+    return F.shiftright(F.octet_length(wide), 2)
+
+
+def wide_slice(wide: Column, start: Column, length: Column) -> Column:
+    return F.substring(wide, 4 * start + 1, 4 * length)
+
+
+def narrowed(wide: Column) -> Column:
+    """The inverse of `widened`. The decoder drops one leading byte order mark, which must not be the text's own."""
+    return F.decode(F.concat(F.lit(UTF32_MARK), wide), "UTF-32")
+
+
+def with_cutter(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+    """Give `body` a function that cuts (start, end) out of the text without scanning up to it."""
+    return let(widened(text), lambda wide: body(lambda start, end: narrowed(wide_slice(wide, start, end - start))))
 
 
 def covered_until(spans: Column) -> Column:
