@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvestcast.llm.frames import content_digest, stored, text_or_empty, with_facts, workspace
+from harvestcast.llm.frames import content_digest, stored, text_or_empty, with_facts, with_fields, workspace
 from harvestcast.llm.spans import covered_until, let, match_spans, replace_spans
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -95,6 +95,9 @@ class DisclosurePolicy:
         named = EntityPattern("protected", rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{phrases})(?![\p{{L}}\p{{N}}])")
         return (*BASE_PATTERNS, named) if phrases else BASE_PATTERNS
 
+    def mentions(self, text: Column) -> Column:
+        return F.concat(*(pattern.mentions(text) for pattern in self.patterns))
+
     def stem(self, word: Column) -> Column:
         return F.concat(F.substring(word, 1, self.stem_letters), F.lit("*"))
 
@@ -133,7 +136,10 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
             replace_spans(text_or_empty(), found["spans"]).alias("sanitised_text"),
         )
 
-    return with_facts(docs, content_digest(text_or_empty()), spans, apply)
+    # Running the patterns again is cheaper than shuffling the many texts that they leave alone.
+    affected = F.size(policy.mentions(text_or_empty())) > 0
+    changed = with_facts(docs.where(affected), content_digest(text_or_empty()), spans.hint("merge"), apply)
+    return changed.unionByName(with_fields(docs.where(~affected), apply(F.lit(None).cast(spans.schema.toNullable()))))
 
 
 def _span(start: Column, end: Column, kind: Column, replacement: Column) -> Column:
@@ -142,7 +148,7 @@ def _span(start: Column, end: Column, kind: Column, replacement: Column) -> Colu
 
 def _texts_with_entities(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """One row per distinct text that mentions an entity: key, text, mentions and copies."""
-    mentions = F.concat(*(pattern.mentions(F.col("text")) for pattern in policy.patterns))
+    mentions = policy.mentions(F.col("text"))
     # A generator drops the other texts, since a filter would make Spark run the patterns twice.
     found = texts.select("text", F.explode(F.filter(F.array(mentions), lambda m: F.size(m) > 0)).alias("mentions"))
     return found.groupBy(content_digest(F.col("text")).alias("key")).agg(
