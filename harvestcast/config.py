@@ -112,8 +112,8 @@ class SplitConfig:
 class BoostingConfig:
     """Squared-error boosted trees.
 
-    The shares say how many rows and inputs each tree sees. Those inputs divide `cuts_per_tree`
-    candidate thresholds among them, which are drawn anew for every tree.
+    The shares say how many rows and inputs each tree sees. Every input is cut into at most `bins`
+    ranges by its own quantiles, however many inputs there are.
     """
 
     trees: int = 300
@@ -122,11 +122,11 @@ class BoostingConfig:
     row_share: float = 0.9
     input_share: float = 0.9
     l2: float = 1.0
-    cuts_per_tree: int = 288
+    bins: int = 32
     seed: int = 42
 
     def __post_init__(self) -> None:
-        _require(min(self.trees, self.depth, self.cuts_per_tree) > 0, "trees, depth and cuts must be positive")
+        _require(min(self.trees, self.depth, self.bins - 1) > 0, "trees and depth must be positive, and bins at least 2")
         shares = (self.learning_rate, self.row_share, self.input_share)
         _require(all(0 < share <= 1 for share in shares), "rate and shares must lie in (0, 1]")
         _require(self.l2 >= 0, "l2 must not be negative")

@@ -1,11 +1,9 @@
 """Scoring with models that are stored as table rows.
 
 A model row has `feature_columns`, `fill_values` and `trees`: full binary regression trees, level
-by level. Scoring is thus a join followed by an expression, and no model is ever collected.
+by level. The expression here scores one record per model, as a recursive forecast needs it.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,12 +17,6 @@ MODEL_SCHEMA = (
 )
 
 
-def record_of(columns: Sequence[str]) -> Column:
-    """The given columns as a map from name to number."""
-    entries = ", ".join(f"'{name}', CAST(`{name}` AS DOUBLE)" for name in columns)
-    return F.expr(f"CAST(map({entries}) AS map<string, double>)")
-
-
 def _leaf_value(tree: Column, inputs: Column) -> Column:
     """Walk one tree: left where the input is below the threshold. Null if an entry is missing."""
     splits = F.array_size(tree["split_input"])

@@ -2,7 +2,7 @@
 
 One shuffle brings a market's labelled days to one task. A day has one row, so the calendar bounds
 each group, and the work grows in step with the number of markets. All the fits of a backtest run
-in the same stage.
+in the same stage. A market with many targets is fitted a few targets at a time, in separate tasks.
 """
 
 import json
@@ -11,31 +11,52 @@ from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from harvestcast.columns import OTHER_INPUTS
 from harvestcast.config import BoostingConfig
 from harvestcast.errors import DataError
 from harvestcast.functions.trees import MODEL_SCHEMA
-from harvestcast.functions.values import number_array
+from harvestcast.functions.values import let, number_array
 from harvestcast.learning.boosting import Ensemble, as_lists, as_matrix, boost, predict
+from harvestcast.operators.layout import named_inputs
+from harvestcast.operators.scoring import score_entries
 from harvestcast.session import task_count
 
 FIT_KEY = ["market_id", "train_rows", "validation_rows"]
 TASKS_PER_CORE = 12
+TARGETS_PER_FIT = 8
 
+# The columns of the targets that all markets share, or an array of each row's own (target, actual).
+Targets = Sequence[str] | Column
 
-def _by_fit(split: DataFrame, inputs: Sequence[str], targets: Sequence[str]) -> GroupedData:
-    """Group rows by fit, in many tasks of about equally many rows.
+
+def _by_fit(split: DataFrame, inputs: Sequence[str], targets: Targets) -> GroupedData:
+    """Group rows by fit, in many tasks.
 
     A fit takes long for its few bytes, by which Spark would size the tasks, so their number is
     set here.
     """
-    tasks = task_count(split.sparkSession, TASKS_PER_CORE)
-    rows = split.select(
-        *FIT_KEY, "date", number_array(inputs).alias("inputs"), number_array(targets).alias("actual")
+    if not isinstance(targets, Column):
+        targets = F.arrays_zip(F.lit(list(targets)).alias("target"), number_array(targets).alias("actual"))
+
+    def in_parts(labels: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(labels), F.lit(TARGETS_PER_FIT))
+        return F.transform(starts, lambda start: F.slice(labels, start, TARGETS_PER_FIT))
+
+    named = split.select(*FIT_KEY, "date", "row_no", named_inputs(split, inputs).alias("named"), targets.alias("labels"))
+    rows = named.withColumn("labels", F.explode(let(F.col("labels"), in_parts))).select(
+        *FIT_KEY,
+        F.col("labels")[0]["target"].alias("first_target"),
+        "date",
+        F.when(F.col("row_no") == 0, F.col("named.name")).alias("input_names"),
+        F.col("named.value").alias("inputs"),
+        F.col("labels.target").alias("target"),
+        F.col("labels.actual").alias("actual"),
     )
-    return rows.repartitionByRange(tasks, *FIT_KEY).groupBy(*FIT_KEY)
+    key = [*FIT_KEY, "first_target"]
+    return rows.repartition(task_count(split.sparkSession, TASKS_PER_CORE), *key).groupBy(*key)
 
 
 def _filled(inputs: np.ndarray, fill_values: np.ndarray) -> np.ndarray:
@@ -50,7 +71,7 @@ def _fit(train: pa.Table, config: BoostingConfig) -> tuple[np.ndarray, Ensemble]
 
 
 def forecast_validation(
-    split: DataFrame, inputs: Sequence[str], targets: Sequence[str], config: BoostingConfig = BoostingConfig()
+    split: DataFrame, inputs: Sequence[str], targets: Targets, config: BoostingConfig = BoostingConfig()
 ) -> DataFrame:
     """Fit on each split's training rows and forecast its validation rows, one row per target.
 
@@ -62,67 +83,54 @@ def forecast_validation(
         medians, trees = _fit(rows[:train_rows], config)
         validation = rows[train_rows:]
         predicted = as_lists(predict(_filled(as_matrix(validation["inputs"]), medians), trees).T)
-        return validation.select([*FIT_KEY, "date", "actual"]).append_column("prediction", predicted)
+        names = pa.array([rows["target"][0].as_py()] * len(validation))
+        kept = validation.select([*FIT_KEY, "date", "actual"])
+        return kept.append_column("target", names).append_column("prediction", predicted)
 
     schema = (
         "market_id bigint, train_rows bigint, validation_rows bigint, date date, "
-        "actual array<double>, prediction array<double>"
+        "actual array<double>, target array<string>, prediction array<double>"
     )
     scored = _by_fit(split, inputs, targets).applyInArrow(forecast, schema)
-    by_target = F.arrays_zip(F.lit(list(targets)).alias("target"), "actual", "prediction")
-    return scored.select(*FIT_KEY, "date", F.inline(by_target))
+    return scored.select(*FIT_KEY, "date", F.inline(F.arrays_zip("target", "actual", "prediction")))
 
 
 def fit_models(
-    labelled: DataFrame, inputs: Sequence[str], targets: Sequence[str], config: BoostingConfig = BoostingConfig()
+    labelled: DataFrame, inputs: Sequence[str], targets: Targets, config: BoostingConfig = BoostingConfig()
 ) -> DataFrame:
-    """One model row per market, fitted on all its labelled rows, with its targets and settings."""
-    inputs, targets = list(inputs), list(targets)
+    """Each market's model rows, fitted on all its labelled rows, with their inputs, targets and settings."""
 
     def model_row(group: pa.Table) -> pa.Table:
-        medians, ensemble = _fit(group.sort_by("date"), config)
-        names = pa.array(targets * config.trees)
+        rows = group.sort_by("date")
+        (medians, ensemble), own_targets = _fit(rows, config), rows["target"][0].as_py()
+        names = pa.array(own_targets * config.trees)
         trees = pa.StructArray.from_arrays([names, *map(as_lists, ensemble)], ["target_name", *ensemble._fields])
         return pa.table(
             {
-                "market_id": group["market_id"][:1],
-                "fitted_rows": group["train_rows"][:1],
-                "feature_columns": [inputs],
+                "market_id": rows["market_id"][:1],
+                "fitted_rows": rows["train_rows"][:1],
+                "feature_columns": [rows["input_names"][0].as_py()],
                 "fill_values": as_lists(medians),
                 "trees": pa.ListArray.from_arrays([0, len(trees)], trees),
+                "targets": [own_targets],
             }
         )
 
     everything = labelled.withColumns({"train_rows": F.col("labelled_rows"), "validation_rows": F.lit(0)})
-    schema = f"market_id bigint, fitted_rows bigint, {MODEL_SCHEMA}"
+    schema = f"market_id bigint, fitted_rows bigint, {MODEL_SCHEMA}, targets array<string>"
     models = _by_fit(everything, inputs, targets).applyInArrow(model_row, schema)
-    return models.withColumns({"targets": F.lit(targets), "settings": F.lit(json.dumps(asdict(config)))})
+    return models.withColumn("settings", F.lit(json.dumps(asdict(config))))
 
 
 def score_days(days: DataFrame, models: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Score feature rows with models from `fit_models`: the `keep` columns and a `predictions` map.
 
-    These models have thousands of trees, so each meets its market's days once, instead of being
-    joined onto every row. Fails if the rows lack an input that a model names.
+    Fails if a flat table lacks an input that a model names. Where markets have their own series, one
+    that a market no longer has takes its fill value.
     """
-    inputs = sorted(row[0] for row in models.select(F.explode("feature_columns")).distinct().collect())
+    inputs = []
+    if OTHER_INPUTS not in days.columns:
+        inputs = sorted(row[0] for row in models.select(F.explode("feature_columns")).distinct().collect())
     if absent := sorted(set(inputs) - set(days.columns)):
         raise DataError(f"The rows to score lack these model inputs: {', '.join(absent)}.")
-    kept = ["market_id", *keep]
-
-    def score(rows: pa.Table, model: pa.Table) -> pa.Table:
-        scores = []
-        if rows.num_rows and model.num_rows:
-            trees = model["trees"][0].values
-            targets = trees.field("target_name").unique().to_pylist()
-            shape = len(trees) // len(targets), len(targets), -1
-            ensemble = Ensemble(*(as_matrix(trees.field(name)).reshape(shape) for name in Ensemble._fields))
-            stored_order = [inputs.index(name) for name in model["feature_columns"][0].as_py()]
-            values = _filled(as_matrix(rows["inputs"]).take(stored_order, axis=1), as_matrix(model["fill_values"]))
-            scores = [list(zip(targets, row, strict=True)) for row in predict(values, ensemble).T.tolist()]
-        as_maps = pa.array(scores, pa.map_(pa.string(), pa.float64()))
-        return rows[: len(scores)].select(kept).append_column("predictions", as_maps)
-
-    packed = days.select(*kept, number_array(inputs).alias("inputs"))
-    schema = f"{packed.select(*kept).schema.toNullable().toDDL()}, predictions map<string, double>"
-    return packed.groupBy("market_id").cogroup(models.groupBy("market_id")).applyInArrow(score, schema)
+    return score_entries(days.select("market_id", *keep, named_inputs(days, inputs).alias("inputs")), models)

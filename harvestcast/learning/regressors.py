@@ -15,8 +15,13 @@ from harvestcast.config import BoostingConfig
 from harvestcast.operators.imputation import filled_array, pooled_medians
 from harvestcast.session import cached, run_together
 from harvestcast.sources.datasets import empty_dataset
+from harvestcast.sources.files import shared_folder
 
 FORECAST_SCHEMA = "market_id bigint, date date, target string, actual double, prediction double"
+CURVE_SCHEMA = (
+    "target string, tree_count int, train_rows bigint, validation_rows bigint, "
+    "train_rmse double, validation_rmse double"
+)
 ROWS_PER_TASK = 10_000
 
 
@@ -25,6 +30,7 @@ def boosted_trees(config: BoostingConfig = BoostingConfig()) -> GBTRegressor:
     return GBTRegressor(
         maxIter=config.trees,
         maxDepth=config.depth,
+        maxBins=config.bins,
         stepSize=config.learning_rate,
         subsamplingRate=config.row_share,
         featureSubsetStrategy=str(float(config.input_share)),
@@ -54,11 +60,27 @@ class FittedRegressors:
         cases = (f"struct('{t}' AS target, double(`{t}`) AS actual, `{t}_pred` AS prediction)" for t in self.regressors)
         return scored.selectExpr(*DAY_KEY, f"inline(array({', '.join(cases)}))")
 
+    def staged_errors(self, split: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
+        """For boosted trees: the pooled RMSE of both roles' rows after each of the tree counts."""
+        spark, points = split.sparkSession, []
+        vectors = split.select("role", array_to_vector(filled_array(self.fill_values)).alias("features"), *self.regressors)
+        with cached(vectors) as examples:
+            roles = [examples.where(examples["role"] == role) for role in ("train", "validation")]
+            sizes = [rows.count() for rows in roles]
+            for target, model in self.regressors.items():
+                losses = run_together(spark, *(partial(model.evaluateEachIteration, rows, "squared") for rows in roles))
+                points += [(target, n, *sizes, *(math.sqrt(loss[n - 1]) for loss in losses)) for n in tree_counts]
+        return spark.createDataFrame(points, CURVE_SCHEMA)
+
 
 def fit_regressors(
     train: DataFrame, inputs: Sequence[str], targets: Sequence[str], regressor: Estimator
 ) -> FittedRegressors:
-    """Fit a copy of `regressor` per target, all at once, with missing inputs at their medians."""
+    """Fit a copy of `regressor` per target, all at once, with missing inputs at their medians.
+
+    Boosting cuts its lineage with checkpoints, which go to the shared folder.
+    """
+    shared_folder(train.sparkSession)
     medians = {row.input_name: row for row in pooled_medians(train, inputs).collect()}
     fill_values = {name: medians[name].median_value or 0.0 for name in inputs}
     row_count = medians[inputs[0]].value_count + medians[inputs[0]].null_count

@@ -100,13 +100,7 @@ def comparison_report(fold_metrics: DataFrame) -> DataFrame:
     return rankings.join(folds, "market_id")
 
 
-def error_curve(staged: DataFrame) -> DataFrame:
-    """Pooled RMSE of both roles per target and `tree_count`, marking each target's best count."""
-    miss = F.col("actual") - F.col("prediction")
-    squared = {role: F.when(F.col("role") == role, miss * miss) for role in ("train", "validation")}
-    curve = staged.groupBy("target", "tree_count").agg(
-        *(F.count(error).alias(f"{role}_rows") for role, error in squared.items()),
-        *(F.sqrt(F.avg(error)).alias(f"{role}_rmse") for role, error in squared.items()),
-    )
+def with_best_count(curve: DataFrame) -> DataFrame:
+    """Mark each target's `tree_count` of least validation error; a tie goes to fewer trees."""
     best_first = Window.partitionBy("target").orderBy("validation_rmse", "tree_count")
     return curve.withColumn("is_best", F.row_number().over(best_first) == 1)

@@ -41,14 +41,6 @@ def pooled_medians(train: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return names.join(measured, "place", "left").drop("place").fillna(0, ["value_count", "null_count"])
 
 
-def pooled_quantiles(train: DataFrame, inputs: Sequence[str], steps: int) -> DataFrame:
-    """Per input name, `steps + 1` sketched quantiles from its least to its greatest value."""
-    values = train.select(F.posexplode(number_array(inputs)).alias("place", "value"))
-    shares = ", ".join(f"{step / steps}D" for step in range(steps + 1))
-    sketched = values.groupBy("place").agg(F.expr(f"percentile_approx(value, array({shares}), {MEDIAN_ACCURACY}) AS q"))
-    return sketched.select(F.get(F.lit(list(inputs)), "place").alias("input_name"), F.col("q").alias("quantiles"))
-
-
 def filled_array(fill_values: Mapping[str, float]) -> Column:
     """The named inputs as one array of doubles, each with its fill value in place of null."""
     filled = (f"coalesce(double(`{name}`), double('{value!r}'))" for name, value in fill_values.items())

@@ -1,7 +1,7 @@
 """The wide layout of features whose series depend on the data.
 
-Markets share one stored table. Its most widely used series are flat columns; if there are more
-than a Parquet schema can sensibly hold, the rest go into two map columns under the same names.
+Markets share one stored table. The weather and the tracked products are flat columns, so settings
+alone decide its schema. All other series of a market lie in two map columns, however many they are.
 """
 
 from collections.abc import Sequence
@@ -17,87 +17,153 @@ from harvestcast.columns import (
     OTHER_TARGETS,
     PRICE_PREFIX,
     SERIES_DAY_KEY,
+    SERIES_KEY,
     TARGET_PREFIX,
 )
 from harvestcast.config import FeatureConfig
 from harvestcast.functions.series import calendar_parts
+from harvestcast.functions.values import number_array
 
-MAX_FLAT_SERIES = 64
 ROLES = ("key", "weather", "price", "missing_indicator", "lag", "rolling", "calendar", "target")
-DERIVED_NAME = r"_(?:was_missing|lag_\d+|rolling_mean_\d+)\z"
+TARGET_FIELD = "target_next_day"
 
 
-def _column_names(series: str, config: FeatureConfig) -> dict[str, str]:
-    """A series' wide column for each field of the long table. Weather has no target."""
-    names = {"filled_value": series}
-    names |= {field: f"{series}_{field}" for field in ("was_missing", *config.history_fields)}
-    if series.startswith(PRICE_PREFIX):
-        names["target_next_day"] = TARGET_PREFIX + series
-    return names
+def _affixes(field: str) -> tuple[str, str]:
+    """What stands before and after a series' name in the wide column for a field of the long table."""
+    return {"filled_value": ("", ""), TARGET_FIELD: (TARGET_PREFIX, "")}.get(field, ("", f"_{field}"))
 
 
-def flat_series(expected: DataFrame, config: FeatureConfig, limit: int = MAX_FLAT_SERIES) -> list[str]:
-    """The price series that get flat columns: tracked ones, then those of the most markets.
+def _flat_name(series: str, field: str) -> str:
+    return series.join(_affixes(field))
 
-    A series named like another's derived column stays in the maps, where it cannot collide.
-    """
-    usage = expected.where(~F.col("series").rlike(DERIVED_NAME)).groupBy("series").count()
-    ranked = usage.orderBy(F.col("series").isin(config.base_columns).desc(), F.desc("count"), "series")
-    return sorted(row.series for row in ranked.take(max(limit, len(config.tracked_keys))))
 
+def _name(series: Column, field: str) -> Column:
+    before, after = _affixes(field)
+    return F.concat(F.lit(before), series, F.lit(after))
 
-def to_wide(long: DataFrame, price_series: Sequence[str], config: FeatureConfig) -> DataFrame:
-    """One row per market and day. A series that the market doesn't have is null, flag included."""
-    flat = [*MEASURES, *price_series]
+
+def to_wide(long: DataFrame, config: FeatureConfig) -> DataFrame:
+    """One row per market and day. A tracked series that the market doesn't have is null, flag included."""
+    flat = config.base_columns
     entry = F.struct("series", F.struct(*config.series_fields))
     # Collecting before the shuffle would shrink nothing, since a day's series lie in different tasks.
     by_day = long.repartition(*DAY_KEY).groupBy(*DAY_KEY)
-    days = by_day.agg(F.map_from_entries(F.collect_list(entry)).alias("by_series"))
+    days = by_day.agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("by_series"))
     others = F.map_filter("by_series", lambda series, _: ~series.isin(flat))
     picked = days.select(*DAY_KEY, *(F.expr(f"by_series['{s}'] AS {s}") for s in flat), others.alias("others"))
-
-    def cells(*fields: str) -> list[str]:
-        named = [(name, s, field) for s in flat for field, name in _column_names(s, config).items() if field in fields]
-        return [f"{s}.{field} AS {name}" for name, s, field in sorted(named)]
-
+    cells = {_flat_name(s, field): f"{s}.{field}" for s in flat for field in config.series_fields}
     extras = calendar_parts() | {
-        OTHER_INPUTS: F.transform_values("others", lambda _, cell: cell.dropFields("target_next_day")),
-        OTHER_TARGETS: F.transform_values("others", lambda _, cell: cell["target_next_day"]),
+        OTHER_INPUTS: F.transform_values("others", lambda _, cell: cell.dropFields(TARGET_FIELD)),
+        OTHER_TARGETS: F.transform_values("others", lambda _, cell: cell[TARGET_FIELD]),
     }
-    return picked.withColumns(extras).selectExpr(
-        *DAY_KEY,
-        *(f"{s}.filled_value AS {s}" for s in flat),
-        *cells("was_missing"),
-        *cells(*(f"lag_{n}" for n in config.lags)),
-        *cells(*(f"rolling_mean_{n}" for n in config.windows)),
-        *CALENDAR_COLUMNS,
-        *cells("target_next_day"),
-        OTHER_INPUTS,
-        OTHER_TARGETS,
-    )
+    flat_columns = (f"{cells.get(name, name)} AS {name}" for name in (*config.inputs, *config.targets))
+    return picked.withColumns(extras).selectExpr(*DAY_KEY, *flat_columns, OTHER_INPUTS, OTHER_TARGETS)
 
 
-def to_long(wide: DataFrame, config: FeatureConfig) -> DataFrame:
-    """The inverse of `to_wide`."""
+def has_own_series(features: DataFrame) -> bool:
+    """Whether the table is in this layout, rather than flat throughout."""
+    return OTHER_INPUTS in features.columns
+
+
+def _input_fields(wide: DataFrame) -> list[str]:
+    return wide.schema[OTHER_INPUTS].dataType.valueType.names
+
+
+def _cells(wide: DataFrame) -> Column:
+    """The row's own series as structs with the fields of the long table. Absent targets are null."""
+    fields, present = _input_fields(wide), set(wide.columns)
 
-    def cell(series: str) -> str:
-        names = _column_names(series, config)
-        fields = (f"{names.get(field, 'double(NULL)')} AS {field}" for field in config.series_fields)
-        return f"struct('{series}' AS series, {', '.join(fields)})"
+    def flat_cell(series: str) -> str:
+        names = {field: _flat_name(series, field) for field in (*fields, TARGET_FIELD)}
+        values = (f"{name if name in present else 'double(NULL)'} AS {field}" for field, name in names.items())
+        return f"struct('{series}' AS series, {', '.join(values)})"
 
     flat = [name.removesuffix("_was_missing") for name in wide.columns if name.endswith("_was_missing")]
     others = F.zip_with(
         F.map_entries(OTHER_INPUTS),
-        F.map_values(OTHER_TARGETS),
+        F.map_values(OTHER_TARGETS) if OTHER_TARGETS in present else F.array().cast("array<double>"),
         lambda entry, target: F.struct(
             entry["key"].alias("series"),
-            *(entry["value"][field].alias(field) for field in config.series_fields[:-1]),
-            target.alias("target_next_day"),
+            *(entry["value"][field].alias(field) for field in fields),
+            target.alias(TARGET_FIELD),
         ),
     )
-    cells = F.concat(F.expr(f"array({', '.join(map(cell, flat))})"), others)
-    long = wide.select(*DAY_KEY, F.inline(cells)).dropna(subset="was_missing")
-    return long.select(*SERIES_DAY_KEY, *config.series_fields)
+    listed = F.filter(F.expr(f"array({', '.join(map(flat_cell, flat))})"), lambda cell: cell["was_missing"].isNotNull())
+    return F.concat(listed, others)
+
+
+def to_long(wide: DataFrame) -> DataFrame:
+    """The inverse of `to_wide`."""
+    return wide.select(*DAY_KEY, F.inline(_cells(wide))).select(*SERIES_DAY_KEY, *_input_fields(wide), TARGET_FIELD)
+
+
+def own_inputs(wide: DataFrame) -> Column:
+    """The inputs of the row's market in schema order, as (rank, name, value, is_whole)."""
+
+    def entry(role: str, place: Column | int, name: Column, value: Column) -> Column:
+        return F.struct(
+            (ROLES.index(role) * len(CALENDAR_COLUMNS) + F.lit(place)).cast("int").alias("rank"),
+            name.alias("name"),
+            value.cast("double").alias("value"),
+            F.lit(role in ("missing_indicator", "calendar")).alias("is_whole"),
+        )
+
+    def entries(cell: Column) -> Column:
+        series, value = cell["series"], cell["filled_value"]
+        measure = F.array_position(F.lit(list(MEASURES)), series)
+        base = F.when(measure > 0, entry("weather", measure, series, value)).otherwise(entry("price", 0, series, value))
+        roles = {"was": "missing_indicator", "lag": "lag", "rolling": "rolling"}
+        derived = (entry(roles[f.partition("_")[0]], 0, _name(series, f), cell[f]) for f in _input_fields(wide)[1:])
+        return F.array(base, *derived)
+
+    calendar = (entry("calendar", place, F.lit(name), F.col(name)) for place, name in enumerate(CALENDAR_COLUMNS))
+    return F.concat(F.sort_array(F.flatten(F.transform(_cells(wide), entries))), F.array(*calendar))
+
+
+def own_targets(wide: DataFrame) -> Column:
+    """The targets of the row's market in name order, as (target, actual)."""
+    prices = F.filter(_cells(wide), lambda cell: cell["series"].startswith(PRICE_PREFIX))
+
+    def target(cell: Column) -> Column:
+        return F.struct(_name(cell["series"], TARGET_FIELD).alias("target"), cell[TARGET_FIELD].alias("actual"))
+
+    return F.sort_array(F.transform(prices, target))
+
+
+def named_inputs(rows: DataFrame, inputs: Sequence[str]) -> Column:
+    """What a market's model sees, as (name, value): its own inputs in this layout, else the given columns."""
+    if has_own_series(rows):
+        return F.transform(own_inputs(rows), lambda entry: entry.dropFields("rank", "is_whole"))
+    return F.arrays_zip(F.lit(list(inputs)).cast("array<string>").alias("name"), number_array(inputs).alias("value"))
+
+
+def with_targets(features: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """Give a flat column to each of the targets that some market has among its other series."""
+    if OTHER_TARGETS not in features.columns:
+        return features
+    wanted = [name.removeprefix(TARGET_PREFIX) for name in targets if name not in features.columns]
+    held = features.select(F.explode(F.map_keys(OTHER_TARGETS)).alias("series")).where(F.col("series").isin(wanted))
+    found = [row.series for row in held.distinct().collect()] if wanted else []
+    return features.withColumns({TARGET_PREFIX + series: F.col(OTHER_TARGETS)[series] for series in found})
+
+
+def null_counts(long: DataFrame) -> DataFrame:
+    """Every column of each market's wide table with its `null_count` and the market's `row_count`."""
+    fields, series = [name for name in long.columns if name not in SERIES_DAY_KEY], F.col("series")
+    per_series = long.groupBy(*SERIES_KEY).agg(
+        F.count("*").alias("row_count"), *(F.count_if(F.isnull(field)).alias(field) for field in fields)
+    )
+
+    def counted(name: Column, nulls: Column) -> Column:
+        return F.struct(name.alias("column_name"), nulls.cast("bigint").alias("null_count"))
+
+    own = {field: counted(_name(series, field), F.col(field)) for field in fields}
+    own[TARGET_FIELD] = F.when(series.startswith(PRICE_PREFIX), own[TARGET_FIELD])
+    common = (F.when(series == MEASURES[0], counted(F.lit(name), F.lit(0))) for name in ("date", *CALENDAR_COLUMNS))
+    columns = per_series.select("market_id", "row_count", F.inline(F.array_compact(F.array(*own.values(), *common))))
+    return columns.groupBy("market_id", "column_name").agg(
+        F.sum("null_count").alias("null_count"), F.max("row_count").alias("row_count")
+    )
 
 
 def feature_schema(expected: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:

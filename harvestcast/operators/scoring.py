@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, MapType, StringType, StructType
 
 from harvestcast.columns import (
     MEASURES,
+    OTHER_INPUTS,
     TRACKED_KEYS,
     base_columns,
     prediction_column,
@@ -14,15 +18,19 @@ from harvestcast.columns import (
     target_column,
 )
 from harvestcast.functions.json_text import parse_document
-from harvestcast.functions.trees import MODEL_COLUMNS, predictions, record_of
+from harvestcast.functions.trees import MODEL_COLUMNS, predictions
 from harvestcast.functions.values import add_once, parse_day, parse_number
+from harvestcast.learning.scorer import predict_records
 from harvestcast.operators.evaluation import error_metrics
 from harvestcast.operators.joins import look_up
+from harvestcast.operators.layout import named_inputs
 
 APPROVED = "Approved"
 REJECTED = "Rejected"
 PENDING = "PendingManualApproval"
 REQUEST_COLUMNS = ["request_id", "market_id", "run_date"]
+CHUNK_ROWS = 10_000
+PREDICTIONS_TYPE = MapType(StringType(), DoubleType())
 
 
 def latest_approved(versions: DataFrame) -> DataFrame:
@@ -83,18 +91,68 @@ def rejected_requests(requests: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return read_requests(requests, inputs).dropna(subset="reason").drop("elements")
 
 
-def unscored_requests(requests: DataFrame, versions: DataFrame, inputs: Sequence[str]) -> DataFrame:
+def unscored_requests(requests: DataFrame, models: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """The requests that are rejected or whose market has no approved model, with the reason."""
-    served = versions.where(F.col("approval_status") == APPROVED).select("market_id", F.lit(True).alias("served"))
+    served = models.select("market_id", F.lit(True).alias("served"))
     reason = F.coalesce("reason", F.when(F.col("served").isNull(), "no_approved_model"))
     judged = look_up(read_requests(requests, inputs), served.distinct(), "market_id", "left")
     return judged.select(*REQUEST_COLUMNS, reason.alias("reason")).dropna(subset="reason")
 
 
-def score(records: DataFrame, models: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Join records with their market's models and add `predictions`, a map from target to value."""
-    joined = look_up(records, models, "market_id")
-    return add_once(joined, "predictions", predictions(record_of(inputs))).drop(*MODEL_COLUMNS)
+def score(
+    records: DataFrame,
+    models: DataFrame,
+    inputs: Sequence[str],
+    load: DataFrame | None = None,
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """Score records whose inputs are the named columns, or their market's own series; see `score_entries`."""
+    packed = records.withColumn("inputs", named_inputs(records, inputs)).drop(*inputs, OTHER_INPUTS)
+    return score_entries(packed, models, load, chunk_rows)
+
+
+def score_entries(
+    records: DataFrame, models: DataFrame, load: DataFrame | None = None, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
+    """Pair records with their market's models, and turn their (name, value) `inputs` into `predictions`.
+
+    A model can take megabytes, so it meets a chunk of records at a time instead of being joined onto
+    each. A market gets a chunk for every `chunk_rows` rows that it has in `load`. Without `load` it
+    gets one, which suits records that the calendar bounds.
+    """
+    own, about = records.drop("inputs").columns, models.drop(*MODEL_COLUMNS).columns
+    if load is None:
+        sized = models.withColumn("chunks", F.lit(1))
+    else:
+        sizes = load.groupBy("market_id").agg(F.ceil(F.count("*") / chunk_rows).cast("int").alias("chunks"))
+        sized = models.join(sizes, "market_id")
+    sized = sized.withColumn("model_key", F.xxhash64(*about))
+    chunks = look_up(records, sized.select("market_id", "model_key", "chunks").distinct(), "market_id").select(
+        F.col("model_key").alias("key"),
+        F.pmod(F.hash(*own), "chunks").alias("chunk"),
+        F.struct(*own).alias("record"),
+        "inputs",
+    )
+    copies = sized.select(
+        "model_key",
+        F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("copy"),
+        F.struct(*about).alias("about"),
+        F.struct(*MODEL_COLUMNS).alias("model"),
+    )
+    schema = StructType([chunks.schema["record"], copies.schema["about"]]).add("predictions", PREDICTIONS_TYPE)
+    nothing = to_arrow_schema(schema).empty_table()
+
+    def score_chunk(rows: pa.Table, found: pa.Table) -> pa.Table:
+        if not rows.num_rows:
+            return nothing
+        entries = rows["inputs"].combine_chunks()
+        return pa.concat_tables(
+            pa.table([rows["record"], pa.repeat(facts, len(rows)), predict_records(model, entries)], nothing.schema.names)
+            for facts, model in zip(found["about"], found["model"], strict=True)
+        )
+
+    scored = chunks.groupBy("key", "chunk").cogroup(copies.groupBy("model_key", "copy")).applyInArrow(score_chunk, schema)
+    return scored.select("record.*", *(f"about.{name}" for name in about if name != "market_id"), "predictions")
 
 
 def prediction_columns(keys: Sequence[str] = TRACKED_KEYS) -> list[Column]:

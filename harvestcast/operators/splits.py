@@ -10,25 +10,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from harvestcast.columns import DAY_KEY, TARGET_PREFIX
+from harvestcast.columns import DAY_KEY, OTHER_INPUTS, OTHER_TARGETS, TARGET_PREFIX
 from harvestcast.config import SplitConfig
 from harvestcast.errors import DataError
 
-NOT_INPUTS = (*DAY_KEY, "row_no", "labelled_rows")
+NOT_INPUTS = (*DAY_KEY, "row_no", "labelled_rows", OTHER_INPUTS)
 
 
 def resolve_targets(features: DataFrame, requested: Sequence[str] = ()) -> list[str]:
-    """The requested targets, which must exist, or else all that the features have."""
+    """The requested targets, which must exist, or else all that have flat columns: the tracked ones."""
     if absent := sorted(set(requested) - set(features.columns)):
         raise DataError(f"The features lack these targets: {', '.join(absent)}.")
-    targets = list(dict.fromkeys(requested)) or [c for c in features.columns if c.startswith(TARGET_PREFIX)]
+    flat = [name for name in features.columns if name.startswith(TARGET_PREFIX) and name != OTHER_TARGETS]
+    targets = list(dict.fromkeys(requested)) or flat
     if not targets:
         raise DataError("The features have no target column.")
     return targets
 
 
 def resolve_inputs(features: DataFrame, targets: Sequence[str]) -> list[str]:
-    """The model inputs, which must be numeric. No target is one, requested or not."""
+    """The flat model inputs, which must be numeric. No target is one, requested or not."""
     excluded = {*NOT_INPUTS, *targets}
     fields = [f for f in features.schema if f.name not in excluded and not f.name.startswith(TARGET_PREFIX)]
     if wrong := [f.name for f in fields if not isinstance(f.dataType, NumericType | BooleanType)]:

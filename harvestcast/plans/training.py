@@ -1,9 +1,11 @@
 """Training and backtesting the next-day price models.
 
 Features come from the history, or from the stored feature table `features_dir` if one is given.
-Without `targets`, every target of the features is trained.
+Without `targets`, the tracked products are trained. Models of a single market see all its series,
+and those that markets share see the flat columns that they share.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -13,15 +15,17 @@ from pyspark.sql import functions as F
 
 from harvestcast.columns import DAY_KEY, OVERALL
 from harvestcast.config import BoostingConfig, FeatureConfig, SplitConfig
-from harvestcast.learning import backtest, per_market, regressors, shared
+from harvestcast.learning import backtest, per_market, regressors
 from harvestcast.operators import evaluation, splits
 from harvestcast.operators.features import newest_days, without_targets
 from harvestcast.plans.features import flat_features
 from harvestcast.session import run_together
-from harvestcast.sources.datasets import replace_dataset, write_report
+from harvestcast.sources.datasets import empty_dataset, replace_dataset, write_report
 from harvestcast.sources.files import Scratch, output_folder
 from harvestcast.sources.registry import load_models, save_models
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -45,6 +49,14 @@ class TrainingSet:
         """A model for each market that has enough labelled rows, fitted on all of them."""
         return per_market.fit_models(self.labelled.where(splits.can_train(split)), self.inputs, self.targets, boosting)
 
+    def replace_models(self, path: str, split: SplitConfig, boosting: BoostingConfig) -> bool:
+        """Save the final models. If no market can be trained, earlier models stay and False is returned."""
+        if splits.market_sizes(self.features, self.targets).where(splits.can_train(split)).isEmpty():
+            log.warning("No market has enough labelled rows, so the models at %s stay as they are.", path)
+            return False
+        save_models(self.final_models(split, boosting), path)
+        return True
+
 
 def _training_summary(metrics: DataFrame, data: TrainingSet, split: SplitConfig, boosting: BoostingConfig) -> DataFrame:
     settings = F.struct(*(F.lit(value).alias(name) for name, value in (asdict(split) | asdict(boosting)).items()))
@@ -73,25 +85,30 @@ def train_models(
 ) -> DataFrame:
     """Backtest against the baselines, measure the holdout error, then fit and save the final models.
 
-    The saved model is always the learned one, whichever wins. Returns the holdout metrics.
+    The saved model is always the learned one, whichever wins. Returns the holdout metrics. If no
+    market can be trained there are none, and the earlier models and their reports stay.
     """
     output = output_folder(spark, output_dir)
     with Scratch(spark) as scratch:
-        data = TrainingSet.of(scratch, flat_features(spark, data_dir, config, features_dir), targets)
+        data = TrainingSet.of(scratch, flat_features(spark, data_dir, config, features_dir, targets), targets)
         labelled, too_short = data.labelled, splits.markets_too_short(data.features, data.targets, split)
-        errors, *_ = run_together(
+        errors, trained, _ = run_together(
             spark,
             lambda: scratch.table(backtest.split_errors(labelled, data.inputs, data.targets, split, boosting)),
-            lambda: save_models(data.final_models(split, boosting), f"{output}/model"),
+            lambda: data.replace_models(f"{output}/model", split, boosting),
             lambda: write_report(too_short, output, "markets_too_short"),
         )
         folds = scratch.table(backtest.fold_metrics(labelled, errors, data.targets, split))
-        comparison = write_report(evaluation.comparison_report(folds), output, "comparison_report")
+        comparison = evaluation.comparison_report(folds)
+        if trained:
+            comparison = write_report(comparison, output, "comparison_report")
         holdout = backtest.holdout_metrics(labelled, errors, split).join(comparison, "market_id", "left")
         dates = ["train_start", "train_end", "validation_start", "validation_end"]
         metrics = holdout.fillna({"fold_count": 0}).select(
             "market_id", "target", "train_rows", "validation_rows", *dates, "fold_count", "mae", "rmse", "winner"
         )
+        if not trained:
+            return empty_dataset(spark, metrics.schema)
         metrics = write_report(metrics, output, "metrics")
         write_report(_training_summary(metrics, data, split, boosting), output, "training_summary")
     return metrics
@@ -110,7 +127,7 @@ def model_backtest(
     """Refit the model on every fold, compare it with both baselines and name each market's winner."""
     output = output_folder(spark, output_dir)
     with Scratch(spark) as scratch:
-        data = TrainingSet.of(scratch, flat_features(spark, data_dir, config, features_dir), targets)
+        data = TrainingSet.of(scratch, flat_features(spark, data_dir, config, features_dir, targets), targets)
         errors = backtest.split_errors(data.labelled, data.inputs, data.targets, split, boosting)
         folds = scratch.table(backtest.fold_metrics(data.labelled, errors, data.targets, split))
         report = write_report(evaluation.comparison_report(folds), output, "comparison_report")
@@ -131,7 +148,7 @@ def per_market_models(
 ) -> DataFrame:
     """Fit every market's models on its own training rows alone, and forecast its holdout days."""
     with Scratch(spark) as scratch:
-        data = TrainingSet.of(scratch, flat_features(spark, data_dir, config, features_dir), targets)
+        data = TrainingSet.of(scratch, flat_features(spark, data_dir, config, features_dir, targets), targets)
         rows = splits.holdout_split(data.labelled, split)
         forecasts = per_market.forecast_validation(rows, data.inputs, data.targets, boosting)
         forecasts = forecasts.select(*DAY_KEY, "target", "train_rows", "actual", "prediction")
@@ -153,12 +170,12 @@ def score_with_saved_model(
     output = output_folder(spark, output_dir)
     features = flat_features(spark, data_dir, config, features_dir)
     with Scratch(spark) as scratch:
-        if model_dir is None:
+        if fits_first := model_dir is None:
             data = TrainingSet.of(scratch, features)
             features, model_dir = data.features, f"{output}/model"
-            save_models(data.final_models(split, boosting), model_dir)
+            data.replace_models(model_dir, split, boosting)
         newest = newest_days(without_targets(features), lookback_days)
-        scored = per_market.score_days(newest, load_models(spark, model_dir), ["date", "row_id"])
+        scored = per_market.score_days(newest, load_models(spark, model_dir, missing_ok=fits_first), ["date", "row_id"])
         forecasts = scored.select("*", F.explode("predictions").alias("target", "prediction")).select(
             *DAY_KEY, "target", "row_id", F.date_add("date", config.horizon).alias("forecast_date"), "prediction"
         )
@@ -178,16 +195,14 @@ def holdout_forecasts(
 ) -> DataFrame:
     """Fit one model per target across all markets, and forecast the holdout days.
 
-    The models are boosted trees, unless an MLlib `regressor` is given to take their place.
+    The models are MLlib's boosted trees, unless another `regressor` is given to take their place.
     """
+    regressor = regressor or regressors.boosted_trees(boosting)
     with Scratch(spark) as scratch:
-        data = TrainingSet.of(scratch, flat_features(spark, data_dir, config, features_dir), targets)
+        data = TrainingSet.of(scratch, flat_features(spark, data_dir, config, features_dir, targets), targets)
         rows = splits.holdout_split(data.labelled, split)
         train = rows.where("role = 'train'")
-        if regressor is None:
-            model = shared.fit_shared(train, data.inputs, data.targets, boosting)
-        else:
-            model = regressors.fit_regressors(train, data.inputs, data.targets, regressor)
+        model = regressors.fit_regressors(train, data.inputs, data.targets, regressor)
         forecasts = model.forecast(rows.where("role = 'validation'"))
         return replace_dataset(forecasts, f"{output_folder(spark, output_dir)}/holdout_forecasts")
 
@@ -227,8 +242,9 @@ def boosting_error_curve(
     """Track the shared models' training and validation error as trees are added, `every` at a time."""
     tree_counts = [*range(every, boosting.trees, every), boosting.trees]
     with Scratch(spark) as scratch:
-        data = TrainingSet.of(scratch, flat_features(spark, data_dir, config, features_dir), targets)
+        data = TrainingSet.of(scratch, flat_features(spark, data_dir, config, features_dir, targets), targets)
         rows = splits.holdout_split(data.labelled, split)
-        model = shared.fit_shared(rows.where("role = 'train'"), data.inputs, data.targets, boosting)
-        curve = evaluation.error_curve(model.staged_forecast(rows, tree_counts, ["role"]))
+        train, trees = rows.where("role = 'train'"), regressors.boosted_trees(boosting)
+        model = regressors.fit_regressors(train, data.inputs, data.targets, trees)
+        curve = evaluation.with_best_count(model.staged_errors(rows, tree_counts))
         return write_report(curve, output_folder(spark, output_dir), "error_curve")

@@ -1,24 +1,26 @@
 """Reading a stored feature table."""
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestcast.columns import OTHER_INPUTS, OTHER_TARGETS
 from harvestcast.errors import DataError
 from harvestcast.functions.values import finite, parse_day
+from harvestcast.operators.layout import with_targets
 from harvestcast.session import apply_defaults
 from harvestcast.sources.raw_zone import SINGLE_MARKET_ID
 
 
-def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """The flat columns of a Parquet feature table, without rows whose date is invalid.
+def read_features(spark: SparkSession, path: str, targets: Sequence[str] = ()) -> DataFrame:
+    """A Parquet feature table with all its series, without rows whose date is invalid.
 
     Dates may be stored as text and missing values as NaN. A table without `market_id` is taken
-    as a single market's.
+    as a single market's. The named `targets` become flat columns even if they aren't stored so.
     """
     try:
-        stored = apply_defaults(spark).read.parquet(path).drop(OTHER_INPUTS, OTHER_TARGETS)
+        stored = apply_defaults(spark).read.parquet(path)
     except AnalysisException as error:
         raise DataError(f"There are no features at {path}.") from error
     if "date" not in stored.columns:
@@ -26,4 +28,4 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     typed = {name: finite(name) for name, kind in stored.dtypes if kind in ("float", "double")}
     typed["date"] = parse_day(F.col("date").cast("string"))
     market = F.col("market_id") if "market_id" in stored.columns else F.lit(SINGLE_MARKET_ID)
-    return stored.withColumns(typed | {"market_id": market.cast("bigint")}).dropna(subset="date")
+    return with_targets(stored.withColumns(typed | {"market_id": market.cast("bigint")}).dropna(subset="date"), targets)

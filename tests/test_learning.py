@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from harvestcast import BoostingConfig, DataError, SplitConfig
 from harvestcast.definitions import sql_definition
-from harvestcast.learning import boosting, per_market, regressors, shared
+from harvestcast.learning import boosting, per_market, regressors
 from harvestcast.operators import imputation, scoring, splits
-from harvestcast.plans import training
+from harvestcast.plans import registration, training
+from harvestcast.session import run_together
 from harvestcast.sources.registry import load_models, save_models
 from tests.brute_force import TARGETS, grouped
-from tests.support import assert_same_rows, json_lines, rows_of, run_sql, sample_dir
+from tests.support import assert_same_rows, data_files, json_lines, rows_of, run_sql, sample_dir
 
 QUICK = BoostingConfig(trees=20, depth=3, learning_rate=0.3)
 INPUTS = ["signal", "noise", "gappy", "never"]
@@ -72,17 +73,28 @@ def training_mean_miss():
     return (rows[rows.role == "validation"][TARGETS] - means).abs().to_numpy().mean()
 
 
-def test_a_split_is_the_best_of_its_cuts_by_brute_force():
+def test_a_tree_equals_greedy_splitting_by_brute_force():
     random = np.random.default_rng(0)
-    inputs, residual = random.integers(0, 6, (40, 3)).astype(float), random.normal(size=(2, 40))
-    config = BoostingConfig(trees=1, depth=1, l2=2.0)
-    cuts, model = boosting.draw_cuts(random, np.sort(inputs.T), config), boosting.blank_ensemble(2, config)
-    sums = boosting.left_sums(boosting.left_of_cuts(inputs, cuts), np.zeros((2, 40), int), 1, residual, np.ones(40))
-    boosting.choose_splits(model, 0, sums, cuts, config)
-    for target, values in enumerate(residual):
-        options = [(values[inputs[:, j] < cut], values[inputs[:, j] >= cut]) for j, cut in zip(*cuts, strict=True)]
-        best = max(options, key=lambda sides: sum(side.sum() ** 2 / (len(side) + 2) for side in sides))
-        assert model.leaf[0, target] == pytest.approx([0.05 * side.sum() / (len(side) + 2) for side in best], abs=1e-6)
+    inputs, labels = random.integers(0, 6, (200, 3)).astype(float), random.normal(size=(2, 200))
+
+    def fitted(rows, residual, depth):
+        halves = [(rows & (column < cut), rows & (column >= cut)) for column in inputs.T for cut in range(6)]
+        best = max(halves, key=lambda sides: sum(residual[side].sum() ** 2 / (side.sum() + 2) for side in sides))
+        if depth == 0 or not all(side.any() for side in best):
+            return rows * 0.05 * residual[rows].sum() / (rows.sum() + 2)
+        return sum(fitted(side, residual, depth - 1) for side in best)
+
+    config = BoostingConfig(trees=1, depth=3, l2=2.0, row_share=1, input_share=1)
+    predicted = boosting.predict(inputs, boosting.boost(inputs, labels, config))
+    for got, values in zip(predicted, labels, strict=True):
+        assert got == pytest.approx(values.mean() + fitted(np.ones(200, bool), values - values.mean(), 3))
+
+
+def test_more_inputs_leave_an_inputs_thresholds_unchanged():
+    inputs = np.random.default_rng(1).normal(size=(300, 400))
+    labels, config = np.floor(inputs[None, :, 0] * 3), BoostingConfig(trees=1, depth=3, input_share=1)
+    alone, crowded = (boosting.boost(inputs[:, :width].copy(), labels, config) for width in (1, 400))
+    assert np.array_equal(alone.threshold, crowded.threshold) and len(set(alone.threshold.ravel())) == 7
 
 
 @pytest.mark.parametrize("l2", [0.0, 1.0])
@@ -124,14 +136,17 @@ def test_saved_models_predict_as_before_with_either_scorer(spark, tmp_path):
     )
 
 
-def test_shared_trees_learn_from_every_task(spark, monkeypatch):
-    rows, config = holdout(spark, toy_features()), replace(QUICK, trees=30)
-    train = rows.where("role = 'train'")
-    in_one_task = shared.fit_shared(train, INPUTS, BOTH, config)
-    monkeypatch.setattr(shared, "BLOCK_ROWS", 16)
-    spread_out = shared.fit_shared(train, INPUTS, BOTH, config)
-    assert spread_out.trees.leaf[0] == pytest.approx(in_one_task.trees.leaf[0], abs=1e-3)
-    assert mean_miss(rows_of(spread_out.forecast(rows.where("role = 'validation'")))) < 1
+def test_shared_trees_learn_from_every_task_but_not_from_validation_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(regressors, "ROWS_PER_TASK", 100)
+    features, forecasts = toy_features(), []
+    for name in ("given", "spoiled"):
+        features.to_parquet(tmp_path / name, index=False)
+        job = training.holdout_forecasts(spark, None, None, str(tmp_path / name), boosting=replace(QUICK, trees=6))
+        forecasts.append(job.where("date < '2025-04-10'"))
+        features.loc[features.date >= date(2025, 3, 22), BOTH] = -1.0
+        features.loc[features.date == date(2025, 4, 10), INPUTS] = 1e6
+    assert mean_miss(rows_of(forecasts[0])) < 1
+    assert_same_rows(*(rows.drop("actual") for rows in forecasts))
 
 
 def test_error_curve_falls_and_marks_one_best_count(spark, features_dir):
@@ -193,6 +208,15 @@ def test_training_saves_models_and_reports_and_replaces_them(spark, features_dir
         assert learned[-1]["mae"] == overall["mae"]
 
 
+def test_earlier_models_stay_if_no_market_can_be_trained(spark, features_dir, output):
+    training.train_models(spark, None, str(output), features_dir, boosting=QUICK)
+    before = data_files(output / "model") | data_files(output / "reports/metrics")
+    too_much = SplitConfig(min_training_rows=500)
+    assert training.train_models(spark, None, str(output), features_dir, split=too_much, boosting=QUICK).isEmpty()
+    assert data_files(output / "model") | data_files(output / "reports/metrics") == before
+    assert len(json_lines(output / "reports/markets_too_short")) == 4
+
+
 def test_backtest_of_one_steadily_rising_market(spark, tmp_path):
     days = pd.DataFrame({"date": pd.date_range("2025-01-01", periods=80).astype(str), "price": np.arange(100.0, 180.0)})
     days.assign(target_next_day_price=days.price + 1).to_parquet(tmp_path / "one.parquet")
@@ -220,6 +244,28 @@ def test_default_models_beat_the_training_mean_on_the_sample(spark, job, trainin
     assert mean_miss(rows) < training_mean_miss
 
 
+def test_reported_errors_beat_the_training_mean_on_the_sample(spark, training_mean_miss):
+    trained, registered, ranking, scored = run_together(
+        spark,
+        lambda: training.train_models(spark, sample_dir()).where("target = 'overall'").toPandas(),
+        lambda: registration.train_evaluate_register(spark, sample_dir()).toPandas(),
+        lambda: training.model_backtest(spark, sample_dir()).where("target = 'overall' AND model = 'gbt'").toPandas(),
+        lambda: training.score_with_saved_model(spark, sample_dir()).toPandas(),
+    )
+    for errors in (trained, registered):
+        assert np.average(errors.mae, weights=errors.validation_rows) < training_mean_miss
+
+    frame, folds = (run_sql(sql_definition(n), sample_dir()).to_pandas() for n in ("modeling_frame", "walk_forward_splits"))
+    by_fold = frame.merge(folds).set_index(["market_id", "fold"])
+    fold_means = by_fold[by_fold.role == "train"].groupby(["market_id", "fold"])[TARGETS].mean()
+    misses = (by_fold[by_fold.role == "validation"][TARGETS] - fold_means).abs()
+    assert ranking.mean_mae.mean() < misses.groupby("market_id").mean().to_numpy().mean()
+
+    labels = frame.melt(["market_id", "date"], TARGETS, "target", "actual")
+    paired = labels.assign(usual=labels.groupby(["market_id", "target"]).actual.transform("mean")).merge(scored)
+    assert (paired.actual - paired.prediction).abs().mean() < (paired.actual - paired.usual).abs().mean()
+
+
 def test_forest_beats_the_training_mean_on_the_sample(spark):
     rows = rows_of(training.single_target_forest(spark, sample_dir()))
     held_out = {(row["market_id"], row["date"]) for row in rows}
