@@ -1,36 +1,74 @@
 """Checks and profiles of the history and its features."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestcast.columns import DAY_KEY, PRICE_KEY, PRICE_PREFIX, price_column
 from harvestcast.config import FeatureConfig
 from harvestcast.functions.values import month_columns
-from harvestcast.operators import features, quality, series
+from harvestcast.operators import features, layout, quality, series
 from harvestcast.plans.features import current_history, flat_features, forward_fill
-from harvestcast.sources.datasets import write_report
+from harvestcast.sources.datasets import replace_dataset, write_report
 from harvestcast.sources.files import Scratch, output_folder
 from harvestcast.sources.tables import read_table
 
+REQUIRED_CALENDAR = ("year", "month", "day_of_week", "is_weekend")
+
+
+def _stored_history(scratch: Scratch, spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    prices, weather = current_history(spark, data_dir)
+    return scratch.tables(prices.select(*PRICE_KEY, "product_key", "price_mid"), weather)
+
+
+def _gate(data_dir: str, prices: DataFrame, weather: DataFrame, config: FeatureConfig) -> DataFrame:
+    markets = read_table(prices.sparkSession, data_dir, "price_history").select("market_id")
+    markets = markets.union(read_table(prices.sparkSession, data_dir, "weather_history").select("market_id"))
+    observed_days = features.price_weather_wide(prices, weather).select(*DAY_KEY)
+    days = features.densify(observed_days).withColumns(month_columns())
+    listed = prices.select("market_id", F.concat(F.lit(PRICE_PREFIX), "product_key").alias("name")).distinct()
+    names = listed.join(observed_days.select("market_id").distinct(), "market_id")
+    required = [price_column(key) for key in config.tracked_keys]
+    return quality.validation_report(markets, prices, weather, days, names, listed, required)
+
 
 def validation_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: FeatureConfig = FeatureConfig()
 ) -> DataFrame:
     """Run the quality gate over each market's prices, weather and features, and store the report."""
-    markets = read_table(spark, data_dir, "price_history").select("market_id")
-    markets = markets.union(read_table(spark, data_dir, "weather_history").select("market_id"))
-    prices, weather = current_history(spark, data_dir)
     with Scratch(spark) as scratch:
-        prices, weather = scratch.tables(prices.select(*PRICE_KEY, "product_key", "price_mid"), weather)
-        observed_days = features.price_weather_wide(prices, weather).select(*DAY_KEY)
-        days = features.densify(observed_days).withColumns(month_columns())
-        listed = prices.select("market_id", F.concat(F.lit(PRICE_PREFIX), "product_key").alias("name")).distinct()
-        names = listed.join(observed_days.select("market_id").distinct(), "market_id")
-        required = [price_column(key) for key in config.tracked_keys]
-        report = quality.validation_report(markets, prices, weather, days, names, listed, required)
+        report = _gate(data_dir, *_stored_history(scratch, spark, data_dir), config)
         return write_report(report, output_folder(spark, output_dir), "validation_report")
 
 
+def validation_findings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    required_columns: Sequence[str] = (),
+    config: FeatureConfig = FeatureConfig(),
+) -> DataFrame:
+    """Name each market's feature columns that are required, missing or badly named, with their null counts.
+
+    Only the products that a market lists count as present. By default the weather, the tracked
+    prices and targets and four calendar columns are required.
+    """
+    output = output_folder(spark, output_dir)
+    required = required_columns or [*config.base_columns, *config.targets, *REQUIRED_CALENDAR]
+    with Scratch(spark) as scratch:
+        prices, weather = _stored_history(scratch, spark, data_dir)
+        columns, markets = scratch.tables(
+            layout.null_counts(series.series_features(series.daily_series(prices, weather, ()), config)),
+            _gate(data_dir, prices, weather, config).where("dataset = 'features' AND check_name = 'row_count'"),
+        )
+        write_report(markets.where("NOT passed").select("market_id"), output, "markets_without_calendar")
+        judged = quality.column_findings(columns, required).join(markets.select("market_id", "market_status"), "market_id")
+        findings = replace_dataset(judged, f"{output}/validation_findings")
+    write_report(quality.findings_report(findings), output, "validation_findings")
+    return findings
+
+
 def duplicate_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often each market's days were fetched or loaded more than once."""
 
@@ -45,7 +83,11 @@ def feature_null_profile(
     spark: SparkSession, data_dir: str | None, features_dir: str | None = None, config: FeatureConfig = FeatureConfig()
 ) -> DataFrame:
     """Count the values that are still missing in each feature column after filling."""
-    return quality.null_profile(flat_features(spark, data_dir, config, features_dir))
+    table = flat_features(spark, data_dir, config, features_dir)
+    if not layout.has_own_series(table):
+        return quality.null_profile(table)
+    counts = layout.null_counts(layout.to_long(table)).where("null_count > 0")
+    return counts.withColumn("null_share", F.expr("null_count / row_count"))
 
 
 def monthly_coverage(spark: SparkSession, data_dir: str, config: FeatureConfig = FeatureConfig()) -> DataFrame:

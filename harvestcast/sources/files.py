@@ -31,6 +31,15 @@ class Location:
     def child_names(self) -> list[str]:
         return [child.getPath().getName() for child in self._system.listStatus(self._path)] if self.exists() else []
 
+    def file_count(self) -> int:
+        """The number of files at or below the path."""
+        return self._system.getContentSummary(self._path).getFileCount()
+
+    def size_and_time(self) -> tuple[int, int]:
+        """A file's bytes, and the millisecond at which it was last changed."""
+        status = self._system.getFileStatus(self._path)
+        return status.getLen(), status.getModificationTime()
+
     def qualified(self) -> str:
         """The absolute path, with its scheme and host."""
         return self._system.makeQualified(self._path).toString()

@@ -15,15 +15,27 @@ BUNDLED_MARKER = "_BUNDLED"
 
 
 def read_file_tree(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """One row per non-empty file under a folder: its relative `path`, `landed_at` and `file_text`."""
+    """One row per file under a folder: its relative `path`, `landed_at` and `file_text`.
+
+    Spark lists empty files but makes no row of them. So its listing goes to the tasks, without
+    passing through Python, and they find what the scan lacks. Such a file has no `landed_at`.
+    """
     root = Location(spark, folder)
     if not root.is_folder():
         raise DataError(f"There is no folder {folder}.")
     reader = apply_defaults(spark).read.format("binaryFile")
-    return reader.load(folder, recursiveFileLookup=True, pathGlobFilter=pattern).select(
+    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
+    java = spark._jvm
+    listing = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    as_text = java.org.apache.spark.sql.Encoders.STRING()
+    addresses = DataFrame(spark._jsparkSession.createDataset(listing, as_text), spark)
+    # The listing has percent escapes, and an empty host where the scan has none.
+    decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    listed = addresses.select(F.regexp_replace(decoded, r"\A(\w+):///", "$1:/").alias("path"))
+    return files.unionByName(listed.join(files, "path", "left_anti"), allowMissingColumns=True).select(
         F.substr("path", F.lit(len(root.qualified().rstrip("/")) + 2)).alias("path"),
         F.col("modificationTime").alias("landed_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
+        F.coalesce(F.make_valid_utf8(F.col("content").cast("string")), F.lit("")).alias("file_text"),
     )
 
 
@@ -37,11 +49,17 @@ def market_of_path() -> Column:
     return F.coalesce(folder_value("market(?:_id)?").try_cast("bigint"), F.lit(SINGLE_MARKET_ID))
 
 
-def read_documents(spark: SparkSession, data_dir: str | None, raw_dir: str | None = None) -> DataFrame:
+def read_documents(
+    spark: SparkSession, data_dir: str | None, raw_dir: str | None = None, weather_dir: str | None = None
+) -> DataFrame:
     """One row per raw file, from `raw_dir` or else from the `raw_documents` table.
 
-    `raw_dir` is a tree of JSON files, or a zone that `land_envelopes` has filled.
+    `raw_dir` is a tree of JSON files, or a zone that `land_envelopes` has filled. Where weather files
+    lie apart from the prices, `weather_dir` adds them, with keys that start with `weather/`.
     """
+    if weather_dir is not None:
+        weather = read_documents(spark, None, weather_dir).withColumn("source_key", F.expr("'weather/' || source_key"))
+        return read_documents(spark, data_dir, raw_dir).unionByName(weather)
     if raw_dir is None:
         return spread(read_table(spark, data_dir, "raw_documents"), "source_key")
     if Location(spark, f"{raw_dir}/{BUNDLED_MARKER}").exists():

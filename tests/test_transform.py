@@ -1,13 +1,15 @@
 """The daily transform on folder trees of files, its quality gate and its stored layout."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from harvestcast import DataError, FeatureConfig, ValidationError
 from harvestcast.cli import main
-from harvestcast.operators import layout
+from harvestcast.operators import layout, quality
 from harvestcast.plans import cleaning, transform
+from harvestcast.sources.features import read_features
 from tests.awkward import BASIL, BOM, CABBAGE, GREENS, MANGO, PER_KILO, RETAIL, price_file, raw_rows, weather_file
 from tests.support import assert_same_rows, data_files, json_lines, rows_of, write_tables
 
@@ -26,6 +28,7 @@ def folders(tmp_path_factory):
         "raw/more/deeper/other.json": price_file("B", [(DAYS[0], 20, 24)], product_name=CABBAGE),
         "raw/weather.json": weather_file(DAYS, [30, 31, 32], [0, 1, 0], [80, None, 82]),
         "raw/market=2/cut.json": '{"source": "price"',
+        "raw/market=2/left empty+.json": "",
         "raw/notes.txt": "not an envelope",
         "names/products.csv": f"{header}{BASIL},Basil\n{CABBAGE},Cabbage\n{MANGO},Mango\n",
         "names/category.csv": f"{header}{RETAIL},retail\n",
@@ -86,7 +89,8 @@ def test_clean_tables_reports_and_scoring_input_are_published(spark, published):
         (row["market_id"], row["market_status"]) for row in json_lines(published / "features/_meta/validation_report")
     }
     assert statuses == {(1, "passed"), (2, "failed")}
-    assert json_lines(published / "reports/malformed_files") == [{"source_key": "market=2/cut.json", "market_id": 2}]
+    malformed = sorted(tuple(row.values()) for row in json_lines(published / "reports/malformed_files"))
+    assert malformed == [("market=2/cut.json", 2), ("market=2/left empty+.json", 2)]
     assert {row["lacks"] for row in json_lines(published / "reports/unbuilt_markets")} == {"prices", "weather"}
     records = [line["instances"][0] for line in json_lines(published / "scoring_input/payload/run_date=2026-04-04")]
     assert [record["date"] for record in records] == DAYS[1:]
@@ -101,6 +105,9 @@ def test_failed_validation_leaves_the_published_datasets_alone(spark, folders, p
     assert [(row["check_name"], row["observed"]) for row in json_lines(published / "reports/failed_checks")] == [
         ("missing_required", 1)
     ]
+    (findings,) = json_lines(published / "reports/validation_findings")
+    assert findings["required_columns"] == findings["missing_required"] == ["price_durian"]
+    assert {"column_name": "price_mango", "null_count": 3} in findings["null_counts"]
 
 
 def test_a_stopped_run_has_no_marker_and_a_rerun_replaces_everything(
@@ -122,10 +129,30 @@ def test_a_stopped_run_has_no_marker_and_a_rerun_replaces_everything(
 
 
 def test_series_without_flat_columns_are_kept_in_the_maps(spark, published):
-    long = layout.to_long(spark.read.parquet(str(published / "features")), SHORT)
-    narrow = layout.to_wide(long, ["price_cabbage"], SHORT)
+    long = layout.to_long(read_features(spark, str(published / "features")))
+    narrow = layout.to_wide(long, replace(SHORT, tracked_keys=("cabbage",)))
     assert "price_basil" not in narrow.columns
-    assert_same_rows(layout.to_long(narrow, SHORT), long)
+    assert_same_rows(layout.to_long(narrow), long)
+
+
+def test_every_check_of_the_gate_can_fail(spark):
+    prices = spark.createDataFrame([(1, "a", date(2025, 1, 1))] * 2, "market_id long, product_id string, date date")
+    days = [(1, date(2025, 1, 1), 2025, 1)] * 4 + [(1, None, None, 1)]
+    features = spark.createDataFrame(days, "market_id long, date date, year int, month int")
+    names = spark.createDataFrame([(1, "Bad name"), (1, "good")], "market_id long, name string")
+    report = quality.validation_report(
+        spark.range(1, 3).toDF("market_id"), prices, features.limit(3), features, names, names, ["good", "absent"]
+    )
+    assert {(r.market_id, r.dataset, r.check_name): r.observed for r in report.where("NOT passed").collect()} == {
+        (1, "prices", "duplicate_rows"): 1,
+        (1, "weather", "duplicate_rows"): 2,
+        (1, "features", "duplicate_rows"): 3,
+        (1, "features", "critical_nulls"): 2,
+        (1, "features", "invalid_names"): 1,
+        (1, "features", "missing_required"): 1,
+        (2, "features", "missing_required"): 2,
+        **{(2, dataset, "row_count"): 0 for dataset in ("prices", "weather", "features")},
+    }
 
 
 def test_defaults_stand_without_dictionary_files(spark, awkward, tmp_path):
