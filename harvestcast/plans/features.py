@@ -1,17 +1,19 @@
 """Daily series and model features, computed from the price and weather history."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from harvestcast.columns import BY_MONTH, DAY_KEY, SERIES_DAY_KEY
 from harvestcast.config import FeatureConfig
 from harvestcast.functions.series import calendar_parts
-from harvestcast.operators import features, series
+from harvestcast.operators import features, observations, pruning, series
 from harvestcast.plans.history import current_prices, current_weather
 from harvestcast.sources.datasets import replace_dataset
 from harvestcast.sources.features import read_features
 from harvestcast.sources.files import output_folder
+from harvestcast.sources.tables import read_table
 
 
 def current_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -24,12 +26,54 @@ def filled_days(spark: SparkSession, data_dir: str, config: FeatureConfig = Feat
     return features.filled_days(*current_history(spark, data_dir), config)
 
 
+def _history_within(
+    spark: SparkSession, data_dir: str, choose: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The valid prices and weather of the spans that `choose` makes from the calendars' bounds.
+
+    The spans, one row per market, are stored first. Spark then knows their size, and while they are
+    small it drops the other days in the scan's own stage.
+    """
+    prices, weather = (read_table(spark, data_dir, name) for name in ("price_history", "weather_history"))
+    spans = replace_dataset(choose(pruning.calendar_bounds(prices, weather)), output_folder(spark, None))
+    first, last = spans.agg(F.min("first_day"), F.max("last_day")).first()
+    prices, weather = (pruning.within(h.where(F.col("obs_date").between(first, last)), spans) for h in (prices, weather))
+    return observations.current_prices(prices), observations.current_weather(pruning.with_cut_days(weather, spans))
+
+
+def latest_history(spark: SparkSession, data_dir: str, days: int) -> tuple[DataFrame, DataFrame]:
+    """The valid prices and weather of at least each market's last `days` calendar days."""
+    return _history_within(spark, data_dir, lambda bounds: pruning.spans_at_end(bounds, days))
+
+
+def outcomes(spark: SparkSession, data_dir: str, days: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """`filled_days` for joining with the given (market_id, date) rows; other days may be absent or incomplete."""
+    margins = config.fill_limit, config.horizon
+    history = _history_within(spark, data_dir, lambda bounds: pruning.spans_around(bounds, days, *margins))
+    return features.filled_days(*history, config)
+
+
+def latest_features(
+    spark: SparkSession, data_dir: str | None, lookback_days: int, config: FeatureConfig, features_dir: str | None = None
+) -> DataFrame:
+    """Each market's last feature rows, numbered by `row_id`; all of them if the lookback is 0 or less."""
+    if features_dir is None and lookback_days > 0:
+        table = features.feature_table(*latest_history(spark, data_dir, lookback_days + config.memory_days), config)
+    else:
+        table = flat_features(spark, data_dir, config, features_dir)
+    return features.newest_days(features.without_targets(table), lookback_days)
+
+
 def flat_features(
-    spark: SparkSession, data_dir: str | None, config: FeatureConfig = FeatureConfig(), features_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str | None,
+    config: FeatureConfig = FeatureConfig(),
+    features_dir: str | None = None,
+    targets: Sequence[str] = (),
 ) -> DataFrame:
-    """The feature table with flat columns: as stored in `features_dir`, or else from the history."""
+    """The wide feature table: as stored in `features_dir`, with flat `targets`, or else from the history."""
     if features_dir is not None:
-        return read_features(spark, features_dir)
+        return read_features(spark, features_dir, targets)
     return features.feature_table(*current_history(spark, data_dir), config)
 
 

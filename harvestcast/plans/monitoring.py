@@ -10,14 +10,13 @@ from harvestcast.columns import BY_MONTH, DAY_KEY, RUN_KEY, price_column
 from harvestcast.config import MAPE_THRESHOLD, FeatureConfig
 from harvestcast.functions.values import month_columns
 from harvestcast.operators import monitoring
-from harvestcast.operators.alarms import metric_points
 from harvestcast.operators.curation import as_curated
-from harvestcast.plans.features import filled_days
+from harvestcast.plans.features import filled_days, outcomes
 from harvestcast.session import cached, run_together
 from harvestcast.sources.catalog import ACTUALS, PREDICTIONS, MonitoringCatalog
 from harvestcast.sources.datasets import partition_name, replace_partitions, write_report
 from harvestcast.sources.files import Location, output_folder
-from harvestcast.sources.metrics import publish_points
+from harvestcast.sources.metrics import publish_errors
 from harvestcast.sources.tables import read_table
 
 
@@ -28,7 +27,8 @@ def stored_forecasts(spark: SparkSession, data_dir: str, config: FeatureConfig =
 
 def actual_vs_pred(spark: SparkSession, data_dir: str, config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Put each stored prediction beside the price that was really observed the next day."""
-    days, curated = filled_days(spark, data_dir, config), stored_forecasts(spark, data_dir, config)
+    curated = stored_forecasts(spark, data_dir, config)
+    days = outcomes(spark, data_dir, curated, config)
     return monitoring.actual_vs_pred(days, curated, config.tracked_keys)
 
 
@@ -48,17 +48,19 @@ def monitor_overall_mape(
     """Publish each market's overall percentage error for its latest run as a metric point.
 
     Folders are listed anew on every call; with `namespace`, the registered tables are read after
-    their partitions are refreshed. A run without outcomes is skipped and publishes nothing.
+    their partitions are refreshed. A run without outcomes is skipped and publishes nothing. A second
+    measurement on the same day is published if its value has changed.
     """
     output = output_folder(spark, output_dir)
     if namespace is None:
-        actuals, curated = filled_days(spark, data_dir, config), stored_forecasts(spark, data_dir, config)
+        curated = stored_forecasts(spark, data_dir, config)
+        actuals = outcomes(spark, data_dir, curated, config)
     else:
         catalog = MonitoringCatalog(spark, namespace)
         actuals, curated = catalog.refreshed(ACTUALS), as_curated(catalog.refreshed(PREDICTIONS), config.tracked_keys)
     runs = monitoring.mape_by_run(monitoring.actual_vs_pred(actuals, curated, config.tracked_keys))
     latest = write_report(monitoring.latest_run_mape(runs, curated), output, "latest_run_mape")
-    publish_points(metric_points(latest, F.lit(measured_at or datetime.now(UTC))), output)
+    publish_errors(latest, measured_at or datetime.now(UTC), output)
     return latest
 
 
@@ -105,7 +107,8 @@ def drift_drill(
 
 def live_error_vs_persistence(spark: SparkSession, data_dir: str, config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Check whether the forecasts in production beat simply repeating today's price."""
-    days, curated = filled_days(spark, data_dir, config), stored_forecasts(spark, data_dir, config)
+    curated = stored_forecasts(spark, data_dir, config)
+    days = outcomes(spark, data_dir, curated, config)
     prices = [price_column(key) for key in config.tracked_keys]
     return monitoring.error_vs_persistence(monitoring.actual_vs_pred(days, curated, config.tracked_keys, prices))
 

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestcast.columns import BY_MONTH, DAY_KEY
+from harvestcast.columns import BY_MONTH
 from harvestcast.config import AlarmRule, FeatureConfig
 from harvestcast.functions.values import month_columns, period_number, utc_day
 from harvestcast.operators import alarms, monitoring
 from harvestcast.operators.curation import as_curated
 from harvestcast.operators.joins import look_up
-from harvestcast.plans.features import filled_days
+from harvestcast.plans.features import outcomes
 from harvestcast.session import cached
 from harvestcast.sources.datasets import empty_dataset
-from harvestcast.sources.files import Scratch, output_folder
+from harvestcast.sources.files import output_folder
 from harvestcast.sources.merged_table import MergedTable
 from harvestcast.sources.metrics import publish_points, read_points
+from harvestcast.sources.tables import read_table
 from harvestcast.streaming.arrivals import BACKLOG_BATCHES, for_each_batch, read_arrivals
 
 TRANSITION_SCHEMA = (
@@ -42,20 +43,18 @@ def stream_run_mape(
     """
     folder, keys = f"{output_folder(spark, output_dir)}/live_run_mape", config.tracked_keys
     table = MergedTable(spark, f"{folder}/table", BY_MONTH)
-    stream = read_arrivals(spark, data_dir, "forecasts", "feature_date", folder, batches)
-    with Scratch(spark) as scratch:
-        actuals = scratch.table(filled_days(spark, data_dir, config).select(*DAY_KEY, *config.targets))
 
-        def measure(forecasts: DataFrame) -> DataFrame:
-            comparison = monitoring.actual_vs_pred(actuals, as_curated(forecasts, keys), keys)
-            return _run_rows(monitoring.error_totals(comparison))
+    def measure(forecasts: DataFrame) -> DataFrame:
+        curated = as_curated(forecasts, keys)
+        comparison = monitoring.actual_vs_pred(outcomes(spark, data_dir, curated, config), curated, keys)
+        return _run_rows(monitoring.error_totals(comparison))
 
-        def merge(forecasts: DataFrame, batch_no: int) -> None:
-            if batch_no >= table.batch_count:
-                table.merge(measure(forecasts), lambda stored, batch: _run_rows(monitoring.add_totals(stored, batch)))
+    def merge(forecasts: DataFrame, batch_no: int) -> None:
+        if batch_no >= table.batch_count:
+            table.merge(measure(forecasts), lambda stored, batch: _run_rows(monitoring.add_totals(stored, batch)))
 
-        for_each_batch(stream, merge, folder)
-        runs = table.read() if table.batch_count else empty_dataset(spark, measure(stream).schema)
+    for_each_batch(read_arrivals(spark, data_dir, "forecasts", "feature_date", folder, batches), merge, folder)
+    runs = table.read() if table.batch_count else measure(read_table(spark, data_dir, "forecasts").limit(0))
     return monitoring.without_totals(runs).drop(*BY_MONTH)
 
 

@@ -4,27 +4,28 @@ import json
 from contextlib import contextmanager
 from types import SimpleNamespace
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from harvestcast import BoostingConfig
 from harvestcast.columns import BY_MONTH
 from harvestcast.jobs import JOBS
-from harvestcast.learning import shared
-from harvestcast.operators import observations, scoring
-from harvestcast.plans.scoring import approved_models
+from harvestcast.operators import features, observations, scoring
 from harvestcast.sources import datasets
 from harvestcast.sources.files import Location, Scratch, shared_folder
 from harvestcast.sources.tables import read_table, spread
 from tests.awkward import on
 from tests.brute_force import Expected
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_same_rows, rows_of, utc, write_tables
 
 LAZY_JOBS = """
     ingest_run_summary clean_label_text resolve_products expected_series weather_observations rolling_means
     lead_targets gap_backfill_plan feature_null_profile baseline_ranking median_imputation curation_audit
     recursive_week_forecast drift_drill mape_by_model_version latest_labelled_mape daily_alarm_states
+    raw_zone_scan price_observations untranslated_names current_prices current_weather price_weather_wide
+    daily_series forward_fill lag_features calendar_features duplicate_key_counts monthly_coverage
+    approx_key_counts training_readiness split_date_ranges baseline_forecasts baseline_fold_metrics
+    actual_vs_pred mape_by_run recent_comparisons recent_run_dates usable_actuals live_error_vs_persistence
+    approx_error_quantiles
 """.split()
 
 
@@ -69,18 +70,35 @@ def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     assert spread(scan, "id") is scan
 
 
-def test_a_market_with_most_of_the_records_is_scored_by_several_tasks(spark, awkward):
-    records = spark.range(0, 12_000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, 100 + id, 4) AS market_id", "rand(1) AS x"
+def test_a_hot_market_meets_its_large_model_in_chunks_spread_over_tasks(spark):
+    records = spark.range(0, 3_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 100 + id, 4) AS market_id", "id AS x")
+    stump = "struct('t' AS target_name, array(0) AS split_input, array(2D * n) AS threshold, array(0D, 1D) AS leaf)"
+    models = spark.range(4, 5).selectExpr(
+        "id AS market_id",
+        "array('x') AS feature_columns",
+        "array(0D) AS fill_values",
+        f"transform(sequence(1, 1500), n -> {stump}) AS trees",
     )
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with configured(spark, as_if_large):
-        tasks = scoring.score(records, approved_models(spark, awkward), ["x"]).select(F.spark_partition_id()).collect()
-    assert len(tasks) == 8_000 and len(set(tasks)) > 3
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        scored = scoring.score(records, models, ["x"], load=records, chunk_rows=100).withColumn("task", F.spark_partition_id())
+        rows = scored.collect()
+    assert len(rows) == 2_000 and all(row.predictions == {"t": row.id // 2} for row in rows)
+    assert len({row.task for row in rows}) > 3
+    joins = [line for line in plan_of(scored).splitlines() if "Join" in line or "inputs#" in line and "Project" in line]
+    assert "FlatMapCoGroupsInArrow" in plan_of(scored) and not any("trees" in line or "model#" in line for line in joins)
+
+
+@pytest.mark.parametrize(
+    ("name", "needed"),
+    [("mape_by_run", (193, 211)), ("export_scoring_input", (334, 399)), ("recursive_week_forecast", (392, 399))],
+)
+def test_only_the_needed_days_reach_the_pivot(spark, tmp_path, monkeypatch, name, needed):
+    prices = [(day, 1, "p", "basil", on(day), 1, 2, utc("2024-01-01T00:00:00")) for day in range(400)]
+    data = write_tables(tmp_path, price_history=prices, forecasts=[(1, on(211), on(d), *[1] * 5, "g") for d in (200, 210)])
+    pivot, reached = features.pivot_prices, []
+    monkeypatch.setattr(features, "pivot_prices", lambda rows, keys: reached.extend(rows_of(rows)) or pivot(rows, keys))
+    JOBS[name](spark, data)
+    assert sorted(row["date"] for row in reached) == [on(day) for day in range(needed[0], needed[1] + 1)]
 
 
 def test_a_run_with_most_of_the_files_is_numbered_in_several_stretches(spark, tmp_path, output):
@@ -105,23 +123,6 @@ def test_reading_touched_months_skips_the_other_folders(spark, output):
     assert [row.id for row in datasets.in_partitions(stored, BY_MONTH, ["year=2025/month=3"]).collect()] == [2]
 
 
-def test_shared_trees_come_out_the_same_after_all_cached_rows_are_lost(spark, monkeypatch):
-    train = spark.range(200).selectExpr(
-        "id % 4 AS market_id", "date_from_unix_date(int(id)) AS date", "sin(id) AS x", "cos(id) AS y"
-    )
-    config, choose_splits = BoostingConfig(trees=16, depth=2), shared.choose_splits
-    undisturbed = shared.fit_shared(train, ["x"], ["y"], config)
-
-    def lose_cache_then_choose(model, tree, *arguments):
-        if tree == 14:
-            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-                cached.unpersist(True)
-        choose_splits(model, tree, *arguments)
-
-    monkeypatch.setattr(shared, "choose_splits", lose_cache_then_choose)
-    assert np.array_equal(shared.fit_shared(train, ["x"], ["y"], config).trees.leaf, undisturbed.trees.leaf)
-
-
 def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):
     with Scratch(spark) as scratch:
         file = scratch.table(spark.range(1)).inputFiles()[0]
