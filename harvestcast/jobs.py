@@ -2,6 +2,7 @@
 
 from harvestcast.plans import (
     alarms,
+    all_products,
     cleaning,
     curation,
     cycle,
@@ -12,6 +13,7 @@ from harvestcast.plans import (
     monitoring,
     quality,
     registration,
+    release,
     retraining_loop,
     scoring,
     training,
@@ -113,6 +115,12 @@ JOBS = {
         training.single_target_forest,
         training.holdout_forecasts,
         training.boosting_error_curve,
+        all_products.forecast_all_products,
+        quality.validation_findings,
+        alarms.retraining_requests,
+        registration.apply_version_decisions,
+        release.batch_inference_run,
+        release.release_new_version,
         retraining_loop.advance_retraining_loop,
     )
 }

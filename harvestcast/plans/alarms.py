@@ -1,14 +1,21 @@
 """The drift alarms on the published error metric."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from harvestcast.columns import BY_MONTH
 from harvestcast.config import TWO_DAY_RULE, AlarmRule
-from harvestcast.functions.values import utc_day
-from harvestcast.operators import alarms
-from harvestcast.sources.datasets import replace_dataset, write_json
+from harvestcast.functions.values import month_columns, utc_day
+from harvestcast.operators import alarms, decisions
+from harvestcast.sources.datasets import append_new, replace_dataset, write_json, write_report
 from harvestcast.sources.files import output_folder
+from harvestcast.sources.merged_table import MergedTable, replacing
 from harvestcast.sources.tables import read_table
 
+REQUEST_KEY = ["market_id", "requested_at"]
+
 
 def drift_alarm(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rule: AlarmRule = AlarmRule()
@@ -28,3 +35,29 @@ def daily_alarm_states(spark: SparkSession, data_dir: str, rule: AlarmRule = TWO
     states = alarms.evaluate_alarm(read_table(spark, data_dir, "metric_points"), rule)
     day = utc_day("period_start").alias("date")
     return states.select("market_id", day, "point_count", "mean_value", "breaching", "state", "retrain_signal")
+
+
+def retraining_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    timeout_seconds: int = 86_400,
+    rule: AlarmRule = AlarmRule(),
+) -> DataFrame:
+    """Ask for approval after every retrain signal, and keep the trail of approved, rejected and expired requests.
+
+    A request opens when its alarm period ends, and takes the market's first answer within the timeout.
+    Each approved one gets a single event in `start_retraining`, however often the job runs.
+    """
+    output, clicks = output_folder(spark, output_dir), read_table(spark, data_dir, "approval_decisions")
+    signals = alarms.retrain_events(alarms.evaluate_alarm(read_table(spark, data_dir, "metric_points"), rule))
+    period_end = F.timestamp_seconds(F.unix_seconds("period_start") + rule.period_seconds)
+    requests = signals.select("market_id", period_end.alias("requested_at"), F.col("mean_value").alias("trigger_mape"))
+    closed = decisions.request_outcomes(requests, clicks, timedelta(seconds=timeout_seconds))
+
+    table = MergedTable(spark, f"{output}/request_outcomes", BY_MONTH)
+    table.merge(closed.withColumns(month_columns(utc_day("requested_at"))), replacing(REQUEST_KEY))
+    trail = table.read().drop(*BY_MONTH)
+    append_new(trail.where("status = 'approved'").drop("status"), f"{output}/start_retraining", REQUEST_KEY)
+    write_report(decisions.unused_decisions(clicks, decisions.RETRAINING, trail), output, "unused_retraining_decisions")
+    return trail

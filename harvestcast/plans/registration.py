@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from harvestcast.columns import OVERALL
 from harvestcast.config import MAPE_THRESHOLD, BoostingConfig, FeatureConfig, SplitConfig
+from harvestcast.functions.trees import MODEL_COLUMNS
 from harvestcast.learning.per_market import score_days
-from harvestcast.operators import approvals, monitoring, scoring, splits
+from harvestcast.operators import approvals, decisions, monitoring, scoring, splits
 from harvestcast.operators.features import newest_days
 from harvestcast.plans.features import filled_days, flat_features
 from harvestcast.plans.monitoring import stored_forecasts
@@ -20,6 +21,8 @@ from harvestcast.sources.files import Scratch, output_folder
 from harvestcast.sources.registry import TRIGGER_KEY, ModelRegistry, load_models, package_id, save_models
 from harvestcast.sources.tables import read_table
 
+VERSION_KEY = ["package_id", "market_id", "version_no"]
+
 
 def latest_approved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pick each market's newest approved version, reporting the markets that have none."""
@@ -39,8 +42,9 @@ def _evaluation_report(metrics: DataFrame, targets: Sequence[str]) -> DataFrame:
 
 def _holdout_errors(days: DataFrame, versions: DataFrame, config: FeatureConfig, split: SplitConfig) -> DataFrame:
     validation = splits.holdout_split(splits.labelled_rows(days, config.targets), split).where("role = 'validation'")
-    scored = scoring.score(validation, versions, config.base_columns)
-    return scoring.model_errors(scored, ["package_id", "market_id", "version_no"], config.targets)
+    records = validation.select("market_id", "train_rows", "validation_rows", *config.base_columns, *config.targets)
+    scored = scoring.score(records, versions.select(*VERSION_KEY, *MODEL_COLUMNS), config.base_columns)
+    return scoring.model_errors(scored, VERSION_KEY, config.targets)
 
 
 def evaluate_saved_model(
@@ -56,7 +60,7 @@ def evaluate_saved_model(
     described = versions.select("package_id", "approval_status", F.col("feature_columns").alias("inputs"))
     report = _evaluation_report(metrics, config.targets).join(described, "package_id")
     stored = write_report(report, output_folder(spark, output_dir), "evaluation").select("*", F.inline("metrics"))
-    return stored.select("market_id", "version_no", "target", "train_rows", "validation_rows", "mae", "rmse")
+    return stored.select(*VERSION_KEY, "target", "train_rows", "validation_rows", "mae", "rmse")
 
 
 def pending_version_review(
@@ -120,6 +124,44 @@ def offer_versions(
         registry.register(entries)
 
 
+def offer_to_all(
+    registry: ModelRegistry,
+    data: TrainingSet,
+    split: SplitConfig,
+    boosting: BoostingConfig,
+    trigger: str | None = None,
+    created_at: datetime | None = None,
+) -> DataFrame:
+    """Offer a version for every market that can train; returns the (market_id, trigger) of these versions."""
+    name = F.concat(F.lit("labels through "), F.max("date")) if trigger is None else F.lit(trigger)
+    triggers = data.labelled.where(splits.can_train(split)).groupBy("market_id").agg(name.alias("trigger"))
+    triggers = replace_dataset(triggers, f"{registry.folder}/last_triggers")
+    offer_versions(registry, data, triggers, split, boosting, created_at)
+    return triggers
+
+
+def record_decisions(spark: SparkSession, registry: ModelRegistry, data_dir: str, output: str) -> None:
+    """Settle the waiting versions, and report the decisions that are invalid or settle nothing."""
+    clicks = read_table(spark, data_dir, "approval_decisions")
+    registry.settle(clicks)
+    unused = decisions.unused_decisions(clicks, decisions.VERSION, registry.versions())
+    write_report(unused, output, "unused_version_decisions")
+
+
+def apply_version_decisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Record the approvers' decisions on waiting versions in the registry; returns it, with the versions in use.
+
+    A version takes its market's first answer from its creation on. The newest approved version is in
+    use, so approving an older one displaces nothing.
+    """
+    output = output_folder(spark, output_dir)
+    registry = ModelRegistry(spark, f"{output}/registry").adopt(data_dir)
+    record_decisions(spark, registry, data_dir, output)
+    in_use = scoring.latest_approved(registry.versions()).select("package_id", F.lit(True).alias("in_use"))
+    marked = registry.versions().join(in_use, "package_id", "left").fillna({"in_use": False})
+    return marked.select(*VERSION_KEY, "created_at", "approval_status", "decision_id", "decided_at", "in_use")
+
+
 def train_evaluate_register(
     spark: SparkSession,
     data_dir: str,
@@ -138,10 +180,7 @@ def train_evaluate_register(
     registry = ModelRegistry(spark, f"{output_folder(spark, output_dir)}/registry").adopt(data_dir)
     with Scratch(spark) as scratch:
         data = TrainingSet.of(scratch, flat_features(spark, data_dir, config, features_dir))
-        name = F.concat(F.lit("labels through "), F.max("date")) if trigger is None else F.lit(trigger)
-        triggers = data.labelled.where(splits.can_train(split)).groupBy("market_id").agg(name.alias("trigger"))
-        triggers = replace_dataset(triggers, f"{registry.folder}/last_triggers")
-        offer_versions(registry, data, triggers, split, boosting)
+        triggers = offer_to_all(registry, data, split, boosting, trigger)
     entries = registry.versions().join(triggers, TRIGGER_KEY).withColumn("in_sample", F.lit(True))
     return entries.select(
         "market_id", "version_no", "approval_status", "fitted_rows", "validation_rows", "in_sample", "mae", "rmse"
@@ -181,8 +220,9 @@ def retrain_on_drift(
         offer_versions(registry, data, triggers, split, boosting)
 
         offered = registry.with_models(registry.versions().join(triggers, TRIGGER_KEY))
-        scored = scoring.score(newest_days(data.features, 1), offered, data.inputs)
         version = ["trigger_run_date", "trigger_mape", "fitted_rows", "version_no", "approval_status"]
+        models = offered.select("market_id", *version, *MODEL_COLUMNS)
+        scored = scoring.score(newest_days(data.features, 1), models, data.inputs)
         forecasts = scored.select("*", F.explode("predictions").alias("target", "prediction"))
         forecasts = forecasts.select("market_id", "target", *version, "date", "prediction")
         return replace_dataset(forecasts, f"{output}/retrained_forecasts")

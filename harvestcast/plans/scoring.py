@@ -7,24 +7,34 @@ from pyspark.sql import functions as F
 
 from harvestcast.config import FeatureConfig
 from harvestcast.functions.trees import MODEL_COLUMNS
-from harvestcast.operators import scoring
-from harvestcast.operators.features import newest_days, pack_inputs, without_targets
-from harvestcast.plans.features import filled_days, flat_features
+from harvestcast.operators import features, scoring
+from harvestcast.operators.features import newest_days, pack_inputs
+from harvestcast.plans.features import latest_features, latest_history
 from harvestcast.session import run_together
-from harvestcast.sources.datasets import replace_dataset, write_report
+from harvestcast.sources.datasets import in_partitions, partitions_of, read_dataset, replace_partitions, write_report
 from harvestcast.sources.files import Scratch, output_folder
+from harvestcast.sources.registry import ModelRegistry
 from harvestcast.sources.scoring_files import write_raw_predictions, write_scoring_input
 from harvestcast.sources.tables import read_table, spread
 
 RECORD_COLUMNS = ["request_id", "position", "market_id", "run_date", "date"]
 
 
-def approved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model that each market scores with, and its `version_no`."""
-    newest = scoring.latest_approved(read_table(spark, data_dir, "model_versions"))
+def approved_models(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
+    """Each market's model in use and its `version_no`: from a stored registry, or else from `model_versions`."""
+    if registry_dir is None:
+        newest = scoring.latest_approved(read_table(spark, data_dir, "model_versions"))
+    else:
+        registry = ModelRegistry(spark, registry_dir)
+        newest = registry.with_models(scoring.latest_approved(registry.versions()))
     return newest.select("market_id", "version_no", *MODEL_COLUMNS)
 
 
+def scored_inputs(config: FeatureConfig, registry_dir: str | None) -> list[str]:
+    """The inputs that models can name: all for those trained here, the base columns for those of the table."""
+    return config.base_columns if registry_dir is None else config.inputs
+
+
 def export_scoring_input(
     spark: SparkSession,
     data_dir: str | None,
@@ -35,9 +45,8 @@ def export_scoring_input(
     config: FeatureConfig = FeatureConfig(),
 ) -> DataFrame:
     """Write each market's newest feature rows, without targets, as a payload with its manifest."""
-    features = without_targets(flat_features(spark, data_dir, config, features_dir))
     with Scratch(spark) as scratch:
-        newest = scratch.table(newest_days(features, lookback_days))
+        newest = scratch.table(latest_features(spark, data_dir, lookback_days, config, features_dir))
         _, written = write_scoring_input(newest, run_date, f"{output_folder(spark, output_dir)}/scoring_input")
     return pack_inputs(written, ["market_id", "row_id", "run_date", "date"], config)
 
@@ -53,22 +62,33 @@ def parse_scoring_requests(
 
 
 def daily_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: FeatureConfig = FeatureConfig()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: FeatureConfig = FeatureConfig(),
+    registry_dir: str | None = None,
 ) -> DataFrame:
     """Score all waiting requests with each market's approved model, and write the prediction lines.
 
     The lines hold no keys, so the same predictions are also stored by request in `scored_records`.
+    Both replace only the run dates that were scored.
     """
-    output, inputs = output_folder(spark, output_dir), config.base_columns
-    requests = spread(read_table(spark, data_dir, "scoring_requests"), "request_id")
-    scored = scoring.score(scoring.request_records(requests, inputs), approved_models(spark, data_dir), inputs)
-    unscored = scoring.unscored_requests(requests, read_table(spark, data_dir, "model_versions"), inputs)
-    stored, _ = run_together(
-        spark,
-        lambda: replace_dataset(scored.drop(*inputs), f"{output}/scored_records"),
-        lambda: write_report(unscored, output, "unscored_requests"),
-    )
-    write_raw_predictions(scoring.response_lines(stored), f"{output}/raw_predictions")
+    output, inputs = output_folder(spark, output_dir), scored_inputs(config, registry_dir)
+    requests, models = read_table(spark, data_dir, "scoring_requests"), approved_models(spark, data_dir, registry_dir)
+    records = scoring.request_records(spread(requests, "request_id"), inputs)
+    with Scratch(spark) as scratch:
+        scored, _ = run_together(
+            spark,
+            lambda: scratch.table(scoring.score(records, models, inputs, load=requests)),
+            lambda: write_report(scoring.unscored_requests(requests, models, inputs), output, "unscored_requests"),
+        )
+        run_dates, *_ = run_together(
+            spark,
+            lambda: partitions_of(scored, ["run_date"]),
+            lambda: replace_partitions(scored, f"{output}/scored_records", ["run_date"]),
+            lambda: write_raw_predictions(scoring.response_lines(scored), f"{output}/raw_predictions"),
+        )
+    stored = in_partitions(read_dataset(spark, f"{output}/scored_records", scored.schema), ["run_date"], run_dates)
     return stored.select("*", F.explode("predictions").alias("target", "prediction")).select(
         "request_id", "position", "target", "market_id", "run_date", "date", "version_no", "prediction"
     )
@@ -78,5 +98,5 @@ def recursive_week_forecast(
     spark: SparkSession, data_dir: str, steps: int = 7, config: FeatureConfig = FeatureConfig()
 ) -> DataFrame:
     """Forecast a week ahead by feeding each approved next-day model its own predictions."""
-    last_days = newest_days(filled_days(spark, data_dir, config), 1)
+    last_days = newest_days(features.filled_days(*latest_history(spark, data_dir, config.fill_limit), config), 1)
     return scoring.recursive_forecast(last_days, approved_models(spark, data_dir), steps, config.tracked_keys)

@@ -14,6 +14,11 @@ from harvestcast.sources.files import Location, OwnFolder
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def replacing(keys: Sequence[str]) -> Combine:
+    """A merge in which the batch's rows take the place of all stored rows with the same keys."""
+    return lambda stored, batch: stored.join(batch, list(keys), "left_anti").unionByName(batch)
+
+
 class MergedTable:
     """A Parquet table that takes numbered batches and rewrites only the partitions they touch.
 

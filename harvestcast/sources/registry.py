@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestcast.functions.trees import MODEL_COLUMNS, MODEL_SCHEMA
-from harvestcast.operators.scoring import PENDING
+from harvestcast.operators.decisions import VERSION, first_answers
+from harvestcast.operators.scoring import APPROVED, PENDING, REJECTED
 from harvestcast.sources.datasets import append_new, empty_dataset, read_dataset
 from harvestcast.sources.files import OwnFolder
 from harvestcast.sources.tables import read_table, table_path
@@ -14,6 +15,7 @@ VERSION_SCHEMA = (
     "trigger string, model_location string, report_location string, "
     "fitted_rows bigint, validation_rows bigint, mae double, rmse double"
 )
+SETTLEMENT_SCHEMA = "package_id bigint, settled_as string, decision_id bigint, decided_at timestamp"
 TRIGGER_KEY = ["market_id", "trigger"]
 # A model row can take megabytes, so row groups are closed early to keep read batches small.
 MODEL_FILE_OPTIONS = {
@@ -27,9 +29,10 @@ def save_models(models: DataFrame, path: str) -> None:
     models.write.options(**MODEL_FILE_OPTIONS).mode("overwrite").parquet(path)
 
 
-def load_models(spark: SparkSession, path: str) -> DataFrame:
+def load_models(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
     """The model rows at `path`, with no more than scoring needs."""
-    return spark.read.schema(f"market_id bigint, {MODEL_SCHEMA}").parquet(path)
+    schema = f"market_id bigint, {MODEL_SCHEMA}"
+    return read_dataset(spark, path, schema) if missing_ok else spark.read.schema(schema).parquet(path)
 
 
 def package_id() -> Column:
@@ -38,14 +41,26 @@ def package_id() -> Column:
 
 
 class ModelRegistry:
-    """An append-only table of model versions, each pointing at its saved model and its report."""
+    """Append-only tables of model versions, each pointing at its model and report, and of decisions on them."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self.folder = folder
 
     def versions(self) -> DataFrame:
-        return read_dataset(self._spark, f"{self.folder}/versions", VERSION_SCHEMA)
+        """Every version with its present status, and the `decision_id` and `decided_at` that settled it."""
+        listed = read_dataset(self._spark, f"{self.folder}/versions", VERSION_SCHEMA)
+        settled = read_dataset(self._spark, f"{self.folder}/settlements", SETTLEMENT_SCHEMA)
+        status = F.coalesce("settled_as", "approval_status")
+        return listed.join(settled, "package_id", "left").withColumn("approval_status", status).drop("settled_as")
+
+    def settle(self, decisions: DataFrame) -> None:
+        """Record the first answer that each waiting version has received. A settled version stays so."""
+        waiting = self.versions().where(F.col("approval_status") == PENDING)
+        answered = first_answers(waiting, "created_at", decisions, VERSION).dropna(subset="approved")
+        status = F.when(F.col("approved"), APPROVED).otherwise(REJECTED).alias("settled_as")
+        rows = answered.select("package_id", status, "decision_id", "decided_at")
+        append_new(rows, f"{self.folder}/settlements", ["package_id"])
 
     def adopt(self, data_dir: str) -> "ModelRegistry":
         """List the versions of the `model_versions` table, whose models stay where they are."""

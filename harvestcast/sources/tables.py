@@ -40,6 +40,9 @@ SCHEMAS = {
     "metric_points": (
         "point_id bigint, market_id bigint, metric_name string, measured_at timestamp, metric_value double"
     ),
+    "approval_decisions": (
+        "decision_id bigint, market_id bigint, subject string, approved boolean, decided_at timestamp"
+    ),
 }
 
 

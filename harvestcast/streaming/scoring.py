@@ -1,15 +1,15 @@
 """Scoring requests as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from harvestcast.config import FeatureConfig
 from harvestcast.operators import scoring
-from harvestcast.plans.scoring import RECORD_COLUMNS, approved_models
-from harvestcast.session import run_together
-from harvestcast.sources.datasets import read_dataset, report_path
+from harvestcast.plans.scoring import RECORD_COLUMNS, approved_models, scored_inputs
+from harvestcast.sources.datasets import read_dataset, replace_partitions, write_report
 from harvestcast.sources.files import Scratch, output_folder
 from harvestcast.sources.tables import read_table
-from harvestcast.streaming.arrivals import BACKLOG_BATCHES, catch_up, read_arrivals
+from harvestcast.streaming.arrivals import BACKLOG_BATCHES, for_each_batch, read_arrivals
 
 
 def stream_scoring(
@@ -18,23 +18,27 @@ def stream_scoring(
     output_dir: str | None = None,
     batches: int = BACKLOG_BATCHES,
     config: FeatureConfig = FeatureConfig(),
+    registry_dir: str | None = None,
 ) -> DataFrame:
     """Score arriving requests with each market's approved model, and append the dated predictions.
 
-    The stream keeps no state. Spark's file sink stores each record exactly once across restarts.
+    The stream keeps no state. A batch writes folders of its own under each run date and replaces them
+    if it is replayed, so each record is stored exactly once across restarts.
     """
-    folder, inputs = f"{output_folder(spark, output_dir)}/live_scoring", config.base_columns
-    requests = read_arrivals(spark, data_dir, "scoring_requests", "run_date", folder, batches)
-    unscored = scoring.unscored_requests(requests, read_table(spark, data_dir, "model_versions"), inputs)
+    folder, inputs = f"{output_folder(spark, output_dir)}/live_scoring", scored_inputs(config, registry_dir)
     with Scratch(spark) as scratch:
-        models = scratch.table(approved_models(spark, data_dir))
-        scored = scoring.score(scoring.request_records(requests, inputs), models, inputs)
-        predictions = scored.select(*RECORD_COLUMNS, "version_no", *scoring.prediction_columns(config.tracked_keys))
-        table = predictions.writeStream.format("parquet").partitionBy("run_date").option("path", f"{folder}/table")
-        report = unscored.writeStream.format("json").option("path", report_path(folder, "unscored_requests"))
-        run_together(
-            spark,
-            lambda: catch_up(table, f"{folder}/checkpoint"),
-            lambda: catch_up(report, f"{folder}/report_checkpoint"),
-        )
-    return read_dataset(spark, f"{folder}/table", predictions.schema)
+        models = scratch.table(approved_models(spark, data_dir, registry_dir))
+
+        def predictions(requests: DataFrame) -> DataFrame:
+            scored = scoring.score(scoring.request_records(requests, inputs), models, inputs, load=requests)
+            return scored.select(*RECORD_COLUMNS, "version_no", *scoring.prediction_columns(config.tracked_keys))
+
+        def store(requests: DataFrame, batch_no: int) -> None:
+            numbered = predictions(requests).withColumn("batch", F.lit(batch_no))
+            replace_partitions(numbered, f"{folder}/table", ["run_date", "batch"])
+            unscored = scoring.unscored_requests(requests, models, inputs)
+            write_report(unscored, folder, f"unscored_requests/batch={batch_no}")
+
+        for_each_batch(read_arrivals(spark, data_dir, "scoring_requests", "run_date", folder, batches), store, folder)
+        schema = predictions(read_table(spark, data_dir, "scoring_requests")).schema
+    return read_dataset(spark, f"{folder}/table", schema)

@@ -350,6 +350,20 @@ def _metric_points(dice: random.Random) -> list[tuple]:
     return points + points[::4]
 
 
+def _decisions(dice: random.Random, points: list[tuple]) -> list[tuple]:
+    """Made-up clicks around the creation of the waiting versions, and around the ends and deadlines of alarm periods."""
+    period_ends = [at.replace(minute=at.minute // 5 * 5, second=0, microsecond=0) for _, _, _, at, _ in points]
+    clicks = [(1, "version", False, utc("2025-01-19T23:59:59")), (1, "version", True, utc("2025-01-20T00:00:00"))]
+    clicks += [(1, "version", False, utc("2025-01-20T00:00:00")), (2, "version", None, utc("2025-01-21T00:00:00"))]
+    clicks += [(2, "version", False, utc("2025-09-01T09:00:00")), (1, "version", True, utc("2025-09-03T09:00:00"))]
+    for _ in range(40):
+        at = dice.choice(period_ends) + timedelta(seconds=300 + dice.choice([-1, 0, 0, 7_000, 86_399, 86_400]))
+        subject = dice.choice(["retraining"] * 5 + ["Retraining", " version", None])
+        clicks.append((dice.randint(1, 3), subject, dice.choice([True, True, False, None]), at))
+    rows = [(number, *click) for number, click in enumerate(clicks)]
+    return rows + rows[::3]
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     dice = random.Random(seed)
     prices, weather = _histories(dice)
@@ -367,7 +381,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "scoring_manifests": manifests,
         "prediction_files": outputs,
         "forecasts": _forecasts(dice),
-        "metric_points": _metric_points(dice),
+        "metric_points": (points := _metric_points(dice)),
+        "approval_decisions": _decisions(dice, points),
     }
 
 

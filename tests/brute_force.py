@@ -560,7 +560,44 @@ class Expected:
                 sizes = {"train_rows": len(roles[market, "train"]), "validation_rows": len(rows)}
                 for target in [*TARGETS, "overall"]:
                     mae, rmse = errors.get(target, (None, None))
-                    yield pick(model, "market_id", "version_no") | sizes | {"target": target, "mae": mae, "rmse": rmse}
+                    version = pick(model, "package_id", "market_id", "version_no")
+                    yield version | sizes | {"target": target, "mae": mae, "rmse": rmse}
+
+    @property
+    def batch_inference_run(self):
+        in_use = {row["package_id"] for row in self.sql("apply_version_decisions") if row["in_use"]}
+        exported = grouped(self.sql("export_scoring_input"), "market_id")
+        for model in self.table("model_versions"):
+            for row in exported[model["market_id"]] if model["package_id"] in in_use else []:
+                scores = walk(model, pick(row, *BASE))
+                known = pick(row, "market_id", "run_date", "date", "row_id") | pick(model, "package_id", "version_no")
+                predicted = {f"{target}_pred": scores.get(target) for target in TARGETS}
+                yield known | predicted | {"model_group": f"prices-{row['market_id']}"}
+
+    @property
+    def validation_findings(self):
+        listed = {(row["market_id"], f"price_{row['product_key']}") for row in self.sql("current_prices")}
+        statuses = {row["market_id"]: row["market_status"] for row in self.sql("validation_report")}
+        next_days = [pick(r, "market_id", "series", "target_value") for r in self.sql("lead_targets") if r["horizon_days"] == 1]
+        nulls = defaultdict(lambda: defaultdict(int, dict.fromkeys(["date", *CALENDAR], 0)))
+        for row in [*self.sql("forward_fill"), *self.sql("lag_features"), *self.sql("rolling_means"), *next_days]:
+            market, series = row["market_id"], row["series"]
+            if (market, series) in listed or not series.startswith("price_"):
+                names = {"filled_value": series, "target_value": f"target_next_day_{series}"}
+                for field, value in omit(row, "market_id", "series", "date").items():
+                    nulls[market][names.get(field, f"{series}_{field}")] += value is None
+        required = {*BASE, *TARGETS, "year", "month", "day_of_week", "is_weekend"}
+        for market, counts in nulls.items():
+            for name in required | set(counts):
+                badly_named = "invalid_name" if not re.fullmatch("[a-z][a-z0-9_]*", name) else None
+                yield {
+                    "market_id": market,
+                    "column_name": name,
+                    "is_required": name in required,
+                    "null_count": counts.get(name),
+                    "fault": badly_named if name in counts else "missing_required",
+                    "market_status": statuses[market],
+                }
 
     @property
     def pending_version_review(self):

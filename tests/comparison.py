@@ -19,7 +19,7 @@ SAME_NAMED_SQL = """
     median_imputation export_scoring_input latest_snapshot actual_vs_pred mape_by_run monitor_overall_mape
     latest_labelled_mape recent_comparisons recent_run_dates usable_actuals drift_drill
     live_error_vs_persistence mape_by_model_version register_monitoring_tables drift_alarm daily_alarm_states
-    latest_approved_model
+    latest_approved_model retraining_requests apply_version_decisions
 """.split()
 BY_SQL = {name: name for name in SAME_NAMED_SQL} | {
     "stream_drift_alarm": "alarm_transitions",
@@ -32,6 +32,7 @@ BY_BRUTE_FORCE = """
     untranslated_names expected_series clean_prices clean_weather feature_schema upsert_prices upsert_weather
     parse_scoring_requests daily_scoring stream_scoring evaluate_saved_model recursive_week_forecast
     parse_prediction_files curation_audit curate_predictions publish_curated_runs pending_version_review
+    batch_inference_run validation_findings
 """.split()
 EXACT_JOBS = [*BY_BRUTE_FORCE, *BY_SQL]
 

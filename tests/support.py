@@ -28,6 +28,8 @@ Rows = list[dict[str, Any]]
 
 def sample_dir(scale: str = "sf0.001") -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
