@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from harvestcast.functions.values import let
 from harvestcast.llm.chat_layouts import LAYOUTS, ChatLayout, LayoutReader
 from harvestcast.llm.frames import text_function, text_or_empty, with_fields
-from harvestcast.llm.spans import let, running, with_cutter
+from harvestcast.llm.spans import running, with_cutter
 
 DIGEST_SCHEMA = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from harvestcast.llm.spans import let, narrowed, wide_length, wide_slice, widened
+from harvestcast.functions.values import let
+from harvestcast.llm.spans import narrowed, wide_length, wide_slice, widened
 
 MAX_LIMIT = 14
 

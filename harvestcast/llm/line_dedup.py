@@ -16,9 +16,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harvestcast.functions.values import let
 from harvestcast.llm.edit_distance import MAX_LIMIT, bounded_edit_distance
 from harvestcast.llm.frames import row_key, stored, text_or_empty, with_facts, workspace
-from harvestcast.llm.spans import let, wide_length, wide_slice, widened
+from harvestcast.llm.spans import wide_length, wide_slice, widened
 
 PLACE = ["doc_order", "line_no"]
 LAST_ID = 2**63 - 1

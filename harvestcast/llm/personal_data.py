@@ -17,8 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harvestcast.functions.values import let
 from harvestcast.llm.frames import content_digest, stored, text_or_empty, with_facts, with_fields, workspace
-from harvestcast.llm.spans import covered_until, let, match_spans, replace_spans
+from harvestcast.llm.spans import covered_until, match_spans, replace_spans
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 REMOVED = "[REMOVED]"
