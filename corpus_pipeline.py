@@ -24,7 +24,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated lines and update `n_chars`. A document goes if this leaves it blank, but not if it came so."""
-    cut = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("given")))
+    cut = dedup_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("given")))
     changed = F.col("n_exact") + F.col("n_near") > 0
     columns = {name: F.col("given")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
