@@ -146,11 +146,12 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
     under the mask. SHA-256 needs a conversation's parts in order, so they stream through one task.
     """
     turns = template.parse(F.col("formatted"))
+    said = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     read_back = formatted.where(F.col("formatted").isNotNull()).select(
         F.col("conv_id").cast("long"),
         "part",
         F.size(turns).alias("n_turns"),
-        F.array_join(F.transform(turns, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit(""))), "").alias("said"),
+        F.array_join(said, "").alias("said"),
         template.loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
         F.length("formatted").alias("chars"),
     )
@@ -161,7 +162,9 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
         for part in parts:
             said.update(part["said"].encode())
             loss.update(part["loss"].encode())
-            n_turns, loss_chars, chars = n_turns + part["n_turns"], loss_chars + len(part["loss"]), chars + part["chars"]
+            n_turns += part["n_turns"]
+            loss_chars += len(part["loss"])
+            chars += part["chars"]
         values = conv_id, n_turns, said.hexdigest(), loss_chars, loss.hexdigest(), chars
         return dict(zip(schema.names, values, strict=True))
 
@@ -170,4 +173,5 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
         for rows in batched((digest(*group) for group in groupby(parts, itemgetter("conv_id"))), 4096):
             yield pa.RecordBatch.from_pylist(list(rows), schema)
 
-    return read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest_all, DIGEST_SCHEMA)
+    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return in_order.mapInArrow(digest_all, DIGEST_SCHEMA)

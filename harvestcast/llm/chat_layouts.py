@@ -84,8 +84,12 @@ LAYOUTS = (
             Turn(("output", "response"), "assistant"),
         ),
     ),
-    ChatLayout("prompt", ("prompt",), (SYSTEM, Turn(("prompt",), "user"), Turn(("completion", "response"), "assistant"))),
-    ChatLayout("question", ("question",), (SYSTEM, Turn(("question",), "user"), Turn(("answer", "response"), "assistant"))),
+    ChatLayout(
+        "prompt", ("prompt",), (SYSTEM, Turn(("prompt",), "user"), Turn(("completion", "response"), "assistant"))
+    ),
+    ChatLayout(
+        "question", ("question",), (SYSTEM, Turn(("question",), "user"), Turn(("answer", "response"), "assistant"))
+    ),
 )
 
 

@@ -120,7 +120,13 @@ def page_layout(page: Page) -> Layout:
     own_prose = _prose(page, regions)
     free = _totals(page, own_prose)
     landmarks = [
-        (kind == "article" and bool(titles[n]), kind == "article" and 3 * free[n] >= free[0], kind == "main", free[n], n)
+        (
+            kind == "article" and bool(titles[n]),
+            kind == "article" and 3 * free[n] >= free[0],
+            kind == "main",
+            free[n],
+            n,
+        )
         for n, kind in enumerate(kinds)
         if kind and not regions[n]
     ]

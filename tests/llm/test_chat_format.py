@@ -17,17 +17,29 @@ TURN_ROWS = "conv_id long, turn long, role string, text string"
 def digests(conv_id: int | None, turns: list[tuple[str, str]]) -> tuple:
     loss = "".join(text for role, text in turns if role == "assistant")
     said = "".join(f"{role}\n{text}\n" for role, text in turns)
-    return conv_id, len(turns), hashlib.sha256(said.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest()
+    return conv_id, len(turns), hashlib.sha256(
+        said.encode()
+    ).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest()
 
 
 @pytest.mark.parametrize(
     ("layout", "record"),
     [
         ("messages", {"id": 1, "messages": [{"role": role, "content": text} for role, text in EXCHANGE]}),
-        ("messages", {"messages": [{"role": role, "content": [{"text": text}, {"url": "x"}]} for role, text in EXCHANGE]}),
+        (
+            "messages",
+            {"messages": [{"role": role, "content": [{"text": text}, {"url": "x"}]} for role, text in EXCHANGE]},
+        ),
         ("bare_messages", [{"role": role, "content": text} for role, text in EXCHANGE]),
         ("speakers", {"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]}),
-        ("parts", {"contents": [{"role": "user", "parts": [{"text": "Hi"}]}, {"role": "model", "parts": [{"text": "Hello"}]}]}),
+        (
+            "parts",
+            {
+                "contents": [
+                    {"role": "user", "parts": [{"text": "Hi"}]}, {"role": "model", "parts": [{"text": "Hello"}]}
+                ]
+            },
+        ),
         ("instruction", {"instruction": "Hi", "input": "", "output": "Hello", "system": None}),
         ("prompt", {"prompt": "Hi", "completion": "Hello"}),
         ("question", {"question": "Hi", "answer": "Hello"}),

@@ -27,7 +27,9 @@ def by_brute_force(rows: list[tuple], size: int) -> list[tuple]:
     for doc_id, text in rows:
         own = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
         sets[doc_id] = {tuple(own[at : at + size]) for at in range(max(len(own) - size + 1, 1)) if own}
-    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0]
+    links = [
+        (a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0
+    ]
     least = least_reachable(list(sets), links)
     return sorted((doc_id, len(sets[doc_id]), least[doc_id], least[doc_id] == doc_id) for doc_id in sets)
 
@@ -78,7 +80,9 @@ def test_the_job_equals_brute_force_on_the_samples(spark):
 
 def test_odd_rows_have_their_stated_results(spark):
     long = " ".join(words(random.Random(3), 200_000))
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two\x0bWords"), (5, "two words"), (5, "two words"), (None, "two words")]
+    rows = [
+        (1, None), (2, ""), (3, " \n"), (4, "Two\x0bWords"), (5, "two words"), (5, "two words"), (None, "two words")
+    ]
     rows += [(6, "É b"), (6, "É b"), (7, "é b"), (8, long), (9, long + " more"), (None, "alone")]
     rows += [(10, "a b c d e f g h"), (11, "a b c d e f g h i")]
     docs = documents(spark, rows, "node", "kept", "_key", "_row")

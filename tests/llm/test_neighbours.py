@@ -13,7 +13,9 @@ def recall(rows: list, vectors: dict[int, np.ndarray], queries: list[int], k: in
     ranked = {query: ids[np.lexsort((ids, -(matrix * vectors[query]).sum(axis=1)))] for query in queries}
     wanted = {(query, other) for query, order in ranked.items() for other in order[order != query][:k]}
     assert len(rows) == len(wanted)
-    assert [row.score for row in rows] == pytest.approx([vectors[r.query_id] @ vectors[r.vec_id] for r in rows], rel=1e-12)
+    assert [row.score for row in rows] == pytest.approx(
+        [vectors[r.query_id] @ vectors[r.vec_id] for r in rows], rel=1e-12
+    )
     assert sorted(rows) == sorted(rows, key=lambda row: (row.query_id, -row.score, row.vec_id))
     return len(wanted & {(row.query_id, row.vec_id) for row in rows}) / len(wanted)
 
@@ -33,15 +35,21 @@ def test_blocks_uneven_lengths_and_a_crowd_of_copies(spark):
     assert recall(rows, dict(enumerate(matrix)), list(range(50)), 10) >= 0.99
 
     codes, queries = index.rows.orderBy("vec_id").drop("embedding").toArrow(), rng.normal(size=(30, 48))
-    errors = np.array([(guess - matrix @ q) / error for q, (guess, error) in zip(queries, estimate(index.quantiser, codes, queries))])
+    errors = np.array(
+        [(guess - matrix @ q) / error for q, (guess, error) in zip(queries, estimate(index.quantiser, codes, queries))]
+    )
     assert len(codes["code"][0].as_py()) == 32
-    assert abs(errors[:, 1::3].mean()) < 0.1 and 0.5 < errors[:, 1::3].std() < 1.1 and (np.abs(errors) < 3).mean() > 0.99
+    assert abs(
+        errors[:, 1::3].mean()
+    ) < 0.1 and 0.5 < errors[:, 1::3].std() < 1.1 and (np.abs(errors) < 3).mean() > 0.99
 
 
 def test_odd_rows_have_their_stated_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(0, [1.0, 0.0]), (2, [2.0, 5.0]), (1, [2.0, 1.0]), (1, [2.0, 1.0]), (3, [-1.0]), (None, [9.0, 9.0])]
-    table = spark.createDataFrame([(*row, "given") for row in [*rows, *enumerate(unusable, 10)]], f"{VECTORS}, score string")
+    table = spark.createDataFrame(
+        [(*row, "given") for row in [*rows, *enumerate(unusable, 10)]], f"{VECTORS}, score string"
+    )
     found = nearest_neighbours(build_index(table), table.where("vec_id % 10 = 0 OR vec_id > 10"))
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, -1.0)]
     assert nearest_neighbours(build_index(table.limit(0)), table).collect() == []

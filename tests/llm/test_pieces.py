@@ -11,7 +11,9 @@ from harvestcast.llm.pieces import PieceEncoder, decode_pieces, encode_pieces
 from tests.llm.corpus import documents
 from tests.support import load, sample_dir
 
-BITS = ["the", "Ａ", "ﬁ", "é", "e\u0301", "ｶﾞ", "㍿", "¨", " ", "  ", "\u3000", "\t", "\n", "\0", "\x01", "▁", "🧪", "<s>", "각"]
+BITS = [
+    "the", "Ａ", "ﬁ", "é", "e\u0301", "ｶﾞ", "㍿", "¨", " ", "  ", "\u3000", "\t", "\n", "\0", "\x01", "▁", "🧪", "<s>", "각"
+]
 
 
 def field(number: int, value: bytes) -> bytes:
@@ -24,7 +26,9 @@ def field(number: int, value: bytes) -> bytes:
 def with_rules(model: bytes, rules: str | None, add_prefix: bool, trim: bool) -> bytes:
     """The model with one of the library's compiled character maps, and other white-space settings."""
     spec = SentencePieceNormalizer(rule_name=rules).serialized_normalizer_spec() if rules else field(CHARACTER_MAP, b"")
-    return model + field(3, field(CHARACTER_MAP, read_fields(spec)[CHARACTER_MAP][0]) + bytes([0x18, add_prefix, 0x20, trim]))
+    return model + field(
+        3, field(CHARACTER_MAP, read_fields(spec)[CHARACTER_MAP][0]) + bytes([0x18, add_prefix, 0x20, trim])
+    )
 
 
 @pytest.mark.parametrize("rules", [None, "nmt_nfkc", "nfkc_cf"])
@@ -38,7 +42,9 @@ def test_ids_and_source_spans_equal_the_librarys(spark, rules, add_prefix, trim)
         source = "".join(rng.choices(BITS, k=size)).encode()
         ids, offsets = encoder.encode(source)
         expected = library.encode_as_offset_mapping(source)
-        assert (ids.tolist(), list(pairwise(offsets.tolist()))) == (expected["ids"], expected["offsets"]), source.decode()
+        assert (
+            ids.tolist(), list(pairwise(offsets.tolist()))
+        ) == (expected["ids"], expected["offsets"]), source.decode()
 
 
 def test_the_job_equals_the_library_on_the_samples(spark):
@@ -52,7 +58,9 @@ def test_the_job_equals_the_library_on_the_samples(spark):
 
 def test_odd_rows_survive_the_round_trip(spark):
     model = piece_model(spark)
-    docs = documents(spark, [(1, None), (2, ""), (None, " 🧪\0"), (None, " 🧪\0"), (3, "long words " * 150_000)], "ids", "_record")
+    docs = documents(
+        spark, [(1, None), (2, ""), (None, " 🧪\0"), (None, " 🧪\0"), (3, "long words " * 150_000)], "ids", "_record"
+    )
     rows = decode_pieces(encode_pieces(docs, model, add_bos=True, add_eos=True), model).collect()
     assert [row.decoded for row in rows] == [row.text or "" for row in rows]
     assert (rows[0].ids, rows[0].offsets, rows[0]["_record"]) == ([1, 2], [0, 0, 0], "given")
@@ -62,4 +70,6 @@ def test_odd_rows_survive_the_round_trip(spark):
 
 def test_ids_that_the_model_lacks_decode_to_null(spark):
     ids = spark.createDataFrame([(None,), ([],), ([None],), ([-1],), ([32_000],), ([272],)], "ids array<int>")
-    assert [row.decoded for row in decode_pieces(ids, piece_model(spark)).collect()] == [None, "", None, None, None, "the"]
+    assert [
+        row.decoded for row in decode_pieces(ids, piece_model(spark)).collect()
+    ] == [None, "", None, None, None, "the"]

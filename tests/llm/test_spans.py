@@ -9,7 +9,9 @@ from harvestcast.llm.spans import match_spans, replace_spans, running
 def test_running_totals_cross_chunk_bounds(spark):
     arrays = [[(7 * i) % 11 for i in range(size)] for size in (0, 1, 63, 64, 65, 128, 1000)]
     rows = spark.createDataFrame([(one,) for one in arrays], "a array<int>")
-    for row in rows.select("a", running(F.col("a")).alias("sums"), running(F.col("a"), F.greatest).alias("tops")).collect():
+    for row in rows.select(
+        "a", running(F.col("a")).alias("sums"), running(F.col("a"), F.greatest).alias("tops")
+    ).collect():
         assert row.sums == list(accumulate(row.a, initial=0))
         assert row.tops == list(accumulate(row.a, max, initial=0))
 

@@ -69,5 +69,7 @@ def test_held_out_labels_never_reach_the_model(spark, tmp_path):
     folder = sample_dir("sf0.01")
     (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
     flipped = F.when(F.expr(HELD_OUT), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    spark.read.parquet(f"{folder}/labels.parquet").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    spark.read.parquet(f"{folder}/labels.parquet").withColumn("toxic", flipped).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     assert toxicity_model(spark, str(tmp_path)) == toxicity_model(spark, folder)
