@@ -126,7 +126,9 @@ class BoostingConfig:
     seed: int = 42
 
     def __post_init__(self) -> None:
-        _require(min(self.trees, self.depth, self.bins - 1) > 0, "trees and depth must be positive, and bins at least 2")
+        _require(
+            min(self.trees, self.depth, self.bins - 1) > 0, "trees and depth must be positive, and bins at least 2"
+        )
         shares = (self.learning_rate, self.row_share, self.input_share)
         _require(all(0 < share <= 1 for share in shares), "rate and shares must lie in (0, 1]")
         _require(self.l2 >= 0, "l2 must not be negative")

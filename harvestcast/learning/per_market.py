@@ -45,7 +45,9 @@ def _by_fit(split: DataFrame, inputs: Sequence[str], targets: Targets) -> Groupe
         starts = F.sequence(F.lit(1), F.size(labels), F.lit(TARGETS_PER_FIT))
         return F.transform(starts, lambda start: F.slice(labels, start, TARGETS_PER_FIT))
 
-    named = split.select(*FIT_KEY, "date", "row_no", named_inputs(split, inputs).alias("named"), targets.alias("labels"))
+    named = split.select(
+        *FIT_KEY, "date", "row_no", named_inputs(split, inputs).alias("named"), targets.alias("labels")
+    )
     rows = named.withColumn("labels", F.explode(let(F.col("labels"), in_parts))).select(
         *FIT_KEY,
         F.col("labels")[0]["target"].alias("first_target"),

@@ -63,7 +63,9 @@ class FittedRegressors:
     def staged_errors(self, split: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
         """For boosted trees: the pooled RMSE of both roles' rows after each of the tree counts."""
         spark, points = split.sparkSession, []
-        vectors = split.select("role", array_to_vector(filled_array(self.fill_values)).alias("features"), *self.regressors)
+        vectors = split.select(
+            "role", array_to_vector(filled_array(self.fill_values)).alias("features"), *self.regressors
+        )
         with cached(vectors) as examples:
             roles = [examples.where(examples["role"] == role) for role in ("train", "validation")]
             sizes = [rows.count() for rows in roles]

@@ -18,14 +18,18 @@ def first_answers(questions: DataFrame, asked_at: str, decisions: DataFrame, sub
     partners stay few however often a market's approvers click.
     """
     answers = decisions.where((F.col("subject") == subject) & F.col("approved").isNotNull()).select(
-        "market_id", utc_day("decided_at").alias("day"), F.struct("decided_at", "decision_id", "approved").alias("answer")
+        "market_id",
+        utc_day("decided_at").alias("day"),
+        F.struct("decided_at", "decision_id", "approved").alias("answer"),
     )
     asked = questions.select("market_id", asked_at).distinct()
     same_day = asked.withColumn("day", utc_day(asked_at)).join(answers, ["market_id", "day"])
     other_days = asked.join(answers.groupBy("market_id", "day").agg(F.min("answer").alias("answer")), "market_id")
     timely = same_day.unionByName(other_days).where(F.col("answer.decided_at") >= F.col(asked_at))
     first = timely.groupBy(*asked.columns).agg(F.min("answer").alias("answer"))
-    return questions.join(first, asked.columns, "left").select(*questions.drop("decided_at", "decision_id").columns, "answer.*")
+    return questions.join(first, asked.columns, "left").select(
+        *questions.drop("decided_at", "decision_id").columns, "answer.*"
+    )
 
 
 def request_outcomes(requests: DataFrame, decisions: DataFrame, timeout: timedelta) -> DataFrame:

@@ -147,11 +147,14 @@ def score_entries(
             return nothing
         entries = rows["inputs"].combine_chunks()
         return pa.concat_tables(
-            pa.table([rows["record"], pa.repeat(facts, len(rows)), predict_records(model, entries)], nothing.schema.names)
+            pa.table(
+                [rows["record"], pa.repeat(facts, len(rows)), predict_records(model, entries)], nothing.schema.names
+            )
             for facts, model in zip(found["about"], found["model"], strict=True)
         )
 
-    scored = chunks.groupBy("key", "chunk").cogroup(copies.groupBy("model_key", "copy")).applyInArrow(score_chunk, schema)
+    paired = chunks.groupBy("key", "chunk").cogroup(copies.groupBy("model_key", "copy"))
+    scored = paired.applyInArrow(score_chunk, schema)
     return scored.select("record.*", *(f"about.{name}" for name in about if name != "market_id"), "predictions")
 
 

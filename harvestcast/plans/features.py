@@ -37,7 +37,9 @@ def _history_within(
     prices, weather = (read_table(spark, data_dir, name) for name in ("price_history", "weather_history"))
     spans = replace_dataset(choose(pruning.calendar_bounds(prices, weather)), output_folder(spark, None))
     first, last = spans.agg(F.min("first_day"), F.max("last_day")).first()
-    prices, weather = (pruning.within(h.where(F.col("obs_date").between(first, last)), spans) for h in (prices, weather))
+    prices, weather = (
+        pruning.within(h.where(F.col("obs_date").between(first, last)), spans) for h in (prices, weather)
+    )
     return observations.current_prices(prices), observations.current_weather(pruning.with_cut_days(weather, spans))
 
 
@@ -54,7 +56,11 @@ def outcomes(spark: SparkSession, data_dir: str, days: DataFrame, config: Featur
 
 
 def latest_features(
-    spark: SparkSession, data_dir: str | None, lookback_days: int, config: FeatureConfig, features_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str | None,
+    lookback_days: int,
+    config: FeatureConfig,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Each market's last feature rows, numbered by `row_id`; all of them if the lookback is 0 or less."""
     if features_dir is None and lookback_days > 0:

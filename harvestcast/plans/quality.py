@@ -63,7 +63,9 @@ def validation_findings(
             _gate(data_dir, prices, weather, config).where("dataset = 'features' AND check_name = 'row_count'"),
         )
         write_report(markets.where("NOT passed").select("market_id"), output, "markets_without_calendar")
-        judged = quality.column_findings(columns, required).join(markets.select("market_id", "market_status"), "market_id")
+        judged = quality.column_findings(columns, required).join(
+            markets.select("market_id", "market_status"), "market_id"
+        )
         findings = replace_dataset(judged, f"{output}/validation_findings")
     write_report(quality.findings_report(findings), output, "validation_findings")
     return findings

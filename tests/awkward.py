@@ -351,7 +351,7 @@ def _metric_points(dice: random.Random) -> list[tuple]:
 
 
 def _decisions(dice: random.Random, points: list[tuple]) -> list[tuple]:
-    """Made-up clicks around the creation of the waiting versions, and around the ends and deadlines of alarm periods."""
+    """Made-up clicks around the waiting versions' creation, and around the ends and deadlines of alarm periods."""
     period_ends = [at.replace(minute=at.minute // 5 * 5, second=0, microsecond=0) for _, _, _, at, _ in points]
     clicks = [(1, "version", False, utc("2025-01-19T23:59:59")), (1, "version", True, utc("2025-01-20T00:00:00"))]
     clicks += [(1, "version", False, utc("2025-01-20T00:00:00")), (2, "version", None, utc("2025-01-21T00:00:00"))]

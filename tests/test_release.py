@@ -35,7 +35,9 @@ def test_a_stopped_release_ends_with_approved_versions_scoring_through_files(spa
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(release, "publish_latest", stop)
         release.release_new_version(spark, awkward, str(output), boosting=QUICK)
-    summary = {r.market_id: r for r in release.release_new_version(spark, awkward, str(output), boosting=QUICK).collect()}
+    summary = {
+        r.market_id: r for r in release.release_new_version(spark, awkward, str(output), boosting=QUICK).collect()
+    }
     assert [summary[market][1:6] for market in (1, 2, 3)] == [
         (6, "Approved", 6, True, 30),
         (2, "Rejected", 1, False, 30),
@@ -44,7 +46,9 @@ def test_a_stopped_release_ends_with_approved_versions_scoring_through_files(spa
     registry = str(output / "registry")
     assert ModelRegistry(spark, registry).versions().count() == len(load(awkward, "model_versions")) + 2
     points = sorted((point.market_id, point.metric_value) for point in read_points(spark, str(output)).collect())
-    assert points == sorted((market, row.overall_mape) for market, row in summary.items() if row.overall_mape is not None)
+    assert points == sorted(
+        (market, row.overall_mape) for market, row in summary.items() if row.overall_mape is not None
+    )
     assert {file.suffix for file in data_files(output / "scorer_output")} == {".out"}
 
     newest = newest_days(flat_features(spark, awkward), 30)
@@ -60,7 +64,9 @@ def test_each_approved_request_starts_one_retraining(spark, awkward, output):
         trail = rows_of(alarms.retraining_requests(spark, awkward, str(output)))
     assert {row["status"] for row in trail} == {"approved", "rejected", "expired"}
     assert len(trail) == len({(row["market_id"], row["requested_at"]) for row in trail})
-    assert spark.read.parquet(str(output / "start_retraining")).count() == [r["status"] for r in trail].count("approved")
+    assert spark.read.parquet(
+        str(output / "start_retraining")
+    ).count() == [r["status"] for r in trail].count("approved")
     unused = json_lines(output / "reports/unused_retraining_decisions")
     assert {row["reason"] for row in unused} == {"invalid_subject", "no_answer", "nothing_waiting"}
     assert not {row["decision_id"] for row in unused} & {row["decision_id"] for row in trail}
@@ -88,14 +94,18 @@ def test_curating_other_markets_keeps_the_runs_of_the_first(spark, tmp_path, out
 def test_scoring_another_run_date_keeps_the_keys_of_the_first(spark, tmp_path, output):
     for day in (1, 2, 2):
         requests = [(day, 1, on(day), "application/json", '{"price_basil": 3}')]
-        data = write_tables(tmp_path / str(day), scoring_requests=requests, model_versions=awkward_tables()["model_versions"])
+        data = write_tables(
+            tmp_path / str(day), scoring_requests=requests, model_versions=awkward_tables()["model_versions"]
+        )
         assert {row.run_date for row in daily_scoring(spark, data, str(output)).collect()} == {on(day)}
     assert sorted(row.request_id for row in spark.read.parquet(str(output / "scored_records")).collect()) == [1, 2]
     assert len(json_lines(output / "raw_predictions")) == 2
 
 
 def test_the_loop_measures_a_long_run_whole_and_reports_what_it_skips(spark, tmp_path, output):
-    forecasts = [(1, on(40), on(day), *[10 + day] * 5, "g") for day in range(9, 39)] + [(2, on(9), on(8), *[11] * 5, "g")]
+    forecasts = [
+        (1, on(40), on(day), *[10 + day] * 5, "g") for day in range(9, 39)
+    ] + [(2, on(9), on(8), *[11] * 5, "g")]
     data = write_tables(tmp_path / "data", price_history=steady_prices({1: 41, 2: 10, 3: 41}), forecasts=forecasts)
     journal = advance_retraining_loop(spark, data, str(output)).select("market_id", "overall_mape")
     assert_same_rows(journal, monitoring.mape_by_run(spark, data).select(journal.columns))

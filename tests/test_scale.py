@@ -71,7 +71,9 @@ def test_a_scan_with_enough_splits_is_not_shuffled(spark):
 
 
 def test_a_hot_market_meets_its_large_model_in_chunks_spread_over_tasks(spark):
-    records = spark.range(0, 3_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 100 + id, 4) AS market_id", "id AS x")
+    records = spark.range(0, 3_000, numPartitions=8).selectExpr(
+        "id", "if(id % 3 = 0, 100 + id, 4) AS market_id", "id AS x"
+    )
     stump = "struct('t' AS target_name, array(0) AS split_input, array(2D * n) AS threshold, array(0D, 1D) AS leaf)"
     models = spark.range(4, 5).selectExpr(
         "id AS market_id",
@@ -80,12 +82,16 @@ def test_a_hot_market_meets_its_large_model_in_chunks_spread_over_tasks(spark):
         f"transform(sequence(1, 1500), n -> {stump}) AS trees",
     )
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        scored = scoring.score(records, models, ["x"], load=records, chunk_rows=100).withColumn("task", F.spark_partition_id())
+        scored = scoring.score(
+            records, models, ["x"], load=records, chunk_rows=100
+        ).withColumn("task", F.spark_partition_id())
         rows = scored.collect()
     assert len(rows) == 2_000 and all(row.predictions == {"t": row.id // 2} for row in rows)
     assert len({row.task for row in rows}) > 3
     joins = [line for line in plan_of(scored).splitlines() if "Join" in line or "inputs#" in line and "Project" in line]
-    assert "FlatMapCoGroupsInArrow" in plan_of(scored) and not any("trees" in line or "model#" in line for line in joins)
+    assert "FlatMapCoGroupsInArrow" in plan_of(scored) and not any(
+        "trees" in line or "model#" in line for line in joins
+    )
 
 
 @pytest.mark.parametrize(
@@ -94,7 +100,9 @@ def test_a_hot_market_meets_its_large_model_in_chunks_spread_over_tasks(spark):
 )
 def test_only_the_needed_days_reach_the_pivot(spark, tmp_path, monkeypatch, name, needed):
     prices = [(day, 1, "p", "basil", on(day), 1, 2, utc("2024-01-01T00:00:00")) for day in range(400)]
-    data = write_tables(tmp_path, price_history=prices, forecasts=[(1, on(211), on(d), *[1] * 5, "g") for d in (200, 210)])
+    data = write_tables(
+        tmp_path, price_history=prices, forecasts=[(1, on(211), on(d), *[1] * 5, "g") for d in (200, 210)]
+    )
     pivot, reached = features.pivot_prices, []
     monkeypatch.setattr(features, "pivot_prices", lambda rows, keys: reached.extend(rows_of(rows)) or pivot(rows, keys))
     JOBS[name](spark, data)
