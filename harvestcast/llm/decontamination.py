@@ -9,6 +9,7 @@ tokenised once and never shuffled.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ class LeakRule:
     order within half again its length. A leak has an overlap of `verbatim`, or of `paraphrase` with the
     answer nearby. Items under `min_words` can't be told from chance and are ignored; those longer than
     a passage are searched passage by passage. The benchmark is taken in shards of about `shard_bytes`.
+
+    Line deduplication can leave a single line of an item behind. So each line of `min_words` is also
+    searched for, and must reach `line_cosine_share` and `line_overlap`.
     """
 
     rank: int = 128
@@ -43,6 +47,8 @@ class LeakRule:
     min_cosine_share: float = 0.45
     verbatim: float = 0.7
     paraphrase: float = 0.5
+    line_cosine_share: float = 0.65
+    line_overlap: float = 0.9
     min_words: int = 8
     shard_bytes: int = 500_000
 
@@ -117,35 +123,51 @@ def common_subsequence(item: Sequence[int], words: Sequence[int], span: int, lea
     return best if best >= least else 0
 
 
+class _Query(NamedTuple):
+    """An item or one of its lines, in term numbers; `share` is how much of the item's words it has."""
+
+    item_id: int | None
+    words: list[int]
+    answer: list[int]
+    share: float
+
+
+def _queries(items: list[Row], vocabulary: pa.Array, rule: LeakRule) -> Iterator[_Query]:
+    for item in sorted(items, key=str):
+        texts = pa.array([item.text, item.answer, *item.text.split("\n")])
+        words, answer, *lines = term_numbers(texts, vocabulary).to_pylist()
+        for part in [words, *(line for line in lines if len(line) < len(words))]:
+            if len(part) >= max(rule.min_words, 1):
+                yield _Query(item.item_id, part, answer or words[-CLOSING_WORDS:], len(part) / len(words))
+
+
 class _Searcher:
     """The passages of one benchmark shard in the latent space."""
 
-    def __init__(
-        self, ids: list[int | None], items: pa.ListArray, answers: pa.ListArray, space: LatentSpace, rule: LeakRule
-    ) -> None:
-        self._ids, self._space, self._rule = ids, space, rule
-        self._words = items.to_pylist()
-        self._answers = [own or words[-CLOSING_WORDS:] for own, words in zip(answers.to_pylist(), self._words)]
-        chunks = [counts.weighted(space.idf) for counts in count_passages(items)]
-        self._places = [place for chunk in chunks for place in zip(chunk.owners.tolist(), chunk.starts.tolist())]
-        self._lengths, self._directions = _polar(np.concatenate([chunk.times(space.basis) for chunk in chunks]))
+    def __init__(self, queries: list[_Query], terms: pa.ListArray, space: LatentSpace, rule: LeakRule) -> None:
+        self._space, self._rule = space, rule
+        chunks = [counts.weighted(space.idf) for counts in count_passages(terms)]
+        self._places = [(queries[n], int(first)) for chunk in chunks for n, first in zip(chunk.owners, chunk.starts)]
+        lengths, self._directions = _polar(np.concatenate([chunk.times(space.basis) for chunk in chunks]))
+        shares = [rule.line_cosine_share if query.share < 1 else rule.min_cosine_share for query, _ in self._places]
+        self._bars = np.array(shares, np.float32) * lengths
 
     def matches(self, texts: pa.ListArray) -> Iterator[tuple[int, int | None, float, float, bool]]:
         """(text, item_id, cosine, overlap, answer found) for each confirmed candidate."""
         rule, words, bounds = self._rule, texts.values.to_numpy(), texts.offsets.to_numpy()
-        for text, start, query, cosine in self._candidates(texts):
-            item, first = self._places[query]
-            wanted = self._words[item][first : first + PASSAGE_WORDS]
-            span, own = len(wanted) * 3 // 2, words[bounds[text] : bounds[text + 1]]
-            around = own[max(start - len(wanted), 0) : start + PASSAGE_WORDS + len(wanted)]
-            if overlap := common_subsequence(wanted, around.tolist(), span, rule.paraphrase * len(wanted)) / len(wanted):
-                reach = len(self._words[item]) + len(self._answers[item]) + PASSAGE_WORDS
-                answered = _contains(own[max(start - reach, 0) : start + PASSAGE_WORDS + reach], self._answers[item])
+        for text, start, place, cosine in self._candidates(texts):
+            query, first = self._places[place]
+            wanted, own = query.words[first : first + PASSAGE_WORDS], words[bounds[text] : bounds[text + 1]]
+            least = (rule.line_overlap if query.share < 1 else rule.paraphrase) * len(wanted)
+            around = own[max(start - len(wanted), 0) : start + PASSAGE_WORDS + len(wanted)].tolist()
+            if overlap := common_subsequence(wanted, around, len(wanted) * 3 // 2, least) / len(wanted):
+                reach = len(query.words) + len(query.answer) + PASSAGE_WORDS
+                answered = _contains(own[max(start - reach, 0) : start + PASSAGE_WORDS + reach], query.answer)
                 if answered or overlap >= rule.verbatim:
-                    yield text, self._ids[item], cosine, overlap, answered
+                    yield text, query.item_id, cosine, overlap * query.share, answered
 
     def _candidates(self, texts: pa.ListArray) -> Iterator[tuple[int, int, int, float]]:
-        step, bars = SCORE_CELLS // len(self._places) + 1, self._rule.min_cosine_share * self._lengths
+        step, bars = SCORE_CELLS // len(self._places) + 1, self._bars
         for counts in count_passages(texts):
             lengths, directions = _polar(counts.weighted(self._space.idf).times(self._space.basis))
             for at in range(0, len(lengths), step):
@@ -171,12 +193,10 @@ def _contains(words: np.ndarray, phrase: list[int]) -> bool:
 def _search(docs: DataFrame, items: list[Row], rule: LeakRule) -> DataFrame:
     """The matches with one shard of the benchmark, as a stored table."""
     spark = docs.sparkSession
-    items = sorted(items, key=str)
-    texts, answers = (pa.array([item[name] for item in items], pa.string()) for name in ("text", "answer"))
-    vocabulary = pc.unique(split_words(pa.concat_arrays([texts, answers, pa.array([""])])).flatten())
-    terms = term_numbers(texts, vocabulary)
-    usable = np.flatnonzero(terms.value_lengths().to_numpy() >= max(rule.min_words, 1))
-    if not len(usable):
+    texts = pa.array(["", *(f"{item.text} {item.answer}" for item in items)])
+    vocabulary = pc.unique(split_words(texts).flatten()).sort()
+    queries = list(_queries(items, vocabulary, rule))
+    if not queries:
         return spark.createDataFrame([], MATCH_SCHEMA)
 
     numbered = text_function("terms array<int>", lambda: lambda batch: [term_numbers(batch, vocabulary)])
@@ -184,10 +204,9 @@ def _search(docs: DataFrame, items: list[Row], rule: LeakRule) -> DataFrame:
     with workspace(spark) as scratch:
         keyed = docs.select(row_key().alias("key"), numbered(text_or_empty())["terms"].alias("terms"))
         corpus = scratch.table(keyed.select("key.*", "terms"))
-        queries = terms.take(usable)
-        space = fit_latent_space(corpus, queries, len(vocabulary) + 1, rule.rank, rule.passes)
-        ids = [items[number].item_id for number in usable]
-        searcher = _Searcher(ids, queries, term_numbers(answers, vocabulary).take(usable), space, rule)
+        terms = pa.array([query.words for query in queries], pa.list_(pa.int32()))
+        space = fit_latent_space(corpus, terms, len(vocabulary) + 1, rule.rank, rule.passes)
+        searcher = _Searcher(queries, terms, space, rule)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

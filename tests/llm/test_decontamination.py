@@ -39,7 +39,9 @@ def test_the_randomised_decomposition_finds_the_leading_singular_vectors(spark):
     rng, n_terms = random.Random(1), 61
 
     def topical(count: int) -> list[list[int]]:
-        return [rng.choices([0, *range(1 + 12 * (n % 5), 13 + 12 * (n % 5))], k=rng.randint(5, 200)) for n in range(count)]
+        return [
+            rng.choices([0, *range(1 + 12 * (n % 5), 13 + 12 * (n % 5))], k=rng.randint(5, 200)) for n in range(count)
+        ]
 
     def passage_counts(texts: list[list[int]]) -> np.ndarray:
         passages = [text[at : at + 64] for text in texts for at in range(0, max(len(text) - 32, 1), 32)]
@@ -68,16 +70,27 @@ def test_copies_and_paraphrases_are_caught_and_nothing_else(spark, rule):
     items = [language.words(rng.randint(15, 60)) for _ in range(199)] + [language.words(300)]
 
     def reworded(item: list[str]) -> list[str]:
-        return [other for at, word in enumerate(item) for other in ([f"new{at}"], [word, "well"], [word])[min(at % 8, 2)]]
+        return [
+            other for at, word in enumerate(item) for other in ([f"new{at}"], [word, "well"], [word])[min(at % 8, 2)]
+        ]
 
     forms = [list, lambda item: [f"“{word.upper()}”," for word in item], reworded, lambda item: item[::-1]]
     rows = [
-        (n, " ".join([*language.words(rng.randint(0, 300)), *forms[n % 4](items[n]), *language.words(rng.randint(0, 99))]))
+        (
+            n,
+            " ".join(
+                [*language.words(rng.randint(0, 300)), *forms[n % 4](items[n]), *language.words(rng.randint(0, 99))]
+            ),
+        )
         for n in range(199)
     ]
     rows += [(199, " ".join(items[199][100:200])), *((n, language.text(400)) for n in range(200, 600))]
-    found = benchmark_matches(documents(spark, rows), spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS), rule)
-    assert {(row.doc_id, row.item_id) for row in found.collect()} == {(n, n) for n in range(200) if n % 4 < 3 or n == 199}
+    found = benchmark_matches(
+        documents(spark, rows), spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS), rule
+    )
+    assert {
+        (row.doc_id, row.item_id) for row in found.collect()
+    } == {(n, n) for n in range(200) if n % 4 < 3 or n == 199}
 
 
 def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
@@ -90,6 +103,16 @@ def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
     assert (match.doc_id, match.item_id, match.overlap, match.answer_found) == (0, 7, 0.6, True)
 
 
+def test_one_line_of_an_item_leaks_only_word_for_word(spark):
+    language = Language(5)
+    lines = [language.text(30), language.text(12), language.text(3)]
+    changed = " ".join(word if at % 4 else "other" for at, word in enumerate(lines[1].split()))
+    rows = [(n, f"{language.text(200)} {part}") for n, part in enumerate([lines[1], changed, lines[2]])]
+    benchmark = spark.createDataFrame([(7, "\n".join(lines))], ITEMS)
+    (match,) = benchmark_matches(documents(spark, rows), benchmark).collect()
+    assert (match.doc_id, match.item_id, match.overlap) == (0, 7, 12 / 45)
+
+
 def test_the_job_finds_the_items_in_the_samples(spark):
     folder = sample_dir("sf0.01")
     items = [item["text"] for item in load(folder, "benchmark")]
@@ -101,7 +124,16 @@ def test_the_job_finds_the_items_in_the_samples(spark):
 def test_odd_rows_have_their_stated_results(spark):
     language = Language(4)
     item = language.text(30)
-    rows = [(1, None), (2, ""), (3, "yes"), (None, item), (4, item), (4, item), (4, "!"), (5, f"{language.text(300_000)} {item}")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "yes"),
+        (None, item),
+        (4, item),
+        (4, item),
+        (4, "!"),
+        (5, f"{language.text(300_000)} {item}"),
+    ]
     docs = documents(spark, rows, "terms", "key", "_key", "item_id")
     benchmark = spark.createDataFrame([(None, item), (1, item), (1, item), (2, None), (3, ""), (4, "yes")], ITEMS)
     assert sorted(drop_contaminated(docs, benchmark).collect()) == [docs.collect()[at] for at in (0, 1, 2, 6)]
