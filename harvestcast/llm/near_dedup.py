@@ -170,9 +170,10 @@ def _unite_in_blocks(candidates: DataFrame, similarity: Similarity) -> DataFrame
         centre_is_a_guest = block["block"][0].as_py() > 0
         return united.append_column("anchored", pa.array(roots == 0)).slice(int(centre_is_a_guest))
 
+    # Grouping by home and block themselves would reuse the join's partitions, and keep a home in one task.
     return (
-        placed.select(*passed, "text", is_centre.alias("is_centre"))
-        .groupBy("home", "block")
+        placed.select(*passed, "text", is_centre.alias("is_centre"), F.xxhash64("home", "block").alias("place"))
+        .groupBy("place")
         .applyInArrow(
             unite,
             "node binary, least_id long, n_shingles long, buckets array<long>, home long, block long, "
