@@ -8,10 +8,11 @@ from harvestcast import AlarmRule
 from harvestcast.config import TWO_DAY_RULE
 from harvestcast.jobs import JOBS
 from harvestcast.plans.alarms import drift_alarm
+from harvestcast.streaming import arrivals
 from harvestcast.streaming.monitoring import stream_drift_alarm
 from tests.awkward import awkward_tables
-from tests.comparison import check_result
-from tests.support import assert_same_rows, deliver, json_lines, utc, write_tables
+from tests.comparison import check_result, expected_from
+from tests.support import assert_same_rows, data_files, deliver, json_lines, utc, write_tables
 
 STREAMS = {
     "stream_clean_prices": ("raw_documents", "live_prices", 16),
@@ -41,6 +42,17 @@ def test_a_restart_with_a_replayed_batch_and_late_rows_gives_the_whole_result(sp
     assert len(json_lines(output / folder / "reports")) == reported_rows
 
 
+def test_a_single_file_is_staged_by_many_tasks_and_read_again_when_replaced(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(arrivals, "STAGED_FILE_BYTES", 1_000)
+    tables = awkward_tables()
+    requests = tables.pop("scoring_requests")
+    for rows in (requests[::2], requests):
+        data = write_tables(tmp_path / "data", scoring_requests=rows, **tables)
+        check_result("stream_scoring", JOBS["stream_scoring"](spark, data, str(output), batches=1).toArrow(), data)
+        expected_from.cache_clear()
+    assert [len(data_files(edition)) > 1 for edition in (output / "live_scoring/arrivals").iterdir()] == [True, True]
+
+
 def test_a_late_point_withdraws_transitions_even_in_later_months(spark, tmp_path, output):
     def point(number, time, value):
         return number, 1, "OverallMAPE", utc(time), value
