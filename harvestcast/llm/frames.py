@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from harvestcast.functions.values import let
 from harvestcast.session import apply_defaults
 from harvestcast.sources.files import OwnFolder, Scratch, shared_folder
 
@@ -46,13 +47,23 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)
 
 
+def splittable(aggregate: DataFrame, key: str) -> DataFrame:
+    """Prepare a table that was aggregated by `key` for a join in which that key may be hot.
+
+    Spark splits a hot key only if both sides come straight from a shuffle. Hiding how the aggregate
+    is partitioned makes it shuffle this small side again.
+    """
+    return aggregate.withColumn(key, let(F.col(key), lambda same: same))
+
+
 def with_facts(rows: DataFrame, key: Column, facts: DataFrame, derive: Callable[[Column], Column]) -> DataFrame:
     """Look each row up in `facts` by their column `key`, and add the fields that `derive` makes of the match.
 
     `derive` gets the matching row as a struct, or null. Adaptive execution splits a hot key.
     """
     own, found = unused_name(rows, "_key"), unused_name(rows, "_facts")
-    packed = facts.select(F.col("key").alias(own), F.struct(*facts.drop("key").columns).alias(found))
+    record = F.struct(*facts.drop("key").columns)
+    packed = splittable(facts, "key").select(F.col("key").alias(own), record.alias(found))
     return with_fields(rows.withColumn(own, key).join(packed, own, "left"), derive(F.col(found))).drop(own, found)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from harvestcast.functions.values import let
 from harvestcast.llm.edit_distance import MAX_LIMIT, bounded_edit_distance
-from harvestcast.llm.frames import row_key, stored, text_or_empty, with_facts, workspace
+from harvestcast.llm.frames import row_key, splittable, stored, text_or_empty, with_facts, workspace
 from harvestcast.llm.spans import wide_length, wide_slice, widened
 
 PLACE = ["doc_order", "line_no"]
@@ -151,7 +151,7 @@ def _shared_buckets(distinct: DataFrame, matching: LineMatching) -> DataFrame:
         .select(*PLACE, "bucket", F.col("slot").isin(segments).alias("indexed"))
     )
     shared = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    met = entries.join(shared.hint("shuffle_hash"), "bucket")
+    met = entries.join(splittable(shared, "bucket").hint("shuffle_hash"), "bucket")
     return met.groupBy(*PLACE).agg(F.collect_list(F.struct("bucket", "crowd", "indexed")).alias("entries"))
 
 

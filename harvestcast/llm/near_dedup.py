@@ -25,6 +25,7 @@ from harvestcast.llm.frames import (
     as_bytes,
     list_array,
     row_key,
+    splittable,
     stored,
     text_function,
     text_or_empty,
@@ -105,7 +106,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         if (links := _remaining_links(candidates, united, similarity, scratch)) is not None:
             united = scratch.table(follow(united.drop("buckets"), connected_components(links, scratch)))
 
-        components = united.join(united.groupBy("root").agg(F.min("least_id").alias("component_id")), "root")
+        least = united.groupBy("root").agg(F.min("least_id").alias("component_id"))
+        components = united.join(splittable(least, "root"), "root")
         component_id = F.coalesce("component_id", "least_id", "row.doc_id")
         groups = (
             sketches.join(nodes.select("node", "least_id"), "node", "left")
@@ -133,13 +135,13 @@ def _homes(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     members = scratch.table(
-        entries.join(shared.hint("shuffle_hash"), "bucket")
+        entries.join(splittable(shared, "bucket").hint("shuffle_hash"), "bucket")
         .groupBy("node")
         .agg(F.collect_list(F.struct("crowd", "bucket")).alias("shared"))
     ).select("node", F.array_max("shared").alias("largest"), F.inline("shared"))
     nearby = members.groupBy("bucket").agg(F.max("largest").alias("nearby"))
     return (
-        members.join(nearby, "bucket")
+        members.join(splittable(nearby, "bucket"), "bucket")
         .groupBy("node")
         .agg(
             F.max("nearby")["bucket"].alias("home"),
@@ -161,7 +163,7 @@ def _unite_in_blocks(candidates: DataFrame, similarity: Similarity) -> DataFrame
     is_centre = F.col("node") == F.col("centre")
     blocks = F.when(is_centre, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_own_block()))
     passed = ["node", "least_id", "n_shingles", "buckets", "home", "block"]
-    placed = candidates.join(homes, "home").withColumn("block", F.explode(blocks))
+    placed = candidates.join(splittable(homes, "home"), "home").withColumn("block", F.explode(blocks))
 
     def unite(block: pa.Table) -> pa.Table:
         block = block.sort_by([("is_centre", "descending"), ("node", "ascending")])
@@ -186,18 +188,20 @@ def _remaining_links(
     candidates: DataFrame, united: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame | None:
     """Links between the roots of nodes that share a bucket but no block; None if there are no such nodes."""
-    members = united.select("node", "root", F.xxhash64("home", "block").alias("place"), F.explode("buckets").alias("b"))
+    place = F.xxhash64("home", "block").alias("place")
+    members = united.select("node", "root", place, F.explode("buckets").alias("bucket"))
     apart = (F.min("root") != F.max("root")) & (F.min("place") != F.max("place"))
-    unsettled = members.groupBy("b").agg(apart.alias("apart")).where("apart")
+    unsettled = splittable(members.groupBy("bucket").agg(apart.alias("apart")).where("apart"), "bucket")
     waiting = scratch.table(
-        members.join(unsettled, "b", "left_semi").groupBy("node").agg(F.collect_list("b").alias("buckets"))
+        members.join(unsettled, "bucket", "left_semi").groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
     )
     if waiting.isEmpty():
         return None
     facts = united.select("node", "root", "anchored", "n_shingles", F.xxhash64("home", "anchored").alias("side"))
     waiting = scratch.table(waiting.join(facts, "node").join(candidates.select("node", "text"), "node"))
     able = waiting.join(_too_unusual(waiting, similarity), "node", "left_anti")
-    able = scratch.table(able.join(able.groupBy("side").agg(similarity.block_count().alias("blocks")), "side"))
+    block_counts = able.groupBy("side").agg(similarity.block_count().alias("blocks"))
+    able = scratch.table(able.join(splittable(block_counts, "side"), "side"))
 
     entries = able.select("node", "side", "anchored", "blocks", F.explode("buckets").alias("bucket"))
     sides = entries.select("bucket", F.struct("side", "blocks").alias("partner")).distinct()

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestcast.functions.values import let
-from harvestcast.llm.frames import content_digest, stored, text_or_empty, with_facts, with_fields, workspace
+from harvestcast.llm.frames import content_digest, splittable, stored, text_or_empty, with_facts, with_fields, workspace
 from harvestcast.llm.spans import covered_until, match_spans, replace_spans
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -173,7 +173,7 @@ def _recurring_entities(private: DataFrame, policy: DisclosurePolicy) -> DataFra
         )
         .where(F.col("support") >= policy.min_support)
     )
-    per_text = named.join(entities, "name").groupBy("key")
+    per_text = named.join(splittable(entities, "name"), "name").groupBy("key")
     listed = per_text.agg(F.collect_set(F.struct("entity", "entity_docs")).alias("entities"))
     return private.select("key", "text", "copies").join(listed, "key")
 
