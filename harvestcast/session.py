@@ -17,6 +17,8 @@ DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Calendars, windows and tree walks do much work per shuffled byte, so keep small stages wide.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # The JVM only interprets methods of over 8,000 bytes, so a stage that long is faster in parts.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 LOCAL_DEFAULTS = {
     # On one machine, listing folders directly is faster than starting a task for each.
