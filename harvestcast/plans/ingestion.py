@@ -1,6 +1,7 @@
 """Landing provider responses in the raw zone, daily and as backfills.
 
 All jobs append to `<output_dir>/raw_zone`. An envelope lands once however often a job is run.
+The daily jobs also replace their list of attempts, `price_attempts` or `weather_attempts`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,19 @@ def _daily_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fetch_log").where("run_kind = 'daily'")
 
 
+def _land_daily(outcomes: DataFrame, details: list[str], source_kind: str, output: str) -> DataFrame:
+    """Parse each response once. Envelopes land first, so that no attempt is listed as saved before it is."""
+    with cached(outcomes.select(*ATTEMPT_IDS, *details, "object_key", "envelope", "fetched_at")) as judged:
+        land_envelopes(judged, f"{output}/raw_zone", source_kind)
+        return replace_dataset(judged.drop("fetched_at"), f"{output}/{source_kind}_attempts")
+
+
 def ingest_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, provider: ProviderConfig = ProviderConfig()
 ) -> DataFrame:
     """Land the daily price responses as envelopes, and list every attempt as saved or failed."""
     outcomes = landing.price_outcomes(_daily_attempts(spark, data_dir), provider)
-    land_envelopes(outcomes, f"{output_folder(spark, output_dir)}/raw_zone", "price")
-    return outcomes.select(*ATTEMPT_IDS, "product_id", "status", "object_key", "envelope")
+    return _land_daily(outcomes, ["product_id", "status"], "price", output_folder(spark, output_dir))
 
 
 def ingest_weather(
@@ -35,8 +42,7 @@ def ingest_weather(
 ) -> DataFrame:
     """Land the daily weather responses as envelopes that record the request's address."""
     outcomes = landing.weather_outcomes(_daily_attempts(spark, data_dir), provider)
-    land_envelopes(outcomes, f"{output_folder(spark, output_dir)}/raw_zone", "weather")
-    return outcomes.select(*ATTEMPT_IDS, "status", "request_url", "object_key", "envelope")
+    return _land_daily(outcomes, ["status", "request_url"], "weather", output_folder(spark, output_dir))
 
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
