@@ -58,26 +58,38 @@ def _clean(observations: DataFrame, keys: Sequence[str], values: Sequence[str])
     return winners.select(*keys, *values, *PROVENANCE).withColumns(month_columns())
 
 
-def clean_prices(
-    scanned: DataFrame, dictionary: DataFrame, values: Sequence[str] = (*LABEL_COLUMNS, *PRICE_VALUES)
-) -> DataFrame:
+def _winning_prices(priced: DataFrame, values: Sequence[str]) -> DataFrame:
+    """A winner's `values` travel as one struct, which Spark cannot prune, so ask only for those needed."""
+    return _clean(documents.price_observations(priced), [*DAY_KEY, "product_id"], values)
+
+
+def clean_prices(scanned: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One translated row per market, day and product of the scanned raw files.
 
-    A winner's `values` travel as one struct, which Spark cannot prune, so ask only for those needed.
+    Winners are chosen on narrow rows, and only then get the labels of their file. This reads
+    `scanned` twice, so it should be stored or cached.
     """
+    priced, file = documents.price_documents(scanned), ["market_id", "product_id", "latest_source_key"]
+    resolved = resolve_products(priced, dictionary).withColumnRenamed("source_key", "latest_source_key")
+    labels = resolved.select(*file, *LABEL_COLUMNS).dropDuplicates(file)
+    labelled = _winning_prices(priced, PRICE_VALUES).join(labels, file, "left")
+    return labelled.select(*DAY_KEY, "product_id", *LABEL_COLUMNS, *PRICE_VALUES, *PROVENANCE, *BY_MONTH)
+
+
+def _keyed_prices(scanned: DataFrame, dictionary: DataFrame, values: Sequence[str]) -> DataFrame:
     resolved = resolve_products(documents.price_documents(scanned), dictionary)
-    return _clean(documents.price_observations(resolved), [*DAY_KEY, "product_id"], values)
+    return _winning_prices(resolved, ["product_name_en_key", *values])
 
 
 def price_updates(scanned: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The clean prices of the scanned raw files, with the columns of the price history."""
-    clean = clean_prices(scanned, dictionary, ["product_name_en_key", *PRICE_VALUES])
+    clean = _keyed_prices(scanned, dictionary, PRICE_VALUES)
     return clean.withColumnRenamed("product_name_en_key", "product_key").drop("latest_source_key")
 
 
 def observed_products(scanned: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The product and series key of every clean price row, without its prices or labels."""
-    return clean_prices(scanned, dictionary, ["product_name_en_key"])
+    return _keyed_prices(scanned, dictionary, [])
 
 
 def clean_weather(scanned: DataFrame) -> DataFrame:
