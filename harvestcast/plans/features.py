@@ -1,6 +1,6 @@
 """Daily series and model features, computed from the price and weather history."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,33 +26,48 @@ def filled_days(spark: SparkSession, data_dir: str, config: FeatureConfig = Feat
     return features.filled_days(*current_history(spark, data_dir), config)
 
 
-def _history_within(
-    spark: SparkSession, data_dir: str, choose: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """The valid prices and weather of the spans that `choose` makes from the calendars' bounds.
+def _fetched_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "price_history"), read_table(spark, data_dir, "weather_history")
+
+
+def history_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each market's calendar begins and ends, from one narrow pass over the history."""
+    return pruning.calendar_bounds(*_fetched_history(spark, data_dir))
+
+
+def _history_within(spark: SparkSession, data_dir: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid prices and weather of the `wanted` spans.
 
     The spans, one row per market, are stored first. Spark then knows their size, and while they are
     small it drops the other days in the scan's own stage.
     """
-    prices, weather = (read_table(spark, data_dir, name) for name in ("price_history", "weather_history"))
-    spans = replace_dataset(choose(pruning.calendar_bounds(prices, weather)), output_folder(spark, None))
+    spans = replace_dataset(wanted, output_folder(spark, None))
     first, last = spans.agg(F.min("first_day"), F.max("last_day")).first()
     prices, weather = (
-        pruning.within(h.where(F.col("obs_date").between(first, last)), spans) for h in (prices, weather)
+        pruning.within(h.where(F.col("obs_date").between(first, last)), spans) for h in _fetched_history(spark, data_dir)
     )
     return observations.current_prices(prices), observations.current_weather(pruning.with_cut_days(weather, spans))
 
 
 def latest_history(spark: SparkSession, data_dir: str, days: int) -> tuple[DataFrame, DataFrame]:
     """The valid prices and weather of at least each market's last `days` calendar days."""
-    return _history_within(spark, data_dir, lambda bounds: pruning.spans_at_end(bounds, days))
+    return _history_within(spark, data_dir, pruning.spans_at_end(history_bounds(spark, data_dir), days))
 
 
-def outcomes(spark: SparkSession, data_dir: str, days: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
-    """`filled_days` for joining with the given (market_id, date) rows; other days may be absent or incomplete."""
-    margins = config.fill_limit, config.horizon
-    history = _history_within(spark, data_dir, lambda bounds: pruning.spans_around(bounds, days, *margins))
-    return features.filled_days(*history, config)
+def outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    days: DataFrame,
+    config: FeatureConfig = FeatureConfig(),
+    bounds: DataFrame | None = None,
+) -> DataFrame:
+    """`filled_days` for joining with the given (market_id, date) rows; other days may be absent or incomplete.
+
+    A caller that asks many times should store the `history_bounds` and pass them as `bounds`.
+    """
+    known = history_bounds(spark, data_dir) if bounds is None else bounds
+    spans = pruning.spans_around(known, days, config.fill_limit, config.horizon)
+    return features.filled_days(*_history_within(spark, data_dir, spans), config)
 
 
 def latest_features(

@@ -1,5 +1,7 @@
 """Live run errors and the live drift alarm. Late rows of any age count, so there is no watermark."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from harvestcast.functions.values import month_columns, period_number, utc_day
 from harvestcast.operators import alarms, monitoring
 from harvestcast.operators.curation import as_curated
 from harvestcast.operators.joins import look_up
-from harvestcast.plans.features import outcomes
+from harvestcast.plans.features import history_bounds, outcomes
 from harvestcast.session import cached
 from harvestcast.sources.datasets import empty_dataset
-from harvestcast.sources.files import output_folder
+from harvestcast.sources.files import Scratch, output_folder
 from harvestcast.sources.merged_table import MergedTable
 from harvestcast.sources.metrics import publish_points, read_points
 from harvestcast.sources.tables import read_table
@@ -25,9 +27,8 @@ TRANSITION_SCHEMA = (
 
 
 def _run_rows(totals: DataFrame) -> DataFrame:
-    """Error totals with the errors, status and partition that follow from them."""
-    derived = {"status": monitoring.publish_status(), **month_columns("run_date")}
-    return monitoring.with_mapes(totals).withColumns(derived)
+    """Error totals with the errors and status that follow from them."""
+    return monitoring.with_mapes(totals).withColumn("status", monitoring.publish_status())
 
 
 def stream_run_mape(
@@ -40,22 +41,25 @@ def stream_run_mape(
     """Update each run's percentage error as its predictions arrive.
 
     The stored rows keep sums and counts, so a run that arrives in pieces gets the mean of its rows.
+    A batch rewrites only its own run dates, and the whole history is scanned at most once per start.
     """
     folder, keys = f"{output_folder(spark, output_dir)}/live_run_mape", config.tracked_keys
-    table = MergedTable(spark, f"{folder}/table", BY_MONTH)
+    table, scratch = MergedTable(spark, f"{folder}/table", ["run_date"]), Scratch(spark)
+    bounds = cache(lambda: scratch.table(history_bounds(spark, data_dir)))
 
     def measure(forecasts: DataFrame) -> DataFrame:
         curated = as_curated(forecasts, keys)
-        comparison = monitoring.actual_vs_pred(outcomes(spark, data_dir, curated, config), curated, keys)
+        comparison = monitoring.actual_vs_pred(outcomes(spark, data_dir, curated, config, bounds()), curated, keys)
         return _run_rows(monitoring.error_totals(comparison))
 
     def merge(forecasts: DataFrame, batch_no: int) -> None:
         if batch_no >= table.batch_count:
             table.merge(measure(forecasts), lambda stored, batch: _run_rows(monitoring.add_totals(stored, batch)))
 
-    for_each_batch(read_arrivals(spark, data_dir, "forecasts", "feature_date", folder, batches), merge, folder)
-    runs = table.read() if table.batch_count else measure(read_table(spark, data_dir, "forecasts").limit(0))
-    return monitoring.without_totals(runs).drop(*BY_MONTH)
+    with scratch:
+        for_each_batch(read_arrivals(spark, data_dir, "forecasts", "feature_date", folder, batches), merge, folder)
+        runs = table.read() if table.batch_count else measure(read_table(spark, data_dir, "forecasts").limit(0))
+    return monitoring.without_totals(runs)
 
 
 def _restated_periods(batch: DataFrame, points: DataFrame, transitions: DataFrame, rule: AlarmRule) -> DataFrame:

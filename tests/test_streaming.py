@@ -7,10 +7,11 @@ import pytest
 from harvestcast import AlarmRule
 from harvestcast.config import TWO_DAY_RULE
 from harvestcast.jobs import JOBS
+from harvestcast.operators import pruning
 from harvestcast.plans.alarms import drift_alarm
 from harvestcast.streaming import arrivals
-from harvestcast.streaming.monitoring import stream_drift_alarm
-from tests.awkward import awkward_tables
+from harvestcast.streaming.monitoring import stream_drift_alarm, stream_run_mape
+from tests.awkward import awkward_tables, on
 from tests.comparison import check_result, expected_from
 from tests.support import assert_same_rows, data_files, deliver, json_lines, utc, write_tables
 
@@ -53,6 +54,27 @@ def test_a_single_file_is_staged_by_many_tasks_and_read_again_when_replaced(spar
     assert [len(data_files(edition)) > 1 for edition in (output / "live_scoring/arrivals").iterdir()] == [True, True]
 
 
+def test_run_errors_share_one_pass_over_the_history_and_leave_other_run_dates_alone(
+    spark, tmp_path, output, monkeypatch
+):
+    def deliver_run(day):
+        deliver(tmp_path, "forecasts", [(1, on(day), on(day), *[10 + day] * 5, "g")])
+
+    find_bounds, passes = pruning.calendar_bounds, []
+    monkeypatch.setattr(pruning, "calendar_bounds", lambda *history: passes.append(1) or find_bounds(*history))
+    deliver_run(1)
+    deliver_run(2)
+    data = write_tables(tmp_path, price_history=[(day, 1, "p", "basil", on(day), 10, 10, None) for day in range(6)])
+    stream_run_mape(spark, data, str(output))
+    earlier = data_files(output / "live_run_mape/table")
+    assert len(passes) == 1
+
+    deliver_run(3)
+    runs = stream_run_mape(spark, data, str(output)).orderBy("run_date").collect()
+    assert [run.overall_mape for run in runs] == pytest.approx([10, 20, 30])
+    assert len(earlier) == 2 and earlier < data_files(output / "live_run_mape/table")
+
+
 def test_a_late_point_withdraws_transitions_even_in_later_months(spark, tmp_path, output):
     def point(number, time, value):
         return number, 1, "OverallMAPE", utc(time), value
