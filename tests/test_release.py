@@ -1,10 +1,12 @@
 """From training through approval to monitored predictions, and jobs that are called again with other input."""
 
 from datetime import timedelta
+from statistics import fmean
 
 import pytest
 
 from harvestcast import BoostingConfig, FeatureConfig
+from harvestcast.definitions import sql_definition
 from harvestcast.operators import scoring
 from harvestcast.operators.features import newest_days
 from harvestcast.plans import alarms, curation, monitoring, release
@@ -14,9 +16,19 @@ from harvestcast.plans.scoring import approved_models, daily_scoring, export_sco
 from harvestcast.sources.metrics import read_points
 from harvestcast.sources.registry import ModelRegistry
 from tests.awkward import TRACKED_KEYS, awkward_tables, on
-from tests.brute_force import Expected
+from tests.brute_force import TARGETS, Expected
 from tests.comparison import check_result
-from tests.support import assert_same_rows, data_files, json_lines, load, rows_of, sample_dir, utc, write_tables
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    json_lines,
+    load,
+    rows_of,
+    run_sql,
+    sample_dir,
+    utc,
+    write_tables,
+)
 
 QUICK = BoostingConfig(trees=10, depth=3, learning_rate=0.5)
 LONG_AGO = utc("2024-01-01T00:00:00")
@@ -59,6 +71,17 @@ def test_a_stopped_release_ends_with_approved_versions_scoring_through_files(spa
     assert {row.version_no for row in requested.collect()} == {6}
 
 
+def test_released_versions_beat_the_target_means_on_the_sample(spark):
+    data = sample_dir("sf0.01")
+    released = release.release_new_version(spark, data).where("uses_new AND overall_mape IS NOT NULL").collect()
+    days, mapes = run_sql(sql_definition("feature_table"), data).to_pandas().sort_values("date"), []
+    for market in released:
+        targets = days[days.market_id == market.market_id][TARGETS]
+        scored = targets.tail(market.scored_rows)
+        mapes.append(100 * ((scored - targets.dropna().mean()) / scored[scored != 0]).abs().mean().mean())
+    assert fmean(market.overall_mape for market in released) < fmean(mapes)
+
+
 def test_each_approved_request_starts_one_retraining(spark, awkward, output):
     for _ in range(2):
         trail = rows_of(alarms.retraining_requests(spark, awkward, str(output)))
