@@ -97,7 +97,7 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
         suspects = scratch.table(_with_histogram(lines.join(meetings, PLACE).dropDuplicates([*PLACE, "text_hash"])))
         near = _with_earlier_match(suspects, matching).select("doc_id", "text_hash", "line_no").distinct()
 
-        firsts = distinct.where(F.col("copies") > 1).select("hash_a", "hash_b", F.struct(*PLACE).alias("first"))
+        firsts = distinct.where("own AND copies > 1").select("hash_a", "hash_b", F.struct(*PLACE).alias("first"))
         later = _with_hashes(lines).join(firsts, ["hash_a", "hash_b"]).where(F.struct(*PLACE) > F.col("first"))
         exact = later.select(*near.columns, F.lit(True).alias("exact"))
         return stored(exact.unionByName(near.withColumn("exact", F.lit(False))), "repeated-lines")
@@ -117,28 +117,31 @@ def _with_hashes(lines: DataFrame) -> DataFrame:
 
 
 def _distinct_lines(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """One row per distinct line, without its text: first place, copies and the buckets that it probes."""
-    length, own, lower = F.col("length"), F.col("own_class"), F.col("lower_class")
+    """Each distinct line, without its text: first place, copies and the buckets that it probes.
 
-    def bucket(length_class: Column, segment: int, shift: int) -> Column:
-        edits = matching.edits(length_class)
-        size = (length_class / (edits + 1)).cast("int")
+    A line has a row for its `own` length class, and one for the class below if edits can take it there.
+    Shared terms are columns, which keeps the generated code short enough for the JVM to compile.
+    """
+    length, length_class, edits, size = map(F.col, ("length", "length_class", "edits", "size"))
+
+    def bucket(segment: int, shift: int) -> Column:
         inset = segment // 2 * size + shift
         piece = wide_slice(F.col("wide"), length - inset - size if segment % 2 else inset, size)
         return F.when(edits >= max(segment, 1), F.xxhash64(length_class, F.lit(segment), piece))
 
-    in_own, in_lower = (F.array(*(bucket(one, *probe) for probe in matching.probes)) for one in (own, lower))
-    buckets = F.concat(in_own, F.when(lower < own, in_lower).otherwise(F.array()))
+    classes = F.array_distinct(F.array(*(matching.length_class(length - lost) for lost in (0, matching.max_edits))))
+    buckets = F.array(*(bucket(*probe) for probe in matching.probes)).alias("buckets")
     return (
         _with_hashes(lines)
         .withColumn("wide", widened(F.col("line")))
         .withColumn("length", wide_length(F.col("wide")))
-        .withColumn("own_class", matching.length_class(length))
-        .withColumn("lower_class", matching.length_class(length - matching.max_edits))
-        .select("hash_a", "hash_b", F.struct(*PLACE, buckets.alias("buckets")).alias("occurrence"))
-        .groupBy("hash_a", "hash_b")
-        .agg(F.min("occurrence").alias("first"), F.count("*").alias("copies"))
-        .select("hash_a", "hash_b", "copies", "first.*")
+        .select("*", F.posexplode(classes).alias("class_no", "length_class"))
+        .withColumn("edits", F.greatest(matching.edits(length_class), F.lit(0)))
+        .withColumn("size", (length_class / (edits + 1)).cast("int"))
+        .select("hash_a", "hash_b", (F.col("class_no") == 0).alias("own"), F.struct(*PLACE, buckets).alias("seen"))
+        .groupBy("hash_a", "hash_b", "own")
+        .agg(F.min("seen").alias("first"), F.count("*").alias("copies"))
+        .select("hash_a", "hash_b", "own", "copies", "first.*")
     )
 
 
@@ -146,9 +149,9 @@ def _shared_buckets(distinct: DataFrame, matching: LineMatching) -> DataFrame:
     """For each line that meets another: its shared buckets, their sizes, and whether it is indexed there."""
     segments = [slot for slot, (_, shift) in enumerate(matching.probes) if shift == 0]
     entries = (
-        distinct.select(*PLACE, F.posexplode("buckets").alias("slot", "bucket"))
+        distinct.select(*PLACE, "own", F.posexplode("buckets").alias("slot", "bucket"))
         .where(F.col("bucket").isNotNull())
-        .select(*PLACE, "bucket", F.col("slot").isin(segments).alias("indexed"))
+        .select(*PLACE, "bucket", (F.col("own") & F.col("slot").isin(segments)).alias("indexed"))
     )
     shared = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     met = entries.join(splittable(shared, "bucket").hint("shuffle_hash"), "bucket")
