@@ -160,7 +160,9 @@ def _shared_buckets(distinct: DataFrame, matching: LineMatching) -> DataFrame:
 
 def _with_histogram(lines: DataFrame) -> DataFrame:
     """Count a line's characters by the last hexadecimal digit of their code points."""
-    digits = F.regexp_replace(F.hex(widened(F.col("line"))), r"\G.{7}(.)", "$1")
+    # A match costs more than the characters in it, so each takes up to nine.
+    nine = r"(?s)\G.{7}(.)" + r"(?:.{7}(.))?+" * 8
+    digits = F.regexp_replace(F.hex(widened(F.col("line"))), nine, "$1$2$3$4$5$6$7$8$9")
 
     def counts(text: Column) -> Column:
         return F.array(*(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(c))) for c in CHARACTER_CLASSES))
