@@ -3,7 +3,7 @@
 Every passage of the corpus is compared with every item in a latent semantic space. Candidates are
 confirmed by the longest common subsequence of their words, and a looser match also by the item's
 answer. Only the benchmark's words are terms, since no other word can show a leak. The corpus is
-tokenised once and never shuffled.
+tokenised once per shard of the benchmark, and the search never shuffles it.
 """
 
 from collections.abc import Iterator, Sequence
