@@ -16,6 +16,8 @@ UNREAD_TAGS = frozenset(
     "textarea title video".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Roles and microdata properties that make any element mean what one of these tags means.
+ROLE_TAGS = {"main": "main", "article": "article", "articleBody": "article"}
 # The open elements that a start tag closes by itself, besides a paragraph.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -39,12 +41,13 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+INLINE_ADVERT = re.compile(r"(?<![a-z])(?:ads?|adsby[a-z]*|advert[a-z]*|sponsored)(?![a-z])", re.IGNORECASE)
 ENDLESS_REFERENCE = re.compile(r"&#([0-9]{20,})")
 
 
 @dataclass(slots=True)
 class Element:
-    """`names` joins the class, id and role. `parent` is a position in the page's elements."""
+    """`names` joins what the attributes call the element. `parent` is a position in the page's elements."""
 
     tag: str
     names: str
@@ -92,6 +95,13 @@ def _decoded(text: str) -> str:
     return unescape(ENDLESS_REFERENCE.sub(lambda m: "&#0" + m[1].lstrip("0")[:8], text)) if "&" in text else text
 
 
+def _names(attributes: dict[str, str]) -> str:
+    """The class, id, role and microdata property, and a label unless it is long enough to be a title."""
+    names = [attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes]
+    label = attributes.get("aria-label", "").split()
+    return " ".join(names + label if len(label) <= 2 else names)
+
+
 class _BlockReader:
     def __init__(self) -> None:
         self.page = Page()
@@ -108,7 +118,7 @@ class _BlockReader:
         unread = unread or bool(INVISIBLE_STYLE.search(given.get("style", "")))
         if tag in INLINE_TAGS or tag in UNREAD_TAGS:
             self._in_link = "href" in given if tag == "a" else self._in_link
-            if unread and tag not in VOID_TAGS:
+            if (unread or INLINE_ADVERT.search(given.get("class", ""))) and tag not in VOID_TAGS:
                 self._push(tag, self._open[-1][1], True)
             return
         while tag != "br" and self._open[-1][0] in ("p", *IMPLIED_ENDS.get(tag, ())):
@@ -117,8 +127,8 @@ class _BlockReader:
         if not parent_unread:
             self.end_block()
         if tag not in VOID_TAGS:
-            names = " ".join(given[name] for name in ("class", "id", "role") if name in given)
-            self.page.elements.append(Element(tag, names, parent))
+            meaning = ROLE_TAGS.get(given.get("role") or given.get("itemprop"), tag)
+            self.page.elements.append(Element(meaning, _names(given), parent))
             self._push(tag, len(self.page.elements) - 1, unread or parent_unread)
 
     def end_tag(self, tag: str) -> None:

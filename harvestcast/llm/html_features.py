@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 
 from harvestcast.llm.html_blocks import HEADINGS, Element, Page
 
@@ -17,20 +18,26 @@ REGION_TAGS = {
 }
 REGION_WORDS = {
     "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar toc",
-    "header": "header masthead banner",
-    "footer": "footer contentinfo copyright colophon",
-    "sidebar": "sidebar aside complementary widget related recommended share sharing social tags",
+    "header": "header hdr masthead banner",
+    "footer": "footer foot ftr contentinfo copyright colophon",
+    "sidebar": "sidebar aside rail complementary widget related recommended share sharing social tags",
     "notice": "cookie cookies consent gdpr notice alert alertdialog dialog popup modal disclaimer",
-    "advert": "ad ads advert adverts advertisement advertising sponsor sponsored promo",
+    "advert": "ad ads advert adverts advertisement advertising advertorial sponsor sponsored promo",
     "form": "form newsletter subscribe signup login search",
-    "comment": "comment comments commentlist reply replies respond responses discussion",
+    "comment": "comment comments commentlist reply replies respond responses discussion feedback",
 }
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 REGION_OF_WORD = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
-# Classes such as "has-sidebar" or "tag-ads" say something about an element without naming what it is.
-QUALIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
+# A region's word may be run together with its place or shape, as in "mainnav" or "cookiebar".
+REGION_NAME = re.compile(
+    rf"(?:main|site|page|top|bottom|left|right|side|sub|user)?({'|'.join(REGION_OF_WORD)})"
+    r"(?:area|banner|bar|block|box|container|links|list|section|slot|unit|wrap|wrapper)?"
+)
+# Classes such as "has-sidebar" or "comments-open" say something about an element without naming what it is.
+QUALIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*|\b[a-z]++[-_](?:open|closed|enabled|free)\b")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 PLAIN_CONTAINERS = frozenset([*REGION_TAGS, "article", "main", "section"])
+MENU_LINKS = 2
 SENTENCE_ENDS = tuple(".!?…。\"”")
 
 # What the markup's own meaning says before any training. Pages with a landmark have weights of their
@@ -44,6 +51,7 @@ PRIOR = {
     "named=True": 1.5,
     "links=4": -3.0,
     "tag=h1": 3.0,
+    "rival_title=True": -6.0,
     "copyright=True": -2.0,
 }
 
@@ -52,7 +60,8 @@ PRIOR = {
 class Layout:
     """Per element: its region, and whether it lies in the core or in an element named as content.
 
-    The core is the page's landmark, its article or main element, or else its densest container.
+    The core is the page's landmark, its article or main element, or else the container of its title and
+    prose, or else its densest container.
     """
 
     regions: list[str | None]
@@ -65,6 +74,7 @@ def block_features(page: Page) -> tuple[list[list[str]], list[bool]]:
     """Each block's features, and whether it is a sibling of the block before it."""
     layout, elements, count = page_layout(page), page.elements, len(page.blocks)
     mark = "*" if layout.has_landmark else ""
+    has_title = any(inside and element.tag == "h1" for element, inside in zip(elements, layout.inside, strict=True))
     features, siblings, last_parent = [], [], None
     for place, block in enumerate(page.blocks):
         element, text = elements[block.element], block.text
@@ -75,6 +85,7 @@ def block_features(page: Page) -> tuple[list[list[str]], list[bool]]:
                 f"{mark}inside={layout.inside[block.element]}",
                 f"{mark}named={layout.named[block.element]}",
                 f"{mark}tag={element.tag}",
+                f"{mark}rival_title={has_title and element.tag == 'h1' and not layout.inside[block.element]}",
                 f"{mark}parent={parent.tag}>{element.tag}",
                 f"{mark}path={elements[parent.parent].tag}>{parent.tag}>{element.tag}",
                 f"{mark}length={min(len(text).bit_length(), 10)}",
@@ -105,16 +116,17 @@ def disguises(page: Page) -> list[Page]:
 
 def page_layout(page: Page) -> Layout:
     elements = page.elements
-    words = [[w.lower() for w in NAME_WORD.findall(QUALIFIER.sub("", e.names))] if e.names else () for e in elements]
+    named_regions, named_content = zip(*(_read_names(element.names) for element in elements), strict=True)
     kinds = [_landmark_kind(element) for element in elements]
     titles, mains = _totals(page, [e.tag == "h1" for e in elements]), _totals(page, [k == "main" for k in kinds])
     prose = _totals(page, _prose(page, [None] * len(elements)))
 
     regions: list[str | None] = [None]
     for number, element in enumerate(elements[1:], 1):
-        own = REGION_TAGS.get(element.tag) or next(filter(None, map(REGION_OF_WORD.get, words[number])), None)
+        own = REGION_TAGS.get(element.tag) or named_regions[number]
         # A form or a class can wrap the whole page; it then says nothing about its blocks.
-        wraps = mains[number] or (titles[number] and own != "header" and 2 * prose[number] > prose[0])
+        is_large = kinds[number] or 2 * prose[number] > prose[0]
+        wraps = mains[number] or (titles[number] and own != "header" and is_large)
         regions.append(regions[element.parent] or (None if wraps else own))
 
     own_prose = _prose(page, regions)
@@ -131,17 +143,25 @@ def page_layout(page: Page) -> Layout:
         if kind and not regions[n]
     ]
     has_landmark = bool(landmarks) and any(max(landmarks)[:3])
-    core = max(landmarks)[-1] if has_landmark else _densest(page, own_prose)
+    core = max(landmarks)[-1] if has_landmark else _around_title(page, own_prose, regions) or _densest(page, own_prose)
 
     inside, named = [core == 0], [False]
     for number, element in enumerate(elements[1:], 1):
         inside.append(number == core or inside[element.parent])
-        named.append(named[element.parent] or not CONTENT_WORDS.isdisjoint(words[number]))
+        named.append(named[element.parent] or named_content[number])
         if inside[number] and element.tag in HEADINGS and regions[number] == "header" and core:
             regions[number] = None
     return Layout(regions, inside, named, has_landmark)
 
 
+@lru_cache(maxsize=4096)
+def _read_names(names: str) -> tuple[str | None, bool]:
+    """The region that an element's names put it in, and whether they call it content."""
+    words = [word.lower() for word in NAME_WORD.findall(QUALIFIER.sub("", names))]
+    found = next(filter(None, map(REGION_NAME.fullmatch, words)), None)
+    return found and REGION_OF_WORD[found[1]], not CONTENT_WORDS.isdisjoint(words)
+
+
 def _landmark_kind(element: Element) -> str | None:
     return element.tag if element.tag in ("article", "main") else None
 
@@ -163,6 +183,26 @@ def _totals(page: Page, own: list[int]) -> list[int]:
     return totals
 
 
+def _around_title(page: Page, prose: list[int], regions: list[str | None]) -> int | None:
+    """The smallest container of both a title and a good run of prose, which keeps an article's sections together.
+
+    One that takes in a list of links is no answer: its title is then the site's name above the menu.
+    """
+    elements, runs, links = page.elements, [0] * len(prose), [0] * len(prose)
+    titles = [chars if element.tag == "h1" else 0 for element, chars in zip(elements, prose, strict=True)]
+    for element, chars, title in zip(elements, prose, titles, strict=True):
+        runs[element.parent] += chars - title
+    for block in page.blocks:
+        links[block.element] += 2 * block.link_chars > len(block.text) and regions[block.element] in (None, "menu")
+    enough, totals = max(runs) / 2, (_totals(page, own) for own in (prose, titles, links))
+    suitable = [
+        (chars, -number)
+        for number, (chars, title, link_blocks) in enumerate(zip(*totals, strict=True))
+        if title and chars - title >= enough and link_blocks < MENU_LINKS
+    ]
+    return -min(suitable)[1] if suitable else None
+
+
 def _densest(page: Page, prose: list[int]) -> int:
     """The container with the most prose in its children; grandchildren count half, and a title triples it."""
     scores, titled = [0.0] * len(prose), set()

@@ -12,6 +12,7 @@ from harvestcast.llm.html_extraction import extract_main_text, label_by_markup,
 from harvestcast.llm.html_features import PRIOR
 from harvestcast.llm.jobs import page_texts
 from tests.llm.corpus import Language
+from tests.llm.sites import STYLES, Sites
 from tests.support import load, sample_dir
 
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>News</a></ul>"
@@ -32,6 +33,8 @@ LAYOUTS = [
     f"<p>{FIRST}<aside>Also</aside><p>{SECOND}<footer>Tags</article>",
     f"<article><h2><a href=/x>A teaser</a></h2></article><div class=post>{STORY}"
     "<p hidden>No<script>'<p>'</script></div>",
+    f"<div><div><h1>The site</h1></div><nav>{MENU}</nav><div>{STORY}</div><div><p>About us.</div></div>",
+    f"<div role=main aria-label='The search for early beans'>{STORY}<span class=ad>Buy it now.</span></div><p>{FIRST}",
 ]
 
 
@@ -75,6 +78,13 @@ def test_layouts_that_it_never_saw_are_read_rightly(spark, model):
     assert extract(spark, model, LAYOUTS) == [f"Early harvest\n{FIRST}\n{SECOND}"] * len(LAYOUTS)
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_whole_articles_are_found_on_sites_of_every_style(spark, model, style):
+    sites = Sites(7)
+    htmls, wanted = zip(*(sites.page(style) for _ in range(200)), strict=True)
+    assert sum(got == text for got, text in zip(extract(spark, model, htmls), wanted, strict=True)) >= 196
+
+
 def test_labelled_pages_teach_what_the_markup_does_not_say(spark):
     language, pages = Language(5), []
     for _ in range(80):
