@@ -45,3 +45,18 @@ def test_filters_keep_the_columns_and_cope_with_odd_rows(spark, corpus, stage):
     assert result.dtypes == docs.dtypes
     assert {row.doc_id for row in rows} == {1, 2, 3, None}
     assert all(row.n_chars == len(row.text or "") and set(row[5:]) == {"given"} for row in rows)
+
+
+def test_encoding_copes_with_odd_rows(spark, corpus):
+    texts = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, Language(7).text(50_000))]
+    docs = table(spark, texts).selectExpr("*", *(f"'given' AS {name}" for name in ("ids", "offsets", "n_tokens")))
+    library = SentencePieceProcessor(model_proto=piece_model(spark))
+    rows = corpus_pipeline.encode(spark, docs, corpus[0]).collect()
+    assert [(row.doc_id, row.ids) for row in rows] == [(i, library.encode(t or "", add_eos=True)) for i, t in texts]
+    assert all(row.n_tokens == len(row.ids) == len(row.offsets) - 1 for row in rows)
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_an_empty_table_stays_empty(spark, corpus, stage, tmp_path):
+    table(spark, []).write.parquet(str(tmp_path / "empty"))
+    assert stage(spark, spark.read.parquet(str(tmp_path / "empty")), corpus[0]).collect() == []
