@@ -88,9 +88,8 @@ def test_copies_and_paraphrases_are_caught_and_nothing_else(spark, rule):
     found = benchmark_matches(
         documents(spark, rows), spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS), rule
     )
-    assert {
-        (row.doc_id, row.item_id) for row in found.collect()
-    } == {(n, n) for n in range(200) if n % 4 < 3 or n == 199}
+    planted = {(n, n) for n in range(200) if n % 4 < 3 or n == 199}
+    assert {(row.doc_id, row.item_id) for row in found.collect()} == planted
 
 
 def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):

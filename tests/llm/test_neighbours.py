@@ -39,9 +39,9 @@ def test_blocks_uneven_lengths_and_a_crowd_of_copies(spark):
         [(guess - matrix @ q) / error for q, (guess, error) in zip(queries, estimate(index.quantiser, codes, queries))]
     )
     assert len(codes["code"][0].as_py()) == 32
-    assert abs(
-        errors[:, 1::3].mean()
-    ) < 0.1 and 0.5 < errors[:, 1::3].std() < 1.1 and (np.abs(errors) < 3).mean() > 0.99
+    assert abs(errors[:, 1::3].mean()) < 0.1
+    assert 0.5 < errors[:, 1::3].std() < 1.1
+    assert (np.abs(errors) < 3).mean() > 0.99
 
 
 def test_odd_rows_have_their_stated_results(spark):
