@@ -30,7 +30,6 @@ from harvestcast.llm.frames import (
     text_function,
     text_or_empty,
     unused_name,
-    without_rows,
     workspace,
 )
 from harvestcast.llm.superminhash import band_keys, overlaps, shingle_set, signatures
@@ -126,8 +125,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document of least id in each group, with all its columns; of repeated rows one stays."""
     key = unused_name(docs, "_row")
-    kept = without_rows(docs, near_duplicate_groups(docs, similarity).where(~F.col("kept")))
-    return kept.withColumn(key, row_key()).dropDuplicates([key]).drop(key)
+    unwanted = near_duplicate_groups(docs, similarity).where(~F.col("kept"))
+    keys = unwanted.select(F.struct("doc_id", "text_hash").alias(key))
+    # With one key of one type for both steps, the second reuses the partitions of the join.
+    keyed = docs.withColumn(key, row_key().cast(keys.schema[key].dataType))
+    return keyed.join(keys, key, "left_anti").dropDuplicates([key]).drop(key)
 
 
 def _homes(nodes: DataFrame, scratch: Scratch) -> DataFrame:

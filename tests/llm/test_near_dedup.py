@@ -91,6 +91,16 @@ def test_odd_rows_have_their_stated_results(spark):
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 2, 3, 4, 6, 7, 8, 10]
 
 
+def test_dropping_shuffles_the_texts_once_without_a_broadcast(spark):
+    kept = drop_near_duplicates(documents(spark, [(1, "a b"), (2, "a b"), (3, "c")]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange" not in plan.split("SortMergeJoin")[0] and plan.count("Exchange") == 2
+
+
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
