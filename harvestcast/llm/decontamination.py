@@ -1,14 +1,19 @@
 """Find documents that hold a benchmark item, word for word or paraphrased.
 
-Every passage of the corpus is compared with every item in a latent semantic space. Candidates are
-confirmed by the longest common subsequence of their words, and a looser match also by the item's
-answer. Only the benchmark's words are terms, since no other word can show a leak. The corpus is
-tokenised once per shard of the benchmark, and the search never shuffles it.
+A passage is a candidate if enough of an item's words stand around it, which is true of every leak.
+Candidates are confirmed by the longest common subsequence of their words, and a looser match also by
+the item's answer. Each match gets its cosine with the item in a latent semantic space. That cosine
+decides nothing, as rewording a few rare words can take most of it away.
+
+Only the benchmark's words are terms, since no other word can show a leak. The corpus is tokenised
+once per shard of the benchmark, and the search never shuffles it.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -19,12 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from harvestcast.llm.frames import row_key, stored, text_function, text_or_empty, without_rows, workspace
+from harvestcast.llm.frames import row_key, slice_bounds, stored, text_function, text_or_empty, without_rows, workspace
 from harvestcast.llm.latent_space import LatentSpace, fit_latent_space
-from harvestcast.llm.passages import PASSAGE_WORDS, count_passages, split_words, term_numbers
+from harvestcast.llm.passages import PASSAGE_STEP, PASSAGE_WORDS, SLICE_WORDS, count_passages, split_words, term_numbers
+from harvestcast.llm.word_index import WordIndex
 
 MATCH_SCHEMA = "doc_id long, text_hash long, item_id long, cosine double, overlap double, answer_found boolean"
-SCORE_CELLS = 1 << 21
+SCORED_TOGETHER = 4096
 CLOSING_WORDS = 4
 
 
@@ -32,22 +38,20 @@ CLOSING_WORDS = 4
 class LeakRule:
     """When a passage is a leak.
 
-    A passage is a candidate if its cosine with the item is at least `min_cosine_share` of the cosine that
-    holding the whole item would give it. The overlap is the share of the item's words that occur in
-    order within half again its length. A leak has an overlap of `verbatim`, or of `paraphrase` with the
-    answer nearby. Items under `min_words` can't be told from chance and are ignored; those longer than
+    The overlap is the share of the item's words that occur in order within half again its length.
+    A leak has an overlap of `verbatim`, or of `paraphrase` with the answer nearby. Items longer than
     a passage are searched passage by passage. The benchmark is taken in shards of about `shard_bytes`.
 
+    Items under `min_words` can't be told from chance and are ignored.
+
     Line deduplication can leave a single line of an item behind. So each line of `min_words` is also
-    searched for, and must reach `line_cosine_share` and `line_overlap`.
+    searched for, and must reach `line_overlap`.
     """
 
     rank: int = 128
     passes: int = 1
-    min_cosine_share: float = 0.45
     verbatim: float = 0.7
     paraphrase: float = 0.5
-    line_cosine_share: float = 0.65
     line_overlap: float = 0.9
     min_words: int = 8
     shard_bytes: int = 500_000
@@ -117,9 +121,13 @@ def common_subsequence(item: Sequence[int], words: Sequence[int], span: int, lea
             column = (column + (column & mask) | column & ~mask) & full
         return len(item) - column.bit_count()
 
-    if not hits or length(0, len(words)) < least:
+    if not hits or (most := length(0, len(words))) < least:
         return 0
-    best = max(length(first, at + span) for first, (at, _) in enumerate(hits))
+    best = 0
+    for first, (at, _) in enumerate(hits):
+        best = max(best, length(first, at + span))
+        if best == most:
+            break
     return best if best >= least else 0
 
 
@@ -141,47 +149,71 @@ def _queries(items: list[Row], vocabulary: pa.Array, rule: LeakRule) -> Iterator
                 yield _Query(item.item_id, part, answer or words[-CLOSING_WORDS:], len(part) / len(words))
 
 
+class _Piece(NamedTuple):
+    """A passage of a query, `least` of whose words must occur in order within `span` words."""
+
+    query: _Query
+    words: list[int]
+    least: int
+    span: int
+
+
+def _piece(query: _Query, first: int, rule: LeakRule) -> _Piece:
+    words = query.words[first : first + PASSAGE_WORDS]
+    overlap = rule.line_overlap if query.share < 1 else rule.paraphrase
+    return _Piece(query, words, max(math.ceil(overlap * len(words)), 1), len(words) * 3 // 2)
+
+
 class _Searcher:
-    """The passages of one benchmark shard in the latent space."""
+    """The passages of one benchmark shard."""
 
     def __init__(self, queries: list[_Query], terms: pa.ListArray, space: LatentSpace, rule: LeakRule) -> None:
         self._space, self._rule = space, rule
-        chunks = [counts.weighted(space.idf) for counts in count_passages(terms)]
-        self._places = [(queries[n], int(first)) for chunk in chunks for n, first in zip(chunk.owners, chunk.starts)]
-        lengths, self._directions = _polar(np.concatenate([chunk.times(space.basis) for chunk in chunks]))
-        shares = [rule.line_cosine_share if query.share < 1 else rule.min_cosine_share for query, _ in self._places]
-        self._bars = np.array(shares, np.float32) * lengths
+        places = (place for chunk in count_passages(terms) for place in zip(chunk.owners, chunk.starts))
+        self._pieces = [_piece(queries[n], int(first), rule) for n, first in places]
+        self._directions = _directions(terms, space)
 
     def matches(self, texts: pa.ListArray) -> Iterator[tuple[int, int | None, float, float, bool]]:
         """(text, item_id, cosine, overlap, answer found) for each confirmed candidate."""
-        rule, words, bounds = self._rule, texts.values.to_numpy(), texts.offsets.to_numpy()
-        for text, start, place, cosine in self._candidates(texts):
-            query, first = self._places[place]
-            wanted, own = query.words[first : first + PASSAGE_WORDS], words[bounds[text] : bounds[text + 1]]
-            least = (rule.line_overlap if query.share < 1 else rule.paraphrase) * len(wanted)
+        for found in batched(self._confirmed(texts), SCORED_TOGETHER):
+            passages = pa.array([passage for passage, *_ in found], pa.list_(pa.int32()))
+            for direction, (_, text, number, overlap, answered) in zip(_directions(passages, self._space), found):
+                query = self._pieces[number].query
+                yield text, query.item_id, float(direction @ self._directions[number]), overlap * query.share, answered
+
+    def _confirmed(self, texts: pa.ListArray) -> Iterator[tuple[np.ndarray, int, int, float, bool]]:
+        """(passage, text, piece, overlap, answer found) for each candidate that is a leak."""
+        words, bounds = texts.values.to_numpy(), texts.offsets.to_numpy()
+        for text, start, number in self._candidates(texts):
+            (query, wanted, least, span), own = self._pieces[number], words[bounds[text] : bounds[text + 1]]
             around = own[max(start - len(wanted), 0) : start + PASSAGE_WORDS + len(wanted)].tolist()
-            if overlap := common_subsequence(wanted, around, len(wanted) * 3 // 2, least) / len(wanted):
+            if overlap := common_subsequence(wanted, around, span, least) / len(wanted):
                 reach = len(query.words) + len(query.answer) + PASSAGE_WORDS
                 answered = _contains(own[max(start - reach, 0) : start + PASSAGE_WORDS + reach], query.answer)
-                if answered or overlap >= rule.verbatim:
-                    yield text, query.item_id, cosine, overlap * query.share, answered
-
-    def _candidates(self, texts: pa.ListArray) -> Iterator[tuple[int, int, int, float]]:
-        step, bars = SCORE_CELLS // len(self._places) + 1, self._bars
-        for counts in count_passages(texts):
-            lengths, directions = _polar(counts.weighted(self._space.idf).times(self._space.basis))
-            for at in range(0, len(lengths), step):
-                cosines = directions[at : at + step] @ self._directions.T
-                # A passage that holds the item among other words has the ratio of their lengths as its cosine.
-                close = np.flatnonzero(cosines * lengths[at : at + step, None] >= bars)
-                rows, queries = np.divmod(close, len(bars))
-                found = counts.owners[at + rows], counts.starts[at + rows], queries, cosines[rows, queries]
-                yield from zip(*(column.tolist() for column in found), strict=True)
-
-
-def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    return lengths, vectors * (1 / np.maximum(lengths, np.float32(1e-20)))[:, None]
+                if answered or overlap >= self._rule.verbatim:
+                    yield own[start : start + PASSAGE_WORDS], text, number, overlap, answered
+
+    def _candidates(self, texts: pa.ListArray) -> Iterator[tuple[int, int, int]]:
+        """(text, start, piece) for each passage that is within the piece's length of one of its anchors."""
+        sizes = texts.value_lengths().to_numpy()
+        for first, end in slice_bounds(sizes, SLICE_WORDS):
+            index = WordIndex(texts[first:end].flatten().to_numpy(), len(self._space.idf))
+            offsets = np.append(0, np.cumsum(sizes[first:end]))
+            for number, (_, wanted, least, span) in enumerate(self._pieces):
+                anchors = index.anchors(np.array(wanted), least, span)
+                owners = np.searchsorted(offsets, anchors, side="right") - 1
+                places, owners = anchors - offsets[owners], owners + first
+                lows = np.maximum((places - len(wanted) - PASSAGE_WORDS) // PASSAGE_STEP + 1, 0)
+                lasts = np.maximum(-(-(sizes[owners] - PASSAGE_WORDS) // PASSAGE_STEP), 0)
+                highs = np.minimum((places + len(wanted)) // PASSAGE_STEP, lasts)
+                runs = set(zip(owners.tolist(), lows.tolist(), highs.tolist()))
+                yield from {(text, n * PASSAGE_STEP, number) for text, low, high in runs for n in range(low, high + 1)}
+
+
+def _directions(texts: pa.ListArray, space: LatentSpace) -> np.ndarray:
+    """The unit vector of each passage in the latent space."""
+    vectors = np.concatenate([counts.weighted(space.idf).times(space.basis) for counts in count_passages(texts)])
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.float32(1e-20))
 
 
 def _contains(words: np.ndarray, phrase: list[int]) -> bool:

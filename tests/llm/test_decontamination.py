@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from harvestcast.llm.decontamination import (
 )
 from harvestcast.llm.jobs import benchmark_leaks
 from harvestcast.llm.latent_space import fit_latent_space
+from harvestcast.llm.word_index import WordIndex
 from tests.llm.corpus import Language, documents
 from tests.support import load, sample_dir
 
@@ -92,13 +94,52 @@ def test_copies_and_paraphrases_are_caught_and_nothing_else(spark, rule):
     assert {(row.doc_id, row.item_id) for row in found.collect()} == planted
 
 
+def test_every_window_with_enough_shared_words_has_an_anchor():
+    rng = random.Random(6)
+    for _ in range(300):
+        phrase, text = rng.choices(range(1, 30), k=rng.randint(1, 64)), rng.choices(range(40), k=rng.randint(0, 150))
+        least, span = rng.randint(1, len(phrase)), len(phrase) * 3 // 2
+        anchors = WordIndex(np.array(text, np.int32), 40).anchors(np.array(phrase), least, span)
+        for at in range(len(text)):
+            if (Counter(phrase) & Counter(text[at : at + span])).total() >= least:
+                assert ((anchors >= at) & (anchors < at + span)).any()
+
+
+def test_items_with_their_rare_words_replaced_leak_as_a_brute_force_search_says(spark):
+    language, rule = Language(7), LeakRule()
+    frequency = Counter(language.words(100_000))
+    items = [language.words(language.rng.randint(15, 40)) for _ in range(10)]
+    texts = [language.words(100) for _ in range(60)]
+    for n, item in enumerate(items):
+        by_rarity = sorted(range(len(item)), key=lambda at: frequency[item[at]])
+        for percent in (20, 30, 40, 50, 60):
+            replaced = by_rarity[: len(item) * percent // 100]
+            reworded = ["other" if at in replaced else word for at, word in enumerate(item)]
+            for ending in ([], [f"answer{n}"]):
+                texts.append([*language.words(language.rng.randint(0, 90)), *reworded, *ending])
+
+    expected = {}
+    for n, item in enumerate(items):
+        for doc_id, text in enumerate(texts):
+            needed = rule.paraphrase if f"answer{n}" in text else rule.verbatim
+            if full_table(item, text) / len(item) >= needed:
+                best = max(full_table(item, text[at : at + len(item) * 3 // 2]) for at in range(len(text)))
+                if best / len(item) >= needed:
+                    expected[doc_id, n] = best / len(item)
+    rows = [(n, " ".join(item), f"answer{n}") for n, item in enumerate(items)]
+    benchmark = spark.createDataFrame(rows, f"{ITEMS}, answer string")
+    found = benchmark_matches(documents(spark, enumerate(map(" ".join, texts))), benchmark).collect()
+    assert len(found) == len(expected) >= 60
+    assert {(row.doc_id, row.item_id): row.overlap for row in found} == expected
+
+
 def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
     language = Language(3)
     question = [f"term{n}" for n in range(20)]
     loose = " ".join(word if at % 5 < 3 else "other" for at, word in enumerate(question))
     rows = [(0, f"{loose} Forty two!"), (1, f"{loose} who knows"), (2, "forty two"), (3, language.text(5000))]
     benchmark = spark.createDataFrame([(7, " ".join(question), "forty-two")], f"{ITEMS}, answer string")
-    (match,) = benchmark_matches(documents(spark, rows), benchmark, LeakRule(min_cosine_share=0.3)).collect()
+    (match,) = benchmark_matches(documents(spark, rows), benchmark).collect()
     assert (match.doc_id, match.item_id, match.overlap, match.answer_found) == (0, 7, 0.6, True)
 
 
