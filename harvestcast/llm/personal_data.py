@@ -80,13 +80,14 @@ BASE_PATTERNS = (
 class DisclosurePolicy:
     """What must not be inferable.
 
-    A word is masked from a disclosure of `threshold`, provided that it stands beside the entity in
-    `min_support` different texts: copies of one text are no evidence. It is generalised to
+    A word is masked from a disclosure of `threshold`. Every word is scored against every entity of its
+    text. If the two meet in fewer than `firm_support` different texts, the score is smoothed by counting
+    one more document that has the word without the entity. A masked word is generalised to
     `stem_letters` letters and a star. `protected` lists further names or phrases to treat as entities.
     """
 
     threshold: float = 0.8
-    min_support: int = 3
+    firm_support: int = 3
     stem_letters: int = 3
     protected: tuple[str, ...] = ()
 
@@ -122,11 +123,13 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     texts = docs.select(text_or_empty().alias("text"))
     with workspace(docs.sparkSession) as scratch:
         private = scratch.table(_texts_with_entities(texts, policy))
-        subjects = scratch.table(_recurring_entities(private, policy))
+        subjects = scratch.table(_with_entity_counts(private))
         beside = subjects.select(
             "key", "copies", F.explode(policy.terms(F.col("text"))).alias("term"), "entities"
         ).select("key", "copies", "term", F.inline("entities"))
-        telling = beside.join(_disclosing_terms(texts, beside, policy), ["entity", "term"], "left_semi")
+        total = texts.count()
+        suspects = scratch.table(_suspect_terms(texts, beside, total, policy))
+        telling = suspects.join(_disclosing_terms(suspects, total, policy), ["entity", "term"], "left_semi")
         masked = _word_spans(subjects, scratch.table(telling.select("key", "term").distinct()), policy)
         together = F.concat(F.col("mentions")["span"], F.coalesce("word_spans", F.array()))
         spans = stored(private.join(masked, "key", "left").select("key", _in_order(together).alias("spans")), "spans")
@@ -157,40 +160,44 @@ def _texts_with_entities(texts: DataFrame, policy: DisclosurePolicy) -> DataFram
     )
 
 
-def _recurring_entities(private: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The texts with entities of enough support, each with these `entities` and their document counts.
+def _with_entity_counts(private: DataFrame) -> DataFrame:
+    """The texts, each with its `entities` and their document counts.
 
     Entities that occur in exactly the same texts have the same statistics. They are merged, so that a
     directory of addresses doesn't pair every address with every word.
     """
     named = private.select("key", "copies", F.explode(F.array_distinct(F.col("mentions")["entity"])).alias("name"))
-    entities = (
-        named.groupBy("name")
-        .agg(
-            F.bit_xor(F.xxhash64("key")).alias("entity"),
-            F.sum("copies").alias("entity_docs"),
-            F.count("*").alias("support"),
-        )
-        .where(F.col("support") >= policy.min_support)
+    entities = named.groupBy("name").agg(
+        F.bit_xor(F.xxhash64("key")).alias("entity"), F.sum("copies").alias("entity_docs")
     )
     per_text = named.join(splittable(entities, "name"), "name").groupBy("key")
     listed = per_text.agg(F.collect_set(F.struct("entity", "entity_docs")).alias("entities"))
     return private.select("key", "text", "copies").join(listed, "key")
 
 
-def _disclosing_terms(texts: DataFrame, beside: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The (entity, term) pairs at or over the threshold, by document counts over the whole corpus."""
-    total = F.lit(float(texts.count()))
+def _disclosure(joint_docs: Column, term_docs: Column, total: int) -> Column:
+    information = F.log(F.lit(float(total)) / F.col("entity_docs"))
+    return F.try_divide(information + F.log(joint_docs / term_docs), information)
+
+
+def _suspect_terms(texts: DataFrame, beside: DataFrame, total: int, policy: DisclosurePolicy) -> DataFrame:
+    """The rows of `beside` that could reach the threshold, with their `term_docs` over the whole corpus.
+
+    The other terms are so common that they would miss it even if they stood in all the entity's documents.
+    """
     terms = texts.select(F.explode(policy.terms(F.col("text"))).alias("term"))
     frequency = terms.groupBy("term").agg(F.count("*").alias("term_docs"))
-    joint = (
-        beside.groupBy("entity", "entity_docs", "term")
-        .agg(F.sum("copies").alias("joint_docs"), F.count("*").alias("support"))
-        .where(F.col("support") >= policy.min_support)
+    at_best = _disclosure(F.least("entity_docs", "term_docs"), F.col("term_docs"), total)
+    return beside.join(splittable(frequency, "term"), "term").where(at_best >= policy.threshold)
+
+
+def _disclosing_terms(suspects: DataFrame, total: int, policy: DisclosurePolicy) -> DataFrame:
+    """The (entity, term) pairs at or over the threshold."""
+    joint = suspects.groupBy("entity", "entity_docs", "term", "term_docs").agg(
+        F.sum("copies").alias("joint_docs"), F.count("*").alias("support")
     )
-    information = F.log(total / F.col("entity_docs"))
-    mutual = information + F.log(F.col("joint_docs") / F.col("term_docs"))
-    return joint.join(frequency, "term").where(F.try_divide(mutual, information) >= policy.threshold)
+    smoothed = F.col("term_docs") + (F.col("support") < policy.firm_support).cast("long")
+    return joint.where(_disclosure(F.col("joint_docs"), smoothed, total) >= policy.threshold)
 
 
 def _word_spans(subjects: DataFrame, telling: DataFrame, policy: DisclosurePolicy) -> DataFrame:
