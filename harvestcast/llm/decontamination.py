@@ -9,6 +9,7 @@ Only the benchmark's words are terms, since no other word can show a leak. The c
 once per shard of the benchmark, and the search never shuffles it.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -32,6 +33,9 @@ from harvestcast.llm.word_index import WordIndex
 MATCH_SCHEMA = "doc_id long, text_hash long, item_id long, cosine double, overlap double, answer_found boolean"
 SCORED_TOGETHER = 4096
 CLOSING_WORDS = 4
+ANSWER_GAP = 8
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,9 @@ class LeakRule:
     A leak has an overlap of `verbatim`, or of `paraphrase` with the answer nearby. Items longer than
     a passage are searched passage by passage. The benchmark is taken in shards of about `shard_bytes`.
 
-    Items under `min_words` can't be told from chance and are ignored.
+    An item under `min_words` must occur word for word, and its answer within eight words after it. From
+    `min_bytes` of letters and digits it needs no answer, as with a question in a script without spaces.
+    What can't be told from chance even so, such as a bare "yes", is not searched; a warning names its id.
 
     Line deduplication can leave a single line of an item behind. So each line of `min_words` is also
     searched for, and must reach `line_overlap`.
@@ -55,6 +61,7 @@ class LeakRule:
     line_overlap: float = 0.9
     min_words: int = 8
     shard_bytes: int = 500_000
+    min_bytes: int = 32
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -132,21 +139,35 @@ def common_subsequence(item: Sequence[int], words: Sequence[int], span: int, lea
 
 
 class _Query(NamedTuple):
-    """An item or one of its lines, in term numbers; `share` is how much of the item's words it has."""
+    """An item or one of its lines, in term numbers; `share` is how much of the item's words it has.
+
+    An `exact` query must occur word for word, followed by its `answer` unless it is `distinctive`.
+    """
 
     item_id: int | None
     words: list[int]
     answer: list[int]
     share: float
+    exact: bool = False
+    distinctive: bool = True
 
 
 def _queries(items: list[Row], vocabulary: pa.Array, rule: LeakRule) -> Iterator[_Query]:
+    skipped = []
     for item in sorted(items, key=str):
         texts = pa.array([item.text, item.answer, *item.text.split("\n")])
         words, answer, *lines = term_numbers(texts, vocabulary).to_pylist()
         for part in [words, *(line for line in lines if len(line) < len(words))]:
             if len(part) >= max(rule.min_words, 1):
                 yield _Query(item.item_id, part, answer or words[-CLOSING_WORDS:], len(part) / len(words))
+        if len(words) < max(rule.min_words, 1):
+            distinctive = len("".join(split_words(texts)[0].as_py()).encode()) >= rule.min_bytes
+            if words and (distinctive or answer):
+                yield _Query(item.item_id, words, answer, 1.0, exact=True, distinctive=distinctive)
+            else:
+                skipped.append(item.item_id)
+    if skipped:
+        log.warning("Benchmark items too short to tell from chance were not searched: %s", skipped)
 
 
 class _Piece(NamedTuple):
@@ -160,6 +181,8 @@ class _Piece(NamedTuple):
 
 def _piece(query: _Query, first: int, rule: LeakRule) -> _Piece:
     words = query.words[first : first + PASSAGE_WORDS]
+    if query.exact:
+        return _Piece(query, words, len(words), len(words))
     overlap = rule.line_overlap if query.share < 1 else rule.paraphrase
     return _Piece(query, words, max(math.ceil(overlap * len(words)), 1), len(words) * 3 // 2)
 
@@ -186,6 +209,11 @@ class _Searcher:
         words, bounds = texts.values.to_numpy(), texts.offsets.to_numpy()
         for text, start, number in self._candidates(texts):
             (query, wanted, least, span), own = self._pieces[number], words[bounds[text] : bounds[text + 1]]
+            if query.exact:
+                for answered in _answers_after(own[start:], wanted, query.answer):
+                    if answered or query.distinctive:
+                        yield own[start : start + PASSAGE_WORDS], text, number, 1.0, answered
+                continue
             around = own[max(start - len(wanted), 0) : start + PASSAGE_WORDS + len(wanted)].tolist()
             if overlap := common_subsequence(wanted, around, span, least) / len(wanted):
                 reach = len(query.words) + len(query.answer) + PASSAGE_WORDS
@@ -222,6 +250,14 @@ def _contains(words: np.ndarray, phrase: list[int]) -> bool:
     )
 
 
+def _answers_after(words: np.ndarray, phrase: list[int], answer: list[int]) -> Iterator[bool]:
+    """For each copy of the phrase that starts in the first passage of `words`, whether the answer follows."""
+    for at in np.flatnonzero(words[:PASSAGE_WORDS] == phrase[0]):
+        end = at + len(phrase)
+        if words[at:end].tolist() == phrase:
+            yield bool(answer) and _contains(words[end : end + ANSWER_GAP + len(answer)], answer)
+
+
 def _search(docs: DataFrame, items: list[Row], rule: LeakRule) -> DataFrame:
     """The matches with one shard of the benchmark, as a stored table."""
     spark = docs.sparkSession

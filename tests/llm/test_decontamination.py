@@ -153,6 +153,22 @@ def test_one_line_of_an_item_leaks_only_word_for_word(spark):
     assert (match.doc_id, match.item_id, match.overlap) == (0, 7, 12 / 45)
 
 
+def test_short_items_are_searched_word_for_word_or_reported(spark, caplog):
+    # The questions and answers are made up for the test.
+    unspaced = "如果一个篮子里有十二个芒果，卖掉五个以后还剩多少个？"
+    items = [(1, "Who founded Zorvath?", "Quilbex"), (2, unspaced, None), (3, "yes", None), (4, "?!", "no")]
+    texts = [
+        f"{Language(8).text(126)} Q: Who founded Zorvath? A: Quilbex.",
+        f"练习：{unspaced}",
+        "Who founded Zorvath? Nobody knows, yes?! No.",
+        "Who really founded Zorvath? Quilbex.",
+    ]
+    benchmark = spark.createDataFrame(items, f"{ITEMS}, answer string")
+    found = benchmark_matches(documents(spark, enumerate(texts)), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.overlap, r.answer_found) for r in found} == {(0, 1, 1.0, True), (1, 2, 1.0, False)}
+    assert "not searched: [3, 4]" in caplog.text
+
+
 def test_the_job_finds_the_items_in_the_samples(spark):
     folder = sample_dir("sf0.01")
     items = [item["text"] for item in load(folder, "benchmark")]
