@@ -44,6 +44,12 @@ class Location:
         """The absolute path, with its scheme and host."""
         return self._system.makeQualified(self._path).toString()
 
+    def move_to(self, target: "Location") -> None:
+        """Give the file or folder another path on the same file system, which must be free."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"{self.qualified()} cannot be moved to {target.qualified()}.")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
