@@ -5,9 +5,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestcast.llm.chat_format import format_chats, turn_records
+from harvestcast.llm.conversation_repair import repair_conversations
 from harvestcast.llm.decontamination import contamination_report
 from harvestcast.llm.html_extraction import extract_main_text, label_by_markup, train_extractor
 from harvestcast.llm.line_dedup import dedup_lines
+from harvestcast.llm.manifest import build_manifest
 from harvestcast.llm.near_dedup import Similarity, near_duplicate_groups
 from harvestcast.llm.neighbours import build_index, nearest_neighbours
 from harvestcast.llm.personal_data import BASE_PATTERNS, sanitise
@@ -16,6 +19,7 @@ from harvestcast.llm.secret_scan import BASE_RULES, scan_secrets
 from harvestcast.llm.spans import of_kind, span_list
 from harvestcast.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from harvestcast.llm.toxicity_model import ToxicityModel
+from harvestcast.llm.warc import read_records, write_pages
 from harvestcast.sources.files import output_folder
 from harvestcast.sources.tables import read_table
 
@@ -110,3 +114,26 @@ def piece_digests(spark: SparkSession, data_dir: str, model_path: str | None = N
         F.sha2("decoded", 256).alias("decoded_sha256"),
         (F.element_at("offsets", -1) - F.element_at("offsets", 1)).cast("long").alias("spanned_bytes"),
     )
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text with a loss mask."""
+    return format_chats(turn_records(read_table(spark, data_dir, "conversations")))
+
+
+def mended_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation made well formed by the cheapest edits, with its faults and the audit of these edits."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def corpus_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's leaf, and the proof that it belongs to its source and to the corpus."""
+    return build_manifest(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Write every page to WARC files in a new folder, and list the records as they are read back."""
+    folder = output_folder(spark, archive_dir)
+    write_pages(read_table(spark, data_dir, "pages"), folder)
+    records = read_records(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "status")
