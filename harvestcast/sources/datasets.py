@@ -95,10 +95,15 @@ def append_new(
     writer.mode("append").format(file_format).save(path)
 
 
+def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A folder of JSON lines."""
+    return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
+
+
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Replace a folder of JSON lines, one document per row, and return it as stored."""
     rows.write.options(**JSON_OPTIONS).mode("overwrite").json(path)
-    return rows.sparkSession.read.schema(rows.schema).options(**JSON_OPTIONS).json(path)
+    return read_json(rows.sparkSession, path, rows.schema)
 
 
 def report_path(output_dir: str, name: str) -> str:
@@ -109,3 +114,8 @@ def report_path(output_dir: str, name: str) -> str:
 def write_report(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Replace one of a job's JSON reports and return it as stored."""
     return write_json(rows, report_path(output_dir, name))
+
+
+def read_report(spark: SparkSession, output_dir: str, name: str, schema: StructType | str) -> DataFrame:
+    """One of a job's JSON reports."""
+    return read_json(spark, report_path(output_dir, name), schema)

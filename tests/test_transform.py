@@ -1,7 +1,9 @@
 """The daily transform on folder trees of files, its quality gate and its stored layout."""
 
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date
+from itertools import count
 
 import pytest
 
@@ -9,7 +11,9 @@ from harvestcast import DataError, FeatureConfig, ValidationError
 from harvestcast.cli import main
 from harvestcast.operators import layout, quality
 from harvestcast.plans import cleaning, transform
+from harvestcast.sources.drafts import draft_of
 from harvestcast.sources.features import read_features
+from harvestcast.sources.files import Location
 from tests.awkward import BASIL, BOM, CABBAGE, GREENS, MANGO, PER_KILO, RETAIL, price_file, raw_rows, weather_file
 from tests.support import assert_same_rows, data_files, json_lines, rows_of, write_tables
 
@@ -110,22 +114,55 @@ def test_failed_validation_leaves_the_published_datasets_alone(spark, folders, p
     assert {"column_name": "price_mango", "null_count": 3} in findings["null_counts"]
 
 
-def test_a_stopped_run_has_no_marker_and_a_rerun_replaces_everything(
+def test_a_stopped_run_leaves_the_earlier_datasets_and_a_rerun_replaces_everything(
     spark, awkward, folders, published, output, monkeypatch
 ):
     def stop(*_):
         raise InterruptedError
 
-    (output / "features").mkdir(parents=True)
-    (output / "features/_SUCCESS").touch()
+    def dataset_files():
+        return {file for file in data_files(output) if output / "reports" not in file.parents}
+
+    transform.build_datasets(spark, awkward, str(output))
+    earlier = dataset_files()
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(transform, "write_json", stop)
-        transform.build_datasets(spark, awkward, str(output))
-    assert not (output / "features/_SUCCESS").exists()
+        transform.build_datasets(spark, None, str(output), **folders, config=SHORT)
+    assert dataset_files() == earlier and (output / "features/_SUCCESS").exists()
+    assert not list(output.glob("_draft*"))
 
+    to_long, checked = layout.to_long, []
+    monkeypatch.setattr(layout, "to_long", lambda wide: checked.append(wide.inputFiles()) or to_long(wide))
     transform.build_datasets(spark, None, str(output), **folders, config=SHORT)
     for table in ("clean_prices", "clean_weather", "features"):
         assert_same_rows(spark.read.parquet(str(output / table)), spark.read.parquet(str(published / table)))
+    # The files that the gate read are the very files that were published.
+    assert {name.rpartition("/")[2] for name in checked[0]} == {file.name for file in data_files(output / "features")}
+
+
+@pytest.mark.parametrize("failing_move", range(6))
+def test_a_promotion_is_whole_or_undone_and_no_marker_stands_beside_a_mixture(spark, output, monkeypatch, failing_move):
+    def write(root, edition):
+        for name in ("a/rows", "b/rows", "b/_SUCCESS"):
+            Location(spark, f"{root}/{name}").write_text(edition)
+
+    def editions():
+        return [file.read_text() for file in output.glob("[ab]/[!.]*")]
+
+    def move_or_fail(source, target):
+        assert not (output / "b/_SUCCESS").exists() or len(set(editions())) == 1
+        if next(moves) == failing_move:
+            raise InterruptedError
+        move_to(source, target)
+
+    write(output, "old")
+    move_to, moves = Location.move_to, count()
+    monkeypatch.setattr(Location, "move_to", move_or_fail)
+    with suppress(InterruptedError), draft_of(spark, str(output)) as draft:
+        write(draft.path, "new")
+        draft.promote(["a", "b"], "b/_SUCCESS")
+    assert editions() == ["new" if failing_move == 5 else "old"] * 3
+    assert [file.read_text() for file in output.glob("_replaced/*/*/rows")] == ["old"] * 2 * (failing_move == 5)
 
 
 def test_series_without_flat_columns_are_kept_in_the_maps(spark, published):
