@@ -20,6 +20,8 @@ TARGET_PREFIX = "target_next_day_"
 OVERALL = "overall"
 OTHER_INPUTS = "other_series"
 OTHER_TARGETS = TARGET_PREFIX + OTHER_INPUTS
+# Where markets differ in their targets, this column stands for them all: a row's (target, actual), if all are known.
+OWN_LABELS = "own_labels"
 
 DAY_KEY = ["market_id", "date"]
 PRICE_KEY = ["market_id", "product_id", "date"]

@@ -109,6 +109,7 @@ JOBS = {
         registration.train_evaluate_register,
         registration.retrain_on_drift,
         training.train_models,
+        training.train_with_regressor,
         training.model_backtest,
         training.per_market_models,
         training.score_with_saved_model,
@@ -116,6 +117,7 @@ JOBS = {
         training.holdout_forecasts,
         training.boosting_error_curve,
         all_products.forecast_all_products,
+        all_products.publish_all_products,
         quality.validation_findings,
         alarms.retraining_requests,
         registration.apply_version_decisions,

@@ -1,126 +1,145 @@
 """Separate boosted-tree models for every market and target.
 
-One shuffle brings a market's labelled days to one task. A day has one row, so the calendar bounds
-each group, and the work grows in step with the number of markets. All the fits of a backtest run
-in the same stage. A market with many targets is fitted a few targets at a time, in separate tasks.
+One shuffle brings a fit's labelled days to one task. A day has one row, so the calendar bounds each
+group. That task only fills and bins the inputs, into one matrix of bytes. Trees are then grown a few
+targets at a time, in separate tasks that share this matrix, so a market with many products spreads over
+the cluster. All the fits of a backtest run in the same two stages.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestcast.columns import OTHER_INPUTS
 from harvestcast.config import BoostingConfig
 from harvestcast.errors import DataError
 from harvestcast.functions.trees import MODEL_SCHEMA
-from harvestcast.functions.values import let, number_array
+from harvestcast.learning.binning import bin_edges, code_type, over_values, to_codes
 from harvestcast.learning.boosting import Ensemble, as_lists, as_matrix, boost, predict
-from harvestcast.operators.layout import named_inputs
+from harvestcast.operators.layout import named_inputs, named_labels
+from harvestcast.operators.row_streams import arrow_schema
 from harvestcast.operators.scoring import score_entries
 from harvestcast.session import task_count
 
 FIT_KEY = ["market_id", "train_rows", "validation_rows"]
+FIT_SCHEMA = "market_id bigint, train_rows bigint, validation_rows bigint, date array<date>"
+BINNED_SCHEMA = (
+    f"{FIT_SCHEMA}, codes binary, feature_columns array<string>, fill_values array<double>, "
+    "edges array<array<double>>, targets array<string>, actuals array<array<double>>"
+)
 TASKS_PER_CORE = 12
-TARGETS_PER_FIT = 8
+TARGETS_PER_TASK = 8
 
-# The columns of the targets that all markets share, or an array of each row's own (target, actual).
-Targets = Sequence[str] | Column
 
+def _one_row(values: list, schema: pa.Schema) -> pa.RecordBatch:
+    """A batch of one row, in which arrays become lists without being copied."""
+    columns = (pa.ListArray.from_arrays([0, len(v)], v) if isinstance(v, pa.Array) else pa.array([v]) for v in values)
+    return pa.record_batch(list(columns), schema.names).cast(schema)
 
-def _by_fit(split: DataFrame, inputs: Sequence[str], targets: Targets) -> GroupedData:
-    """Group rows by fit, in many tasks.
 
-    A fit takes long for its few bytes, by which Spark would size the tasks, so their number is
-    set here.
-    """
-    if not isinstance(targets, Column):
-        targets = F.arrays_zip(F.lit(list(targets)).alias("target"), number_array(targets).alias("actual"))
-
-    def in_parts(labels: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(labels), F.lit(TARGETS_PER_FIT))
-        return F.transform(starts, lambda start: F.slice(labels, start, TARGETS_PER_FIT))
+def _binned(split: DataFrame, inputs: Sequence[str], targets: Sequence[str], config: BoostingConfig) -> DataFrame:
+    """One row per fit. Medians and bins come from its training rows; an input without values is a constant."""
+    schema = arrow_schema(BINNED_SCHEMA)
 
+    def bin_fit(group: pa.Table) -> pa.Table:
+        rows, train_rows = group.sort_by("date"), group["train_rows"][0].as_py()
+        given = as_matrix(rows["inputs"])
+        medians = np.ma.filled(np.ma.median(np.ma.masked_invalid(given[:train_rows]), axis=0), 0.0)
+        filled = np.where(np.isfinite(given), given, medians)
+        edges = bin_edges(filled[:train_rows], config.bins)
+        values = [
+            *(rows[name][0] for name in FIT_KEY),
+            rows["date"].combine_chunks(),
+            to_codes(filled, edges).tobytes(),
+            rows["input_names"][0].values,
+            pa.array(medians),
+            as_lists(edges),
+            rows["target_names"][0].values,
+            as_lists(as_matrix(rows["actuals"]).T),
+        ]
+        return pa.table(_one_row(values, schema))
+
+    is_first = F.col("row_no") == 0
     named = split.select(
-        *FIT_KEY, "date", "row_no", named_inputs(split, inputs).alias("named"), targets.alias("labels")
+        *FIT_KEY, "date", "row_no", named_inputs(split, inputs).alias("named"), named_labels(targets).alias("labels")
     )
-    rows = named.withColumn("labels", F.explode(let(F.col("labels"), in_parts))).select(
+    days = named.select(
         *FIT_KEY,
-        F.col("labels")[0]["target"].alias("first_target"),
         "date",
-        F.when(F.col("row_no") == 0, F.col("named.name")).alias("input_names"),
+        F.when(is_first, F.col("named.name")).alias("input_names"),
+        F.when(is_first, F.col("labels.target")).alias("target_names"),
         F.col("named.value").alias("inputs"),
-        F.col("labels.target").alias("target"),
-        F.col("labels.actual").alias("actual"),
+        F.col("labels.actual").alias("actuals"),
     )
-    key = [*FIT_KEY, "first_target"]
-    return rows.repartition(task_count(split.sparkSession, TASKS_PER_CORE), *key).groupBy(*key)
+    return days.groupBy(*FIT_KEY).applyInArrow(bin_fit, BINNED_SCHEMA)
 
 
-def _filled(inputs: np.ndarray, fill_values: np.ndarray) -> np.ndarray:
-    return np.where(np.isfinite(inputs), inputs, fill_values)
+def _with_trees(
+    binned: DataFrame, use: Callable[[pa.StructScalar, np.ndarray, Ensemble], list], schema: str, config: BoostingConfig
+) -> DataFrame:
+    """One row per fit and group of targets: what `use` makes of the fit, its codes and the trees grown on them.
 
+    A fit takes long for its few bytes, by which Spark would size the tasks, so their number is set here.
+    """
+    fields = arrow_schema(schema)
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fit in (row for batch in batches for row in batch.to_struct_array()):
+            codes = np.frombuffer(fit["codes"].as_buffer(), code_type(config.bins)).reshape(len(fit["date"]), -1)
+            train_rows = fit["train_rows"].as_py()
+            trees = boost(codes[:train_rows], as_matrix(fit["actuals"].values)[:, :train_rows].copy(), config)
+            yield _one_row(use(fit, codes, trees), fields)
 
-def _fit(train: pa.Table, config: BoostingConfig) -> tuple[np.ndarray, Ensemble]:
-    """The inputs' medians and the trees. An input without values becomes a constant, never split."""
-    inputs = as_matrix(train["inputs"])
-    medians = np.ma.filled(np.ma.median(np.ma.masked_invalid(inputs), axis=0), 0.0)
-    return medians, boost(_filled(inputs, medians), as_matrix(train["actual"]).T.copy(), config)
+    starts = F.explode(F.sequence(F.lit(1), F.size("targets"), F.lit(TARGETS_PER_TASK)))
+    own = {name: F.slice(name, "start", TARGETS_PER_TASK) for name in ("targets", "actuals")}
+    groups = binned.withColumn("start", starts).withColumns(own)
+    return groups.repartition(task_count(binned.sparkSession, TASKS_PER_CORE)).mapInArrow(grow, schema)
 
 
 def forecast_validation(
-    split: DataFrame, inputs: Sequence[str], targets: Targets, config: BoostingConfig = BoostingConfig()
+    split: DataFrame, inputs: Sequence[str], targets: Sequence[str], config: BoostingConfig = BoostingConfig()
 ) -> DataFrame:
     """Fit on each split's training rows and forecast its validation rows, one row per target.
 
     A split is identified by its market, `train_rows` and `validation_rows`.
     """
 
-    def forecast(group: pa.Table) -> pa.Table:
-        rows, train_rows = group.sort_by("date"), group["train_rows"][0].as_py()
-        medians, trees = _fit(rows[:train_rows], config)
-        validation = rows[train_rows:]
-        predicted = as_lists(predict(_filled(as_matrix(validation["inputs"]), medians), trees).T)
-        names = pa.array([rows["target"][0].as_py()] * len(validation))
-        kept = validation.select([*FIT_KEY, "date", "actual"])
-        return kept.append_column("target", names).append_column("prediction", predicted)
-
-    schema = (
-        "market_id bigint, train_rows bigint, validation_rows bigint, date date, "
-        "actual array<double>, target array<string>, prediction array<double>"
+    def forecast(fit: pa.StructScalar, codes: np.ndarray, trees: Ensemble) -> list:
+        first = fit["train_rows"].as_py()
+        actual, predicted = as_matrix(fit["actuals"].values)[:, first:], predict(codes[first:], trees)
+        by_target = [fit["targets"].values, as_lists(actual), as_lists(predicted)]
+        return [*(fit[name] for name in FIT_KEY), fit["date"].values[first:], *by_target]
+
+    schema = f"{FIT_SCHEMA}, target array<string>, actual array<array<double>>, prediction array<array<double>>"
+    binned = _binned(split, inputs, targets, config).drop("feature_columns", "fill_values", "edges")
+    return (
+        _with_trees(binned, forecast, schema, config)
+        .select(*FIT_KEY, "date", F.inline(F.arrays_zip("target", "actual", "prediction")))
+        .select(*FIT_KEY, "target", F.inline(F.arrays_zip("date", "actual", "prediction")))
+        .select(*FIT_KEY, "date", "target", "actual", "prediction")
     )
-    scored = _by_fit(split, inputs, targets).applyInArrow(forecast, schema)
-    return scored.select(*FIT_KEY, "date", F.inline(F.arrays_zip("target", "actual", "prediction")))
 
 
 def fit_models(
-    labelled: DataFrame, inputs: Sequence[str], targets: Targets, config: BoostingConfig = BoostingConfig()
+    labelled: DataFrame, inputs: Sequence[str], targets: Sequence[str], config: BoostingConfig = BoostingConfig()
 ) -> DataFrame:
-    """Each market's model rows, fitted on all its labelled rows, with their inputs, targets and settings."""
+    """Each market's model, fitted on all its labelled rows: a row per few targets, with inputs and settings."""
 
-    def model_row(group: pa.Table) -> pa.Table:
-        rows = group.sort_by("date")
-        (medians, ensemble), own_targets = _fit(rows, config), rows["target"][0].as_py()
-        names = pa.array(own_targets * config.trees)
+    def model_row(fit: pa.StructScalar, _codes: np.ndarray, grown: Ensemble) -> list:
+        ensemble, own_targets = over_values(grown, as_matrix(fit["edges"].values)), fit["targets"].values
+        names = pa.concat_arrays([own_targets] * config.trees)
         trees = pa.StructArray.from_arrays([names, *map(as_lists, ensemble)], ["target_name", *ensemble._fields])
-        return pa.table(
-            {
-                "market_id": rows["market_id"][:1],
-                "fitted_rows": rows["train_rows"][:1],
-                "feature_columns": [rows["input_names"][0].as_py()],
-                "fill_values": as_lists(medians),
-                "trees": pa.ListArray.from_arrays([0, len(trees)], trees),
-                "targets": [own_targets],
-            }
-        )
+        described = fit["feature_columns"].values, fit["fill_values"].values
+        return [fit["market_id"], fit["train_rows"], *described, trees, own_targets]
 
     everything = labelled.withColumns({"train_rows": F.col("labelled_rows"), "validation_rows": F.lit(0)})
     schema = f"market_id bigint, fitted_rows bigint, {MODEL_SCHEMA}, targets array<string>"
-    models = _by_fit(everything, inputs, targets).applyInArrow(model_row, schema)
+    models = _with_trees(_binned(everything, inputs, targets, config), model_row, schema, config)
     return models.withColumn("settings", F.lit(json.dumps(asdict(config))))
 
 

@@ -1,28 +1,39 @@
-"""Any MLlib regressor as the model that all markets share, with one copy per target."""
+"""Any MLlib estimator as the model that all markets share, with one copy per target.
 
+An estimator reads the columns `features` and `label` and writes `prediction`, as MLlib's do by default. So a
+pipeline or a parameter search serves as well as a plain regressor.
+"""
+
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer, regression
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from harvestcast.columns import DAY_KEY
 from harvestcast.config import BoostingConfig
-from harvestcast.operators.imputation import filled_array, pooled_medians
+from harvestcast.errors import DataError
+from harvestcast.functions.values import number_array
+from harvestcast.operators.imputation import filled_array, filled_sql, pooled_medians
+from harvestcast.operators.scoring import PREDICTIONS_TYPE, by_target
 from harvestcast.session import cached, run_together
-from harvestcast.sources.datasets import empty_dataset
-from harvestcast.sources.files import shared_folder
+from harvestcast.sources.files import Location, shared_folder
 
-FORECAST_SCHEMA = "market_id bigint, date date, target string, actual double, prediction double"
 CURVE_SCHEMA = (
     "target string, tree_count int, train_rows bigint, validation_rows bigint, "
     "train_rmse double, validation_rmse double"
 )
 ROWS_PER_TASK = 10_000
+COLUMN_PARAMS = {"featuresCol": "features", "labelCol": "label", "predictionCol": "prediction"}
+CARD_FILE = "model_card.json"
 
 
 def boosted_trees(config: BoostingConfig = BoostingConfig()) -> GBTRegressor:
@@ -43,37 +54,107 @@ def random_forest(trees: int = 20, depth: int = 8, seed: int = 42) -> RandomFore
     return RandomForestRegressor(numTrees=trees, maxDepth=depth, maxBins=64, minInstancesPerNode=5, seed=seed)
 
 
+def described(text: str) -> Estimator:
+    """The regressor that a text such as `LinearRegression:regParam=0.1,loss=huber` names."""
+
+    def value_of(written: str) -> Any:
+        try:
+            return json.loads(written)
+        except ValueError:
+            return written
+
+    name, _, listed = text.partition(":")
+    kind = getattr(regression, name, None)
+    if not (isinstance(kind, type) and issubclass(kind, Estimator)):
+        raise ValueError(f"MLlib has no regressor named {name}.")
+    settings = (setting.partition("=") for setting in listed.split(",") if setting)
+    return kind(**{key.strip(): value_of(value) for key, _, value in settings})
+
+
+def settings_of(estimator: Estimator) -> dict[str, Any]:
+    """The estimator's class, and those of its parameters that are plain values."""
+    values = {param.name: value for param, value in estimator.extractParamMap().items()}
+    plain = {name: values[name] for name in sorted(values) if isinstance(values[name], int | float | str)}
+    return {"estimator": type(estimator).__name__} | {n: value for n, value in plain.items() if not n.endswith("Col")}
+
+
 @dataclass(frozen=True)
 class FittedRegressors:
-    """The fill value of each input, in input order, and the fitted regressor of each target."""
+    """Each input's fill value, in input order, and a pipeline that needs nothing but MLlib to run.
+
+    The pipeline fills and assembles the inputs. Then, per target, a fitted regressor is followed by a
+    stage that renames its result to `<target>_pred`. A fit on no rows has no targets.
+    """
 
     fill_values: dict[str, float]
-    regressors: dict[str, Transformer]
-
-    def forecast(self, rows: DataFrame) -> DataFrame:
-        """One row per input row and target, with the `actual` value and the `prediction`."""
-        if not self.regressors:
-            return empty_dataset(rows.sparkSession, FORECAST_SCHEMA)
-        scored = rows.withColumn("features", array_to_vector(filled_array(self.fill_values)))
-        for regressor in self.regressors.values():
-            scored = regressor.transform(scored)
-        cases = (f"struct('{t}' AS target, double(`{t}`) AS actual, `{t}_pred` AS prediction)" for t in self.regressors)
-        return scored.selectExpr(*DAY_KEY, f"inline(array({', '.join(cases)}))")
+    targets: list[str]
+    settings: dict[str, Any]
+    fitted_rows: int
+    pipeline: PipelineModel
+
+    def score(self, days: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Per feature row of any market: market_id, the `keep` columns and a map of `predictions`."""
+        if absent := sorted(set(self.fill_values) - set(days.columns)):
+            raise DataError(f"The rows to score lack these model inputs: {', '.join(absent)}.")
+        given = days.select(F.struct("market_id", *keep).alias("_kept"), *(f"`{name}`" for name in self.fill_values))
+        names, values = F.lit(self.targets).cast("array<string>"), number_array(f"{t}_pred" for t in self.targets)
+        predictions = F.map_from_arrays(names, values).cast(PREDICTIONS_TYPE)
+        return self.pipeline.transform(given).select("_kept.*", predictions.alias("predictions"))
+
+    def forecast(self, rows: DataFrame, keep: Sequence[str] = ("date",)) -> DataFrame:
+        """One row per labelled row and target, with the `actual` value and the `prediction`."""
+        return by_target(self.score(rows, [*keep, *self.targets]), self.targets)
 
     def staged_errors(self, split: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
         """For boosted trees: the pooled RMSE of both roles' rows after each of the tree counts."""
         spark, points = split.sparkSession, []
-        vectors = split.select(
-            "role", array_to_vector(filled_array(self.fill_values)).alias("features"), *self.regressors
-        )
+        vectors = split.select("role", array_to_vector(filled_array(self.fill_values)).alias("features"), *self.targets)
         with cached(vectors) as examples:
             roles = [examples.where(examples["role"] == role) for role in ("train", "validation")]
             sizes = [rows.count() for rows in roles]
-            for target, model in self.regressors.items():
-                losses = run_together(spark, *(partial(model.evaluateEachIteration, rows, "squared") for rows in roles))
+            for target, model in zip(self.targets, self.pipeline.stages[2::2], strict=True):
+                measures = (partial(model.evaluateEachIteration, _labelled(rows, target), "squared") for rows in roles)
+                losses = run_together(spark, *measures)
                 points += [(target, n, *sizes, *(math.sqrt(loss[n - 1]) for loss in losses)) for n in tree_counts]
         return spark.createDataFrame(points, CURVE_SCHEMA)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the pipeline in MLlib's format and, last, a JSON card that describes it. Nothing is pickled."""
+        self.pipeline.save(f"{path}/pipeline")
+        card = {"inputs": list(self.fill_values), "fill_values": list(self.fill_values.values())}
+        card |= {"targets": self.targets, "settings": self.settings, "fitted_rows": self.fitted_rows}
+        Location(spark, f"{path}/{CARD_FILE}").write_text(json.dumps(card, indent=2))
+
+    @staticmethod
+    def is_saved_at(spark: SparkSession, path: str) -> bool:
+        return Location(spark, f"{path}/{CARD_FILE}").exists()
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FittedRegressors":
+        card = json.loads(Location(spark, f"{path}/{CARD_FILE}").read_text())
+        fill_values = dict(zip(card.pop("inputs"), card.pop("fill_values"), strict=True))
+        return cls(fill_values, **card, pipeline=PipelineModel.load(f"{path}/pipeline"))
+
+
+def _labelled(examples: DataFrame, target: str) -> DataFrame:
+    return examples.selectExpr("features", f"double(`{target}`) AS label")
+
+
+def _assembly(fill_values: dict[str, float]) -> list[Transformer]:
+    filled = {f"_input_{place}": filled_sql(name, value) for place, (name, value) in enumerate(fill_values.items())}
+    listed = ", ".join(f"{value} AS {name}" for name, value in filled.items())
+    return [
+        SQLTransformer(statement=f"SELECT *, {listed} FROM __THIS__"),
+        VectorAssembler(inputCols=list(filled), outputCol="features"),
+    ]
+
+
+def _fit_target(estimator: Estimator, examples: DataFrame, target: str) -> list[Transformer]:
+    names = {estimator.getParam(param): name for param, name in COLUMN_PARAMS.items() if estimator.hasParam(param)}
+    model = estimator.copy(names).fit(_labelled(examples, target))
+    added = ", ".join(f"`{name}`" for name in model.transform(examples.select("features")).drop("features").columns)
+    return [model, SQLTransformer(statement=f"SELECT * EXCEPT ({added}), prediction AS `{target}_pred` FROM __THIS__")]
+
 
 def fit_regressors(
     train: DataFrame, inputs: Sequence[str], targets: Sequence[str], regressor: Estimator
@@ -84,12 +165,12 @@ def fit_regressors(
     """
     shared_folder(train.sparkSession)
     medians = {row.input_name: row for row in pooled_medians(train, inputs).collect()}
-    fill_values = {name: medians[name].median_value or 0.0 for name in inputs}
-    row_count = medians[inputs[0]].value_count + medians[inputs[0]].null_count
+    fill_values, settings = {name: medians[name].median_value or 0.0 for name in inputs}, settings_of(regressor)
+    row_count, stages = medians[inputs[0]].value_count + medians[inputs[0]].null_count, _assembly(fill_values)
     if row_count == 0:
-        return FittedRegressors(fill_values, {})
+        return FittedRegressors(fill_values, [], settings, 0, PipelineModel(stages))
     ordered = train.repartition(math.ceil(row_count / ROWS_PER_TASK), *DAY_KEY).sortWithinPartitions(*DAY_KEY)
     with cached(ordered.select(array_to_vector(filled_array(fill_values)).alias("features"), *targets)) as examples:
-        copies = [regressor.copy().setParams(labelCol=t, predictionCol=f"{t}_pred") for t in targets]
-        fitted = run_together(train.sparkSession, *(partial(copy.fit, examples) for copy in copies))
-    return FittedRegressors(fill_values, dict(zip(targets, fitted, strict=True)))
+        for own in run_together(train.sparkSession, *(partial(_fit_target, regressor, examples, t) for t in targets)):
+            stages += own
+    return FittedRegressors(fill_values, list(targets), settings, row_count, PipelineModel(stages))

@@ -4,12 +4,13 @@ Stored trees may differ in depth and may be damaged. Whatever is null, absent or
 NaN, and a walk that needs such an entry makes its target's prediction null.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 WALKS_AT_ONCE = 100_000
-PREDICTIONS = pa.map_(pa.string(), pa.float64())
 
 
 class _Lists:
@@ -40,12 +41,12 @@ def _input_matrix(records: pa.ListArray, names: list, fill_values: list) -> np.n
     return np.column_stack([np.where(np.isnan(ordered), fills, ordered), np.full(len(records), np.nan)])
 
 
-def predict_records(model: pa.StructScalar, records: pa.ListArray) -> pa.MapArray:
-    """Per record, a map from every target that has a tree to the sum of its trees."""
+def _totals(model: pa.StructScalar, records: pa.ListArray) -> dict[str, np.ndarray]:
+    """For every target that has a tree, each record's sum of its trees."""
     trees = model["trees"].values
     trees = trees and trees.filter(pc.struct_field(trees, "target_name").is_valid())
     if not trees:
-        return pa.array([[]] * len(records), PREDICTIONS)
+        return {}
     inputs = _input_matrix(records, model["feature_columns"].as_py() or [], model["fill_values"].as_py() or [])
     splits, thresholds, leaves = (_Lists(trees.field(name)) for name in ("split_input", "threshold", "leaf"))
     targets = trees.field("target_name").dictionary_encode()
@@ -62,7 +63,13 @@ def predict_records(model: pa.StructScalar, records: pa.ListArray) -> pa.MapArra
             node = np.where(walking, 2 * node + 1 + (value >= threshold), node)
         values = np.where(lost, np.nan, leaves.at(node - splits.sizes))
         np.add.at(totals[:, first : first + step], targets.indices.to_numpy(), values)
+    return dict(zip(targets.dictionary.to_pylist(), totals, strict=True))
+
 
+def predict_records(parts: Iterable[pa.StructScalar], records: pa.ListArray) -> pa.MapArray:
+    """Per record, one map with the targets of all the parts in which a model is stored."""
+    in_order = sorted((_totals(part, records) for part in parts), key=list)
+    totals = {target: values for part in in_order for target, values in part.items()}
     offsets = np.arange(len(records) + 1, dtype=np.int32) * len(totals)
-    names = targets.dictionary.take(np.tile(np.arange(len(totals)), len(records)))
-    return pa.MapArray.from_arrays(offsets, names, pa.array(totals.T.ravel(), from_pandas=True))
+    names = pa.array(list(totals), pa.string()).take(np.tile(np.arange(len(totals)), len(records)))
+    return pa.MapArray.from_arrays(offsets, names, pa.array(np.array([*totals.values()]).T.ravel(), from_pandas=True))

@@ -23,13 +23,20 @@ def model_group() -> Column:
     return F.concat(F.lit("prices-"), "market_id").alias("model_group")
 
 
-def parse_output_files(files: DataFrame, keys: Sequence[str] = TRACKED_KEYS) -> DataFrame:
+def parse_output_files(files: DataFrame, keys: Sequence[str] | None = TRACKED_KEYS) -> DataFrame:
     """Each file with its `predictions` in order and the numbers of its `malformed` lines.
 
-    Files that aren't output have neither.
+    Files that aren't output have neither. A prediction has a field for each of the product `keys`, or
+    without them a map `by_target` of whatever it holds.
     """
-    targets = [target_column(key) for key in keys]
-    line_schema = f"struct<predictions: array<struct<{', '.join(f'{t}: string' for t in targets)}>>>"
+    targets = [target_column(key) for key in keys or ()]
+    element_type = f"struct<{', '.join(f'{t}: string' for t in targets)}>" if keys else "map<string, string>"
+    line_schema = f"struct<predictions: array<{element_type}>>"
+
+    def numbers(element: Column) -> list[Column]:
+        if keys:
+            return [parse_number(element[target]).alias(target) for target in targets]
+        return [F.transform_values(element, lambda _, text: parse_number(text)).alias("by_target")]
 
     def parse_line(text: Column, index: Column) -> Column:
         return F.struct(
@@ -42,9 +49,7 @@ def parse_output_files(files: DataFrame, keys: Sequence[str] = TRACKED_KEYS) ->
         return F.transform(
             F.coalesce(line["content"]["predictions"], F.array()),
             lambda element, position: F.struct(
-                line["line_no"].alias("line_no"),
-                position.alias("position"),
-                *(parse_number(element[target]).alias(target) for target in targets),
+                line["line_no"].alias("line_no"), position.alias("position"), *numbers(element)
             ),
         )
 
@@ -114,8 +119,11 @@ def audit_runs(manifests: DataFrame, parsed: DataFrame) -> DataFrame:
     return counts.withColumn("status", status)
 
 
-def curate(manifests: DataFrame, parsed: DataFrame, audit: DataFrame, keys: Sequence[str] = TRACKED_KEYS) -> DataFrame:
+def curate(
+    manifests: DataFrame, parsed: DataFrame, audit: DataFrame, keys: Sequence[str] | None = TRACKED_KEYS
+) -> DataFrame:
     """Give the k-th manifest row of each sound run its k-th prediction; other runs give no rows."""
+    values = {target_column(key): prediction_column(key) for key in keys} if keys else {"by_target": "predictions"}
     sound_runs = audit.where("status = 'ok'").select(*RUN_KEY)
     # A sound run has one prediction per day, so the files that hold any make one small stretch.
     files = parsed.where(F.size("predictions") > 0).join(sound_runs, RUN_KEY).withColumn("stretch", F.lit(0))
@@ -124,7 +132,7 @@ def curate(manifests: DataFrame, parsed: DataFrame, audit: DataFrame, keys: Sequ
     return days.join(numbered_predictions(files), [*RUN_KEY, "prediction_no"]).select(
         *RUN_KEY,
         F.col("feature_date").alias("date"),
-        *(F.col(target_column(key)).alias(prediction_column(key)) for key in keys),
+        *(F.col(parsed_as).alias(name) for parsed_as, name in values.items()),
         model_group(),
     )
 
@@ -158,8 +166,9 @@ def latest_run(predictions: DataFrame) -> DataFrame:
 def snapshots(run: DataFrame) -> DataFrame:
     """One `document` per market and run, listing the run's days in order. A day occurs once."""
     entry = F.struct("date", *(name for name in run.columns if name not in (*RUN_KEY, "date")))
+    in_order = F.array_sort(F.collect_list(entry), lambda one, other: F.datediff(one["date"], other["date"]))
     runs = run.withColumn("date", F.col("date").cast("string")).groupBy(*RUN_KEY).agg(
-        F.count("*").alias("row_count"), F.sort_array(F.collect_list(entry)).alias("data")
+        F.count("*").alias("row_count"), in_order.alias("data")
     )
     generated = F.concat(utc_text(F.current_timestamp()), F.lit("Z")).alias("generated_at_utc")
     return runs.select("market_id", F.struct("run_date", generated, "row_count", "data").alias("document"))

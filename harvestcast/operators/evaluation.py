@@ -13,6 +13,10 @@ from harvestcast.operators.splits import walk_forward_splits
 LEARNED_MODEL = "gbt"
 BASELINES = ["persistence", "seasonal_naive"]
 FOLD_COLUMNS = ["market_id", "fold", "train_rows", "validation_rows"]
+RANKING_SCHEMA = (
+    "market_id bigint, "
+    "ranking array<struct<target: string, model: string, mean_mae: double, mean_rmse: double, is_winner: boolean>>"
+)
 # Errors that agree to this many decimals count as equal, whatever order they were summed in.
 TIE_DECIMALS = 9
 
@@ -81,7 +85,7 @@ def rank_models(fold_metrics: DataFrame) -> DataFrame:
     best_first = Window.partitionBy("market_id", "target").orderBy(
         F.round("mean_mae", TIE_DECIMALS),
         F.round("mean_rmse", TIE_DECIMALS),
-        F.array_position(F.lit([LEARNED_MODEL, *BASELINES]), F.col("model")),
+        F.array_position(F.lit(BASELINES), F.col("model")),
     )
     ranked = summary.withColumn("model_rank", F.row_number().over(best_first))
     return ranked.withColumn("is_winner", F.col("model_rank") == 1)
@@ -100,6 +104,20 @@ def comparison_report(fold_metrics: DataFrame) -> DataFrame:
     return rankings.join(folds, "market_id")
 
 
+def side_by_side(comparison: DataFrame) -> DataFrame:
+    """A comparison report's ranking as one row per market and target, with all models' errors and the `winner`."""
+
+    def of(rows: Column, value: str) -> Column:
+        return F.max(F.when(rows, F.col(value)))
+
+    model = F.col("model")
+    return comparison.select("market_id", F.inline("ranking")).groupBy("market_id", "target").agg(
+        *(of(~model.isin(BASELINES), f"mean_{error}").alias(f"backtest_{error}") for error in ("mae", "rmse")),
+        *(of(model == baseline, "mean_mae").alias(f"{baseline}_mae") for baseline in BASELINES),
+        of(F.col("is_winner"), "model").alias("winner"),
+    )
+
+
 def with_best_count(curve: DataFrame) -> DataFrame:
     """Mark each target's `tree_count` of least validation error; a tie goes to fewer trees."""
     best_first = Window.partitionBy("target").orderBy("validation_rmse", "tree_count")

@@ -41,7 +41,11 @@ def pooled_medians(train: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return names.join(measured, "place", "left").drop("place").fillna(0, ["value_count", "null_count"])
 
 
+def filled_sql(name: str, fill_value: float) -> str:
+    """SQL for an input as a double, with the fill value in place of what is null or not finite."""
+    return f"if(abs(double(`{name}`)) < double('inf'), double(`{name}`), double('{fill_value!r}'))"
+
+
 def filled_array(fill_values: Mapping[str, float]) -> Column:
-    """The named inputs as one array of doubles, each with its fill value in place of null."""
-    filled = (f"coalesce(double(`{name}`), double('{value!r}'))" for name, value in fill_values.items())
-    return F.expr(f"array({', '.join(filled)})")
+    """The named inputs, filled, as one array of doubles."""
+    return F.expr(f"array({', '.join(filled_sql(name, value) for name, value in fill_values.items())})")

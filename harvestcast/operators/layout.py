@@ -15,6 +15,7 @@ from harvestcast.columns import (
     MEASURES,
     OTHER_INPUTS,
     OTHER_TARGETS,
+    OWN_LABELS,
     PRICE_PREFIX,
     SERIES_DAY_KEY,
     SERIES_KEY,
@@ -137,6 +138,14 @@ def named_inputs(rows: DataFrame, inputs: Sequence[str]) -> Column:
     return F.arrays_zip(F.lit(list(inputs)).cast("array<string>").alias("name"), number_array(inputs).alias("value"))
 
 
+def named_labels(targets: Sequence[str]) -> Column:
+    """What a market's model learns, as (target, actual): the given columns, or the row's own labels."""
+    if OWN_LABELS in targets:
+        return F.col(OWN_LABELS)
+    names = F.lit(list(targets)).cast("array<string>")
+    return F.arrays_zip(names.alias("target"), number_array(targets).alias("actual"))
+
+
 def with_targets(features: DataFrame, targets: Sequence[str]) -> DataFrame:
     """Give a flat column to each of the targets that some market has among its other series."""
     if OTHER_TARGETS not in features.columns:

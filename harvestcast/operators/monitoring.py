@@ -9,6 +9,7 @@ from harvestcast.columns import DAY_KEY, OVERALL, RUN_KEY, TRACKED_KEYS, predict
 from harvestcast.config import MAPE_THRESHOLD
 from harvestcast.functions.values import mean_of_present, utc_day
 from harvestcast.operators.evaluation import TIE_DECIMALS, mae, rmse
+from harvestcast.operators.layout import own_targets
 from harvestcast.operators.scoring import APPROVED
 
 # A sketch of this accuracy errs by at most 1/2000 of the ranks.
@@ -73,6 +74,26 @@ def mape_by_run(comparison: DataFrame) -> DataFrame:
     return without_totals(with_mapes(error_totals(comparison)))
 
 
+def own_outcomes(features: DataFrame, curated: DataFrame) -> DataFrame:
+    """Curated rows whose `predictions` are a map, with their `outcomes`: (target, actual, prediction) in name order."""
+    days = features.select(*DAY_KEY, F.map_from_entries(own_targets(features)).alias("actuals"))
+    predicted = F.transform_values("predictions", lambda _, value: F.array(value))
+
+    def outcome(target: Column, given: Column, actual: Column) -> Column:
+        fields = target.alias("target"), actual.alias("actual"), given[0].alias("prediction")
+        return F.when(given.isNotNull(), F.struct(*fields))
+
+    outcomes = F.sort_array(F.array_compact(F.map_values(F.map_zip_with(predicted, "actuals", outcome))))
+    return curated.join(days, DAY_KEY).select(*curated.drop("predictions").columns, outcomes.alias("outcomes"))
+
+
+def own_overall_mape(compared: DataFrame) -> DataFrame:
+    """Each run's `overall_mape` over all the targets in its `outcomes`."""
+    errors = compared.select(*RUN_KEY, F.inline("outcomes")).groupBy(*RUN_KEY, "target")
+    mapes = errors.agg(F.expr("100 * avg(abs(try_divide(actual - prediction, actual))) AS mape"))
+    return mapes.groupBy(*RUN_KEY).agg(F.avg("mape").alias("overall_mape"))
+
+
 def publish_status() -> Column:
     """Whether a run's overall error is there to be published."""
     return F.expr("if(overall_mape IS NULL, 'skipped', 'published')")

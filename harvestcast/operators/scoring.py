@@ -23,7 +23,7 @@ from harvestcast.functions.values import add_once, parse_day, parse_number
 from harvestcast.learning.scorer import predict_records
 from harvestcast.operators.evaluation import error_metrics
 from harvestcast.operators.joins import look_up
-from harvestcast.operators.layout import named_inputs
+from harvestcast.operators.layout import named_inputs, named_labels
 
 APPROVED = "Approved"
 REJECTED = "Rejected"
@@ -111,23 +111,33 @@ def score(
     return score_entries(packed, models, load, chunk_rows)
 
 
+def request_load(requests: DataFrame) -> DataFrame:
+    """A row for every record that the requests may hold, found without parsing them."""
+    braces = F.regexp_count("request_text", F.lit(r"\{"))
+    return requests.select("market_id", F.explode(F.array_repeat(F.lit(True), braces)))
+
+
 def score_entries(
     records: DataFrame, models: DataFrame, load: DataFrame | None = None, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
-    """Pair records with their market's models, and turn their (name, value) `inputs` into `predictions`.
+    """Pair records with their models, and turn their (name, value) `inputs` into `predictions`.
+
+    A record's models are those that agree with it in `market_id` and any other column that both have.
+    Rows that differ only in the model columns are parts of one model, and give one row with all targets.
 
     A model can take megabytes, so it meets a chunk of records at a time instead of being joined onto
     each. A market gets a chunk for every `chunk_rows` rows that it has in `load`. Without `load` it
     gets one, which suits records that the calendar bounds.
     """
     own, about = records.drop("inputs").columns, models.drop(*MODEL_COLUMNS).columns
+    shared = [name for name in about if name in own]
     if load is None:
         sized = models.withColumn("chunks", F.lit(1))
     else:
         sizes = load.groupBy("market_id").agg(F.ceil(F.count("*") / chunk_rows).cast("int").alias("chunks"))
         sized = models.join(sizes, "market_id")
-    sized = sized.withColumn("model_key", F.xxhash64(*about))
-    chunks = look_up(records, sized.select("market_id", "model_key", "chunks").distinct(), "market_id").select(
+    sized = sized.withColumn("model_key", F.md5(F.to_json(F.struct(*about))))
+    chunks = look_up(records, sized.select(*shared, "model_key", "chunks").distinct(), shared).select(
         F.col("model_key").alias("key"),
         F.pmod(F.hash(*own), "chunks").alias("chunk"),
         F.struct(*own).alias("record"),
@@ -142,20 +152,15 @@ def score_entries(
     schema = StructType([chunks.schema["record"], copies.schema["about"]]).add("predictions", PREDICTIONS_TYPE)
     nothing = to_arrow_schema(schema).empty_table()
 
-    def score_chunk(rows: pa.Table, found: pa.Table) -> pa.Table:
+    def score_chunk(rows: pa.Table, parts: pa.Table) -> pa.Table:
         if not rows.num_rows:
             return nothing
-        entries = rows["inputs"].combine_chunks()
-        return pa.concat_tables(
-            pa.table(
-                [rows["record"], pa.repeat(facts, len(rows)), predict_records(model, entries)], nothing.schema.names
-            )
-            for facts, model in zip(found["about"], found["model"], strict=True)
-        )
+        predicted = predict_records(parts["model"], rows["inputs"].combine_chunks())
+        return pa.table([rows["record"], pa.repeat(parts["about"][0], len(rows)), predicted], nothing.schema.names)
 
     paired = chunks.groupBy("key", "chunk").cogroup(copies.groupBy("model_key", "copy"))
     scored = paired.applyInArrow(score_chunk, schema)
-    return scored.select("record.*", *(f"about.{name}" for name in about if name != "market_id"), "predictions")
+    return scored.select("record.*", *(f"about.{name}" for name in about if name not in shared), "predictions")
 
 
 def prediction_columns(keys: Sequence[str] = TRACKED_KEYS) -> list[Column]:
@@ -171,12 +176,16 @@ def response_lines(scored: DataFrame) -> DataFrame:
     return scored.groupBy(*REQUEST_COLUMNS).agg(line.alias("line"))
 
 
+def by_target(scored: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """Scored rows that still have their labels, once per `target` with its `actual` and `prediction`."""
+    labelled = scored.select("*", F.inline(named_labels(targets)))
+    predicted = F.try_element_at("predictions", F.col("target"))
+    return labelled.withColumn("prediction", predicted).drop("predictions", *targets)
+
+
 def model_errors(scored: DataFrame, model_key: Sequence[str], targets: Sequence[str]) -> DataFrame:
     """Each model's errors on its scored validation rows, per target and overall."""
-    outcomes = [F.struct(F.lit(t).alias("target"), F.col(t).cast("double").alias("actual")) for t in targets]
-    by_target = scored.select("*", F.inline(F.array(*outcomes)))
-    paired = by_target.withColumn("prediction", F.try_element_at("predictions", F.col("target")))
-    return error_metrics(paired, [*model_key, "train_rows", "validation_rows"])
+    return error_metrics(by_target(scored, targets), [*model_key, "train_rows", "validation_rows"])
 
 
 def recursive_forecast(

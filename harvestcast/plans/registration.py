@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from harvestcast.columns import OVERALL
 from harvestcast.config import MAPE_THRESHOLD, BoostingConfig, FeatureConfig, SplitConfig
-from harvestcast.functions.trees import MODEL_COLUMNS
-from harvestcast.learning.per_market import score_days
-from harvestcast.operators import approvals, decisions, monitoring, scoring, splits
+from harvestcast.functions.trees import MODEL_COLUMNS, MODEL_SCHEMA
+from harvestcast.learning.per_market import FIT_KEY, fit_models
+from harvestcast.operators import approvals, decisions, layout, monitoring, scoring, splits
 from harvestcast.operators.features import newest_days
 from harvestcast.plans.features import filled_days, flat_features
 from harvestcast.plans.monitoring import stored_forecasts
 from harvestcast.plans.training import TrainingSet
 from harvestcast.sources.datasets import replace_dataset, write_json, write_report
 from harvestcast.sources.files import Scratch, output_folder
-from harvestcast.sources.registry import TRIGGER_KEY, ModelRegistry, load_models, package_id, save_models
+from harvestcast.sources.registry import TRIGGER_KEY, ModelRegistry, package_id, save_models
 from harvestcast.sources.tables import read_table
 
 VERSION_KEY = ["package_id", "market_id", "version_no"]
@@ -33,11 +33,12 @@ def latest_approved_model(spark: SparkSession, data_dir: str, output_dir: str |
     return newest.select("market_id", "package_id", "version_no", "created_at", "feature_columns")
 
 
-def _evaluation_report(metrics: DataFrame, targets: Sequence[str]) -> DataFrame:
+def _evaluation_report(metrics: DataFrame) -> DataFrame:
     """One document per evaluated model, listing its errors by target."""
     model = [name for name in metrics.columns if name not in ("target", "mae", "rmse")]
     errors = F.sort_array(F.collect_list(F.struct("target", "mae", "rmse")))
-    return metrics.groupBy(*model).agg(errors.alias("metrics"), F.lit(list(targets)).alias("targets"))
+    listed = metrics.groupBy(*model).agg(errors.alias("metrics"))
+    return listed.withColumn("targets", F.array_remove("metrics.target", OVERALL))
 
 
 def _holdout_errors(days: DataFrame, versions: DataFrame, config: FeatureConfig, split: SplitConfig) -> DataFrame:
@@ -58,7 +59,7 @@ def evaluate_saved_model(
     versions = read_table(spark, data_dir, "model_versions")
     metrics = _holdout_errors(filled_days(spark, data_dir, config), versions, config, split)
     described = versions.select("package_id", "approval_status", F.col("feature_columns").alias("inputs"))
-    report = _evaluation_report(metrics, config.targets).join(described, "package_id")
+    report = _evaluation_report(metrics).join(described, "package_id")
     stored = write_report(report, output_folder(spark, output_dir), "evaluation").select("*", F.inline("metrics"))
     return stored.select(*VERSION_KEY, "target", "train_rows", "validation_rows", "mae", "rmse")
 
@@ -80,48 +81,55 @@ def pending_version_review(
         return write_report(review, output_folder(spark, output_dir), "pending_version_review")
 
 
+def _evaluate_saved(known: DataFrame, data: TrainingSet, split: SplitConfig, path: str) -> DataFrame:
+    """The report on each saved version, from the holdout days of the rows that it knows."""
+    saved = known.sparkSession.read.schema(f"package_id bigint, market_id bigint, {MODEL_SCHEMA}").parquet(path)
+    validation = splits.holdout_split(known, split).where("role = 'validation'")
+    inputs = layout.named_inputs(validation, data.inputs).alias("inputs")
+    scored = scoring.score_entries(validation.select("package_id", *FIT_KEY, *data.targets, inputs), saved)
+    report = _evaluation_report(scoring.model_errors(scored, ["package_id", "market_id"], data.targets))
+    described = saved.groupBy("package_id").agg(F.first("feature_columns").alias("inputs"))
+    return report.join(described, "package_id").withColumn("in_sample", F.lit(True))
+
+
 def offer_versions(
     registry: ModelRegistry,
     data: TrainingSet,
     triggers: DataFrame,
     split: SplitConfig,
     boosting: BoostingConfig,
-    created_at: datetime | None = None,
+    status: str = scoring.PENDING,
 ) -> None:
     """Train, save, evaluate and register a version for each market's trigger that has none yet.
 
-    Registering comes last, so a registered version always has its model and its report. The
-    evaluation reads the saved copy; its rows were fitted on, which the report says.
+    A trigger is (market_id, trigger, created_at, labelled_rows), and its version learns from that many of
+    the market's first labelled rows. Registering comes last, so a registered version always has its model
+    and its report. The evaluation reads the saved copy; its rows were fitted on, which the report says.
     """
-    spark = triggers.sparkSession
-    with Scratch(spark) as scratch:
-        open_triggers = scratch.table(registry.unanswered(triggers.select(*TRIGGER_KEY)))
-        if open_triggers.isEmpty():
+    with Scratch(triggers.sparkSession) as scratch:
+        listed = triggers.select(*TRIGGER_KEY, "created_at", "labelled_rows", package_id().alias("package_id"))
+        wanted = scratch.table(registry.unanswered(listed))
+        if wanted.isEmpty():
             return
-        data = replace(data, features=data.features.join(open_triggers, "market_id", "left_semi"))
-        folder = registry.new_training_folder()
-        models = data.final_models(split, boosting).join(open_triggers, "market_id", "left")
-        save_models(models.withColumn("package_id", package_id()), f"{folder}/model")
-
-        validation = splits.holdout_split(data.labelled, split).where("role = 'validation'")
-        saved = load_models(spark, f"{folder}/model")
-        scored = score_days(validation, saved, ["train_rows", "validation_rows", *data.targets])
-        metrics = scoring.model_errors(scored, ["market_id"], data.targets)
-        context = {"inputs": F.lit(data.inputs), "in_sample": F.lit(True)}
-        report = write_json(_evaluation_report(metrics, data.targets).withColumns(context), f"{folder}/evaluation")
+        folder, packages = registry.new_training_folder(), wanted.select("market_id", "package_id")
+        labelled = replace(data, features=data.features.join(wanted, "market_id", "left_semi")).labelled
+        known = labelled.drop("labelled_rows").join(wanted, "market_id").where("row_no < labelled_rows")
+        models = fit_models(known, data.inputs, data.targets, boosting)
+        save_models(models.join(packages, "market_id", "left"), f"{folder}/model")
+        report = write_json(_evaluate_saved(known, data, split, f"{folder}/model"), f"{folder}/evaluation")
 
         overall = report.select("*", F.inline("metrics")).where(F.col("target") == OVERALL)
-        entries = overall.join(open_triggers, "market_id").select(
+        entries = overall.join(wanted, "market_id").select(
             *TRIGGER_KEY,
-            F.lit(created_at or datetime.now(UTC)).alias("created_at"),
+            "created_at",
             F.lit(f"{folder}/model").alias("model_location"),
             F.lit(f"{folder}/evaluation").alias("report_location"),
-            F.expr("train_rows + validation_rows AS fitted_rows"),
+            F.col("labelled_rows").alias("fitted_rows"),
             "validation_rows",
             "mae",
             "rmse",
         )
-        registry.register(entries)
+        registry.register(entries, status)
 
 
 def offer_to_all(
@@ -131,13 +139,15 @@ def offer_to_all(
     boosting: BoostingConfig,
     trigger: str | None = None,
     created_at: datetime | None = None,
+    status: str = scoring.PENDING,
 ) -> DataFrame:
     """Offer a version for every market that can train; returns the (market_id, trigger) of these versions."""
     name = F.concat(F.lit("labels through "), F.max("date")) if trigger is None else F.lit(trigger)
-    triggers = data.labelled.where(splits.can_train(split)).groupBy("market_id").agg(name.alias("trigger"))
+    markets = data.labelled.where(splits.can_train(split)).groupBy("market_id", "labelled_rows")
+    triggers = markets.agg(name.alias("trigger"), F.lit(created_at or datetime.now(UTC)).alias("created_at"))
     triggers = replace_dataset(triggers, f"{registry.folder}/last_triggers")
-    offer_versions(registry, data, triggers, split, boosting, created_at)
-    return triggers
+    offer_versions(registry, data, triggers, split, boosting, status)
+    return triggers.select(*TRIGGER_KEY)
 
 
 def record_decisions(spark: SparkSession, registry: ModelRegistry, data_dir: str, output: str) -> None:
@@ -217,7 +227,7 @@ def retrain_on_drift(
         drifting = scratch.table(drifting.join(splits.market_sizes(data.features, data.targets), "market_id"))
         write_report(drifting.where(~splits.can_train(split)), output, "drifting_markets_too_short")
         triggers = drifting.where(splits.can_train(split))
-        offer_versions(registry, data, triggers, split, boosting)
+        offer_versions(registry, data, triggers.withColumn("created_at", F.current_timestamp()), split, boosting)
 
         offered = registry.with_models(registry.versions().join(triggers, TRIGGER_KEY))
         version = ["trigger_run_date", "trigger_mape", "fitted_rows", "version_no", "approval_status"]

@@ -79,7 +79,7 @@ def daily_scoring(
     with Scratch(spark) as scratch:
         scored, _ = run_together(
             spark,
-            lambda: scratch.table(scoring.score(records, models, inputs, load=requests)),
+            lambda: scratch.table(scoring.score(records, models, inputs, scoring.request_load(requests))),
             lambda: write_report(scoring.unscored_requests(requests, models, inputs), output, "unscored_requests"),
         )
         run_dates, *_ = run_together(

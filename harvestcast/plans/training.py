@@ -12,17 +12,30 @@ from dataclasses import asdict, dataclass
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from harvestcast.columns import DAY_KEY, OVERALL
 from harvestcast.config import BoostingConfig, FeatureConfig, SplitConfig
 from harvestcast.learning import backtest, per_market, regressors
+from harvestcast.learning.learners import Learner, learner_for, load_model
 from harvestcast.operators import evaluation, splits
 from harvestcast.operators.features import newest_days, without_targets
 from harvestcast.plans.features import flat_features
 from harvestcast.session import run_together
-from harvestcast.sources.datasets import empty_dataset, replace_dataset, write_report
+from harvestcast.sources.datasets import empty_dataset, read_report, replace_dataset, write_report
+from harvestcast.sources.drafts import draft_of
 from harvestcast.sources.files import Scratch, output_folder
-from harvestcast.sources.registry import load_models, save_models
+
+SMALL_FOREST = "RandomForestRegressor:numTrees=10,maxDepth=4,seed=42"
+METRICS_SCHEMA = (
+    "market_id bigint, target string, train_rows bigint, validation_rows bigint, train_start date, train_end date, "
+    "validation_start date, validation_end date, fold_count int, mae double, rmse double, winner string"
+)
+VERDICT_SCHEMA = (
+    "market_id bigint, target string, fold_count int, train_rows bigint, validation_rows bigint, mae double, "
+    "rmse double, backtest_mae double, backtest_rmse double, persistence_mae double, seasonal_naive_mae double, "
+    "winner string, date date, prediction double"
+)
 
 log = logging.getLogger(__name__)
 
@@ -45,25 +58,24 @@ class TrainingSet:
     def labelled(self) -> DataFrame:
         return splits.labelled_rows(self.features, self.targets)
 
-    def final_models(self, split: SplitConfig, boosting: BoostingConfig) -> DataFrame:
-        """A model for each market that has enough labelled rows, fitted on all of them."""
-        return per_market.fit_models(self.labelled.where(splits.can_train(split)), self.inputs, self.targets, boosting)
-
-    def replace_models(self, path: str, split: SplitConfig, boosting: BoostingConfig) -> bool:
-        """Save the final models. If no market can be trained, earlier models stay and False is returned."""
+    def can_train(self, split: SplitConfig) -> bool:
+        """Whether any market has enough labelled rows; warns if none has."""
         if splits.market_sizes(self.features, self.targets).where(splits.can_train(split)).isEmpty():
-            log.warning("No market has enough labelled rows, so the models at %s stay as they are.", path)
+            log.warning("No market has enough labelled rows, so earlier models stay as they are.")
             return False
-        save_models(self.final_models(split, boosting), path)
         return True
 
+    def save_final_model(self, learner: Learner, split: SplitConfig, path: str) -> None:
+        """Fit on all labelled rows of the markets that have enough of them."""
+        learner.save_fit(self.labelled.where(splits.can_train(split)), self.inputs, self.targets, path)
 
-def _training_summary(metrics: DataFrame, data: TrainingSet, split: SplitConfig, boosting: BoostingConfig) -> DataFrame:
-    settings = F.struct(*(F.lit(value).alias(name) for name, value in (asdict(split) | asdict(boosting)).items()))
+
+def _training_summary(metrics: DataFrame, data: TrainingSet, split: SplitConfig, learner: Learner) -> DataFrame:
+    settings = F.struct(*(F.lit(value).alias(name) for name, value in (asdict(split) | learner.settings).items()))
     overall = metrics.where(F.col("target") == OVERALL).drop("target")
     return overall.withColumns(
         {
-            "model": F.lit(evaluation.LEARNED_MODEL),
+            "model": F.lit(learner.name),
             "trained_at_utc": F.current_timestamp(),
             "fitted_rows": F.col("train_rows") + F.col("validation_rows"),
             "targets": F.lit(data.targets),
@@ -73,6 +85,28 @@ def _training_summary(metrics: DataFrame, data: TrainingSet, split: SplitConfig,
     )
 
 
+def _train(scratch: Scratch, data: TrainingSet, learner: Learner, split: SplitConfig, output: str) -> bool:
+    """Replace the model and its three reports together, unless no market can be trained."""
+    spark, labelled = data.features.sparkSession, data.labelled
+    write_report(splits.markets_too_short(data.features, data.targets, split), output, "markets_too_short")
+    if not data.can_train(split):
+        return False
+    with draft_of(spark, output) as draft:
+        errors, _ = run_together(
+            spark,
+            lambda: scratch.table(backtest.split_errors(labelled, data.inputs, data.targets, split, learner)),
+            lambda: data.save_final_model(learner, split, f"{draft.path}/model"),
+        )
+        folds = scratch.table(backtest.fold_metrics(labelled, errors, data.targets, split, learner.name))
+        comparison = write_report(evaluation.comparison_report(folds), draft.path, "comparison_report")
+        holdout = backtest.holdout_metrics(labelled, errors, split).join(comparison, "market_id", "left")
+        metrics = holdout.fillna({"fold_count": 0}).to(StructType.fromDDL(METRICS_SCHEMA))
+        metrics = write_report(metrics, draft.path, "metrics")
+        write_report(_training_summary(metrics, data, split, learner), draft.path, "training_summary")
+        draft.promote(["reports/comparison_report", "reports/metrics", "reports/training_summary", "model"])
+    return True
+
+
 def train_models(
     spark: SparkSession,
     data_dir: str | None,
@@ -82,36 +116,51 @@ def train_models(
     config: FeatureConfig = FeatureConfig(),
     split: SplitConfig = SplitConfig(),
     boosting: BoostingConfig = BoostingConfig(),
+    regressor: str | Estimator | None = None,
 ) -> DataFrame:
     """Backtest against the baselines, measure the holdout error, then fit and save the final models.
 
-    The saved model is always the learned one, whichever wins. Returns the holdout metrics. If no
-    market can be trained there are none, and the earlier models and their reports stay.
+    These are each market's own boosted trees, or a `regressor` that all share. The saved model is always
+    the learned one, whichever wins. Returns the holdout metrics. If no market can be trained there are
+    none; then, as after a stop, the earlier models and their reports stay.
     """
-    output = output_folder(spark, output_dir)
+    output, learner = output_folder(spark, output_dir), learner_for(regressor, boosting)
     with Scratch(spark) as scratch:
         data = TrainingSet.of(scratch, flat_features(spark, data_dir, config, features_dir, targets), targets)
-        labelled, too_short = data.labelled, splits.markets_too_short(data.features, data.targets, split)
-        errors, trained, _ = run_together(
-            spark,
-            lambda: scratch.table(backtest.split_errors(labelled, data.inputs, data.targets, split, boosting)),
-            lambda: data.replace_models(f"{output}/model", split, boosting),
-            lambda: write_report(too_short, output, "markets_too_short"),
-        )
-        folds = scratch.table(backtest.fold_metrics(labelled, errors, data.targets, split))
-        comparison = evaluation.comparison_report(folds)
-        if trained:
-            comparison = write_report(comparison, output, "comparison_report")
-        holdout = backtest.holdout_metrics(labelled, errors, split).join(comparison, "market_id", "left")
-        dates = ["train_start", "train_end", "validation_start", "validation_end"]
-        metrics = holdout.fillna({"fold_count": 0}).select(
-            "market_id", "target", "train_rows", "validation_rows", *dates, "fold_count", "mae", "rmse", "winner"
+        trained = _train(scratch, data, learner, split, output)
+    return read_report(spark, output, "metrics", METRICS_SCHEMA) if trained else empty_dataset(spark, METRICS_SCHEMA)
+
+
+def train_with_regressor(
+    spark: SparkSession,
+    data_dir: str | None,
+    output_dir: str | None = None,
+    features_dir: str | None = None,
+    targets: Sequence[str] = (),
+    regressor: str | Estimator = SMALL_FOREST,
+    config: FeatureConfig = FeatureConfig(),
+    split: SplitConfig = SplitConfig(),
+) -> DataFrame:
+    """Run the whole training with any MLlib regressor, and forecast each market's next day from the saved files.
+
+    `regressor` is an estimator, or a text such as `LinearRegression:regParam=0.1`. Returns, per market and
+    target, its holdout error, its backtest error beside those of the baselines, the winner and the forecast.
+    """
+    output, learner = output_folder(spark, output_dir), learner_for(regressor)
+    with Scratch(spark) as scratch:
+        data = TrainingSet.of(scratch, flat_features(spark, data_dir, config, features_dir, targets), targets)
+        if not _train(scratch, data, learner, split, output):
+            return empty_dataset(spark, VERDICT_SCHEMA)
+        comparison = read_report(spark, output, "comparison_report", evaluation.RANKING_SCHEMA)
+        scored = load_model(spark, f"{output}/model").score(newest_days(without_targets(data.features), 1), ["date"])
+        verdicts = (
+            read_report(spark, output, "metrics", METRICS_SCHEMA)
+            .drop("winner")
+            .join(evaluation.side_by_side(comparison), ["market_id", "target"], "left")
+            .join(scored, "market_id")
+            .withColumn("prediction", F.try_element_at("predictions", F.col("target")))
         )
-        if not trained:
-            return empty_dataset(spark, metrics.schema)
-        metrics = write_report(metrics, output, "metrics")
-        write_report(_training_summary(metrics, data, split, boosting), output, "training_summary")
-    return metrics
+        return replace_dataset(verdicts.to(StructType.fromDDL(VERDICT_SCHEMA)), f"{output}/regressor_forecasts")
 
 
 def model_backtest(
@@ -123,13 +172,14 @@ def model_backtest(
     config: FeatureConfig = FeatureConfig(),
     split: SplitConfig = SplitConfig(),
     boosting: BoostingConfig = BoostingConfig(),
+    regressor: str | Estimator | None = None,
 ) -> DataFrame:
     """Refit the model on every fold, compare it with both baselines and name each market's winner."""
-    output = output_folder(spark, output_dir)
+    output, learner = output_folder(spark, output_dir), learner_for(regressor, boosting)
     with Scratch(spark) as scratch:
         data = TrainingSet.of(scratch, flat_features(spark, data_dir, config, features_dir, targets), targets)
-        errors = backtest.split_errors(data.labelled, data.inputs, data.targets, split, boosting)
-        folds = scratch.table(backtest.fold_metrics(data.labelled, errors, data.targets, split))
+        errors = backtest.split_errors(data.labelled, data.inputs, data.targets, split, learner)
+        folds = scratch.table(backtest.fold_metrics(data.labelled, errors, data.targets, split, learner.name))
         report = write_report(evaluation.comparison_report(folds), output, "comparison_report")
     return report.select("market_id", F.inline("ranking")).select(
         "market_id", "target", "model", "fold_count", "mean_mae", "mean_rmse", "model_rank", "is_winner"
@@ -166,16 +216,19 @@ def score_with_saved_model(
     split: SplitConfig = SplitConfig(),
     boosting: BoostingConfig = BoostingConfig(),
 ) -> DataFrame:
-    """Score each market's last days from saved models; fits and saves them first if none are named."""
+    """Score each market's last days from a saved model of any kind; fits and saves trees first if none is named."""
     output = output_folder(spark, output_dir)
     features = flat_features(spark, data_dir, config, features_dir)
     with Scratch(spark) as scratch:
         if fits_first := model_dir is None:
             data = TrainingSet.of(scratch, features)
             features, model_dir = data.features, f"{output}/model"
-            data.replace_models(model_dir, split, boosting)
+            if data.can_train(split):
+                with draft_of(spark, output) as draft:
+                    data.save_final_model(learner_for(None, boosting), split, f"{draft.path}/model")
+                    draft.promote(["model"])
         newest = newest_days(without_targets(features), lookback_days)
-        scored = per_market.score_days(newest, load_models(spark, model_dir, missing_ok=fits_first), ["date", "row_id"])
+        scored = load_model(spark, model_dir, missing_ok=fits_first).score(newest, ["date", "row_id"])
         forecasts = scored.select("*", F.explode("predictions").alias("target", "prediction")).select(
             *DAY_KEY, "target", "row_id", F.date_add("date", config.horizon).alias("forecast_date"), "prediction"
         )

@@ -76,14 +76,14 @@ class ModelRegistry:
         """The (market_id, trigger) rows for which no version is registered yet."""
         return triggers.join(self.versions(), TRIGGER_KEY, "left_anti")
 
-    def register(self, entries: DataFrame) -> None:
-        """Append one entry per market as that market's next version, awaiting approval."""
+    def register(self, entries: DataFrame, status: str = PENDING) -> None:
+        """Append one entry per market as that market's next version, by default awaiting approval."""
         last = self.versions().groupBy("market_id").agg(F.max("version_no").alias("version_no"))
         numbered = entries.join(last, "market_id", "left").withColumns(
             {
                 "package_id": package_id(),
                 "version_no": F.coalesce("version_no", F.lit(0)) + 1,
-                "approval_status": F.lit(PENDING),
+                "approval_status": F.lit(status),
             }
         )
         self._append(numbered)

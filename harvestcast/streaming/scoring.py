@@ -30,7 +30,8 @@ def stream_scoring(
         models = scratch.table(approved_models(spark, data_dir, registry_dir))
 
         def predictions(requests: DataFrame) -> DataFrame:
-            scored = scoring.score(scoring.request_records(requests, inputs), models, inputs, load=requests)
+            records = scoring.request_records(requests, inputs)
+            scored = scoring.score(records, models, inputs, scoring.request_load(requests))
             return scored.select(*RECORD_COLUMNS, "version_no", *scoring.prediction_columns(config.tracked_keys))
 
         def store(requests: DataFrame, batch_no: int) -> None:

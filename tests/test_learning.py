@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from harvestcast import BoostingConfig, DataError, SplitConfig
 from harvestcast.definitions import sql_definition
-from harvestcast.learning import boosting, per_market, regressors
+from harvestcast.functions.trees import MODEL_COLUMNS
+from harvestcast.learning import binning, boosting, per_market, regressors
 from harvestcast.operators import imputation, scoring, splits
 from harvestcast.plans import registration, training
 from harvestcast.session import run_together
@@ -51,6 +52,11 @@ def holdout(spark, frame):
     return splits.holdout_split(splits.labelled_rows(features, BOTH))
 
 
+def trees_of(inputs, labels, config):
+    edges = binning.bin_edges(inputs, config.bins)
+    return binning.over_values(boosting.boost(binning.to_codes(inputs, edges), labels, config), edges)
+
+
 def mean_miss(rows):
     return fmean(abs(row["actual"] - row["prediction"]) for row in rows)
 
@@ -85,7 +91,7 @@ def test_a_tree_equals_greedy_splitting_by_brute_force():
         return sum(fitted(side, residual, depth - 1) for side in best)
 
     config = BoostingConfig(trees=1, depth=3, l2=2.0, row_share=1, input_share=1)
-    predicted = boosting.predict(inputs, boosting.boost(inputs, labels, config))
+    predicted = boosting.predict(inputs, trees_of(inputs, labels, config))
     for got, values in zip(predicted, labels, strict=True):
         assert got == pytest.approx(values.mean() + fitted(np.ones(200, bool), values - values.mean(), 3))
 
@@ -93,14 +99,14 @@ def test_a_tree_equals_greedy_splitting_by_brute_force():
 def test_more_inputs_leave_an_inputs_thresholds_unchanged():
     inputs = np.random.default_rng(1).normal(size=(300, 400))
     labels, config = np.floor(inputs[None, :, 0] * 3), BoostingConfig(trees=1, depth=3, input_share=1)
-    alone, crowded = (boosting.boost(inputs[:, :width].copy(), labels, config) for width in (1, 400))
+    alone, crowded = (trees_of(inputs[:, :width].copy(), labels, config) for width in (1, 400))
     assert np.array_equal(alone.threshold, crowded.threshold) and len(set(alone.threshold.ravel())) == 7
 
 
 @pytest.mark.parametrize("l2", [0.0, 1.0])
 def test_constant_inputs_or_labels_give_the_mean(l2):
     labels, config = np.array([[1.0, 2.0, 6.0], [5.0, 5.0, 5.0]]), replace(QUICK, l2=l2, row_share=1.0)
-    predicted = boosting.predict(np.array([[9.0, -9.0]]), boosting.boost(np.ones((3, 2)), labels, config))
+    predicted = boosting.predict(np.array([[9.0, -9.0]]), trees_of(np.ones((3, 2)), labels, config))
     assert predicted.ravel() == pytest.approx([3, 5])
 
 
@@ -136,6 +142,27 @@ def test_saved_models_predict_as_before_with_either_scorer(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("bins", [32, 300])
+def test_many_targets_share_one_binned_matrix_and_predict_as_if_each_were_alone(spark, bins):
+    frame, config = toy_features([1], 400), replace(QUICK, trees=5, bins=bins)
+    targets = [f"target_next_day_{n:02}" for n in range(17)]
+    frame[targets] = np.sin(np.outer(frame.signal, np.arange(1, 18)))
+    rows = holdout(spark, frame)
+    forecasts = per_market.forecast_validation(rows, INPUTS[:2], targets, config)
+    models = per_market.fit_models(rows.where("role = 'train'"), INPUTS[:2], targets, config)
+    scored = scoring.score(rows.where("role = 'validation'"), models.select("market_id", *MODEL_COLUMNS), INPUTS[:2])
+    by_fit = forecasts.toPandas().pivot(index="date", columns="target", values="prediction")
+    by_model = pd.DataFrame(dict(row["predictions"]) for row in rows_of(scored.orderBy("date").select("predictions")))
+    assert list(by_model) == targets
+
+    inputs = frame[INPUTS[:2]].to_numpy().copy()
+    for target in targets:
+        (alone,) = boosting.predict(inputs[320:], trees_of(inputs[:320], frame[target].to_numpy()[None, :320], config))
+        assert list(by_fit[target]) == list(by_model[target]) == list(alone)
+    after_binning, _ = forecasts._jdf.queryExecution().optimizedPlan().toString().split("FlatMapGroupsInArrow")
+    assert "codes#" in after_binning and "inputs#" not in after_binning and "edges#" not in after_binning
+
+
 def test_shared_trees_learn_from_every_task_but_not_from_validation_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(regressors, "ROWS_PER_TASK", 100)
     features, forecasts = toy_features(), []

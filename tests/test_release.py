@@ -71,6 +71,27 @@ def test_a_stopped_release_ends_with_approved_versions_scoring_through_files(spa
     assert {row.version_no for row in requested.collect()} == {6}
 
 
+@pytest.mark.parametrize("product_count", [9, 17])
+def test_a_release_of_many_products_scores_each_day_once_with_all_of_them(spark, tmp_path, output, product_count):
+    config = FeatureConfig(lags=(1,), windows=(), tracked_keys=tuple(f"crop{n}" for n in range(product_count)))
+    keys = config.tracked_keys
+    days = [(1, key, key, on(day), *[10 + n + day % 2] * 2, LONG_AGO) for n, key in enumerate(keys) for day in range(50)]
+    data = write_tables(
+        tmp_path / "data",
+        price_history=[(quote, *day) for quote, day in enumerate(days)],
+        approval_decisions=[(1, 1, "version", True, utc("2025-09-01T09:00:00"))],
+    )
+    (summary,) = release.release_new_version(spark, data, str(output), config=config, boosting=QUICK).collect()
+    assert (summary.uses_new, summary.scored_rows) == (True, 30) and summary.overall_mape < 1
+    (version,) = ModelRegistry(spark, str(output / "registry")).versions().collect()
+    assert 0 <= version.mae <= version.rmse < 0.1
+
+    newest = newest_days(flat_features(spark, data, config), 30)
+    direct = scoring.score(newest, approved_models(spark, data, str(output / "registry")), config.inputs)
+    direct = direct.select("date", *scoring.prediction_columns(keys))
+    assert_same_rows(spark.read.parquet(str(output / "batch_predictions")).select(direct.columns).dropna(), direct)
+
+
 def test_released_versions_beat_the_target_means_on_the_sample(spark):
     data = sample_dir("sf0.01")
     released = release.release_new_version(spark, data).where("uses_new AND overall_mape IS NOT NULL").collect()
