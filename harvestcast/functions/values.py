@@ -1,6 +1,7 @@
 """Numbers, days and times read from text. No result depends on the session's time zone."""
 
 from collections.abc import Callable, Iterable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +80,11 @@ def period_number(instant: Column | str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(instant) / seconds)
 
 
+def later_by(instant: Column | str, span: timedelta) -> Column:
+    """The instant that much elapsed time later, whatever clocks do meanwhile."""
+    return F.timestamp_micros(F.unix_micros(instant) + span // timedelta(microseconds=1))
+
+
 def utc_day(instant: Column | str) -> Column:
     """The day of an instant in UTC."""
     return F.date_from_unix_date(period_number(instant, SECONDS_PER_DAY).cast("int"))

@@ -124,5 +124,6 @@ JOBS = {
         release.batch_inference_run,
         release.release_new_version,
         retraining_loop.advance_retraining_loop,
+        retraining_loop.approved_retraining_loop,
     )
 }

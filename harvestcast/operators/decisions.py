@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestcast.functions.values import utc_day
+from harvestcast.functions.values import later_by, utc_day
 
 RETRAINING = "retraining"
 VERSION = "version"
@@ -14,7 +14,7 @@ VERSION = "version"
 def first_answers(questions: DataFrame, asked_at: str, decisions: DataFrame, subject: str) -> DataFrame:
     """Add the `decided_at`, `decision_id` and `approved` of the market's first answer from `asked_at` on.
 
-    A question meets the decisions of its own day, and only the first of each later day. So its
+    A question meets the decisions of its own day, and only the first of all later days. So its
     partners stay few however often a market's approvers click.
     """
     answers = decisions.where((F.col("subject") == subject) & F.col("approved").isNotNull()).select(
@@ -23,9 +23,12 @@ def first_answers(questions: DataFrame, asked_at: str, decisions: DataFrame, sub
         F.struct("decided_at", "decision_id", "approved").alias("answer"),
     )
     asked = questions.select("market_id", asked_at).distinct()
-    same_day = asked.withColumn("day", utc_day(asked_at)).join(answers, ["market_id", "day"])
-    other_days = asked.join(answers.groupBy("market_id", "day").agg(F.min("answer").alias("answer")), "market_id")
-    timely = same_day.unionByName(other_days).where(F.col("answer.decided_at") >= F.col(asked_at))
+    dated = asked.withColumn("day", utc_day(asked_at))
+    days = answers.unionByName(dated.drop(asked_at), allowMissingColumns=True).groupBy("market_id", "day")
+    later_days = Window.partitionBy("market_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    next_answers = days.agg(F.min("answer").alias("answer")).withColumn("answer", F.min("answer").over(later_days))
+    met = dated.join(answers.union(next_answers), ["market_id", "day"])
+    timely = met.where(F.col("answer.decided_at") >= F.col(asked_at))
     first = timely.groupBy(*asked.columns).agg(F.min("answer").alias("answer"))
     return questions.join(first, asked.columns, "left").select(
         *questions.drop("decided_at", "decision_id").columns, "answer.*"
@@ -34,7 +37,7 @@ def first_answers(questions: DataFrame, asked_at: str, decisions: DataFrame, sub
 
 def request_outcomes(requests: DataFrame, decisions: DataFrame, timeout: timedelta) -> DataFrame:
     """Give each request its `status`, approved, rejected or expired, its `decision_id` and `closed_at`."""
-    deadline = F.timestamp_micros(F.unix_micros("requested_at") + timeout // timedelta(microseconds=1))
+    deadline = later_by("requested_at", timeout)
     in_time = F.col("decided_at") < deadline
     status = F.when(in_time & F.col("approved"), "approved").when(in_time, "rejected").otherwise("expired")
     return first_answers(requests, "requested_at", decisions, RETRAINING).select(

@@ -101,13 +101,6 @@ def since(features: DataFrame, first_day: date) -> DataFrame:
     return features.where(months & (F.col("date") >= first_day))
 
 
-def known_before(features: DataFrame, day: date, config: FeatureConfig = FeatureConfig()) -> DataFrame:
-    """The rows before a day, with the targets that fall on or after it still unknown."""
-    settled = F.date_add("date", config.horizon) < day
-    earlier = features.where(F.col("date") < day)
-    return earlier.withColumns({target: F.when(settled, F.col(target)) for target in config.targets})
-
-
 def without_targets(features: DataFrame) -> DataFrame:
     """The rows without any column that looks into the future."""
     return features.drop(*(name for name in features.columns if name.startswith(TARGET_PREFIX)))

@@ -1,7 +1,7 @@
 """Registering new versions, and the loop in which people approve them."""
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -10,10 +10,13 @@ from harvestcast import BoostingConfig
 from harvestcast.operators import approvals, scoring
 from harvestcast.plans import registration
 from harvestcast.plans.cycle import start_of
-from harvestcast.plans.retraining_loop import RetrainingLoop, advance_retraining_loop
+from harvestcast.plans.retraining_loop import RetrainingLoop, advance_retraining_loop, approved_retraining_loop
+from harvestcast.sources.metrics import read_points
 from harvestcast.sources.registry import ModelRegistry
+from tests import day_by_day
 from tests.awkward import INPUTS, TARGETS, TRACKED_KEYS, on, tree
-from tests.support import assert_same_rows, json_lines, load, rows_of, utc, write_tables
+from tests.brute_force import grouped
+from tests.support import assert_same_rows, json_lines, load, rows_of, sample_dir, utc, write_tables
 
 QUICK = BoostingConfig(trees=10, depth=3, learning_rate=0.5)
 
@@ -118,3 +121,67 @@ def test_the_loop_switches_models_only_after_both_approvals(spark, tmp_path, out
     assert story(2) == retrained + [(1, "ALARM", "approved", None)] * 2
     assert story(3) == retrained[:1] + [(1, "ALARM", "expired", None)] * 3
     assert loop.registry.versions().count() == 5
+
+
+def journal_day_by_day(loop, run_dates):
+    """What plain Python makes of the loop's inputs. Only the trees of new versions are taken from its registry."""
+    trained = loop.registry.with_models(loop.registry.versions().dropna(subset="trigger"))
+    models = {(row["market_id"], row["version_no"], row["fitted_rows"]): row for row in rows_of(trained)}
+    features = rows_of(loop.spark.read.parquet(f"{loop.folder}/feature_table"))
+    names = "model_versions", "forecasts", "metric_points", "approval_decisions"
+    tables = [grouped(rows, "market_id") for rows in (features, *(load(loop.data_dir, name) for name in names))]
+    for market in set().union(*tables):
+        own = (table.get(market, []) for table in tables)
+        for entry in day_by_day.journal(run_dates, *own, lambda *version, market=market: models[market, *version]):
+            yield entry | {"market_id": market}
+
+
+def test_catching_up_on_the_sample_equals_running_day_by_day(spark, output):
+    data = sample_dir("sf0.01")
+    journal = rows_of(approved_retraining_loop(spark, data, str(output), boosting=QUICK))
+    run_dates = sorted({entry["run_date"] for entry in journal})
+    assert (len(run_dates), run_dates[-1]) == (118, date(2025, 12, 29))
+    assert {entry["request_status"] for entry in journal} >= {"waiting", "approved", "rejected", "expired"}
+    assert_same_rows(journal, list(journal_day_by_day(RetrainingLoop(spark, data, str(output)), run_dates)))
+
+
+def test_stretches_single_days_and_a_restart_leave_the_same_journal(spark, tmp_path, output, monkeypatch):
+    # Made-up markets whose model says 20 while prices are 10, and 30 from day 66. Market 1 is retrained and
+    # switched twice, market 2 refuses, market 3 answers at the deadline, market 4 rejects its new version,
+    # and market 5 has too few days at first. Its clicks, and a point of market 2, fall on or just after midnight.
+    first_days, long_ago = {1: 0, 2: 0, 3: 0, 4: 0, 5: 20}, utc("2024-01-01T00:00:00")
+    days = [
+        (market, key, key, on(day), *[10 if day < 66 else 30] * 2, long_ago)
+        for market, first in first_days.items()
+        for key in TRACKED_KEYS
+        for day in range(first, 72)
+    ]
+    clicks = [(1, "retraining", True, 60.5), (1, "version", True, 61.5), (1, "retraining", True, 67.5)]
+    clicks += [(1, "version", True, 69.5), (2, "retraining", False, 60.2), (2, "retraining", True, 60.3)]
+    clicks += [(3, "retraining", True, 61), (4, "retraining", True, 60.5), (4, "version", False, 62.5)]
+    clicks += [(5, "retraining", True, 60), (5, "version", True, 65)]
+    stale = [tree(target, [], [], [20]) for target in TARGETS]
+    data = write_tables(
+        tmp_path / "data",
+        price_history=[(quote, *day) for quote, day in enumerate(days)],
+        model_versions=[(market, market, 1, long_ago, "Approved", INPUTS, [0] * 8, stale) for market in first_days],
+        forecasts=[(market, on(59), on(58), *[20] * 5, "g") for market in first_days],
+        metric_points=[(1, 2, "OverallMAPE", start_of(on(63)) + timedelta(seconds=9), -99)],
+        approval_decisions=[(n, *click, start_of(on(0)) + timedelta(day)) for n, (*click, day) in enumerate(clicks)],
+    )
+    loop = RetrainingLoop(spark, data, str(output), boosting=QUICK, reads_clicks=True)
+    loop.take_in_data()
+    loop.run_day(on(60))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(RetrainingLoop, "_write_journal", stop)
+        loop.run_days(on(61), on(70))
+    loop.run_days(loop.next_run_date(), on(62))
+    loop.run_days(loop.next_run_date(), loop.last_run_date())
+
+    journal = rows_of(loop.journal())
+    assert_same_rows(journal, list(journal_day_by_day(loop, [on(day) for day in range(60, 73)])))
+    registered = {(entry["market_id"], entry["run_date"]) for entry in journal if entry["registered_version"]}
+    assert registered == {(1, on(61)), (1, on(68)), (4, on(61)), (5, on(65))}
+    in_use = {entry["market_id"]: entry["version_no"] for entry in journal if entry["run_date"] == on(72)}
+    assert in_use == {1: 3, 2: 1, 3: 1, 4: 1, 5: 2}
+    assert read_points(spark, str(output)).count() == len(journal)
