@@ -19,6 +19,11 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # The JVM only interprets methods of over 8,000 bytes, so a stage that long is faster in parts.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams that accept rows of any age never drop state, so it belongs on disk rather than in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 LOCAL_DEFAULTS = {
     # On one machine, listing folders directly is faster than starting a task for each.

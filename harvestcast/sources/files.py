@@ -102,17 +102,18 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
         self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return them as read back."""
         path = f"{self._folder.path}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def tables(self, *frames: DataFrame) -> list[DataFrame]:
         """Like `table`, for independent frames that are computed side by side."""
-        return run_together(frames[0].sparkSession, *(partial(self.table, rows) for rows in frames))
+        return run_together(self._spark, *(partial(self.table, rows) for rows in frames))
 
     def __enter__(self) -> "Scratch":
         return self

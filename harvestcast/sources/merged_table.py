@@ -84,10 +84,10 @@ class MergedTable:
         staging.remove()
 
     def _create(self, rows: DataFrame, files: DataFrame | None) -> None:
-        datasets.replace_dataset(rows, self.path, self.partition_by)
+        written = datasets.replace_dataset(rows, self.path, self.partition_by)
         self._log("schema.json").write_text(rows.schema.json())
         self._record(files)
-        self._mark_applied()
+        self._mark_applied(written)
 
     def _record(self, files: DataFrame | None) -> None:
         if files is not None:
@@ -100,9 +100,9 @@ class MergedTable:
         datasets.replace_partitions(staged, self.path, self.partition_by)
         for partition in note["emptied"]:
             datasets.replace_dataset(staged.drop(*self.partition_by).limit(0), f"{self.path}/{partition}")
-        self._mark_applied()
+        self._mark_applied(staged)
 
-    def _mark_applied(self) -> None:
+    def _mark_applied(self, _written: DataFrame) -> None:
         self._log(f"applied/{self.batch_count}").write_text()
         self.batch_count += 1
 

@@ -1,5 +1,7 @@
 """Live run errors and the live drift alarm. Late rows of any age count, so there is no watermark."""
 
+import json
+from dataclasses import asdict
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,16 +9,15 @@ from pyspark.sql import functions as F
 
 from harvestcast.columns import BY_MONTH
 from harvestcast.config import AlarmRule, FeatureConfig
-from harvestcast.functions.values import month_columns, period_number, utc_day
+from harvestcast.errors import DataError
+from harvestcast.functions.values import month_columns, utc_day
 from harvestcast.operators import alarms, monitoring
 from harvestcast.operators.curation import as_curated
-from harvestcast.operators.joins import look_up
 from harvestcast.plans.features import history_bounds, outcomes
-from harvestcast.session import cached
-from harvestcast.sources.datasets import empty_dataset
-from harvestcast.sources.files import Scratch, output_folder
-from harvestcast.sources.merged_table import MergedTable
-from harvestcast.sources.metrics import publish_points, read_points
+from harvestcast.sources.datasets import empty_dataset, in_partitions, partitions_of
+from harvestcast.sources.files import Location, Scratch, output_folder
+from harvestcast.sources.merged_table import MergedTable, replacing
+from harvestcast.sources.summarised_table import SummarisedTable
 from harvestcast.sources.tables import read_table
 from harvestcast.streaming.arrivals import BACKLOG_BATCHES, for_each_batch, read_arrivals
 
@@ -62,24 +63,12 @@ def stream_run_mape(
     return monitoring.without_totals(runs)
 
 
-def _restated_periods(batch: DataFrame, points: DataFrame, transitions: DataFrame, rule: AlarmRule) -> DataFrame:
-    """The alarm's states over the periods that a batch of points can have changed.
-
-    Where a period decides the state alone, a market is evaluated from its earliest new point on,
-    starting in the state stored for that time. Other rules look back, and take its whole history.
-    """
-    period = period_number("measured_at", rule.period_seconds)
-    since = batch.groupBy("market_id").agg(F.timestamp_seconds(F.min(period) * rule.period_seconds).alias("since"))
-    if rule.periods > 1 or rule.missing != "ignore":
-        return alarms.alarm_states(alarms.period_means(look_up(points, since, "market_id"), rule), rule)
-
-    first_month = since.agg(F.trunc(utc_day(F.min("since")), "month")).first()[0]
-    recent = points.where(F.make_date("year", "month", F.lit(1)) >= first_month)
-    periods = alarms.period_means(look_up(recent, since, "market_id").where("measured_at >= since"), rule)
-    earlier = transitions.join(since, "market_id").where("period_start < since")
-    carried = earlier.groupBy("market_id").agg(F.max_by("state", "period_start").alias("carried_state"))
-    initial_state = F.coalesce("carried_state", F.lit(alarms.INSUFFICIENT_DATA))
-    return alarms.alarm_states(periods.join(carried, "market_id", "left"), rule, initial_state)
+def _hold_to_rule(spark: SparkSession, folder: str, rule: AlarmRule) -> None:
+    noted, wanted = Location(spark, f"{folder}/rule.json"), asdict(rule)
+    if not Location(spark, f"{folder}/checkpoint").exists():
+        noted.write_text(json.dumps(wanted))
+    elif not noted.exists() or json.loads(noted.read_text()) != wanted:
+        raise DataError(f"The alarm state in {folder} was built under another rule; use a new output folder.")
 
 
 def _replace_transitions(stored: DataFrame, restated: DataFrame) -> DataFrame:
@@ -96,18 +85,25 @@ def stream_drift_alarm(
 ) -> DataFrame:
     """Watch the live error metric and keep a table of every change of each market's alarm state.
 
-    A late point can add, move or withdraw a transition. Transitions are restated from the stored
-    points, so a replayed batch changes nothing.
+    The stream's state, keyed by point and by market and period, drops repeats and keeps each period's
+    mean. A batch hands on only the periods that changed. Just their neighbours are read and judged again,
+    so a late point can add, move or withdraw a transition at no more cost than a new one.
     """
     folder = f"{output_folder(spark, output_dir)}/live_alarm"
+    _hold_to_rule(spark, folder, rule)
+    periods = SummarisedTable(spark, f"{folder}/periods", alarms.period_counts)
     table = MergedTable(spark, f"{folder}/table", BY_MONTH).start_with(lambda: empty_dataset(spark, TRANSITION_SCHEMA))
-
-    def merge(points: DataFrame, _batch_no: int) -> None:
-        with cached(alarms.watched_points(points, rule)) as watched:
-            publish_points(watched, folder)
-            restated = _restated_periods(watched, read_points(spark, folder), table.read(), rule)
-            dated = restated.withColumns(month_columns(utc_day("period_start")))
-            table.merge(dated, _replace_transitions, deletes=True)
-
-    for_each_batch(read_arrivals(spark, data_dir, "metric_points", "point_id", folder, batches), merge, folder)
+    months_of_periods = month_columns(utc_day(alarms.period_start(rule)))
+
+    def merge(means: DataFrame, _batch_no: int) -> None:
+        with Scratch(spark) as scratch:
+            changed = scratch.table(means.withColumns(months_of_periods))
+            periods.merge(changed, replacing(["market_id", "period"]))
+            months = scratch.table(alarms.months_around(changed, periods.summary(), rule))
+            nearby = in_partitions(periods.read(), BY_MONTH, partitions_of(months, BY_MONTH))
+            restated = alarms.restated_states(nearby.join(months, months.columns, "left_semi"), changed, rule)
+            table.merge(restated.withColumns(months_of_periods), _replace_transitions, deletes=True)
+
+    points = read_arrivals(spark, data_dir, "metric_points", "point_id", folder, batches)
+    for_each_batch(alarms.period_means(alarms.watched_points(points, rule), rule), merge, folder)
     return table.read().drop(*BY_MONTH)

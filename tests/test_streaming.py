@@ -4,17 +4,20 @@ import random
 
 import pytest
 
-from harvestcast import AlarmRule
-from harvestcast.config import TWO_DAY_RULE
+from harvestcast import AlarmRule, DataError
+from harvestcast.config import MISSING_TREATMENTS, TWO_DAY_RULE
+from harvestcast.functions.values import month_columns, utc_day
 from harvestcast.jobs import JOBS
-from harvestcast.operators import pruning
+from harvestcast.operators import alarms, pruning
 from harvestcast.plans.alarms import drift_alarm
+from harvestcast.plans.cycle import start_of
 from harvestcast.streaming import arrivals
 from harvestcast.streaming.monitoring import stream_drift_alarm, stream_run_mape
 from tests.awkward import awkward_tables, on
 from tests.comparison import check_result, expected_from
 from tests.support import assert_same_rows, data_files, deliver, json_lines, utc, write_tables
 
+PERIOD_SCHEMA = "market_id long, period long, point_count long, mean_value double"
 STREAMS = {
     "stream_clean_prices": ("raw_documents", "live_prices", 16),
     "stream_clean_weather": ("raw_documents", "live_weather", 16),
@@ -96,3 +99,44 @@ def test_the_live_alarm_follows_other_rules_too(spark, awkward, rule):
     assert_same_rows(
         live, drift_alarm(spark, awkward, rule=rule).where("state <> previous_state").select(*live.columns)
     )
+
+
+@pytest.mark.parametrize("missing", MISSING_TREATMENTS)
+def test_restating_around_changed_periods_equals_judging_all_again(spark, missing):
+    # Made-up weekly means with long silences, of which some are new or changed.
+    rule, dice = AlarmRule(7 * 86_400, breaches=2, periods=3, missing=missing), random.Random(2)
+    before = {(m, dice.randrange(80)): dice.choice([5.0, 20.0]) for m in range(60) for _ in range(m % 30)}
+    changes = {(m, dice.randrange(-5, 85)): dice.choice([5.0, 20.0]) for m in range(60) for _ in range(1 + m % 3)}
+    old, new, changed = (
+        spark.createDataFrame([(*key, 1, value) for key, value in means.items()], PERIOD_SCHEMA)
+        .coalesce(1)
+        .withColumns(month_columns(utc_day(alarms.period_start(rule))))
+        for means in (before, before | changes, changes)
+    )
+
+    def by_period(states):
+        return {(r.market_id, r.period): (r.previous_state, r.state, r.mean_value) for r in states.collect()}
+
+    months = alarms.months_around(changed, alarms.period_counts(new), rule)
+    restated = by_period(alarms.restated_states(new.join(months, months.columns), changed, rule))
+    expected = by_period(alarms.alarm_states(new, rule))
+    assert by_period(alarms.alarm_states(old, rule)) | restated == expected and len(restated) < len(expected) * 0.6
+
+
+def test_the_two_day_rule_opens_only_the_months_around_a_late_point(spark, tmp_path, output):
+    def point(number, day, value):
+        return number, 1, "OverallMAPE", start_of(on(day)), value
+
+    deliver(tmp_path, "metric_points", [point(day, day, 20 if day == 104 else 5) for day in range(210)])
+    stream_drift_alarm(spark, str(tmp_path), str(output), rule=TWO_DAY_RULE)
+    for file in data_files(output / "live_alarm/periods"):
+        if file.parent.name not in ("month=2", "month=3", "month=4"):
+            file.write_text("made-up damage, which fails any scan that opens this file")
+
+    deliver(tmp_path, "metric_points", [point(999, 105, 20), point(105, 105, 5), point(3, 3, 5)])
+    live = stream_drift_alarm(spark, str(tmp_path), str(output), rule=TWO_DAY_RULE)
+    batch = drift_alarm(spark, str(tmp_path), rule=TWO_DAY_RULE).where("state <> previous_state")
+    assert_same_rows(live, batch.select(*live.columns))
+    assert live.count() == 3
+    with pytest.raises(DataError, match="another rule"):
+        stream_drift_alarm(spark, str(tmp_path), str(output))
