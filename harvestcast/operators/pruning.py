@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestcast.functions.values import finite
+from harvestcast.operators.joins import look_up
 
 
 def calendar_bounds(price_history: DataFrame, weather_history: DataFrame) -> DataFrame:
@@ -34,6 +35,24 @@ def calendar_bounds(price_history: DataFrame, weather_history: DataFrame) -> Dat
     )
 
 
+def latest_runs(curated: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The rows of those runs that may be their market's latest with a day in its calendar.
+
+    That is the latest run that surely has one, and any later run that may.
+    """
+    inside = look_up(curated, bounds, "market_id").where("date BETWEEN first_may AND last_may")
+    sure_run = F.expr("max(if(date BETWEEN first_sure AND last_sure, run_date, NULL)) AS sure_run")
+    judged = look_up(inside, inside.groupBy("market_id").agg(sure_run), "market_id")
+    return judged.where("sure_run IS NULL OR run_date >= sure_run").select(curated.columns)
+
+
+def exact_bounds(calendars: DataFrame) -> DataFrame:
+    """Known calendars in the form of `calendar_bounds`."""
+    return calendars.selectExpr(
+        "market_id", *(f"{end}_date AS {end}_{kind}" for kind in ("sure", "may") for end in ("first", "last"))
+    )
+
+
 def spans_around(bounds: DataFrame, days: DataFrame, before: int, after: int) -> DataFrame:
     """The spans that cover each market's `days`, with some days before and after."""
     wanted = days.groupBy("market_id").agg(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestcast.columns import (
+    BY_MONTH,
     DAY_KEY,
     MEASURES,
     PRICE_PREFIX,
@@ -48,6 +49,30 @@ def series_values(prices: DataFrame, weather: DataFrame) -> DataFrame:
     return by_key.agg(F.max_by("raw_value", priced_product).alias("raw_value")).unionByName(_weather_rows(weather))
 
 
+def sourced_values(prices: DataFrame, weather: DataFrame) -> DataFrame:
+    """The known `series_values` of clean tables, each with the file and count of the row that supplies it."""
+    source = ["latest_source_key", "source_record_count"]
+    supplier = F.max_by(F.struct("raw_value", *source), "product_id").alias("supplier")
+    by_key = _price_rows(prices).dropna(subset="raw_value").groupBy(*DAY_KEY, "series").agg(supplier)
+    readings = weather.select(*DAY_KEY, one_row_each(MEASURES).alias("series", "raw_value"), *source)
+    return by_key.select(*DAY_KEY, "series", "supplier.*").union(readings.dropna(subset="raw_value"))
+
+
+def _month_extents(rows: DataFrame, counted_day: Column, keys: Sequence[str]) -> DataFrame:
+    ends = F.min(counted_day).alias("first_date"), F.max(counted_day).alias("last_date")
+    return rows.groupBy("market_id", *keys, *BY_MONTH).agg(*ends)
+
+
+def price_months(prices: DataFrame, *keys: str) -> DataFrame:
+    """Per market, `keys` and month, the first and last day with a price; null if none counts for the calendar."""
+    return _month_extents(prices, F.when(F.isnotnull("product_key") & F.isnotnull("price_mid"), F.col("date")), keys)
+
+
+def weather_months(weather: DataFrame) -> DataFrame:
+    """Per market and month, the first and last day with a reading."""
+    return _month_extents(weather, F.col("date"), ())
+
+
 def series_extents(prices: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per series, with the days that count for its market's calendar and its `observed` values.
 

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestcast.columns import BY_MONTH, DAY_KEY, SERIES_DAY_KEY
+from harvestcast.columns import BY_MONTH, DAY_KEY, SERIES_DAY_KEY, price_column, target_column
 from harvestcast.config import FeatureConfig
 from harvestcast.functions.series import calendar_parts
+from harvestcast.functions.values import month_columns
 from harvestcast.operators import features, observations, pruning, series
 from harvestcast.plans.history import current_prices, current_weather
-from harvestcast.sources.datasets import replace_dataset
+from harvestcast.sources.datasets import in_partitions, partitions_of, replace_dataset
 from harvestcast.sources.features import read_features
 from harvestcast.sources.files import output_folder
 from harvestcast.sources.tables import read_table
@@ -70,6 +71,16 @@ def outcomes(
     return features.filled_days(*_history_within(spark, data_dir, spans), config)
 
 
+def stored_outcomes(prices: DataFrame, days: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """The targets of the given (market_id, date) rows, from just those months of the stored prices that hold them."""
+    due = days.select("market_id", F.date_add("date", config.horizon).alias("date")).distinct()
+    in_months = in_partitions(prices, BY_MONTH, partitions_of(due.withColumns(month_columns()), BY_MONTH))
+    observed = features.pivot_prices(in_months.join(due, DAY_KEY, "left_semi"), config.tracked_keys)
+    targets = (F.col(price_column(key)).alias(target_column(key)) for key in config.tracked_keys)
+    day = F.date_sub("date", config.horizon).alias("date")
+    return due.join(observed, DAY_KEY, "left").select("market_id", day, *targets)
+
+
 def latest_features(
     spark: SparkSession,
     data_dir: str | None,

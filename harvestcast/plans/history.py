@@ -1,7 +1,7 @@
 """The price and weather history: reduced to valid observations, and kept current from the raw zone.
 
 The stored tables remember which raw files they have taken. A later run parses only files that are
-new, and rewrites only the months that those touch.
+new, and rewrites only the months that those touch, along with their summaries of each market's calendar.
 """
 
 from collections.abc import Collection
@@ -19,6 +19,7 @@ from harvestcast.sources import datasets
 from harvestcast.sources.files import Scratch, output_folder
 from harvestcast.sources.merged_table import MergedTable
 from harvestcast.sources.raw_zone import read_documents
+from harvestcast.sources.summarised_table import SummarisedTable
 from harvestcast.sources.tables import read_table, spread
 
 
@@ -32,16 +33,22 @@ def current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.current_weather(read_table(spark, data_dir, "weather_history"))
 
 
-def _price_table(spark: SparkSession, data_dir: str, output: str) -> MergedTable:
-    table = MergedTable(spark, f"{output}/prices", BY_MONTH)
+def _price_table(spark: SparkSession, data_dir: str | None, output: str) -> SummarisedTable:
+    table = SummarisedTable(spark, f"{output}/prices", series.price_months)
     return table.start_with(lambda: observations.as_stored_history(current_prices(spark, data_dir)))
 
 
-def _weather_table(spark: SparkSession, data_dir: str, output: str) -> MergedTable:
-    table = MergedTable(spark, f"{output}/weather", BY_MONTH)
+def _weather_table(spark: SparkSession, data_dir: str | None, output: str) -> SummarisedTable:
+    table = SummarisedTable(spark, f"{output}/weather", series.weather_months)
     return table.start_with(lambda: observations.as_stored_history(current_weather(spark, data_dir)))
 
 
+def stored_history(spark: SparkSession, history_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The prices that the upserts keep in a folder, and each market's calendar from the summaries that they keep."""
+    prices, weather = _price_table(spark, None, history_dir), _weather_table(spark, None, history_dir)
+    return prices.read(), series.market_calendars(prices.summary().union(weather.summary()))
+
+
 def _merge_new(table: MergedTable, files: DataFrame, clean: Step, keys: list[str]) -> None:
     """Upsert what `clean` makes of those files that the table hasn't taken yet."""
     if (new := table.unmerged(files)) is not None:
@@ -72,7 +79,8 @@ def upsert_weather(
     return table.read().drop(*BY_MONTH)
 
 
-def _touched_months(scanned: DataFrame) -> list[str]:
+def touched_months(scanned: DataFrame) -> list[str]:
+    """The partitions of the days that scanned raw files report on."""
     prices = documents.price_observations(documents.price_documents(scanned)).select("date")
     days = prices.union(documents.weather_observations(scanned).select("date"))
     return datasets.partitions_of(days.withColumns(month_columns()), BY_MONTH)
@@ -92,7 +100,8 @@ def _feature_changes(
     changes = refresh.changed_days(datasets.in_partitions(stored, BY_MONTH, months), values_in(months))
     spans = series.history_spans(*history, config.tracked_keys)
     stale = scratch.table(refresh.stale_rows(changes, refresh.stored_spans(stored), spans, config))
-    context = datasets.partitions_of(refresh.context_months(stale, config), BY_MONTH)
+    # A new series has no observation outside the touched months.
+    context = datasets.partitions_of(refresh.context_months(stale.dropna(subset="old_first"), config), BY_MONTH)
     return refresh.recompute(stale, values_in({*months, *context}), config)
 
 
@@ -126,7 +135,7 @@ def refresh_features(
             updates = partial(observations.price_updates, dictionary=name_dictionary(spark, data_dir, mapping_dir))
             months, *_ = run_together(
                 spark,
-                lambda: _touched_months(scanned),
+                lambda: touched_months(scanned),
                 lambda: _merge_new(prices, scanned, updates, PRICE_KEY),
                 lambda: _merge_new(weather, scanned, observations.clean_weather, DAY_KEY),
             )

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from harvestcast.columns import BY_MONTH, DAY_KEY, RUN_KEY, price_column
 from harvestcast.config import MAPE_THRESHOLD, FeatureConfig
 from harvestcast.functions.values import month_columns
-from harvestcast.operators import monitoring
+from harvestcast.operators import monitoring, pruning
 from harvestcast.operators.curation import as_curated
-from harvestcast.plans.features import filled_days, outcomes
+from harvestcast.plans.features import filled_days, history_bounds, outcomes, stored_outcomes
+from harvestcast.plans.history import stored_history
 from harvestcast.session import cached, run_together
 from harvestcast.sources.catalog import ACTUALS, PREDICTIONS, MonitoringCatalog
 from harvestcast.sources.datasets import partition_name, replace_partitions, write_report
-from harvestcast.sources.files import Location, output_folder
+from harvestcast.sources.files import Location, Scratch, output_folder
 from harvestcast.sources.metrics import publish_errors
 from harvestcast.sources.tables import read_table
 
@@ -37,6 +38,22 @@ def mape_by_run(spark: SparkSession, data_dir: str, config: FeatureConfig = Feat
     return monitoring.mape_by_run(actual_vs_pred(spark, data_dir, config))
 
 
+def _latest_comparison(
+    scratch: Scratch, curated: DataFrame, data_dir: str | None, history_dir: str | None, config: FeatureConfig
+) -> DataFrame:
+    """The latest runs beside their outcomes. The calendars say which runs these are, so no other is measured."""
+    spark = curated.sparkSession
+    if history_dir is None:
+        bounds = scratch.table(history_bounds(spark, data_dir))
+        latest = scratch.table(pruning.latest_runs(curated, bounds))
+        actuals = outcomes(spark, data_dir, latest, config, bounds)
+    else:
+        prices, calendars = stored_history(spark, history_dir)
+        latest = scratch.table(pruning.latest_runs(curated, pruning.exact_bounds(calendars)))
+        actuals = stored_outcomes(prices, latest, config)
+    return monitoring.actual_vs_pred(actuals, latest, config.tracked_keys)
+
+
 def monitor_overall_mape(
     spark: SparkSession,
     data_dir: str | None,
@@ -44,22 +61,28 @@ def monitor_overall_mape(
     namespace: str | None = None,
     measured_at: datetime | None = None,
     config: FeatureConfig = FeatureConfig(),
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Publish each market's overall percentage error for its latest run as a metric point.
 
-    Folders are listed anew on every call; with `namespace`, the registered tables are read after
-    their partitions are refreshed. A run without outcomes is skipped and publishes nothing. A second
+    With `history_dir`, the output of the two upserts, outcomes come from their tables, and only the months of
+    the latest runs are read. The input tables have no summary of their calendars, and take one narrow pass more.
+    With `namespace`, the registered tables are read after their partitions are refreshed.
+
+    Folders are listed anew on every call. A run without outcomes is skipped and publishes nothing. A second
     measurement on the same day is published if its value has changed.
     """
     output = output_folder(spark, output_dir)
-    if namespace is None:
-        curated = stored_forecasts(spark, data_dir, config)
-        actuals = outcomes(spark, data_dir, curated, config)
-    else:
-        catalog = MonitoringCatalog(spark, namespace)
-        actuals, curated = catalog.refreshed(ACTUALS), as_curated(catalog.refreshed(PREDICTIONS), config.tracked_keys)
-    runs = monitoring.mape_by_run(monitoring.actual_vs_pred(actuals, curated, config.tracked_keys))
-    latest = write_report(monitoring.latest_run_mape(runs, curated), output, "latest_run_mape")
+    with Scratch(spark) as scratch:
+        if namespace is None:
+            curated = stored_forecasts(spark, data_dir, config)
+            comparison = _latest_comparison(scratch, curated, data_dir, history_dir, config)
+        else:
+            catalog = MonitoringCatalog(spark, namespace)
+            curated = as_curated(catalog.refreshed(PREDICTIONS), config.tracked_keys)
+            comparison = monitoring.actual_vs_pred(catalog.refreshed(ACTUALS), curated, config.tracked_keys)
+        measured = monitoring.latest_run_mape(monitoring.mape_by_run(comparison), curated)
+        latest = write_report(measured, output, "latest_run_mape")
     publish_errors(latest, measured_at or datetime.now(UTC), output)
     return latest
 

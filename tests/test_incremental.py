@@ -5,13 +5,14 @@ from datetime import date
 import pytest
 
 from harvestcast.columns import BY_MONTH
-from harvestcast.plans import curation, history
+from harvestcast.definitions import sql_definition
+from harvestcast.plans import curation, history, monitoring
 from harvestcast.sources import datasets
 from harvestcast.sources.files import Location
 from harvestcast.sources.merged_table import MergedTable
 from tests.awkward import awkward_tables, on, price_file, raw_rows
 from tests.brute_force import Expected
-from tests.support import assert_same_rows, data_files, json_lines, rows_of, write_tables
+from tests.support import assert_same_rows, data_files, json_lines, rows_of, run_sql, write_tables
 
 
 def counters(spark, *rows):
@@ -56,6 +57,24 @@ def test_only_touched_months_are_rewritten_and_a_rerun_rewrites_none(spark, tmp_
     assert data_files(output / "prices") == after
 
 
+def test_the_monitor_opens_only_the_latest_runs_months_of_the_upserted_history(spark, awkward, tmp_path, output):
+    def monitored(**more_tables):
+        data = write_tables(tmp_path / "data", **awkward_tables() | more_tables)
+        for upsert in (history.upsert_prices, history.upsert_weather):
+            upsert(spark, data, str(output))
+        return rows_of(monitoring.monitor_overall_mape(spark, data, history_dir=str(output)))
+
+    assert_same_rows(monitored(raw_documents=[]), run_sql(sql_definition("monitor_overall_mape"), awkward))
+
+    for file in data_files(output):
+        file.write_text("made-up damage, which fails any scan that opens this file")
+    # Made-up prices that lengthen the calendar as far as the newer of two runs.
+    late = raw_rows([(1, price_file("P0", [(date(2026, 3, 1), 10, 10)], product_desc_en="Basil"))])
+    runs = [(1, on(61), on(60), *[1] * 5, "g"), (1, date(2026, 3, 1), date(2026, 2, 28), *[12] * 5, "g")]
+    (latest,) = monitored(raw_documents=late, forecasts=[*runs, (1, on(999), on(998), *[1] * 5, "g")])
+    assert (latest["run_date"], latest["overall_mape"]) == (date(2026, 3, 1), pytest.approx(20))
+
+
 def test_refreshing_in_steps_equals_a_full_rebuild(spark, awkward, tmp_path, output):
     tables = awkward_tables()
     first_files = sorted(tables["raw_documents"])[:12]
