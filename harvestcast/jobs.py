@@ -20,6 +20,7 @@ from harvestcast.plans import (
     transform,
 )
 from harvestcast.streaming import cleaning as live_cleaning
+from harvestcast.streaming import features as live_features
 from harvestcast.streaming import monitoring as live_monitoring
 from harvestcast.streaming import scoring as live_scoring
 
@@ -100,6 +101,8 @@ JOBS = {
         cycle.daily_cycle,
         live_cleaning.stream_clean_prices,
         live_cleaning.stream_clean_weather,
+        live_features.stream_features,
+        live_features.stream_raw_to_features,
         live_scoring.stream_scoring,
         live_monitoring.stream_run_mape,
         live_monitoring.stream_drift_alarm,

@@ -18,6 +18,11 @@ def is_output_file() -> Column:
     return F.col("file_key").endswith(".out")
 
 
+def is_misplaced() -> Column:
+    """Whether a file belongs to no run."""
+    return F.isnull("market_id") | F.isnull("run_date")
+
+
 def model_group() -> Column:
     """The name under which a market's models are grouped."""
     return F.concat(F.lit("prices-"), "market_id").alias("model_group")

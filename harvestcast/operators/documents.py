@@ -29,7 +29,7 @@ ENVELOPE_SCHEMA = f"""struct<
 def scan_documents(files: DataFrame) -> DataFrame:
     """Parse each raw file once. Its `status` is ignored, malformed, price, weather or other."""
     is_json = F.col("source_key").endswith(".json")
-    envelope = parse_document(F.when(is_json, F.col("file_text"))).try_cast(ENVELOPE_SCHEMA)
+    envelope = parse_document(F.when(is_json & F.isnotnull("market_id"), F.col("file_text"))).try_cast(ENVELOPE_SCHEMA)
     source, response = F.col("envelope.source"), F.col("envelope.raw_response")
     is_known = source.isin("price", "weather")
     status = F.when(~is_json, "ignored").when(F.col("envelope").isNull(), "malformed").when(is_known, source)
@@ -57,7 +57,7 @@ def describe_documents(scanned: DataFrame) -> DataFrame:
 
 
 def malformed_files(scanned: DataFrame) -> DataFrame:
-    """The JSON files that don't hold one complete object."""
+    """The JSON files that don't hold one complete object, or whose folder names no valid market."""
     return scanned.where("status = 'malformed'").select("source_key", "market_id")
 
 

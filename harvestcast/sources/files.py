@@ -44,6 +44,9 @@ class Location:
         """The absolute path, with its scheme and host."""
         return self._system.makeQualified(self._path).toString()
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def move_to(self, target: "Location") -> None:
         """Give the file or folder another path on the same file system, which must be free."""
         self._system.mkdirs(target._path.getParent())

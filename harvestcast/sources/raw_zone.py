@@ -1,4 +1,8 @@
-"""The raw zone and the name dictionaries, as tables or as folder trees of files."""
+"""The raw zone and the name dictionaries, as tables or as folder trees of files.
+
+A zone holds envelopes as files of their own, in bundles, or both. A bundle is a file that Spark wrote, with a
+row of the raw document table on each line; it spares the file system a file per envelope.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,36 +11,18 @@ from harvestcast.errors import DataError
 from harvestcast.functions.values import utc_day
 from harvestcast.session import apply_defaults
 from harvestcast.sources.datasets import JSON_OPTIONS, append_new, empty_dataset
+from harvestcast.sources.file_trees import add_files, read_file_tree, relative_path, tasks_can_open, unescaped
 from harvestcast.sources.files import Location
 from harvestcast.sources.tables import SCHEMAS, read_table, spread
 
 SINGLE_MARKET_ID = 1
 BUNDLED_MARKER = "_BUNDLED"
-
-
-def read_file_tree(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """One row per file under a folder: its relative `path`, `landed_at` and `file_text`.
-
-    Spark lists empty files but makes no row of them. So its listing goes to the tasks, without
-    passing through Python, and they find what the scan lacks. Such a file has no `landed_at`.
-    """
-    root = Location(spark, folder)
-    if not root.is_folder():
-        raise DataError(f"There is no folder {folder}.")
-    reader = apply_defaults(spark).read.format("binaryFile")
-    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
-    java = spark._jvm
-    listing = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    as_text = java.org.apache.spark.sql.Encoders.STRING()
-    addresses = DataFrame(spark._jsparkSession.createDataset(listing, as_text), spark)
-    # The listing has percent escapes, and an empty host where the scan has none.
-    decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
-    listed = addresses.select(F.regexp_replace(decoded, r"\A(\w+):///", "$1:/").alias("path"))
-    return files.unionByName(listed.join(files, "path", "left_anti"), allowMissingColumns=True).select(
-        F.substr("path", F.lit(len(root.qualified().rstrip("/")) + 2)).alias("path"),
-        F.col("modificationTime").alias("landed_at"),
-        F.coalesce(F.make_valid_utf8(F.col("content").cast("string")), F.lit("")).alias("file_text"),
-    )
+BUNDLE_FOLDERS = ("source=price", "source=weather", "archive", "unnamed")
+# How Spark names its JSON files, as a glob and as a pattern.
+BUNDLE_GLOB = "part-*c[0-9][0-9][0-9].json"
+BUNDLE_NAME = r"(?:\A|/)part-[^/]*c\d{3}\.json\z"
+# Paths that every file system takes as they are, that stay inside the zone and that no listing skips.
+PLAIN_PATH = r"\A(?:[A-Za-z][\w=. -]{0,200}(?:/|\z))+\z"
 
 
 def folder_value(name: str) -> Column:
@@ -45,8 +31,24 @@ def folder_value(name: str) -> Column:
 
 
 def market_of_path() -> Column:
-    """The market that a `market=<id>` folder names. A tree without such folders is one market's."""
-    return F.coalesce(folder_value("market(?:_id)?").try_cast("bigint"), F.lit(SINGLE_MARKET_ID))
+    """The market that a `market=<id>` folder names; null if that is no id. A tree without any is one market's."""
+    is_named = F.col("path").rlike(r"(?:\A|/)market(?:_id)?=[^/]*/")
+    return F.when(is_named, folder_value("market(?:_id)?").try_cast("bigint")).otherwise(SINGLE_MARKET_ID)
+
+
+def as_documents(files: DataFrame) -> DataFrame:
+    """A tree's files as rows of the raw document table."""
+    owned = files.withColumn("market_id", market_of_path())
+    return owned.selectExpr("path AS source_key", "market_id", "landed_at", "file_text")
+
+
+def unbundled(lines: DataFrame, zone: Location) -> DataFrame:
+    """A text scan of bundles as raw documents. A line that is no such row is taken for a document of its file."""
+    row = F.from_json("value", SCHEMAS["raw_documents"], JSON_OPTIONS)
+    scanned = lines.select("value", "_metadata", row.alias("row"), unescaped("_metadata.file_path").alias("path"))
+    bare = F.struct("path", market_of_path(), "_metadata.file_modification_time", "value")
+    chosen = F.when(F.isnull("row.source_key"), bare.cast(scanned.schema["row"].dataType)).otherwise(F.col("row"))
+    return scanned.withColumn("path", relative_path("path", zone)).select(F.inline(F.array(chosen)))
 
 
 def read_documents(
@@ -54,7 +56,7 @@ def read_documents(
 ) -> DataFrame:
     """One row per raw file, from `raw_dir` or else from the `raw_documents` table.
 
-    `raw_dir` is a tree of JSON files, or a zone that `land_envelopes` has filled. Where weather files
+    `raw_dir` is a tree of JSON files, such as a zone that envelopes were landed in. Where weather files
     lie apart from the prices, `weather_dir` adds them, with keys that start with `weather/`.
     """
     if weather_dir is not None:
@@ -62,11 +64,12 @@ def read_documents(
         return read_documents(spark, data_dir, raw_dir).unionByName(weather)
     if raw_dir is None:
         return spread(read_table(spark, data_dir, "raw_documents"), "source_key")
+    documents = as_documents(read_file_tree(spark, raw_dir, "*.json"))
     if Location(spark, f"{raw_dir}/{BUNDLED_MARKER}").exists():
-        return read_landed(spark, raw_dir)
-    return read_file_tree(spark, raw_dir, "*.json").select(
-        F.col("path").alias("source_key"), market_of_path().alias("market_id"), "landed_at", "file_text"
-    )
+        key = F.col("source_key")
+        is_bundle = F.substring_index(key, "/", 1).isin(*BUNDLE_FOLDERS) & key.rlike(BUNDLE_NAME)
+        return documents.where(~is_bundle).unionByName(read_landed(spark, raw_dir))
+    return documents
 
 
 def require_json_files(documents: DataFrame) -> DataFrame:
@@ -93,30 +96,50 @@ def read_mapping_files(spark: SparkSession, data_dir: str | None, mapping_dir: s
     return defaults.unionByName(files)
 
 
-def land_envelopes(outcomes: DataFrame, zone: str, source_kind: str) -> None:
-    """Append saved envelopes under source, fetch date and (for prices) product.
-
-    Envelopes are bundled as JSON lines with the columns of the raw document table, since a file
-    for each would swamp the file system. One that has landed before is skipped.
-    """
-    day = utc_day("fetched_at").cast("string")
-    subfolders = ["product_id"] if source_kind == "price" else []
-    documents = outcomes.where("status = 'saved'").select(
+def _saved_documents(outcomes: DataFrame, *more: Column | str) -> DataFrame:
+    return outcomes.where("status = 'saved'").select(
         F.format_string("market=%d/%s", "market_id", "object_key").alias("source_key"),
         "market_id",
         F.current_timestamp().alias("landed_at"),
         F.col("envelope").alias("file_text"),
-        day.substr(1, 4).alias("year"),
-        day.substr(6, 2).alias("month"),
-        day.substr(9, 2).alias("day"),
-        *subfolders,
+        *more,
     )
+
+
+def land_envelopes(outcomes: DataFrame, zone: str, source_kind: str) -> None:
+    """Append saved envelopes in bundles under source, fetch date and (for prices) product, each only once."""
+    day = utc_day("fetched_at").cast("string")
+    subfolders = ["product_id"] if source_kind == "price" else []
+    dated = day.substr(1, 4).alias("year"), day.substr(6, 2).alias("month"), day.substr(9, 2).alias("day")
+    documents = _saved_documents(outcomes, *dated, *subfolders)
     Location(outcomes.sparkSession, f"{zone}/{BUNDLED_MARKER}").write_text()
     path = f"{zone}/source={source_kind}"
     append_new(documents, path, ["source_key"], ["year", "month", "day"], subfolders, "json")
 
 
+def land_archive(documents: DataFrame, zone: str, name: str = "archive") -> None:
+    """Append rows of the raw document table in bundles under one folder of the zone, each only once."""
+    Location(documents.sparkSession, f"{zone}/{BUNDLED_MARKER}").write_text()
+    append_new(documents, f"{zone}/{name}", ["source_key"], file_format="json")
+
+
+def land_files(outcomes: DataFrame, zone: str) -> None:
+    """Land each saved envelope once, as the file that its source key names.
+
+    A key that is no plain path, or a file system that tasks cannot open, gets a line of a bundle instead.
+    """
+    root, documents = Location(outcomes.sparkSession, zone), _saved_documents(outcomes)
+    root.make_folder()
+    has_own_file = F.col("source_key").rlike(PLAIN_PATH) & F.lit(tasks_can_open(root))
+    add_files(documents.where(has_own_file).withColumnRenamed("source_key", "path"), root)
+    if not (others := documents.where(~has_own_file)).isEmpty():
+        land_archive(others, zone, "unnamed")
+
+
 def read_landed(spark: SparkSession, zone: str) -> DataFrame:
-    """Everything that `land_envelopes` has appended to a zone, as a raw document table."""
-    reader = apply_defaults(spark).read.schema(SCHEMAS["raw_documents"]).options(**JSON_OPTIONS)
-    return reader.json(zone, recursiveFileLookup=True)
+    """Everything in a zone's bundles, as a raw document table. They never lie in a market's own folder."""
+    root = Location(apply_defaults(spark), zone)
+    folders = [f"{zone}/{name}" for name in BUNDLE_FOLDERS if Location(spark, f"{zone}/{name}").exists()]
+    if not folders:
+        return empty_dataset(spark, SCHEMAS["raw_documents"])
+    return unbundled(spark.read.text(folders, recursiveFileLookup=True, pathGlobFilter=BUNDLE_GLOB), root)

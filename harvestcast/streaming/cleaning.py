@@ -1,4 +1,4 @@
-"""Keeping the clean tables current as raw files land.
+"""Keeping the clean tables current as raw files land in the `raw_documents` table, or in the zone `raw_dir`.
 
 There is no watermark, which would drop backfills. The stored table is the only state: each batch is
 reduced to its winners and merged into the months that it touches.
@@ -17,12 +17,13 @@ from harvestcast.sources.datasets import empty_dataset, write_report
 from harvestcast.sources.files import Scratch, output_folder
 from harvestcast.sources.merged_table import MergedTable
 from harvestcast.sources.tables import spread
-from harvestcast.streaming.arrivals import BACKLOG_BATCHES, for_each_batch, read_arrivals
+from harvestcast.streaming.arrivals import BACKLOG_BATCHES, follow_raw_zone, for_each_batch, read_arrivals
 
 
 def _keep_clean(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None,
+    raw_dir: str | None,
     folder: str,
     clean: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
@@ -37,7 +38,10 @@ def _keep_clean(
             write_report(documents.malformed_files(scanned), folder, f"malformed_files/batch={batch_no}")
             table.merge(clean(scanned), partial(observations.merge_clean, keys=keys))
 
-    stream = read_arrivals(spark, data_dir, "raw_documents", "landed_at", folder, batches)
+    if raw_dir is None:
+        stream = read_arrivals(spark, data_dir, "raw_documents", "landed_at", folder, batches)
+    else:
+        stream = follow_raw_zone(spark, raw_dir, folder, batches)
     for_each_batch(stream, merge, folder)
     if table.batch_count == 0:
         return empty_dataset(spark, clean(documents.scan_documents(stream)).schema)
@@ -45,18 +49,28 @@ def _keep_clean(
 
 
 def stream_clean_prices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKLOG_BATCHES
+    spark: SparkSession,
+    data_dir: str | None,
+    output_dir: str | None = None,
+    batches: int = BACKLOG_BATCHES,
+    raw_dir: str | None = None,
+    mapping_dir: str | None = None,
 ) -> DataFrame:
     """Keep the clean price table current, letting corrections of any age replace older prices."""
     folder = f"{output_folder(spark, output_dir)}/live_prices"
     with Scratch(spark) as scratch:
-        clean = partial(observations.clean_prices, dictionary=scratch.table(name_dictionary(spark, data_dir)))
-        return _keep_clean(spark, data_dir, folder, clean, PRICE_KEY, batches)
+        names = scratch.table(name_dictionary(spark, data_dir, mapping_dir))
+        clean = partial(observations.clean_prices, dictionary=names)
+        return _keep_clean(spark, data_dir, raw_dir, folder, clean, PRICE_KEY, batches)
 
 
 def stream_clean_weather(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKLOG_BATCHES
+    spark: SparkSession,
+    data_dir: str | None,
+    output_dir: str | None = None,
+    batches: int = BACKLOG_BATCHES,
+    raw_dir: str | None = None,
 ) -> DataFrame:
     """Keep the clean weather table current, including backfills of old days."""
     folder = f"{output_folder(spark, output_dir)}/live_weather"
-    return _keep_clean(spark, data_dir, folder, observations.clean_weather, DAY_KEY, batches)
+    return _keep_clean(spark, data_dir, raw_dir, folder, observations.clean_weather, DAY_KEY, batches)
