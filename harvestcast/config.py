@@ -113,7 +113,8 @@ class BoostingConfig:
     """Squared-error boosted trees.
 
     The shares say how many rows and inputs each tree sees. Every input is cut into at most `bins`
-    ranges by its own quantiles, however many inputs there are.
+    ranges by its own quantiles, however many inputs there are. Fewer `targets_per_task` finish a handful
+    of fits sooner and more do less work in all; no prediction depends on it.
     """
 
     trees: int = 300
@@ -124,6 +125,7 @@ class BoostingConfig:
     l2: float = 1.0
     bins: int = 32
     seed: int = 42
+    targets_per_task: int = 8
 
     def __post_init__(self) -> None:
         _require(
@@ -132,6 +134,7 @@ class BoostingConfig:
         shares = (self.learning_rate, self.row_share, self.input_share)
         _require(all(0 < share <= 1 for share in shares), "rate and shares must lie in (0, 1]")
         _require(self.l2 >= 0, "l2 must not be negative")
+        _require(self.targets_per_task > 0, "targets_per_task must be positive")
 
 
 @dataclass(frozen=True)

@@ -33,7 +33,6 @@ BINNED_SCHEMA = (
     "edges array<array<double>>, targets array<string>, actuals array<array<double>>"
 )
 TASKS_PER_CORE = 12
-TARGETS_PER_TASK = 8
 
 
 def _one_row(values: list, schema: pa.Schema) -> pa.RecordBatch:
@@ -95,8 +94,8 @@ def _with_trees(
             trees = boost(codes[:train_rows], as_matrix(fit["actuals"].values)[:, :train_rows].copy(), config)
             yield _one_row(use(fit, codes, trees), fields)
 
-    starts = F.explode(F.sequence(F.lit(1), F.size("targets"), F.lit(TARGETS_PER_TASK)))
-    own = {name: F.slice(name, "start", TARGETS_PER_TASK) for name in ("targets", "actuals")}
+    starts = F.explode(F.sequence(F.lit(1), F.size("targets"), F.lit(config.targets_per_task)))
+    own = {name: F.slice(name, "start", config.targets_per_task) for name in ("targets", "actuals")}
     groups = binned.withColumn("start", starts).withColumns(own)
     return groups.repartition(task_count(binned.sparkSession, TASKS_PER_CORE)).mapInArrow(grow, schema)
 

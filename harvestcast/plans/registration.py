@@ -111,15 +111,19 @@ def offer_versions(
         wanted = scratch.table(registry.unanswered(listed))
         if wanted.isEmpty():
             return
-        folder, packages = registry.new_training_folder(), wanted.select("market_id", "package_id")
+        folder, fits = registry.new_training_folder(), wanted.select("market_id", "labelled_rows").distinct()
         labelled = replace(data, features=data.features.join(wanted, "market_id", "left_semi")).labelled
-        known = labelled.drop("labelled_rows").join(wanted, "market_id").where("row_no < labelled_rows")
-        models = fit_models(known, data.inputs, data.targets, boosting)
-        save_models(models.join(packages, "market_id", "left"), f"{folder}/model")
-        report = write_json(_evaluate_saved(known, data, split, f"{folder}/model"), f"{folder}/evaluation")
+        by_fit, by_version = (
+            labelled.drop("labelled_rows").join(own, "market_id").where("row_no < labelled_rows")
+            for own in (fits, wanted)
+        )
+        packages = wanted.selectExpr("market_id", "labelled_rows AS fitted_rows", "package_id")
+        models = fit_models(by_fit, data.inputs, data.targets, boosting)
+        save_models(models.join(packages, ["market_id", "fitted_rows"], "left"), f"{folder}/model")
+        report = write_json(_evaluate_saved(by_version, data, split, f"{folder}/model"), f"{folder}/evaluation")
 
         overall = report.select("*", F.inline("metrics")).where(F.col("target") == OVERALL)
-        entries = overall.join(wanted, "market_id").select(
+        entries = overall.join(wanted, ["package_id", "market_id"]).select(
             *TRIGGER_KEY,
             "created_at",
             F.lit(f"{folder}/model").alias("model_location"),

@@ -1,6 +1,6 @@
 """Saved models, and the registry of their versions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harvestcast.functions.trees import MODEL_COLUMNS, MODEL_SCHEMA
@@ -76,17 +76,22 @@ class ModelRegistry:
         """The (market_id, trigger) rows for which no version is registered yet."""
         return triggers.join(self.versions(), TRIGGER_KEY, "left_anti")
 
-    def register(self, entries: DataFrame, status: str = PENDING) -> None:
-        """Append one entry per market as that market's next version, by default awaiting approval."""
+    def next_versions(self, entries: DataFrame, status: str = PENDING) -> DataFrame:
+        """The versions that entries would become, numbered on from their market's last in order of creation."""
         last = self.versions().groupBy("market_id").agg(F.max("version_no").alias("version_no"))
+        place = F.row_number().over(Window.partitionBy("market_id").orderBy("created_at", "trigger"))
         numbered = entries.join(last, "market_id", "left").withColumns(
             {
                 "package_id": package_id(),
-                "version_no": F.coalesce("version_no", F.lit(0)) + 1,
+                "version_no": F.coalesce("version_no", F.lit(0)) + place,
                 "approval_status": F.lit(status),
             }
         )
-        self._append(numbered)
+        return self._shaped(numbered)
+
+    def register(self, entries: DataFrame, status: str = PENDING) -> None:
+        """Append entries as their markets' next versions, by default awaiting approval."""
+        self._append(self.next_versions(entries, status))
 
     def with_models(self, versions: DataFrame) -> DataFrame:
         """The given versions joined with their saved models. A whole training has one location."""
@@ -96,6 +101,8 @@ class ModelRegistry:
             return versions.join(empty_dataset(self._spark, schema), "package_id")
         return versions.join(self._spark.read.schema(schema).parquet(*locations), "package_id")
 
+    def _shaped(self, rows: DataFrame) -> DataFrame:
+        return empty_dataset(self._spark, VERSION_SCHEMA).unionByName(rows, allowMissingColumns=True)
+
     def _append(self, rows: DataFrame) -> None:
-        shaped = empty_dataset(self._spark, VERSION_SCHEMA).unionByName(rows, allowMissingColumns=True)
-        append_new(shaped, f"{self.folder}/versions", ["package_id"])
+        append_new(self._shaped(rows), f"{self.folder}/versions", ["package_id"])
