@@ -83,7 +83,8 @@ class DisclosurePolicy:
     A word is masked from a disclosure of `threshold`. Every word is scored against every entity of its
     text. If the two meet in fewer than `firm_support` different texts, the score is smoothed by counting
     one more document that has the word without the entity. A masked word is generalised to
-    `stem_letters` letters and a star. `protected` lists further names or phrases to treat as entities.
+    `stem_letters` letters and a star, or removed if these disclose as much or are the whole word.
+    `protected` lists further names or phrases to treat as entities.
     """
 
     threshold: float = 0.8
@@ -211,7 +212,7 @@ def _word_spans(subjects: DataFrame, telling: DataFrame, policy: DisclosurePolic
         .withColumn("stem", policy.stem(F.col("term")))
         .join(stems, ["key", "stem"], "left")
     )
-    vague = F.col("stem_tells").isNull()
+    vague = F.col("stem_tells").isNull() & (F.length("term") > policy.stem_letters)
     kind, replacement = F.when(vague, "generalised").otherwise("removed"), F.when(vague, F.col("stem"))
     span = _span(F.col("start"), F.col("end"), kind, replacement.otherwise(REMOVED))
     return words.groupBy("key").agg(F.collect_list(span).alias("word_spans"))
