@@ -70,7 +70,7 @@ FORMAT_RULES = (
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+", needs=".eyJ"),
     SecretRule("github_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}", needs="_"),
     SecretRule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}", needs="xox"),
-    SecretRule("url_password", r"(?<=://)[^\s:/@]{1,64}+:[^\s/@]{3,128}+(?=@)", needs="://"),
+    SecretRule("url_password", r"(?<=://)[^\s:/@]++:[^\s/@]{3,}+(?=@)", needs="://"),
 )
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
