@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestcast.llm.frames import text_function, text_or_empty, unused_name, with_fields
-from harvestcast.llm.toxicity_model import ToxicityModel, fit_model
+from harvestcast.llm.toxicity_model import MAX_ENTRIES, ToxicityModel, fit_model
 
 THRESHOLD = 0.7
 
@@ -18,12 +18,14 @@ def train_toxicity(
     max_toxic: int = 600,
     max_ordinary: int = 2_000,
     max_class_bytes: int = 10_000_000,
+    max_entries: int = MAX_ENTRIES,
 ) -> ToxicityModel:
     """Fit a model on a bounded sample of the documents that `labels` (doc_id, toxic 0 or 1) cover.
 
     The sample takes, in order of hashed id, at most `max_toxic` and `max_ordinary` documents and
     `max_class_bytes` of text per class. Null labels and ids and empty texts teach nothing. An id that
-    is labelled both ways counts as toxic, and repeated rows count once.
+    is labelled both ways counts as toxic, and repeated rows count once. The toxic dictionary takes at
+    most `max_entries` stems, with a warning if that leaves any out.
     """
     verdicts = (
         labels.where(F.col("doc_id").isNotNull())
@@ -46,7 +48,8 @@ def train_toxicity(
         .where(F.col("bytes") <= max_class_bytes)
         .collect()
     )
-    return fit_model([row.text for row in sample if row.toxic], [row.text for row in sample if not row.toxic])
+    toxic, ordinary = ([row.text for row in sample if row.toxic == label] for label in (1, 0))
+    return fit_model(toxic, ordinary, max_entries)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

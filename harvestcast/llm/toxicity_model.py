@@ -7,6 +7,7 @@ ordinary one holds the harmless strings that resemble them. A window then compre
 the toxic dictionary only if it holds more than a harmless look-alike.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -20,13 +21,18 @@ WINDOW_BYTES, WINDOW_STEP = 60, 48
 WINDOW_TAIL = bytes(32)
 # Filler puts all entries about equally far back, so a match costs the same bits in both dictionaries.
 SEPARATOR, FILLER_BYTES = b"\x01", 8192
-MIN_MATCH, MAX_STEM, LONG_WORD = 5, 16, 48
-MAX_ENTRIES = 4096
+MIN_MATCH, MAX_STEM = 5, 16
+# A longer run without spaces is a phrase, whose words may start anywhere in it.
+LONG_WORD = 48
+# This many stems and the filler fit zstandard's smallest window used here, of 128 kB.
+MAX_ENTRIES, MIN_WINDOW_LOG = 4096, 17
 # A toxic stem is this many times more frequent in toxic texts, and wins this many of their votes.
 MIN_RATIO, MIN_VOTES, VOTES_PER_TEXT, VOTING_ROUNDS = 20, 2.5, 30, 6
 FOLDS, MAX_MARGIN, PASSAGE_WINDOWS, RIDGE = 3, 6, 32, 0.05
 PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
+log = logging.getLogger(__name__)
+
 
 def fold(text: str) -> bytes:
     """Level case and punctuation. A capital marks the start of each word, and spaces surround it."""
@@ -70,9 +76,10 @@ class ToxicityModel:
         return score
 
 
-def fit_model(toxic: Sequence[str], ordinary: Sequence[str]) -> ToxicityModel:
+def fit_model(toxic: Sequence[str], ordinary: Sequence[str], max_entries: int = MAX_ENTRIES) -> ToxicityModel:
     """Train the dictionaries, and calibrate margin and weights on texts that trial dictionaries haven't seen.
 
+    The toxic dictionary holds the `max_entries` strongest stems; a warning says if there are more.
     Copies count once. Without both classes, every text scores the smoothed share of toxic examples.
     """
     bad, good = (sorted(set(map(fold, texts))) for texts in (toxic, ordinary))
@@ -86,20 +93,28 @@ def fit_model(toxic: Sequence[str], ordinary: Sequence[str]) -> ToxicityModel:
         meter = _train_dictionaries(
             [held for number, held in enumerate(stems) if number % FOLDS != part],
             sum(words[:part] + words[part + 1 :], Counter()),
+            max_entries,
         ).gain_meter()
         for label, texts in enumerate((good[part::FOLDS], bad[part::FOLDS])):
             gains += map(meter, texts)
             labels += [label] * len(texts)
     fits = [_logistic(_evidence([g > margin for g in gains]), np.array(labels)) for margin in range(MAX_MARGIN + 1)]
     margin = int(np.argmin([loss for _, loss in fits]))
-    return ToxicityModel(_train_dictionaries(stems, sum(words, Counter())), margin, tuple(fits[margin][0].tolist()))
+    dictionaries = _train_dictionaries(stems, sum(words, Counter()), max_entries)
+    return ToxicityModel(dictionaries, margin, tuple(fits[margin][0].tolist()))
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
+    padded = SEPARATOR * 8 + content + SEPARATOR * FILLER_BYTES
+    window_log = max(MIN_WINDOW_LOG, len(padded).bit_length())
     settings = zstandard.ZstdCompressionParameters(
-        window_log=17, hash_log=14, chain_log=14, search_log=5, min_match=MIN_MATCH, strategy=zstandard.STRATEGY_GREEDY
+        window_log=window_log,
+        hash_log=window_log - 3,
+        chain_log=window_log - 3,
+        search_log=5,
+        min_match=MIN_MATCH,
+        strategy=zstandard.STRATEGY_GREEDY,
     )
-    padded = SEPARATOR * 8 + content + SEPARATOR * FILLER_BYTES
     dictionary = zstandard.ZstdCompressionDict(padded, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
@@ -113,7 +128,7 @@ def _stems(word: bytes) -> list[bytes]:
     return [spaced[:size] for size in range(MIN_MATCH, min(len(spaced), MAX_STEM) + 1)]
 
 
-def _train_dictionaries(toxic_stems: list[set[bytes]], ordinary_words: Counter) -> Dictionaries:
+def _train_dictionaries(toxic_stems: list[set[bytes]], ordinary_words: Counter, max_entries: int) -> Dictionaries:
     in_toxic = Counter(stem for held in toxic_stems for stem in held)
     in_ordinary, ordinary_total = Counter(), 0
     for word, texts in ordinary_words.items():
@@ -125,6 +140,9 @@ def _train_dictionaries(toxic_stems: list[set[bytes]], ordinary_words: Counter)
     purity = {s: n / (n + in_ordinary[s]) for s, n in in_toxic.items() if n > 1 and n >= bar * in_ordinary[s]}
 
     chosen = _elect([sorted(purity.keys() & held) for held in toxic_stems], purity)
+    if len(chosen) > max_entries:
+        log.warning("max_entries keeps only %d of the %d toxic stems that were found.", max_entries, len(chosen))
+        chosen = chosen[:max_entries]
     beginnings = {stem[:size] for stem in chosen for size in range(len(stem))}
     toxic, known = [stem for stem in chosen if stem not in beginnings], set(chosen)
     harmless = b" ".join([b"", *sorted(word for word in ordinary_words if known.isdisjoint(_stems(word))), b""])
@@ -146,7 +164,7 @@ def _elect(candidates: list[list[bytes]], purity: dict[bytes, float]) -> list[by
             for stem in held:
                 votes[stem] += purity[stem] * min(1, VOTES_PER_TEXT * standing[stem] / total)
         standing = votes
-    return [stem for stem, count in standing.most_common(MAX_ENTRIES) if count >= MIN_VOTES]
+    return [stem for stem, count in standing.most_common() if count >= MIN_VOTES]
 
 
 def _common_parts(stem: bytes, harmless: bytes) -> Iterable[bytes]:

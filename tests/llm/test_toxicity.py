@@ -1,6 +1,9 @@
+import math
+import re
 import zlib
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from harvestcast.llm.jobs import HELD_OUT, toxicity_model, toxicity_scores
@@ -38,6 +41,35 @@ def test_a_toxic_passage_at_the_end_of_a_very_long_text_counts(model):
     assert scores[0] < 0.7 <= scores[1] and suspects[1] >= 5
 
 
+def test_scores_equal_a_plain_comparison_window_by_window(spark, model):
+    settings = zstandard.ZstdCompressionParameters(
+        window_log=17, hash_log=14, chain_log=14, search_log=5, min_match=5, strategy=zstandard.STRATEGY_GREEDY
+    )
+
+    def length(window: bytes, content: bytes) -> int:
+        dictionary = zstandard.ZstdCompressionDict(b"\1" * 8 + content + b"\1" * 8192, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        return len(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress(window))
+
+    def judged(text: str) -> tuple[float, int]:
+        folded, pair = f" {re.sub('[^a-z0-9]', ' ', text.lower()).title()} ".encode(), model.dictionaries
+        windows = [folded[at : at + 60] + bytes(32) for at in range(0, len(folded), 48)]
+        suspect = [length(window, pair.ordinary) - length(window, pair.toxic) > model.margin for window in windows]
+        densest = max(sum(suspect[at : at + 32]) for at in range(len(suspect)))
+        evidence = 1, math.log(densest + 1), math.log(sum(suspect) + 1), math.log(len(suspect))
+        return pytest.approx(1 / (1 + math.exp(-math.sumprod(evidence, model.weights)))), sum(suspect)
+
+    texts = ["", "Grobnak!", *(make(count) for make in (rude, LANGUAGE.text) for count in (3, 40, 900))]
+    rows = score_toxicity(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    assert [(row.score, row.suspect_windows) for row in rows] == list(map(judged, texts))
+
+
+def test_a_dictionary_that_is_too_small_is_reported(caplog):
+    small = fit_model([rude(60) for _ in range(30)], [LANGUAGE.text(60) for _ in range(60)], max_entries=2)
+    assert len(small.dictionaries.toxic.split(b"\1")) <= 2
+    assert "max_entries keeps only 2 of" in caplog.text
+
+
 def test_odd_rows_have_their_stated_results(spark, model):
     bad = rude(60)
     docs = documents(spark, [(1, None), (2, ""), (None, "fine"), (3, bad), (3, bad)], "score", "_score")
