@@ -144,6 +144,7 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
 
     `turns_sha256` covers role, line feed, text and line feed of each turn; `loss_sha256` covers the text
     under the mask. SHA-256 needs a conversation's parts in order, so they stream through one task.
+    Parts without a layout have no text and are left out; a conversation of only such parts gets no row.
     """
     turns = template.parse(F.col("formatted"))
     said = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from harvestcast.llm.chat_format import ChatTemplate, conversation_digests, format_chats, turn_records
 from harvestcast.llm.chat_layouts import LAYOUTS, ChatLayout, LayoutReader, Turn
+from harvestcast.llm.jobs import formatted_chats
+from tests.support import load, sample_dir
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 TURN_ROWS = "conv_id long, turn long, role string, text string"
@@ -98,6 +100,20 @@ def test_unreadable_records_are_kept_without_a_layout(spark):
     assert [rows[5].formatted[start:end] for start, end in rows[5].loss_spans] == ["b"]
 
 
+def test_parts_without_a_layout_are_left_out_of_the_digests(spark):
+    rows = [(1, 0, '{"prompt": "Hi", "completion": "Hello"}'), (1, 1, "{"), (2, 0, None)]
+    formatted = format_chats(spark.createDataFrame(rows, "conv_id long, part long, record string"))
+    assert [row[:5] for row in conversation_digests(formatted).collect()] == [digests(1, EXCHANGE)]
+
+
+def test_the_job_formats_every_sample_conversation(spark):
+    chats = {}
+    for row in sorted(load(sample_dir("sf0.01"), "conversations"), key=lambda row: row["turn"]):
+        chats.setdefault(row["conv_id"], []).append((row["role"], row["text"]))
+    got = conversation_digests(formatted_chats(spark, sample_dir("sf0.01"))).collect()
+    assert {row[:5] for row in got} == {digests(conv_id, turns) for conv_id, turns in chats.items()}
+
+
 def test_markers_that_could_overlap_are_refused():
     with pytest.raises(ValueError):
         ChatTemplate("###", ":#", "##!")

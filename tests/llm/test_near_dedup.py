@@ -101,6 +101,11 @@ def test_dropping_shuffles_the_texts_once_without_a_broadcast(spark):
     assert "Exchange" not in plan.split("SortMergeJoin")[0] and plan.count("Exchange") == 2
 
 
+def test_null_and_wordless_texts_have_no_shingles_and_stand_alone(spark):
+    groups = near_duplicate_groups(documents(spark, [(1, None), (2, None), (3, ""), (4, " \n")]))
+    assert sorted(groups.select("doc_id", "n_shingles", "component_id").collect()) == [(n, 0, n) for n in range(1, 5)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
