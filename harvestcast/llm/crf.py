@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-STEPS, RATE, PENALTY = 80, 0.1, 1e-3
+STEPS, RATE = 120, 0.2
+PENALTY, LOOSE_PENALTY = 1e-3, 1e-6
 
 # A chain: each position's features, whether it is tied to the position before it, and its label.
 Chain = tuple[Sequence[Sequence[str]], Sequence[bool], Sequence[bool]]
@@ -33,11 +34,15 @@ class ChainModel:
         return labels[::-1]
 
 
-def fit_chain_model(chains: Sequence[Chain], prior: Mapping[str, float]) -> ChainModel:
-    """Maximise the chains' conditional likelihood with Adam, under a Gaussian prior centred on `prior`."""
+def fit_chain_model(chains: Sequence[Chain], prior: Mapping[str, float], loose: tuple[str, ...] = ()) -> ChainModel:
+    """Maximise the chains' conditional likelihood with Adam, under a Gaussian prior centred on `prior`.
+
+    It is far wider for the features that start with one of `loose`, so that a few examples can settle them.
+    """
     chains = [chain for chain in chains if len(chain[0])]
     names = sorted({*prior, *(name for features, _, _ in chains for own in features for name in own)})
     centre = np.array([*(prior.get(name, 0.0) for name in names), *[0.0] * 8])
+    penalty = np.array([*(LOOSE_PENALTY if name.startswith(loose) else PENALTY for name in names), *[PENALTY] * 8])
     values = centre.copy()
     if chains:
         number = {name: i for i, name in enumerate(names)}
@@ -54,30 +59,44 @@ def fit_chain_model(chains: Sequence[Chain], prior: Mapping[str, float]) -> Chai
             scores = np.bincount(owner, values[feature], len(positions))
             positive, pairs = expectations(scores, ties, lengths, values[-8:].reshape(2, 2, 2))
             by_feature = np.bincount(feature, (positive - labels)[owner], len(names))
-            gradient = np.append(by_feature, pairs.ravel() - seen_pairs) / len(labels) + PENALTY * (values - centre)
+            gradient = np.append(by_feature, pairs.ravel() - seen_pairs) / len(labels) + penalty * (values - centre)
             mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-            values -= RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
+            values -= RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
     return ChainModel(dict(zip(names, values[:-8].tolist(), strict=True)), values[-8:].reshape(2, 2, 2).tolist())
 
 
 def expectations(
     scores: np.ndarray, ties: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over chains laid end to end: each position's chance of being positive, and pair counts."""
-    starts = np.cumsum(lengths) - lengths
-    steps = [starts[lengths > place] + place for place in range(1, lengths.max())]
-    emission = np.exp(-np.logaddexp(0, np.column_stack([scores, -scores])))
-    moves = np.exp(transitions)[ties]
-    forward, backward = emission.copy(), np.ones_like(emission)
-    for at in steps:
-        forward[at] = _shares(np.einsum("ni,nij->nj", forward[at - 1], moves[at]) * emission[at])
-    pairs = np.zeros((2, 4))
-    for at in reversed(steps):
-        ahead = moves[at] * (emission[at] * backward[at])[:, None, :]
-        backward[at - 1] = _shares(ahead.sum(axis=2))
-        pairs += np.eye(2)[ties[at]].T @ _shares((forward[at - 1][:, :, None] * ahead).reshape(-1, 4))
-    return _shares(forward * backward)[:, 1], pairs.reshape(2, 2, 2)
-
-
-def _shares(rows: np.ndarray) -> np.ndarray:
-    return rows / rows.sum(axis=1, keepdims=True)
+    """Forward-backward over chains laid end to end: each position's chance of being positive, and pair counts.
+
+    A chain's first step ignores the label before it, so all chains are one product of 2 by 2 matrices.
+    """
+    is_later = np.ones(len(scores), bool)
+    is_later[np.cumsum(lengths) - lengths] = False
+    emission = np.exp(-np.logaddexp(0, np.stack([scores, -scores])))
+    steps = np.where(is_later, np.exp(transitions).transpose(1, 2, 0)[:, :, ties], 1) * emission
+    forward = _running_products(steps)[0]
+    onward = _running_products(steps.transpose(1, 0, 2)[:, :, :0:-1]).sum(axis=0)[:, ::-1]
+    backward = np.column_stack([onward, np.ones(2)])
+    moves = _shares(forward[:, None, :-1] * steps[:, :, 1:] * backward[:, 1:]) * is_later[1:]
+    return _shares((forward * backward)[None])[0, 1], np.stack([moves @ (ties[1:] == tied) for tied in (0, 1)])
+
+
+def _running_products(steps: np.ndarray) -> np.ndarray:
+    """The product, up to scale, of the matrices up to each place on the last axis, in logarithmically many passes."""
+    count = steps.shape[2]
+    if count < 2:
+        return steps
+    products = steps.copy()
+    products[:, :, 1::2] = pairs = _running_products(_times(steps[:, :, :-1:2], steps[:, :, 1::2]))
+    products[:, :, 2::2] = _times(pairs[:, :, : (count - 1) // 2], steps[:, :, 2::2])
+    return products
+
+
+def _times(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return _shares(left[:, :1] * right[0] + left[:, 1:] * right[1])
+
+
+def _shares(matrices: np.ndarray) -> np.ndarray:
+    return matrices / matrices.sum(axis=(0, 1))

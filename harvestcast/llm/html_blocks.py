@@ -47,11 +47,12 @@ ENDLESS_REFERENCE = re.compile(r"&#([0-9]{20,})")
 
 @dataclass(slots=True)
 class Element:
-    """`names` joins what the attributes call the element. `parent` is a position in the page's elements."""
+    """`names` joins what its class and role call the element. `parent` is a position in the page's elements."""
 
     tag: str
     names: str
     parent: int
+    own_id: str = ""
 
 
 @dataclass(slots=True)
@@ -96,8 +97,8 @@ def _decoded(text: str) -> str:
 
 
 def _names(attributes: dict[str, str]) -> str:
-    """The class, id, role and microdata property, and a label unless it is long enough to be a title."""
-    names = [attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes]
+    """The class, role and microdata property, and a label unless it is long enough to be a title."""
+    names = [attributes[name] for name in ("class", "role", "itemprop") if name in attributes]
     label = attributes.get("aria-label", "").split()
     return " ".join(names + label if len(label) <= 2 else names)
 
@@ -128,7 +129,7 @@ class _BlockReader:
             self.end_block()
         if tag not in VOID_TAGS:
             meaning = ROLE_TAGS.get(given.get("role") or given.get("itemprop"), tag)
-            self.page.elements.append(Element(meaning, _names(given), parent))
+            self.page.elements.append(Element(meaning, _names(given), parent, given.get("id", "")))
             self._push(tag, len(self.page.elements) - 1, unread or parent_unread)
 
     def end_tag(self, tag: str) -> None:

@@ -2,7 +2,8 @@
 
 The model learns from labelled pages, (html, main_text). Where nobody has labelled any, pages that
 mark their article in the markup can label themselves. Each is also learned with that markup hidden,
-which teaches the model to read sites that give no such help.
+which teaches the model to read sites that give no such help. Composed practice pages add the layouts and
+the names that a crawl's own labelled pages lack.
 """
 
 from collections.abc import Iterator
@@ -16,9 +17,8 @@ from pyspark.sql import functions as F
 from harvestcast.llm.crf import Chain, ChainModel, fit_chain_model
 from harvestcast.llm.frames import text_function, text_or_empty, with_fields
 from harvestcast.llm.html_blocks import Page, parse_page
-from harvestcast.llm.html_features import PRIOR, block_features, disguises, marked_blocks
-
-TRAINING_CHAIN = 64
+from harvestcast.llm.html_features import HINT, PRIOR, block_features, disguises, marked_blocks
+from harvestcast.llm.html_practice import practice_pages
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = 600, max_bytes: int = 16_000_000) -> DataFrame:
@@ -33,14 +33,17 @@ def label_by_markup(pages: DataFrame, max_pages: int = 600, max_bytes: int = 16_
     return with_fields(sample, text_function("main_text string", lambda: label)("html")).dropna()
 
 
-def train_extractor(labelled: DataFrame, max_pages: int = 600, max_bytes: int = 16_000_000) -> ChainModel:
+def train_extractor(
+    labelled: DataFrame, max_pages: int = 600, max_bytes: int = 16_000_000, practice: int = 1_200
+) -> ChainModel:
     """Fit on at most `max_pages` labelled pages with `max_bytes` of html, taken in order of their hash.
 
     `main_text` has the wanted blocks, one per line. Rows with a null teach nothing, and repeated rows
-    count once. Without any page, the model is what the meaning of the markup alone suggests.
+    count once. Pages are learned whole, together with `practice` composed ones.
     """
     sample = _sample(labelled.select("html", "main_text").dropna(), max_pages, max_bytes).collect()
-    return fit_chain_model([chain for html, text in sorted(set(sample)) for chain in _chains(html, text)], PRIOR)
+    given = [chain for html, text in sorted(set(sample)) for chain in _chains(html, text)]
+    return fit_chain_model(given + [next(_chains(*page)) for page in practice_pages(practice)], PRIOR, loose=(HINT,))
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
@@ -78,13 +81,11 @@ def _sample(pages: DataFrame, max_pages: int, max_bytes: int) -> DataFrame:
 
 
 def _chains(html: str, main_text: str) -> Iterator[Chain]:
+    """The page's labelled blocks: as it is, and then in each disguise."""
     page = parse_page(html)
     labels = [False] * len(page.blocks)
     texts, wanted = [block.text for block in page.blocks], [" ".join(line.split()) for line in main_text.split("\n")]
     for start, _, size in SequenceMatcher(None, texts, wanted, autojunk=False).get_matching_blocks():
         labels[start : start + size] = [True] * size
-    for view in (page, *disguises(page)):
-        features, ties = block_features(view)
-        for start in range(0, len(labels), TRAINING_CHAIN):
-            part = slice(start, start + TRAINING_CHAIN)
-            yield features[part], ties[part], labels[part]
+    yield *block_features(page), labels
+    yield from ((*block_features(view), labels) for view in disguises(page))

@@ -1,12 +1,11 @@
 """Describe a page's blocks by their ancestors and their text, as inputs of the extraction model."""
 
-import re
 from dataclasses import dataclass
-from functools import lru_cache
 
 from harvestcast.llm.html_blocks import HEADINGS, Element, Page
+from harvestcast.llm.html_names import TITLE_WORDS, Hint, read_names
 
-# The parts of a page around the article: the tags, and the words in classes, ids and roles, that name them.
+# The tags that mean a part of the page around the article.
 REGION_TAGS = {
     "nav": "menu",
     "menu": "menu",
@@ -16,34 +15,16 @@ REGION_TAGS = {
     "dialog": "notice",
     "form": "form",
 }
-REGION_WORDS = {
-    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar toc",
-    "header": "header hdr masthead banner",
-    "footer": "footer foot ftr contentinfo copyright colophon",
-    "sidebar": "sidebar aside rail complementary widget related recommended share sharing social tags",
-    "notice": "cookie cookies consent gdpr notice alert alertdialog dialog popup modal disclaimer",
-    "advert": "ad ads advert adverts advertisement advertising advertorial sponsor sponsored promo",
-    "form": "form newsletter subscribe signup login search",
-    "comment": "comment comments commentlist reply replies respond responses discussion feedback",
-}
-CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-REGION_OF_WORD = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
-# A region's word may be run together with its place or shape, as in "mainnav" or "cookiebar".
-REGION_NAME = re.compile(
-    rf"(?:main|site|page|top|bottom|left|right|side|sub|user)?({'|'.join(REGION_OF_WORD)})"
-    r"(?:area|banner|bar|block|box|container|links|list|section|slot|unit|wrap|wrapper)?"
-)
-# Classes such as "has-sidebar" or "comments-open" say something about an element without naming what it is.
-QUALIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*|\b[a-z]++[-_](?:open|closed|enabled|free)\b")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 PLAIN_CONTAINERS = frozenset([*REGION_TAGS, "article", "main", "section"])
 MENU_LINKS = 2
+BYLINE_CHARS = 80
+HINT = "hint="
 SENTENCE_ENDS = tuple(".!?…。\"”")
 
 # What the markup's own meaning says before any training. Pages with a landmark have weights of their
-# own, marked by a star, because text features matter far less there.
+# own, marked by a star, because text features matter far less there. What names mean is left to training.
 PRIOR = {
-    **{f"{mark}region={region}": -16.0 for region in REGION_WORDS for mark in ("", "*")},
+    **{f"{mark}region={region}": -16.0 for region in REGION_TAGS.values() for mark in ("", "*")},
     "*inside=True": 8.0,
     "*inside=False": -8.0,
     "inside=True": 3.0,
@@ -58,13 +39,14 @@ PRIOR = {
 
 @dataclass
 class Layout:
-    """Per element: its region, and whether it lies in the core or in an element named as content.
+    """Per element: the region of its tags, the hints of its names, and whether it lies in the core or in content.
 
     The core is the page's landmark, its article or main element, or else the container of its title and
     prose, or else its densest container.
     """
 
     regions: list[str | None]
+    hints: list[tuple[str, ...]]
     inside: list[bool]
     named: list[bool]
     has_landmark: bool
@@ -93,6 +75,7 @@ def block_features(page: Page) -> tuple[list[list[str]], list[bool]]:
                 f"{mark}sentence={text.endswith(SENTENCE_ENDS)}",
                 f"{mark}copyright={'©' in text}",
                 f"{mark}position={4 * place // count}",
+                *layout.hints[block.element],
             ]
         )
         siblings.append(element.parent == last_parent)
@@ -101,10 +84,11 @@ def block_features(page: Page) -> tuple[list[list[str]], list[bool]]:
 
 
 def marked_blocks(page: Page) -> list[bool] | None:
-    """Which blocks the markup itself declares to be the article; None if the page has no landmark."""
+    """Which blocks the tags declare to be the article; None without a landmark, or if a name casts doubt on one."""
     layout = page_layout(page)
     marked = [layout.inside[block.element] and not layout.regions[block.element] for block in page.blocks]
-    return marked if layout.has_landmark else None
+    in_doubt = any(is_marked and layout.hints[b.element] for b, is_marked in zip(page.blocks, marked, strict=True))
+    return marked if layout.has_landmark and not in_doubt else None
 
 
 def disguises(page: Page) -> list[Page]:
@@ -116,20 +100,28 @@ def disguises(page: Page) -> list[Page]:
 
 def page_layout(page: Page) -> Layout:
     elements = page.elements
-    named_regions, named_content = zip(*(_read_names(element.names) for element in elements), strict=True)
+    opened = {e.parent for number, e in enumerate(elements) if e.tag in HEADINGS and e.parent == number - 1}
+    names = [read_names(e.tag, e.names, e.own_id, number in opened) for number, e in enumerate(elements)]
     kinds = [_landmark_kind(element) for element in elements]
     titles, mains = _totals(page, [e.tag == "h1" for e in elements]), _totals(page, [k == "main" for k in kinds])
     prose = _totals(page, _prose(page, [None] * len(elements)))
+    shapes = _shapes(page, [number for number, (hint, _) in enumerate(names) if hint])
 
-    regions: list[str | None] = [None]
+    # The core is looked for away from all `suspect` elements; only the model decides whether they go.
+    regions, suspect, hints = [None], [None], [()]
     for number, element in enumerate(elements[1:], 1):
-        own = REGION_TAGS.get(element.tag) or named_regions[number]
+        tagged, hint = REGION_TAGS.get(element.tag), names[number][0]
         # A form or a class can wrap the whole page; it then says nothing about its blocks.
         is_large = kinds[number] or 2 * prose[number] > prose[0]
-        wraps = mains[number] or (titles[number] and own != "header" and is_large)
-        regions.append(regions[element.parent] or (None if wraps else own))
-
-    own_prose = _prose(page, regions)
+        if mains[number] or (titles[number] and (tagged or hint and hint.region) != "header" and is_large):
+            tagged = hint = None
+        may_be_topic = hint and hint.use in ("anchor", "table") and shapes[number] == "prose"
+        regions.append(regions[element.parent] or tagged)
+        suspect.append(suspect[element.parent] or tagged or (hint.region if hint and not may_be_topic else None))
+        own = _hint_features(hint, shapes[number]) if hint else ()
+        hints.append(tuple(dict.fromkeys(hints[element.parent] + own)) if own else hints[element.parent])
+
+    own_prose = _prose(page, suspect)
     free = _totals(page, own_prose)
     landmarks = [
         (
@@ -140,26 +132,37 @@ def page_layout(page: Page) -> Layout:
             n,
         )
         for n, kind in enumerate(kinds)
-        if kind and not regions[n]
+        if kind and not suspect[n]
     ]
     has_landmark = bool(landmarks) and any(max(landmarks)[:3])
-    core = max(landmarks)[-1] if has_landmark else _around_title(page, own_prose, regions) or _densest(page, own_prose)
+    core = max(landmarks)[-1] if has_landmark else _around_title(page, own_prose, suspect) or _densest(page, own_prose)
 
     inside, named = [core == 0], [False]
     for number, element in enumerate(elements[1:], 1):
         inside.append(number == core or inside[element.parent])
-        named.append(named[element.parent] or named_content[number])
-        if inside[number] and element.tag in HEADINGS and regions[number] == "header" and core:
-            regions[number] = None
-    return Layout(regions, inside, named, has_landmark)
-
-
-@lru_cache(maxsize=4096)
-def _read_names(names: str) -> tuple[str | None, bool]:
-    """The region that an element's names put it in, and whether they call it content."""
-    words = [word.lower() for word in NAME_WORD.findall(QUALIFIER.sub("", names))]
-    found = next(filter(None, map(REGION_NAME.fullmatch, words)), None)
-    return found and REGION_OF_WORD[found[1]], not CONTENT_WORDS.isdisjoint(words)
+        named.append(named[element.parent] or names[number][1])
+        if inside[number] and element.tag in HEADINGS and suspect[number] == "header" and core:
+            regions[number], hints[number] = None, ()
+    return Layout(regions, hints, inside, named, has_landmark)
+
+
+def _hint_features(hint: Hint, shape: str) -> tuple[str, ...]:
+    wording = "phrase" if not hint.is_alone else "title" if hint.word in TITLE_WORDS else "label"
+    details = "", f",{hint.word}", f",{shape}", f",{wording}", f",{wording},{shape}"
+    return tuple(f"{HINT}{hint.use}{detail}" for detail in details)
+
+
+def _shapes(page: Page, numbers: list[int]) -> dict[int, str]:
+    """Whether each of these elements holds mostly `links`, linked lines outside paragraphs (`bylines`) or `prose`."""
+    if not numbers:
+        return {}
+    surplus, bylines = [0] * len(page.elements), [0] * len(page.elements)
+    for block in page.blocks:
+        surplus[block.element] += 2 * block.link_chars - len(block.text)
+        is_line = page.elements[block.element].tag not in (*HEADINGS, "p") and len(block.text) < BYLINE_CHARS
+        bylines[block.element] += is_line and block.link_chars > 0
+    surplus, bylines = _totals(page, surplus), _totals(page, bylines)
+    return {number: "links" if surplus[number] > 0 else "bylines" if bylines[number] else "prose" for number in numbers}
 
 
 def _landmark_kind(element: Element) -> str | None:

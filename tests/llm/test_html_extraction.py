@@ -1,6 +1,7 @@
 import html
 import re
 from itertools import product
+from operator import eq
 
 import numpy as np
 import pytest
@@ -36,6 +37,28 @@ LAYOUTS = [
     f"<div><div><h1>The site</h1></div><nav>{MENU}</nav><div>{STORY}</div><div><p>About us.</div></div>",
     f"<div role=main aria-label='The search for early beans'>{STORY}<span class=ad>Buy it now.</span></div><p>{FIRST}",
 ]
+FRAMES = [f"<nav>{MENU}</nav><article>{{}}</article><footer>End</footer>", f"{MENU}<div class=post>{{}}</div>"]
+TOPICS = [
+    "<section id=discussion><h2>Discussion</h2><p>{}</p></section>",
+    "<section id=discussion><p>{}</p></section>",
+    "<section id=related-work><h2>Related work</h2><p>See <a href=/paper>the paper</a>. {}</p></section>",
+    "<section id=binary-search><h2>Binary search</h2><p>{}</p><pre>low = 0</pre></section>",
+    "<div class=section id=market-share><h2>Market share</h2><p>{}</p></div>",
+    "<h2 id=social-impact>Social impact</h2><p>{}</p>",
+    "<table><thead><tr class=header><th>Crop<th>Price</thead><tr class=odd><td>Basil<td>12</table>",
+    "<p><a href=/report>The whole report</a></p>",
+]
+INSERTS = [
+    "<div class=ad>Buy it now.</div>",
+    f"<div class='ad-leaderboard wide'><p>{SECOND}</p></div>",
+    f"<div id=cookie-notice><p>{SECOND}</p></div>",
+    f"<div class=related-stories><h3>Read on</h3>{MENU}</div>",
+    f"<section class=newsletter><h2>Stay informed</h2><p>{SECOND}</p></section>",
+    f"<section id=comments><h2>Comments</h2><p>{SECOND}</p><p>{FIRST}</p></section>",
+    f"<div class=comments><div class=comment><p>{SECOND}</p></div></div>",
+    f"<section id=discussion><h2>Discussion</h2><div><a href=/kim>Kim</a> wrote<p>{SECOND}</p></div></section>",
+    "<section id=related-work><div class=sponsored>Buy it now.</div></section>",
+]
 
 
 def extract(spark, model, htmls: list) -> list[str]:
@@ -85,6 +108,28 @@ def test_whole_articles_are_found_on_sites_of_every_style(spark, model, style):
     assert sum(got == text for got, text in zip(extract(spark, model, htmls), wanted, strict=True)) >= 196
 
 
+@pytest.mark.parametrize("frame", FRAMES)
+def test_parts_of_the_article_stay_whatever_their_names(spark, model, frame):
+    pages = [frame.format(STORY + part.format(FIRST) + f"<p>{SECOND}</p>") for part in TOPICS]
+    texts = [[block.text for block in parse_page(part.format(FIRST)).blocks] for part in TOPICS]
+    assert extract(spark, model, pages) == ["\n".join(["Early harvest", FIRST, SECOND, *own, SECOND]) for own in texts]
+
+
+@pytest.mark.parametrize("frame", FRAMES)
+def test_boilerplate_inside_the_article_goes(spark, model, frame):
+    pages = [frame.format(STORY + part + ending) for part in INSERTS for ending in ("", f"<p>{FIRST}</p>")]
+    story = f"Early harvest\n{FIRST}\n{SECOND}"
+    assert extract(spark, model, pages) == [story, f"{story}\n{FIRST}"] * len(INSERTS)
+
+
+def test_training_beats_the_prior_on_layouts_that_it_never_saw(spark, model):
+    sites = Sites(8)
+    htmls, wanted = zip(*(sites.page(style) for style in STYLES for _ in range(50)), strict=True)
+    models = model, fit_chain_model([], PRIOR)
+    trained, untrained = (sum(map(eq, extract(spark, own, htmls), wanted)) for own in models)
+    assert trained >= 196 and untrained <= 180
+
+
 def test_labelled_pages_teach_what_the_markup_does_not_say(spark):
     language, pages = Language(5), []
     for _ in range(80):
