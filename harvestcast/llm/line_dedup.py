@@ -6,7 +6,8 @@ its old place, so probing a few substrings of each line finds every match:
 
 1. Equal lines are reduced to their first occurrence by aggregation.
 2. The distinct lines exchange hashed segments and probes; only those that meet another are read again.
-3. A semi join verifies them and stops at a line's first match, so pairs are never listed.
+3. Crowds of lines with one template get new segments, cut where they differ.
+4. A semi join verifies them and stops at a line's first match, so pairs are never listed.
 """
 
 import operator
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 from harvestcast.functions.values import let
 from harvestcast.llm.edit_distance import MAX_LIMIT, bounded_edit_distance
 from harvestcast.llm.frames import row_key, splittable, stored, text_or_empty, with_facts, workspace
+from harvestcast.llm.line_templates import recut_crowds
 from harvestcast.llm.spans import wide_length, wide_slice, widened
 
 PLACE = ["doc_order", "line_no"]
 LAST_ID = 2**63 - 1
 CHARACTER_CLASSES = "0123456789ABCDEF"
+MIN_CLASSES = 3
 
 
 @dataclass(frozen=True)
@@ -62,16 +65,24 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     """Remove from `text` every line that matches an earlier line, in order of `doc_id` and then position.
 
     Returns every row with its other columns, plus `n_lines`, `n_exact` (removed as equal to an earlier
-    line) and `n_near` (removed as within the allowed edits). Columns of these names are replaced.
+    line), `n_near` (removed as within the allowed edits) and `copied_share`. That is the most bytes of
+    equal lines lost to one earlier document, over those of the longer of the two; near 1, what is left is
+    the stub of a copy. Columns of these names are replaced.
 
     Lines end at line feeds. Blank lines always stay. Null and empty texts stay as they are and have
     no lines. Rows without an id come last. Rows that share an id are read side by side, so repeated
     rows don't remove each other's lines and get the same result. Lines of any length are compared whole.
+    An empty table gives an empty result.
     """
-    removals = repeated_lines(docs, matching).groupBy(F.struct("doc_id", "text_hash").alias("key"))
-    facts = removals.agg(
-        F.collect_set("line_no").alias("removed"),
-        F.size(F.collect_set(F.when(F.col("exact"), F.col("line_no")))).alias("n_exact"),
+    removals = repeated_lines(docs, matching).withColumn("key", F.struct("doc_id", "text_hash"))
+    each_once = removals.drop("doc_id", "text_hash").distinct()
+    by_origin = each_once.groupBy("key", "origin").agg(
+        F.collect_list("line_no").alias("removed"), F.count_if("exact").alias("n_exact"), F.sum("share").alias("share")
+    )
+    facts = by_origin.groupBy("key").agg(
+        F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed"),
+        F.sum("n_exact").alias("n_exact"),
+        F.max("share").alias("share"),
     )
 
     def rewrite(found: Column, lines: Column) -> Column:
@@ -81,6 +92,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
             F.when(text_or_empty() == "", 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
             F.coalesce(found["n_exact"], F.lit(0)).cast("long").alias("n_exact"),
             F.coalesce(F.array_size(found["removed"]) - found["n_exact"], F.lit(0)).cast("long").alias("n_near"),
+            F.least(F.coalesce(found["share"], F.lit(0.0)), F.lit(1.0)).alias("copied_share"),
         )
 
     return with_facts(
@@ -89,23 +101,36 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
 
 def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """The lines that `dedup_lines` removes: doc_id, text_hash, line_no from 0, and whether the repeat is exact."""
+    """The lines that `dedup_lines` removes: doc_id, text_hash, line_no from 0, and whether the repeat is `exact`.
+
+    An exact repeat names the `origin`, the id of the document that had the line first. If that is another
+    one, `share` is the line's part of the longer of the two texts.
+    """
     lines = _lines(docs)
     with workspace(docs.sparkSession) as scratch:
         distinct = scratch.table(_distinct_lines(lines, matching))
         meetings = scratch.table(_shared_buckets(distinct, matching))
         suspects = scratch.table(_with_histogram(lines.join(meetings, PLACE).dropDuplicates([*PLACE, "text_hash"])))
-        near = _with_earlier_match(suspects, matching).select("doc_id", "text_hash", "line_no").distinct()
-
-        firsts = distinct.where("own AND copies > 1").select("hash_a", "hash_b", F.struct(*PLACE).alias("first"))
-        later = _with_hashes(lines).join(firsts, ["hash_a", "hash_b"]).where(F.struct(*PLACE) > F.col("first"))
-        exact = later.select(*near.columns, F.lit(True).alias("exact"))
-        return stored(exact.unionByName(near.withColumn("exact", F.lit(False))), "repeated-lines")
+        entries = suspects.select("*", F.inline("entries")).drop("entries", "text_bytes")
+        entries = entries.withColumn("edits", matching.edits(F.col("length")))
+        entries = reduce(DataFrame.unionByName, recut_crowds(scratch, entries, matching.max_edits, matching.crowded))
+        near = _with_earlier_match(entries, matching).select("doc_id", "text_hash", "line_no").distinct()
+
+        first = F.struct(*PLACE).alias("first"), F.col("text_bytes").alias("origin_bytes")
+        firsts = distinct.where("own AND copies > 1").select("hash_a", "hash_b", *first)
+        measured = _with_hashes(lines).withColumn("line_bytes", F.octet_length("line"))
+        later = measured.join(firsts, ["hash_a", "hash_b"]).where(F.struct(*PLACE) > F.col("first"))
+        origin, size = F.col("first.doc_order"), F.greatest("text_bytes", "origin_bytes")
+        share = F.when(origin != F.col("doc_order"), (F.col("line_bytes") + 1) / (size + 1))
+        exact = later.select(*near.columns, F.lit(True).alias("exact"), origin.alias("origin"), share.alias("share"))
+        removed = exact.unionByName(near.withColumn("exact", F.lit(False)), allowMissingColumns=True)
+        return stored(removed, "repeated-lines")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select(row_key().alias("key"), text_or_empty().alias("text"))
-    lines = keyed.select("key.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    keyed = keyed.withColumn("text_bytes", F.octet_length("text"))
+    lines = keyed.select("key.*", "text_bytes", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.where(F.ltrim("line", F.lit(" \t\r")) != "").withColumn(
         "doc_order", F.coalesce("doc_id", F.lit(LAST_ID))
     )
@@ -131,6 +156,7 @@ def _distinct_lines(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
     classes = F.array_distinct(F.array(*(matching.length_class(length - lost) for lost in (0, matching.max_edits))))
     buckets = F.array(*(bucket(*probe) for probe in matching.probes)).alias("buckets")
+    seen = F.struct(*PLACE, "text_bytes", buckets)
     return (
         _with_hashes(lines)
         .withColumn("wide", widened(F.col("line")))
@@ -138,7 +164,7 @@ def _distinct_lines(lines: DataFrame, matching: LineMatching) -> DataFrame:
         .select("*", F.posexplode(classes).alias("class_no", "length_class"))
         .withColumn("edits", F.greatest(matching.edits(length_class), F.lit(0)))
         .withColumn("size", (length_class / (edits + 1)).cast("int"))
-        .select("hash_a", "hash_b", (F.col("class_no") == 0).alias("own"), F.struct(*PLACE, buckets).alias("seen"))
+        .select("hash_a", "hash_b", (F.col("class_no") == 0).alias("own"), seen.alias("seen"))
         .groupBy("hash_a", "hash_b", "own")
         .agg(F.min("seen").alias("first"), F.count("*").alias("copies"))
         .select("hash_a", "hash_b", "own", "copies", "first.*")
@@ -153,7 +179,8 @@ def _shared_buckets(distinct: DataFrame, matching: LineMatching) -> DataFrame:
         .where(F.col("bucket").isNotNull())
         .select(*PLACE, "bucket", (F.col("own") & F.col("slot").isin(segments)).alias("indexed"))
     )
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("crowd"), F.max("indexed").alias("is_segment"))
+    shared = sizes.where("crowd > 1 AND is_segment").drop("is_segment")
     met = entries.join(splittable(shared, "bucket").hint("shuffle_hash"), "bucket")
     return met.groupBy(*PLACE).agg(F.collect_list(F.struct("bucket", "crowd", "indexed")).alias("entries"))
 
@@ -170,15 +197,16 @@ def _with_histogram(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"length": F.length("line"), "histogram": let(digits, counts)})
 
 
-def _cells(suspects: DataFrame, matching: LineMatching) -> DataFrame:
+def _cells(entries: DataFrame, matching: LineMatching) -> DataFrame:
     """Split crowded buckets into cells without parting any two matching lines.
 
     Lines within t edits have equal character counts once each has given up at most t characters. A
     line therefore enters the cell of every histogram that it can reach that way. The histogram has
-    one more class for each fourfold growth of the bucket, and none in a bucket that isn't crowded.
+    one more class for each fourfold growth of the bucket. With under three there are no cells, since
+    pairs would meet in more of them than they save.
     """
     growth = F.floor(F.log(4.0, F.col("crowd") / matching.crowded)).cast("int") + 1
-    classes = F.col("classes")
+    classes, most = F.col("classes"), F.lit(len(CHARACTER_CLASSES))
 
     def weight(number: Column) -> Column:
         return F.when(number > 0, F.shiftright(F.xxhash64(number), 34)).otherwise(0)
@@ -186,8 +214,7 @@ def _cells(suspects: DataFrame, matching: LineMatching) -> DataFrame:
     weighted = F.transform("histogram", lambda count, i: count * weight(i % classes + 1))
     fingerprint = F.aggregate(weighted, F.lit(0).cast("long"), lambda total, term: total + term)
     cells = (
-        suspects.select("*", F.inline("entries"))
-        .withColumn("classes", F.least(F.greatest(growth, F.lit(0)), F.lit(len(CHARACTER_CLASSES))))
+        entries.withColumn("classes", F.when(growth < MIN_CLASSES, 0).otherwise(F.least(growth, most)))
         .withColumn("cell", F.when(classes > 0, fingerprint).otherwise(0))
         .withColumn("given_up", classes)
     )
@@ -197,8 +224,11 @@ def _cells(suspects: DataFrame, matching: LineMatching) -> DataFrame:
     return cells
 
 
-def _with_earlier_match(suspects: DataFrame, matching: LineMatching) -> DataFrame:
-    cells = _cells(suspects, matching)
+def _with_earlier_match(entries: DataFrame, matching: LineMatching) -> DataFrame:
+    """Recut buckets can hold mostly probes. These wait in a lane of their own, which only indexed lines search."""
+    cells, recut, indexed = _cells(entries, matching), F.col("recut"), F.col("indexed")
+    searching = cells.withColumn("lane", F.explode(F.sequence(F.lit(0), (recut & indexed).cast("int"))))
+    waiting = cells.withColumn("lane", (recut & ~indexed).cast("int"))
     this, other = (lambda name: F.col(f"this.{name}")), (lambda name: F.col(f"other.{name}"))
     allowed = matching.edits(F.least(this("length"), other("length")))
     surplus = this("length") - other("length")
@@ -206,10 +236,11 @@ def _with_earlier_match(suspects: DataFrame, matching: LineMatching) -> DataFram
     conditions = [
         this("bucket") == other("bucket"),
         this("cell") == other("cell"),
+        this("lane") == other("lane"),
         F.abs(surplus) <= allowed,
         F.struct(*map(other, PLACE)) < F.struct(*map(this, PLACE)),
         (this("indexed") & (surplus <= 0)) | (other("indexed") & (surplus >= 0)),
         reduce(operator.add, count_gaps, F.abs(surplus)) <= 2 * allowed,
         bounded_edit_distance(this("line"), other("line"), matching.max_edits) <= allowed,
     ]
-    return cells.alias("this").join(cells.alias("other"), conditions, "left_semi")
+    return searching.alias("this").join(waiting.alias("other"), conditions, "left_semi")

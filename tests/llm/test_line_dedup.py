@@ -1,10 +1,15 @@
 import random
+import string
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestcast.llm.edit_distance import bounded_edit_distance
 from harvestcast.llm.line_dedup import LineMatching, dedup_lines
+from harvestcast.llm.line_templates import recut_crowds
+from harvestcast.sources.files import Scratch
 from tests.llm.corpus import documents
 
 LETTERS = "abcde fgé😀"
@@ -54,14 +59,16 @@ def test_the_banded_distance_equals_the_full_table(spark, limit):
         assert got == min(distance(left, right), limit + 1), (left, right)
 
 
-@pytest.mark.parametrize("matching", [LineMatching(), LineMatching(2, 3, crowded=2), LineMatching(4, 5, crowded=4)])
+@pytest.mark.parametrize(
+    "matching", [LineMatching(), LineMatching(2, 3, crowded=2), LineMatching(4, 5, crowded=4), LineMatching(crowded=1)]
+)
 def test_lines_go_exactly_as_by_brute_force(spark, matching):
     rng = random.Random(matching.max_edits)
     bases = ["".join(rng.choices(LETTERS, k=size)) for size in (2, 6, 10, 15, 23, 25, 35, 37, 47, 49, 60, 96, 120)]
     rows = [(i, "\n".join(edited(rng, rng.choice(bases), rng.randint(0, 7)) for _ in range(5))) for i in range(70)]
     expected = by_brute_force(rows, matching)
     assert sum(row[4] for row in expected) > 30
-    assert sorted(map(tuple, dedup_lines(documents(spark, rows), matching).collect())) == expected
+    assert sorted(row[:5] for row in dedup_lines(documents(spark, rows), matching).collect()) == expected
 
 
 def test_odd_rows_have_their_stated_results(spark):
@@ -69,7 +76,8 @@ def test_odd_rows_have_their_stated_results(spark):
     rows = [(1, None), (2, ""), (3, "a\n\n \nb\n\na"), (4, "c\nb"), (4, "c\nb"), (4, "d\nc"), (None, "d\ne")]
     rows += [(5, long), (6, f"x{long[:30_000]}{long[30_001:]}y")]
     result = dedup_lines(documents(spark, rows, "line", "key", "_key", "_facts", "n_near"))
-    assert result.columns == ["doc_id", "text", "line", "key", "_key", "_facts", "n_near", "n_lines", "n_exact"]
+    added = ["n_near", "n_lines", "n_exact", "copied_share"]
+    assert result.columns == ["doc_id", "text", "line", "key", "_key", "_facts", *added]
     assert sorted(((r.doc_id or 9, r.text, r.n_lines, r.n_exact, r.n_near, r["_key"]) for r in result.collect())) == [
         (1, None, 0, 0, 0, "given"),
         (2, "", 0, 0, 0, "given"),
@@ -88,5 +96,38 @@ def test_a_crowd_of_near_copies_leaves_its_first_line(spark):
     assert [row.doc_id for row in dedup_lines(documents(spark, rows)).where("text != ''").collect()] == [0]
 
 
+@pytest.mark.parametrize("templates", [[0], [1, 2, 3]])
+def test_templated_lines_go_exactly_as_by_brute_force(spark, templates):
+    rng, matching, lines = random.Random(len(templates)), LineMatching(min_segment=6, crowded=24), []
+    shapes = ["GET /archive/all/pages/{}", "GET /archive/{} took 12 ms", "GET /archive/all/the/pages/{}", "id={}"]
+    for _ in range(240):
+        fresh = shapes[rng.choice(templates)].format("".join(rng.choices(LETTERS, k=rng.randint(9, 13))))
+        lines.append(edited(rng, rng.choice(lines), rng.randint(1, 4)) if lines and rng.random() < 0.3 else fresh)
+    lines += [line[:-12] + edited(rng, line[-12:], 3) for line in lines[:60]]
+    rows = [(n, "\n".join(lines[n::30])) for n in range(30)]
+    expected = by_brute_force(rows, matching)
+    assert sum(row[4] for row in expected) > 50
+    assert sorted(row[:5] for row in dedup_lines(documents(spark, rows), matching).collect()) == expected
+
+
+def test_a_templated_crowd_is_cut_into_small_buckets_despite_strays(spark):
+    rng, template = random.Random(2), "https://archive.example.org/collections/pages/item/{}?view=full"
+    lines = [template.format("".join(rng.choices(string.ascii_lowercase, k=12))) for _ in range(4000)]
+    lines += [edited(rng, line, 9) for line in lines[:20]]
+    entries = spark.createDataFrame([(line,) for line in lines], "line string").selectExpr(
+        "line", "0L AS bucket", f"{len(lines)}L AS crowd", "true AS indexed", "3 AS edits"
+    )
+    with Scratch(spark) as scratch:
+        recut = reduce(DataFrame.unionByName, recut_crowds(scratch, entries, 3, 256))
+        assert recut.where("indexed").agg(F.sum("crowd")).first()[0] < len(lines) ** 2 / 100
+
+
+def test_the_copied_share_tells_a_copy_from_a_quotation(spark):
+    lines = [f"{n} {letter * 47}" for n, letter in enumerate("abcdefghij")]
+    rows = [(1, "\n".join(lines)), *[(2, "\n".join([*lines[:9], "z" * 49]))] * 2, (3, f"{lines[0]}\nIndeed.")]
+    shares = [row.copied_share for row in dedup_lines(documents(spark, rows)).orderBy("doc_id").collect()]
+    assert shares == pytest.approx([0, 0.9, 0.9, 0.1])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
