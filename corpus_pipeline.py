@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of input tables. All but the
-last return the columns that they were given.
+last return the columns that they were given, whatever their names. Every stage reads texts whole,
+however long, accepts nulls in any column, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,36 +17,54 @@ from harvestcast.llm.pieces import encode_pieces
 from harvestcast.llm.toxicity import drop_toxic
 from harvestcast.sources.tables import read_table
 
+STUB_SHARE = 0.8
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents rejects; null texts score as empty."""
+    """Drop the documents that a model of the folder's labelled documents rejects.
+
+    A null text scores as an empty one. Repeated rows stay or go together, and a score at the threshold goes.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated lines and update `n_chars`. A document goes if this leaves it blank, but not if it came so."""
+    """Cut repeated lines and update `n_chars`. A document goes if this leaves it blank, but not if it came so.
+
+    It also goes if it and one earlier document have 80 percent of their bytes in equal lines: the next stage
+    could no longer see that its stub was a near copy. The least doc_id keeps a line; repeated rows all stay.
+    """
     cut = dedup_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("given")))
     changed = F.col("n_exact") + F.col("n_near") > 0
     columns = {name: F.col("given")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.when(changed, length).otherwise(columns["n_chars"])
-    kept = cut.where(~changed | F.col("text").rlike(r"\S"))
+    kept = cut.where(~changed | (F.col("text").rlike(r"\S") & (F.col("copied_share") < STUB_SHARE)))
     return kept.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by 80 percent of their five-word shingles; wordless ones all stay."""
+    """Keep one document of each group linked by 80 percent of their five-word shingles.
+
+    The least doc_id stays, and repeated rows become one. Null and wordless texts all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark; null and empty texts stay."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts stay. Repeated rows stay or go together, and an overlap at the threshold goes.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, closed by the end id, with their byte offsets; a null text has the end id alone."""
+    """Each document's token ids, closed by the end id, with their byte offsets.
+
+    A null or empty text has the end id alone. Every row is encoded, repeated or not; other columns are dropped.
+    """
     encoded = encode_pieces(docs, piece_model(spark), add_eos=True)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "offsets")
 

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -23,11 +25,14 @@ def corpus(spark, tmp_path_factory):
     planted = {300: clean[0], 301: f"{clean[1]} with a new end", 302: f"{language.text(90)} {item}", 303: None}
     own = language.text(80), language.text(80)
     planted |= {304: f"{own[0]}\n{footer}", 305: f"{own[1]}\n{footer}!"}
+    lines = [language.text(20) for _ in range(12)]
+    planted |= {306: "\n".join(lines), 307: "\n".join([*lines[:5], f"{lines[5]} reworded", *lines[6:]])}
+    planted |= {308: f"{lines[0]}\nWell said."}
     table(spark, list((clean | toxic | planted).items())).write.parquet(f"{folder}/documents.parquet")
     labels = [(doc_id, int(doc_id in toxic)) for doc_id in clean | toxic]
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
-    return str(folder), clean | {303: "", 304: planted[304], 305: own[1]}
+    return str(folder), clean | {303: "", 304: planted[304], 305: own[1], 306: planted[306], 308: "Well said."}
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, corpus):
@@ -38,12 +43,15 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, corpus):
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_filters_keep_the_columns_and_cope_with_odd_rows(spark, corpus, stage):
-    docs = table(spark, [(1, None), (2, ""), (None, "no id"), (3, "twice\ntwice"), (3, "twice\ntwice")])
+    long = Language(8).text(60_000)
+    docs = table(spark, [(1, None), (2, ""), (None, "no id"), (3, "twice\ntwice"), (3, "twice\ntwice"), (4, long)])
     docs = docs.selectExpr("*", *(f"'given' AS {name}" for name in ("given", "n_exact", "score", "kept", "key")))
     result = stage(spark, docs, corpus[0])
     rows = result.collect()
     assert result.dtypes == docs.dtypes
-    assert {row.doc_id for row in rows} == {1, 2, 3, None}
+    repeats = 1 if stage is corpus_pipeline.remove_near_duplicates else 2
+    assert Counter(row.doc_id for row in rows) == {1: 1, 2: 1, 3: repeats, 4: 1, None: 1}
+    assert long in [row.text for row in rows]
     assert all(row.n_chars == len(row.text or "") and set(row[5:]) == {"given"} for row in rows)
 
 
