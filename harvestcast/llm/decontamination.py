@@ -1,9 +1,8 @@
 """Find documents that hold a benchmark item, word for word or paraphrased.
 
-A passage is a candidate if enough of an item's words stand around it, which is true of every leak.
-Candidates are confirmed by the longest common subsequence of their words, and a looser match also by
-the item's answer. Each match gets its cosine with the item in a latent semantic space. That cosine
-decides nothing, as rewording a few rare words can take most of it away.
+A passage is a candidate if its cosine with an item, in a latent semantic space, is high enough for it to
+hold the item. Candidates are confirmed by the longest common subsequence of their words, and a looser match
+also by the item's answer.
 
 Only the benchmark's words are terms, since no other word can show a leak. The corpus is tokenised
 once per shard of the benchmark, and the search never shuffles it.
@@ -14,7 +13,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +31,7 @@ from harvestcast.llm.word_index import WordIndex
 
 MATCH_SCHEMA = "doc_id long, text_hash long, item_id long, cosine double, overlap double, answer_found boolean"
 SCORED_TOGETHER = 4096
+PIECES_AT_ONCE = 512
 CLOSING_WORDS = 4
 ANSWER_GAP = 8
 
@@ -52,9 +52,14 @@ class LeakRule:
 
     Line deduplication can leave a single line of an item behind. So each line of `min_words` is also
     searched for, and must reach `line_overlap`.
+
+    Terms weigh their inverse frequency to the power `idf_power`, so that rare words, which paraphrases replace
+    first, don't carry the whole cosine. Each item sets its own bar: `slack` times the cosine of its faintest
+    leak, in which only its commonest words are left. `exhaustive` fits no space, and takes the candidates from
+    a bound on shared words that loses none; cosines are then null.
     """
 
-    rank: int = 128
+    rank: int = 256
     passes: int = 1
     verbatim: float = 0.7
     paraphrase: float = 0.5
@@ -62,6 +67,9 @@ class LeakRule:
     min_words: int = 8
     shard_bytes: int = 500_000
     min_bytes: int = 32
+    idf_power: float = 0.5
+    slack: float = 0.8
+    exhaustive: bool = False
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -87,11 +95,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """One row per document: doc_id, whether it is `contaminated`, its `item_ids` and its greatest `overlap`."""
+    """One row per document: doc_id, whether it is `contaminated`, its `item_ids`, greatest `overlap` and `cosine`."""
     leaks = (
         benchmark_matches(docs, benchmark, rule)
         .groupBy(F.struct("doc_id", "text_hash").alias("key"))
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("overlap").alias("overlap"))
+        .agg(
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            *(F.max(name).alias(name) for name in ("overlap", "cosine")),
+        )
     )
     return (
         docs.select(row_key().alias("key"))
@@ -101,6 +112,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: LeakRule =
             F.col("overlap").isNotNull().alias("contaminated"),
             F.coalesce("item_ids", F.array()).alias("item_ids"),
             F.coalesce("overlap", F.lit(0.0)).alias("overlap"),
+            "cosine",
         )
     )
 
@@ -188,21 +200,39 @@ def _piece(query: _Query, first: int, rule: LeakRule) -> _Piece:
 
 
 class _Searcher:
-    """The passages of one benchmark shard."""
+    """The passages of one benchmark shard. Those that aren't `latent` are looked up by their words."""
 
-    def __init__(self, queries: list[_Query], terms: pa.ListArray, space: LatentSpace, rule: LeakRule) -> None:
+    def __init__(self, queries: list[_Query], terms: pa.ListArray, space: LatentSpace | None, rule: LeakRule) -> None:
         self._space, self._rule = space, rule
         places = (place for chunk in count_passages(terms) for place in zip(chunk.owners, chunk.starts))
         self._pieces = [_piece(queries[n], int(first), rule) for n, first in places]
-        self._directions = _directions(terms, space)
-
-    def matches(self, texts: pa.ListArray) -> Iterator[tuple[int, int | None, float, float, bool]]:
+        self._last_term = pc.max(terms.flatten()).as_py()
+        self._latent = np.array([space is not None and not piece.query.exact for piece in self._pieces])
+        if space is not None:
+            self._directions = _directions(terms, space)
+            self._bars = np.where(self._latent, rule.slack * self._faintest_products(), np.inf).astype(np.float32)
+
+    def _faintest_products(self) -> np.ndarray:
+        """Per piece, the cosine of its faintest leak times that leak's length, or the part that a passage must get."""
+        leaks = [sorted(piece.words, key=self._space.idf.item)[: piece.least] for piece in self._pieces]
+        sizes = np.array([len(piece.words) for piece in self._pieces])
+        in_one_passage = np.minimum((sizes + PASSAGE_WORDS - PASSAGE_STEP) / (2 * sizes), 1)
+        vectors = _vectors(pa.array(leaks, pa.list_(pa.int32())), self._space)
+        return in_one_passage * np.einsum("ij,ij->i", vectors, self._directions)
+
+    def matches(self, texts: pa.ListArray) -> Iterator[tuple[int, int | None, float | None, float, bool]]:
         """(text, item_id, cosine, overlap, answer found) for each confirmed candidate."""
         for found in batched(self._confirmed(texts), SCORED_TOGETHER):
-            passages = pa.array([passage for passage, *_ in found], pa.list_(pa.int32()))
-            for direction, (_, text, number, overlap, answered) in zip(_directions(passages, self._space), found):
+            passages, _, numbers, *_ = map(list, zip(*found, strict=True))
+            for cosine, (_, text, number, overlap, answered) in zip(self._cosines(passages, numbers), found):
                 query = self._pieces[number].query
-                yield text, query.item_id, float(direction @ self._directions[number]), overlap * query.share, answered
+                yield text, query.item_id, cosine, overlap * query.share, answered
+
+    def _cosines(self, passages: list[np.ndarray], numbers: list[int]) -> list[float | None]:
+        if self._space is None:
+            return [None] * len(numbers)
+        directions = _directions(pa.array(passages, pa.list_(pa.int32())), self._space)
+        return np.einsum("ij,ij->i", directions, self._directions[numbers]).tolist()
 
     def _confirmed(self, texts: pa.ListArray) -> Iterator[tuple[np.ndarray, int, int, float, bool]]:
         """(passage, text, piece, overlap, answer found) for each candidate that is a leak."""
@@ -222,25 +252,54 @@ class _Searcher:
                     yield own[start : start + PASSAGE_WORDS], text, number, overlap, answered
 
     def _candidates(self, texts: pa.ListArray) -> Iterator[tuple[int, int, int]]:
-        """(text, start, piece) for each passage that is within the piece's length of one of its anchors."""
+        """(text, start, piece) for each passage that is worth a search for the piece's subsequence."""
         sizes = texts.value_lengths().to_numpy()
         for first, end in slice_bounds(sizes, SLICE_WORDS):
-            index = WordIndex(texts[first:end].flatten().to_numpy(), len(self._space.idf))
-            offsets = np.append(0, np.cumsum(sizes[first:end]))
-            for number, (_, wanted, least, span) in enumerate(self._pieces):
-                anchors = index.anchors(np.array(wanted), least, span)
-                owners = np.searchsorted(offsets, anchors, side="right") - 1
-                places, owners = anchors - offsets[owners], owners + first
-                lows = np.maximum((places - len(wanted) - PASSAGE_WORDS) // PASSAGE_STEP + 1, 0)
-                lasts = np.maximum(-(-(sizes[owners] - PASSAGE_WORDS) // PASSAGE_STEP), 0)
-                highs = np.minimum((places + len(wanted)) // PASSAGE_STEP, lasts)
-                runs = set(zip(owners.tolist(), lows.tolist(), highs.tolist()))
-                yield from {(text, n * PASSAGE_STEP, number) for text, low, high in runs for n in range(low, high + 1)}
+            words, offsets = texts[first:end].flatten().to_numpy(), np.append(0, np.cumsum(sizes[first:end]))
+            index = WordIndex(words, words.max(initial=self._last_term) + 1)
+            close = self._close(texts[first:end], index, offsets) if self._latent.any() and len(words) else ()
+            for text, start, number in chain(close, self._anchored(index, offsets)):
+                yield first + text, start, number
+
+    def _close(self, texts: pa.ListArray, index: WordIndex, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The passages whose cosine reaches a piece's bar, unless a count of the words around them rules it out.
+
+        A passage's other words lower its cosine as they add to its length, so the bar applies to the product.
+        """
+        for counts in count_passages(texts):
+            vectors = counts.weighted(self._space.idf).times(self._space.basis)
+            places = offsets[counts.owners] + counts.starts
+            for first in range(0, len(self._pieces), PIECES_AT_ONCE):
+                block = slice(first, first + PIECES_AT_ONCE)
+                reached = self._directions[block] @ vectors.T > self._bars[block, None]
+                for number, rows in enumerate(map(np.flatnonzero, reached), first):
+                    _, wanted, least, span = self._pieces[number]
+                    around = places[rows] - len(wanted), PASSAGE_WORDS + 2 * len(wanted)
+                    for row in rows[index.may_hold(np.array(wanted), least, span, *around)]:
+                        yield int(counts.owners[row]), int(counts.starts[row]), number
+
+    def _anchored(self, index: WordIndex, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The passages that are within a piece's length of one of its anchors."""
+        sizes = np.diff(offsets)
+        for number in np.flatnonzero(~self._latent).tolist():
+            _, wanted, least, span = self._pieces[number]
+            anchors = index.anchors(np.array(wanted), least, span)
+            owners = np.searchsorted(offsets, anchors, side="right") - 1
+            places = anchors - offsets[owners]
+            lows = np.maximum((places - len(wanted) - PASSAGE_WORDS) // PASSAGE_STEP + 1, 0)
+            lasts = np.maximum(-(-(sizes[owners] - PASSAGE_WORDS) // PASSAGE_STEP), 0)
+            highs = np.minimum((places + len(wanted)) // PASSAGE_STEP, lasts)
+            runs = set(zip(owners.tolist(), lows.tolist(), highs.tolist()))
+            yield from {(text, n * PASSAGE_STEP, number) for text, low, high in runs for n in range(low, high + 1)}
+
+
+def _vectors(texts: pa.ListArray, space: LatentSpace) -> np.ndarray:
+    """Each passage in the latent space."""
+    return np.concatenate([counts.weighted(space.idf).times(space.basis) for counts in count_passages(texts)])
 
 
 def _directions(texts: pa.ListArray, space: LatentSpace) -> np.ndarray:
-    """The unit vector of each passage in the latent space."""
-    vectors = np.concatenate([counts.weighted(space.idf).times(space.basis) for counts in count_passages(texts)])
+    vectors = _vectors(texts, space)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.float32(1e-20))
 
 
@@ -273,7 +332,8 @@ def _search(docs: DataFrame, items: list[Row], rule: LeakRule) -> DataFrame:
         keyed = docs.select(row_key().alias("key"), numbered(text_or_empty())["terms"].alias("terms"))
         corpus = scratch.table(keyed.select("key.*", "terms"))
         terms = pa.array([query.words for query in queries], pa.list_(pa.int32()))
-        space = fit_latent_space(corpus, terms, len(vocabulary) + 1, rule.rank, rule.passes)
+        shape = len(vocabulary) + 1, rule.rank, rule.passes, rule.idf_power
+        space = None if rule.exhaustive else fit_latent_space(corpus, terms, *shape)
         searcher = _Searcher(queries, terms, space, rule)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,14 +20,20 @@ OVERSAMPLING, FAN_IN = 16, 8
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Per term number: its inverse passage frequency, and its row of the right singular vectors."""
+    """Per term number: a power of its inverse passage frequency, and its row of the right singular vectors."""
 
     idf: np.ndarray
     basis: np.ndarray
 
 
 def fit_latent_space(
-    corpus: DataFrame, queries: pa.ListArray, n_terms: int, rank: int, passes: int = 1, seed: int = 0
+    corpus: DataFrame,
+    queries: pa.ListArray,
+    n_terms: int,
+    rank: int,
+    passes: int = 1,
+    idf_power: float = 1.0,
+    seed: int = 0,
 ) -> LatentSpace:
     """Decompose the passages of all `corpus` rows, which have `terms` below `n_terms`, and of the queries.
 
@@ -35,6 +41,7 @@ def fit_latent_space(
     The random start is drawn from their span, which saves the first pass.
     """
     idf, n_passages = _inverse_frequencies(corpus, n_terms)
+    idf **= idf_power
     n_queries = sum(len(chunk.owners) for chunk in count_passages(queries))
     random = np.random.default_rng(seed).standard_normal((n_terms, min(rank + OVERSAMPLING, n_terms)), np.float32)
     product = gram_product([queries], idf, random) + 1e-6 * random

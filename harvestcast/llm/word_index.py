@@ -1,5 +1,7 @@
 """An inverted index of one run of term numbers, which rules out the places where a phrase can't be."""
 
+from functools import cached_property
+
 import numpy as np
 
 GRID_CELLS = 1 << 20
@@ -10,10 +12,13 @@ class WordIndex:
 
     def __init__(self, words: np.ndarray, n_terms: int) -> None:
         self._words = words.astype(np.min_scalar_type(n_terms))
-        self._places = np.argsort(self._words, kind="stable")
         self._counts = np.bincount(self._words, minlength=n_terms)
         self._bounds = np.append(0, np.cumsum(self._counts)).tolist()
 
+    @cached_property
+    def _places(self) -> np.ndarray:
+        return np.argsort(self._words, kind="stable")
+
     def anchors(self, phrase: np.ndarray, least: int, span: int) -> np.ndarray:
         """Places of which one lies in every `span` neighbouring words that hold `least` of the phrase's.
 
@@ -27,16 +32,19 @@ class WordIndex:
         lasts = places[sure - 1 :]
         firsts = places[: len(lasts)]
         found = firsts[lasts - firsts < span]
-        if not len(found):
-            return found
-        parts = np.array_split(found, len(found) * 2 * span // GRID_CELLS + 1)
-        return found[np.concatenate([self._most_shared(phrase, part, span) for part in parts]) >= least]
+        return found[self.may_hold(phrase, least, span, found - span + 1, 2 * span - 1)]
 
-    def _most_shared(self, phrase: np.ndarray, places: np.ndarray, span: int) -> np.ndarray:
-        """Per place, an upper bound on the phrase's words in any `span` words that include it."""
+    def may_hold(self, phrase: np.ndarray, least: int, span: int, firsts: np.ndarray, width: int) -> np.ndarray:
+        """Which stretches, of `width` words from each first place, may have `least` of the phrase's within `span`."""
+        possible, step = np.zeros(len(firsts), bool), GRID_CELLS // width
+        if not len(firsts):
+            return possible
         masks = np.zeros(len(self._counts), np.uint64)
         np.bitwise_or.at(masks, phrase, np.uint64(1) << np.arange(len(phrase), dtype=np.uint64))
-        grid = masks[self._words.take(places[:, None] + np.arange(-span, span), mode="clip")]
-        present = np.unpackbits(np.bitwise_or.reduce(grid, axis=1).view(np.uint8)).reshape(-1, 64).sum(axis=1)
-        hits = np.cumsum(grid > 0, axis=1, dtype=np.int16)
-        return np.minimum(present, (hits[:, span:] - hits[:, :span]).max(axis=1))
+        for at in range(0, len(firsts), step):
+            grid = masks.take(self._words.take(firsts[at : at + step, None] + np.arange(-1, width), mode="clip"))
+            present = np.unpackbits(np.bitwise_or.reduce(grid, axis=1).view(np.uint8)).reshape(-1, 64).sum(axis=1)
+            varied = np.flatnonzero(present >= least)
+            hits = np.cumsum(grid[varied] > 0, axis=1, dtype=np.int16)
+            possible[at + varied] = (hits[:, span:] - hits[:, :-span]).max(axis=1) >= least
+        return possible

@@ -1,10 +1,12 @@
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from harvestcast.llm import decontamination
 from harvestcast.llm.decontamination import (
     LeakRule,
     benchmark_matches,
@@ -65,7 +67,7 @@ def test_the_randomised_decomposition_finds_the_leading_singular_vectors(spark):
     assert np.linalg.svd(exact.T @ space.basis[1:], compute_uv=False).min() > 0.999
 
 
-@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(shard_bytes=40_000)])
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(shard_bytes=40_000), LeakRule(exhaustive=True)])
 def test_copies_and_paraphrases_are_caught_and_nothing_else(spark, rule):
     language = Language(2)
     rng = language.rng
@@ -133,6 +135,31 @@ def test_items_with_their_rare_words_replaced_leak_as_a_brute_force_search_says(
     assert {(row.doc_id, row.item_id): row.overlap for row in found} == expected
 
 
+def test_the_latent_search_recalls_reworded_items_of_a_benchmark_larger_than_its_rank(spark):
+    language = Language(9, 6000)
+    frequency, texts = Counter(language.words(200_000)), []
+    items = [language.words(language.rng.randint(15, 60)) for _ in range(600)]
+    for n, item in enumerate(items):
+        replaced = sorted(range(len(item)), key=lambda at: frequency[item[at]])[: len(item) * (20 + n % 3 * 5) // 100]
+        reworded = ("other" if at in replaced else word for at, word in enumerate(item))
+        texts.append(" ".join([language.text(language.rng.randint(0, 90)), *reworded, language.text(40)]))
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
+    found = benchmark_matches(documents(spark, enumerate(texts)), benchmark).where("doc_id = item_id").collect()
+    recalled = Counter(row.doc_id % 3 for row in found)
+    assert min(recalled[share] for share in range(3)) >= 198
+    assert all(0 < row.cosine <= 1 for row in found)
+
+
+def test_nothing_is_found_without_the_singular_vectors(spark, monkeypatch):
+    def flattened(*arguments):
+        space = fit_latent_space(*arguments)
+        return replace(space, basis=np.zeros_like(space.basis))
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", flattened)
+    rows = [(1, Language(10).text(30))]
+    assert benchmark_matches(documents(spark, rows), spark.createDataFrame(rows, ITEMS)).collect() == []
+
+
 def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
     language = Language(3)
     question = [f"term{n}" for n in range(20)]
