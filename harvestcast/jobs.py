@@ -126,6 +126,7 @@ JOBS = {
         registration.apply_version_decisions,
         release.batch_inference_run,
         release.release_new_version,
+        release.release_with_regressor,
         retraining_loop.advance_retraining_loop,
         retraining_loop.approved_retraining_loop,
     )

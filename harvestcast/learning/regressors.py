@@ -101,6 +101,13 @@ class FittedRegressors:
         predictions = F.map_from_arrays(names, values).cast(PREDICTIONS_TYPE)
         return self.pipeline.transform(given).select("_kept.*", predictions.alias("predictions"))
 
+    def score_entries(self, records: DataFrame) -> DataFrame:
+        """Turn records' (name, value) `inputs` into `predictions`; an input that one lacks takes its fill value."""
+        record = F.struct(*records.drop("inputs").columns).alias("_record")
+        named = records.select("market_id", record, F.map_from_entries("inputs").alias("_inputs"))
+        values = (F.try_element_at("_inputs", F.lit(name)).alias(name) for name in self.fill_values)
+        return self.score(named.select("market_id", "_record", *values), ["_record"]).select("_record.*", "predictions")
+
     def forecast(self, rows: DataFrame, keep: Sequence[str] = ("date",)) -> DataFrame:
         """One row per labelled row and target, with the `actual` value and the `prediction`."""
         return by_target(self.score(rows, [*keep, *self.targets]), self.targets)

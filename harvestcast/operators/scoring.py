@@ -107,8 +107,12 @@ def score(
     chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Score records whose inputs are the named columns, or their market's own series; see `score_entries`."""
-    packed = records.withColumn("inputs", named_inputs(records, inputs)).drop(*inputs, OTHER_INPUTS)
-    return score_entries(packed, models, load, chunk_rows)
+    return score_entries(as_entries(records, inputs), models, load, chunk_rows)
+
+
+def as_entries(records: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """The records with their named columns, or their market's own series, gathered into (name, value) `inputs`."""
+    return records.withColumn("inputs", named_inputs(records, inputs)).drop(*inputs, OTHER_INPUTS)
 
 
 def request_load(requests: DataFrame) -> DataFrame:

@@ -4,13 +4,16 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestcast.columns import OVERALL
 from harvestcast.config import MAPE_THRESHOLD, BoostingConfig, FeatureConfig, SplitConfig
 from harvestcast.functions.trees import MODEL_COLUMNS, MODEL_SCHEMA
+from harvestcast.learning.learners import learner_for
 from harvestcast.learning.per_market import FIT_KEY, fit_models
+from harvestcast.learning.regressors import FittedRegressors
 from harvestcast.operators import approvals, decisions, layout, monitoring, scoring, splits
 from harvestcast.operators.features import newest_days
 from harvestcast.plans.features import filled_days, flat_features
@@ -83,13 +86,20 @@ def pending_version_review(
 
 def _evaluate_saved(known: DataFrame, data: TrainingSet, split: SplitConfig, path: str) -> DataFrame:
     """The report on each saved version, from the holdout days of the rows that it knows."""
-    saved = known.sparkSession.read.schema(f"package_id bigint, market_id bigint, {MODEL_SCHEMA}").parquet(path)
-    validation = splits.holdout_split(known, split).where("role = 'validation'")
+    spark, validation = known.sparkSession, splits.holdout_split(known, split).where("role = 'validation'")
     inputs = layout.named_inputs(validation, data.inputs).alias("inputs")
-    scored = scoring.score_entries(validation.select("package_id", *FIT_KEY, *data.targets, inputs), saved)
-    report = _evaluation_report(scoring.model_errors(scored, ["package_id", "market_id"], data.targets))
+    records = validation.select("package_id", *FIT_KEY, *data.targets, inputs)
+
+    def report(scored: DataFrame) -> DataFrame:
+        errors = scoring.model_errors(scored, ["package_id", "market_id"], data.targets)
+        return _evaluation_report(errors).withColumn("in_sample", F.lit(True))
+
+    if FittedRegressors.is_saved_at(spark, path):
+        model = FittedRegressors.load(spark, path)
+        return report(model.score_entries(records)).withColumn("inputs", F.lit(list(model.fill_values)))
+    saved = spark.read.schema(f"package_id bigint, market_id bigint, {MODEL_SCHEMA}").parquet(path)
     described = saved.groupBy("package_id").agg(F.first("feature_columns").alias("inputs"))
-    return report.join(described, "package_id").withColumn("in_sample", F.lit(True))
+    return report(scoring.score_entries(records, saved)).join(described, "package_id")
 
 
 def offer_versions(
@@ -99,12 +109,14 @@ def offer_versions(
     split: SplitConfig,
     boosting: BoostingConfig,
     status: str = scoring.PENDING,
+    regressor: str | Estimator | None = None,
 ) -> None:
     """Train, save, evaluate and register a version for each market's trigger that has none yet.
 
     A trigger is (market_id, trigger, created_at, labelled_rows), and its version learns from that many of
     the market's first labelled rows. Registering comes last, so a registered version always has its model
     and its report. The evaluation reads the saved copy; its rows were fitted on, which the report says.
+    With a `regressor`, the versions share one MLlib model, fitted on the rows of them all.
     """
     with Scratch(triggers.sparkSession) as scratch:
         listed = triggers.select(*TRIGGER_KEY, "created_at", "labelled_rows", package_id().alias("package_id"))
@@ -117,16 +129,21 @@ def offer_versions(
             labelled.drop("labelled_rows").join(own, "market_id").where("row_no < labelled_rows")
             for own in (fits, wanted)
         )
-        packages = wanted.selectExpr("market_id", "labelled_rows AS fitted_rows", "package_id")
-        models = fit_models(by_fit, data.inputs, data.targets, boosting)
-        save_models(models.join(packages, ["market_id", "fitted_rows"], "left"), f"{folder}/model")
-        report = write_json(_evaluate_saved(by_version, data, split, f"{folder}/model"), f"{folder}/evaluation")
+        path, shared = f"{folder}/model", None if regressor is None else learner_for(regressor)
+        if shared:
+            shared.save_fit(by_fit, data.inputs, data.targets, path)
+        else:
+            packages = wanted.selectExpr("market_id", "labelled_rows AS fitted_rows", "package_id")
+            models = fit_models(by_fit, data.inputs, data.targets, boosting)
+            save_models(models.join(packages, ["market_id", "fitted_rows"], "left"), path)
+        report = write_json(_evaluate_saved(by_version, data, split, path), f"{folder}/evaluation")
 
         overall = report.select("*", F.inline("metrics")).where(F.col("target") == OVERALL)
         entries = overall.join(wanted, ["package_id", "market_id"]).select(
             *TRIGGER_KEY,
             "created_at",
-            F.lit(f"{folder}/model").alias("model_location"),
+            F.lit(path).alias("model_location"),
+            F.lit(shared and shared.name).cast("string").alias("shared_model"),
             F.lit(f"{folder}/evaluation").alias("report_location"),
             F.col("labelled_rows").alias("fitted_rows"),
             "validation_rows",
@@ -144,13 +161,15 @@ def offer_to_all(
     trigger: str | None = None,
     created_at: datetime | None = None,
     status: str = scoring.PENDING,
+    regressor: str | Estimator | None = None,
 ) -> DataFrame:
     """Offer a version for every market that can train; returns the (market_id, trigger) of these versions."""
-    name = F.concat(F.lit("labels through "), F.max("date")) if trigger is None else F.lit(trigger)
+    kind = "" if regressor is None else f"{learner_for(regressor).name} on "
+    name = F.concat(F.lit(f"{kind}labels through "), F.max("date")) if trigger is None else F.lit(trigger)
     markets = data.labelled.where(splits.can_train(split)).groupBy("market_id", "labelled_rows")
     triggers = markets.agg(name.alias("trigger"), F.lit(created_at or datetime.now(UTC)).alias("created_at"))
     triggers = replace_dataset(triggers, f"{registry.folder}/last_triggers")
-    offer_versions(registry, data, triggers, split, boosting, status)
+    offer_versions(registry, data, triggers, split, boosting, status, regressor)
     return triggers.select(*TRIGGER_KEY)
 
 
@@ -185,16 +204,18 @@ def train_evaluate_register(
     config: FeatureConfig = FeatureConfig(),
     split: SplitConfig = SplitConfig(),
     boosting: BoostingConfig = BoostingConfig(),
+    regressor: str | Estimator | None = None,
 ) -> DataFrame:
     """Train and save each market's final model, evaluate the saved copy and register it for approval.
 
-    One `trigger` registers one version per market. By default it is the market's last labelled day,
-    so running again without new labels changes nothing.
+    One `trigger` registers one version per market. By default it is the kind of model and the market's last
+    labelled day, so running again without new labels changes nothing. With a `regressor`, the markets' versions
+    share one MLlib model.
     """
     registry = ModelRegistry(spark, f"{output_folder(spark, output_dir)}/registry").adopt(data_dir)
     with Scratch(spark) as scratch:
         data = TrainingSet.of(scratch, flat_features(spark, data_dir, config, features_dir))
-        triggers = offer_to_all(registry, data, split, boosting, trigger)
+        triggers = offer_to_all(registry, data, split, boosting, trigger, regressor=regressor)
     entries = registry.versions().join(triggers, TRIGGER_KEY).withColumn("in_sample", F.lit(True))
     return entries.select(
         "market_id", "version_no", "approval_status", "fitted_rows", "validation_rows", "in_sample", "mae", "rmse"

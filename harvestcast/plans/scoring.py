@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from harvestcast.config import FeatureConfig
 from harvestcast.functions.trees import MODEL_COLUMNS
+from harvestcast.learning.serving import score_versions
 from harvestcast.operators import features, scoring
 from harvestcast.operators.features import newest_days, pack_inputs
 from harvestcast.plans.features import latest_features, latest_history
@@ -24,10 +25,9 @@ def approved_models(spark: SparkSession, data_dir: str, registry_dir: str | None
     """Each market's model in use and its `version_no`: from a stored registry, or else from `model_versions`."""
     if registry_dir is None:
         newest = scoring.latest_approved(read_table(spark, data_dir, "model_versions"))
-    else:
-        registry = ModelRegistry(spark, registry_dir)
-        newest = registry.with_models(scoring.latest_approved(registry.versions()))
-    return newest.select("market_id", "version_no", *MODEL_COLUMNS)
+        return newest.select("market_id", "version_no", *MODEL_COLUMNS)
+    registry = ModelRegistry(spark, registry_dir)
+    return registry.with_models(scoring.latest_approved(registry.versions()), "market_id", "version_no")
 
 
 def scored_inputs(config: FeatureConfig, registry_dir: str | None) -> list[str]:
@@ -75,11 +75,11 @@ def daily_scoring(
     """
     output, inputs = output_folder(spark, output_dir), scored_inputs(config, registry_dir)
     requests, models = read_table(spark, data_dir, "scoring_requests"), approved_models(spark, data_dir, registry_dir)
-    records = scoring.request_records(spread(requests, "request_id"), inputs)
+    records = scoring.as_entries(scoring.request_records(spread(requests, "request_id"), inputs), inputs)
     with Scratch(spark) as scratch:
         scored, _ = run_together(
             spark,
-            lambda: scratch.table(scoring.score(records, models, inputs, scoring.request_load(requests))),
+            lambda: scratch.table(score_versions(records, models, scoring.request_load(requests))),
             lambda: write_report(scoring.unscored_requests(requests, models, inputs), output, "unscored_requests"),
         )
         run_dates, *_ = run_together(

@@ -13,10 +13,12 @@ from harvestcast.sources.tables import read_table, table_path
 VERSION_SCHEMA = (
     "package_id bigint, market_id bigint, version_no int, created_at timestamp, approval_status string, "
     "trigger string, model_location string, report_location string, "
-    "fitted_rows bigint, validation_rows bigint, mae double, rmse double"
+    "fitted_rows bigint, validation_rows bigint, mae double, rmse double, shared_model string"
 )
 SETTLEMENT_SCHEMA = "package_id bigint, settled_as string, decision_id bigint, decided_at timestamp"
 TRIGGER_KEY = ["market_id", "trigger"]
+MODEL_ADDRESS = ["model_location", "shared_model"]
+SHARED_LOCATION = "shared_location"
 # A model row can take megabytes, so row groups are closed early to keep read batches small.
 MODEL_FILE_OPTIONS = {
     "parquet.block.size": str(16 * 2**20),
@@ -41,7 +43,11 @@ def package_id() -> Column:
 
 
 class ModelRegistry:
-    """Append-only tables of model versions, each pointing at its model and report, and of decisions on them."""
+    """Append-only tables of model versions, each pointing at its model and report, and of decisions on them.
+
+    A version is a market's own trees, or its part in the MLlib model that `shared_model` names. Each market
+    approves or rejects a shared model for itself.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
@@ -93,13 +99,20 @@ class ModelRegistry:
         """Append entries as their markets' next versions, by default awaiting approval."""
         self._append(self.next_versions(entries, status))
 
-    def with_models(self, versions: DataFrame) -> DataFrame:
-        """The given versions joined with their saved models. A whole training has one location."""
-        locations = [row[0] for row in versions.select("model_location").distinct().collect()]
-        schema = f"package_id bigint, {MODEL_SCHEMA}"
-        if not locations:
-            return versions.join(empty_dataset(self._spark, schema), "package_id")
-        return versions.join(self._spark.read.schema(schema).parquet(*locations), "package_id")
+    def with_models(self, versions: DataFrame, *keep: str) -> DataFrame:
+        """The versions' `keep` columns, by default all, with their saved models. A whole training has one location.
+
+        If there are shared models among them, these have a `shared_location` in place of trees.
+        """
+        used = versions.select("model_location", "shared_model").distinct().collect()
+        locations = [location for location, shared in used if shared is None]
+        schema, keep = f"package_id bigint, {MODEL_SCHEMA}", keep or versions.columns
+        trees = self._spark.read.schema(schema).parquet(*locations) if locations else empty_dataset(self._spark, schema)
+        own = versions.join(trees, "package_id").select(*keep, *MODEL_COLUMNS)
+        if len(locations) == len(used):
+            return own
+        shared = versions.dropna(subset="shared_model").select(*keep, F.col("model_location").alias(SHARED_LOCATION))
+        return own.unionByName(shared, allowMissingColumns=True)
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
         return empty_dataset(self._spark, VERSION_SCHEMA).unionByName(rows, allowMissingColumns=True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestcast.config import FeatureConfig
+from harvestcast.learning.serving import score_versions
 from harvestcast.operators import scoring
 from harvestcast.plans.scoring import RECORD_COLUMNS, approved_models, scored_inputs
 from harvestcast.sources.datasets import read_dataset, replace_partitions, write_report
@@ -30,8 +31,8 @@ def stream_scoring(
         models = scratch.table(approved_models(spark, data_dir, registry_dir))
 
         def predictions(requests: DataFrame) -> DataFrame:
-            records = scoring.request_records(requests, inputs)
-            scored = scoring.score(records, models, inputs, scoring.request_load(requests))
+            records = scoring.as_entries(scoring.request_records(requests, inputs), inputs)
+            scored = score_versions(records, models, scoring.request_load(requests))
             return scored.select(*RECORD_COLUMNS, "version_no", *scoring.prediction_columns(config.tracked_keys))
 
         def store(requests: DataFrame, batch_no: int) -> None:

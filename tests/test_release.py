@@ -7,6 +7,7 @@ import pytest
 
 from harvestcast import BoostingConfig, FeatureConfig
 from harvestcast.definitions import sql_definition
+from harvestcast.learning.learners import load_model
 from harvestcast.operators import scoring
 from harvestcast.operators.features import newest_days
 from harvestcast.plans import alarms, curation, monitoring, release
@@ -15,6 +16,7 @@ from harvestcast.plans.retraining_loop import advance_retraining_loop
 from harvestcast.plans.scoring import approved_models, daily_scoring, export_scoring_input
 from harvestcast.sources.metrics import read_points
 from harvestcast.sources.registry import ModelRegistry
+from harvestcast.streaming.scoring import stream_scoring
 from tests.awkward import TRACKED_KEYS, awkward_tables, on
 from tests.brute_force import TARGETS, Expected
 from tests.comparison import check_result
@@ -31,6 +33,7 @@ from tests.support import (
 )
 
 QUICK = BoostingConfig(trees=10, depth=3, learning_rate=0.5)
+INPUTS = FeatureConfig().inputs
 LONG_AGO = utc("2024-01-01T00:00:00")
 
 
@@ -64,18 +67,40 @@ def test_a_stopped_release_ends_with_approved_versions_scoring_through_files(spa
     assert {file.suffix for file in data_files(output / "scorer_output")} == {".out"}
 
     newest = newest_days(flat_features(spark, awkward), 30)
-    direct = scoring.score(newest, approved_models(spark, awkward, registry), FeatureConfig().inputs)
+    direct = scoring.score(newest, approved_models(spark, awkward, registry), INPUTS)
     direct = direct.select("market_id", "date", "row_id", "version_no", *scoring.prediction_columns())
     assert_same_rows(spark.read.parquet(str(output / "batch_predictions")).select(direct.columns), direct)
     requested = daily_scoring(spark, awkward, registry_dir=registry).where("market_id = 1")
     assert {row.version_no for row in requested.collect()} == {6}
 
 
+def test_a_shared_regressor_scores_only_for_the_markets_that_approve_it(spark, awkward, output):
+    summary = {r.market_id: r[1:6] for r in release.release_with_regressor(spark, awkward, str(output)).collect()}
+    assert (summary[1], summary[2]) == ((6, "Approved", 6, True, 30), (2, "Rejected", 1, False, 30))
+    registry = str(output / "registry")
+    offered = ModelRegistry(spark, registry).versions().where("shared_model = 'forest'").collect()
+    assert len(offered) == 2 and all(0 <= version.mae <= version.rmse for version in offered)
+
+    (location,) = {version.model_location for version in offered}
+    newest = newest_days(flat_features(spark, awkward), 30)
+    by_forest = load_model(spark, location).score(newest.where("market_id = 1"), ["date"])
+    by_trees = scoring.score(newest, approved_models(spark, awkward, registry).dropna(subset="trees"), INPUTS)
+    both = by_forest.union(by_trees.select(by_forest.columns))
+    direct = both.select("market_id", "date", *scoring.prediction_columns())
+    assert_same_rows(spark.read.parquet(str(output / "batch_predictions")).select(direct.columns), direct)
+
+    requested = daily_scoring(spark, awkward, registry_dir=registry).where(f"target = '{TARGETS[0]}'").toPandas()
+    streamed = stream_scoring(spark, awkward, batches=1, registry_dir=registry).where("market_id = 1").toPandas()
+    own = requested[requested.market_id == 1]
+    assert set(own.version_no) == {6} and own.prediction.notna().all() and 2 in set(requested.market_id)
+    assert sorted(own.prediction) == sorted(streamed[f"{TARGETS[0]}_pred"])
+
+
 @pytest.mark.parametrize("product_count", [9, 17])
 def test_a_release_of_many_products_scores_each_day_once_with_all_of_them(spark, tmp_path, output, product_count):
     config = FeatureConfig(lags=(1,), windows=(), tracked_keys=tuple(f"crop{n}" for n in range(product_count)))
     keys = config.tracked_keys
-    days = [(1, key, key, on(day), *[10 + n + day % 2] * 2, LONG_AGO) for n, key in enumerate(keys) for day in range(50)]
+    days = [(1, key, key, on(d), *[10 + n + d % 2] * 2, LONG_AGO) for n, key in enumerate(keys) for d in range(50)]
     data = write_tables(
         tmp_path / "data",
         price_history=[(quote, *day) for quote, day in enumerate(days)],
