@@ -126,7 +126,10 @@ def test_the_loop_switches_models_only_after_both_approvals(spark, tmp_path, out
 def journal_day_by_day(loop, run_dates):
     """What plain Python makes of the loop's inputs. Only the trees of new versions are taken from its registry."""
     trained = loop.registry.with_models(loop.registry.versions().dropna(subset="trigger"))
-    models = {(row["market_id"], row["version_no"], row["fitted_rows"]): row for row in rows_of(trained)}
+    models = {}
+    for part in rows_of(trained):
+        key = part["market_id"], part["version_no"], part["fitted_rows"]
+        models.setdefault(key, part | {"trees": []})["trees"] += part["trees"]
     features = rows_of(loop.spark.read.parquet(f"{loop.folder}/feature_table"))
     names = "model_versions", "forecasts", "metric_points", "approval_decisions"
     tables = [grouped(rows, "market_id") for rows in (features, *(load(loop.data_dir, name) for name in names))]
