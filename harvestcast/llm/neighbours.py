@@ -7,18 +7,23 @@ every row, and computes exact scores only where the bound leaves a chance of bei
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestcast.llm.frames import stored, workspace
+from harvestcast.session import task_count
 
 INDEX_SCHEMA = "vec_id long, embedding array<double>, code binary, scale double, spread double, offset double"
 QUERY_CHUNK = 64
+BLOCK_BYTES = 128 * 2**20
+MIN_BLOCK_ROWS = 8_192
 
 
 @dataclass(frozen=True)
@@ -101,41 +106,37 @@ def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> BitIn
 
 
 def nearest_neighbours(
-    index: BitIndex,
-    queries: DataFrame,
-    k: int = 20,
-    confidence: float = 3.0,
-    block_rows: int = 16_384,
-    block_queries: int = 2_048,
+    index: BitIndex, queries: DataFrame, k: int = 20, confidence: float = 3.0, block_rows: int | None = None
 ) -> DataFrame:
     """Each query's `k` rows of largest inner product: query_id, rank from 1, vec_id and the exact score.
 
     `queries` has vec_id and embedding, like the index; other columns are ignored. A query never finds
     the row of its own id, and an unusable one finds nothing. Ties go to the smaller vec_id, and with
     fewer than `k` candidates all are returned. A row is passed over only if its estimate is more than
-    `confidence` standard errors short. Each task searches one block of rows for one block of queries;
-    blocks are cut by hashed id, so copies of one vector spread like any others.
-    """
-    asked = usable_vectors(queries)
-    row_blocks, query_blocks = max(ceil(index.size / block_rows), 1), max(ceil(asked.count() / block_queries), 1)
-    quantiser = index.quantiser
-
-    def own(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    `confidence` standard errors short. An empty index, or no queries, give an empty result.
 
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, quantiser, k, confidence)
-
-    tiles = index.rows.select("*", own(row_blocks).alias("rows"), every(query_blocks).alias("queries")).unionByName(
-        asked.select("*", every(row_blocks).alias("rows"), own(query_blocks).alias("queries")), allowMissingColumns=True
-    )
+    Every indexed row travels once, to the task that holds its block while all queries stream past. Blocks
+    are cut by hashed id, so copies of one vector spread like any others. Without `block_rows`, they are as
+    large as 128 MB allow once every core has one.
+    """
+    blocks, quantiser = max(ceil(index.size / (block_rows or _block_rows(index))), 1), index.quantiser
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, rows_lane = None, None
+        for lane, runs in groupby(_lane_runs(batches), itemgetter(0)):
+            if lane % 2 == 0:
+                rows, rows_lane = pa.Table.from_batches(run for _, run in runs).sort_by("vec_id"), lane
+            elif rows_lane == lane - 1:
+                yield from (_search_block(rows, asked, quantiser, k, confidence) for _, asked in runs)
+
+    held = index.rows.withColumn("lane", 2 * F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    passing = usable_vectors(queries).withColumn("lane", F.explode(F.expr(f"sequence(1, {2 * blocks}, 2)")))
+    lanes = held.unionByName(passing, allowMissingColumns=True)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        tiles.groupBy("rows", "queries")
-        .applyInArrow(search, "query_id long, vec_id long, score double")
+        lanes.repartitionById(blocks, F.shiftright("lane", 1))
+        .sortWithinPartitions("lane")
+        .mapInArrow(search, "query_id long, vec_id long, score double")
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
@@ -153,23 +154,36 @@ def estimate(quantiser: Quantiser, rows: pa.Table, queries: np.ndarray) -> Itera
             yield length * scale * agreement + offset + query @ quantiser.centre, length * spread
 
 
-def _search_tile(tile: pa.Table, quantiser: Quantiser, k: int, confidence: float) -> pa.Table:
-    rows, asked = tile.filter(tile["code"].is_valid()).sort_by("vec_id"), tile.filter(tile["code"].is_null())
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(rows) and len(asked):
-        ids, vectors = rows["vec_id"].to_numpy(), quantiser.matrix(rows["embedding"])
-        queries = quantiser.matrix(asked["embedding"])
-        estimates = estimate(quantiser, rows, queries)
-        for query_id, query, (guess, error) in zip(asked["vec_id"].to_numpy(), queries, estimates, strict=True):
-            chosen = np.flatnonzero(ids != query_id)
-            if len(chosen) > 2 * k:
-                likely = chosen[np.argpartition(guess[chosen], -2 * k)[-2 * k :]]
-                bar = np.sort(vectors[likely] @ query)[-k]
-                reach = guess + confidence * error
-                reach[likely] = np.inf
-                chosen = chosen[reach[chosen] >= bar - 1e-9 * abs(bar)]
-            # Summed row by row, so that equal vectors get equal scores wherever they lie.
-            scores = (vectors[chosen] * query).sum(axis=1)
-            best = np.argsort(-scores, kind="stable")[:k]
-            found.append((np.full(len(best), query_id), ids[chosen[best]], scores[best]))
-    return pa.table([np.concatenate(part) for part in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
+def _block_rows(index: BitIndex) -> int:
+    dimensions, bits = index.quantiser.rotation.shape
+    per_task = max(ceil(index.size / task_count(index.rows.sparkSession)), MIN_BLOCK_ROWS)
+    return min(per_task, BLOCK_BYTES // (8 * dimensions + 4 * bits))
+
+
+def _lane_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Block n's rows are in lane 2n, and its copy of the queries in the next."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["lane"])
+        for lane, (first, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()]), strict=True):
+            yield lane, batch[first:end]
+
+
+def _search_block(
+    rows: pa.Table, asked: pa.RecordBatch, quantiser: Quantiser, k: int, confidence: float
+) -> pa.RecordBatch:
+    ids, vectors, found = rows["vec_id"].to_numpy(), quantiser.matrix(rows["embedding"]), []
+    queries = quantiser.matrix(asked["embedding"])
+    estimates = estimate(quantiser, rows, queries)
+    for query_id, query, (guess, error) in zip(asked["vec_id"].to_numpy(), queries, estimates, strict=True):
+        chosen = np.flatnonzero(ids != query_id)
+        if len(chosen) > 2 * k:
+            likely = chosen[np.argpartition(guess[chosen], -2 * k)[-2 * k :]]
+            bar = np.sort(vectors[likely] @ query)[-k]
+            reach = guess + confidence * error
+            reach[likely] = np.inf
+            chosen = chosen[reach[chosen] >= bar - 1e-9 * abs(bar)]
+        # Summed row by row, so that equal vectors get equal scores wherever they lie.
+        scores = (vectors[chosen] * query).sum(axis=1)
+        best = np.argsort(-scores, kind="stable")[:k]
+        found.append((np.full(len(best), query_id), ids[chosen[best]], scores[best]))
+    return pa.record_batch([np.concatenate(part) for part in zip(*found, strict=True)], ["query_id", "vec_id", "score"])

@@ -31,7 +31,7 @@ def test_blocks_uneven_lengths_and_a_crowd_of_copies(spark):
     matrix = rng.normal(size=(1500, 48)) * rng.lognormal(size=(1500, 1)) + 1
     matrix[::3] = 3 * matrix[0]
     index = build_index(spark.createDataFrame(list(enumerate(matrix.tolist())), VECTORS))
-    rows = nearest_neighbours(index, index.rows.where("vec_id < 50"), 10, block_rows=400, block_queries=20).collect()
+    rows = nearest_neighbours(index, index.rows.where("vec_id < 50"), 10, block_rows=400).collect()
     assert recall(rows, dict(enumerate(matrix)), list(range(50)), 10) >= 0.99
 
     codes, queries = index.rows.orderBy("vec_id").drop("embedding").toArrow(), rng.normal(size=(30, 48))
