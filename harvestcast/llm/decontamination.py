@@ -4,15 +4,16 @@ A passage is a candidate if its cosine with an item, in a latent semantic space,
 hold the item. Candidates are confirmed by the longest common subsequence of their words, and a looser match
 also by the item's answer.
 
-Only the benchmark's words are terms, since no other word can show a leak. The corpus is tokenised
-once per shard of the benchmark, and the search never shuffles it.
+Only the benchmark's words are terms, since no other word can show a leak. The corpus is tokenised and the
+space is fitted once, however large the benchmark. Each shard of the benchmark then takes one pass over the
+stored words, which are never shuffled.
 """
 
 import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched, chain
 from typing import NamedTuple
 
@@ -26,10 +27,18 @@ from pyspark.sql.types import StructType
 
 from harvestcast.llm.frames import row_key, slice_bounds, stored, text_function, text_or_empty, without_rows, workspace
 from harvestcast.llm.latent_space import LatentSpace, fit_latent_space
-from harvestcast.llm.passages import PASSAGE_STEP, PASSAGE_WORDS, SLICE_WORDS, count_passages, split_words, term_numbers
+from harvestcast.llm.passages import PASSAGE_STEP, PASSAGE_WORDS, SLICE_WORDS, count_passages, split_words
+from harvestcast.llm.terms import Terms, map_words, places_in, word_hashes
 from harvestcast.llm.word_index import WordIndex
+from harvestcast.operators.row_streams import Rows, map_rows
+from harvestcast.sources.datasets import empty_dataset
+from harvestcast.sources.files import Scratch
 
 MATCH_SCHEMA = "doc_id long, text_hash long, item_id long, cosine double, overlap double, answer_found boolean"
+QUERY_SCHEMA = (
+    "shard long, item_id long, words array<long>, answer array<long>, share double, exact boolean, distinctive boolean"
+)
+IDS_PER_WARNING = 1000
 SCORED_TOGETHER = 4096
 PIECES_AT_ONCE = 512
 CLOSING_WORDS = 4
@@ -56,7 +65,8 @@ class LeakRule:
     Terms weigh their inverse frequency to the power `idf_power`, so that rare words, which paraphrases replace
     first, don't carry the whole cosine. Each item sets its own bar: `slack` times the cosine of its faintest
     leak, in which only its commonest words are left. `exhaustive` fits no space, and takes the candidates from
-    a bound on shared words that loses none; cosines are then null.
+    a bound on shared words that loses none; cosines are then null. Beyond `max_terms` distinct words of the
+    benchmark, several share a term, which bounds the matrices of the fit.
     """
 
     rank: int = 256
@@ -70,6 +80,7 @@ class LeakRule:
     idf_power: float = 0.5
     slack: float = 0.8
     exhaustive: bool = False
+    max_terms: int = 20_000
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -80,15 +91,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
     as null, and repeated rows count once. Texts of any length are searched whole. If either table is
     empty, so is the result.
     """
-    answer = text_or_empty("answer") if "answer" in benchmark.columns else F.lit("")
-    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"), answer.alias("answer"))
-    size = items.agg(F.sum(F.octet_length(F.concat("text", "answer")))).first()[0] or 0
-    shards = size // rule.shard_bytes + 1
-    shard = F.pmod(F.xxhash64(*items.columns), F.lit(shards))
-    usable = items.where(F.col("text") != "").distinct()
-    found = (_search(docs, usable.where(shard == number).collect(), rule) for number in range(shards))
+    with workspace(docs.sparkSession) as scratch:
+        found = list(_shard_matches(scratch, docs, _query_table(scratch, benchmark, rule), rule))
     return (
-        reduce(DataFrame.union, found)
+        reduce(DataFrame.union, found, empty_dataset(docs.sparkSession, MATCH_SCHEMA))
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(*(F.max(name).alias(name) for name in ("cosine", "overlap", "answer_found")))
     )
@@ -160,26 +166,37 @@ class _Query(NamedTuple):
     words: list[int]
     answer: list[int]
     share: float
-    exact: bool = False
-    distinctive: bool = True
-
-
-def _queries(items: list[Row], vocabulary: pa.Array, rule: LeakRule) -> Iterator[_Query]:
-    skipped = []
-    for item in sorted(items, key=str):
-        texts = pa.array([item.text, item.answer, *item.text.split("\n")])
-        words, answer, *lines = term_numbers(texts, vocabulary).to_pylist()
-        for part in [words, *(line for line in lines if len(line) < len(words))]:
-            if len(part) >= max(rule.min_words, 1):
-                yield _Query(item.item_id, part, answer or words[-CLOSING_WORDS:], len(part) / len(words))
+    exact: bool
+    distinctive: bool
+
+
+def _queries(items: Rows, rule: LeakRule) -> Rows:
+    """Each item's queries, in word hashes. An item that can't be searched gets one row without words."""
+    for item in items:
+        texts = pa.array([item["text"], item.pop("answer"), *item["text"].split("\n")])
+        words, answer, *lines = word_hashes(texts).to_pylist()
         if len(words) < max(rule.min_words, 1):
             distinctive = len("".join(split_words(texts)[0].as_py()).encode()) >= rule.min_bytes
-            if words and (distinctive or answer):
-                yield _Query(item.item_id, words, answer, 1.0, exact=True, distinctive=distinctive)
-            else:
-                skipped.append(item.item_id)
-    if skipped:
-        log.warning("Benchmark items too short to tell from chance were not searched: %s", skipped)
+            query = {"words": words, "answer": answer, "share": 1.0, "exact": True, "distinctive": distinctive}
+            yield item | query if words and (distinctive or answer) else item
+            continue
+        query = {"answer": answer or words[-CLOSING_WORDS:], "exact": False, "distinctive": True}
+        for part in [words, *(line for line in lines if max(rule.min_words, 1) <= len(line) < len(words))]:
+            yield item | query | {"words": part, "share": len(part) / len(words)}
+
+
+def _query_table(scratch: Scratch, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """All that is searched for, dealt into shards. A warning names the items that are left out."""
+    answer = text_or_empty("answer") if "answer" in benchmark.columns else F.lit("")
+    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"), answer.alias("answer"))
+    shards = (items.agg(F.sum(F.octet_length(F.concat("text", "answer")))).first()[0] or 0) // rule.shard_bytes + 1
+    shard = F.pmod(F.xxhash64(*items.columns), F.lit(shards))
+    dealt = items.where(F.col("text") != "").distinct().withColumn("shard", shard).repartition("shard")
+    queries = scratch.table(map_rows(dealt, partial(_queries, rule=rule), QUERY_SCHEMA))
+    skipped = queries.where("words IS NULL").select("item_id").sortWithinPartitions("item_id")
+    for rows in batched(skipped.toLocalIterator(), IDS_PER_WARNING):
+        log.warning("Benchmark items too short to tell from chance were not searched: %s", [row[0] for row in rows])
+    return queries.dropna(subset="words")
 
 
 class _Piece(NamedTuple):
@@ -317,29 +334,37 @@ def _answers_after(words: np.ndarray, phrase: list[int], answer: list[int]) -> I
             yield bool(answer) and _contains(words[end : end + ANSWER_GAP + len(answer)], answer)
 
 
-def _search(docs: DataFrame, items: list[Row], rule: LeakRule) -> DataFrame:
-    """The matches with one shard of the benchmark, as a stored table."""
-    spark = docs.sparkSession
-    texts = pa.array(["", *(f"{item.text} {item.answer}" for item in items)])
-    vocabulary = pc.unique(split_words(texts).flatten()).sort()
-    queries = list(_queries(items, vocabulary, rule))
-    if not queries:
-        return spark.createDataFrame([], MATCH_SCHEMA)
-
-    numbered = text_function("terms array<int>", lambda: lambda batch: [term_numbers(batch, vocabulary)])
+def _shard_matches(scratch: Scratch, docs: DataFrame, queries: DataFrame, rule: LeakRule) -> Iterator[DataFrame]:
+    """Tokenise and fit, then store the matches with one shard of the queries after another."""
+    terms = Terms.of(queries.select(F.explode(F.concat("words", "answer")).alias("word")), rule.max_terms)
+    if not len(terms.buckets):
+        return
+    tokenised = text_function("words array<long>", lambda: lambda texts: [terms.tokenised(texts)])
+    keyed = docs.select(row_key().alias("key"), tokenised(text_or_empty())["words"].alias("words"))
+    corpus = scratch.table(keyed.select("key.*", "words"))
+    shape = terms.count, rule.rank, rule.passes, rule.idf_power
+    space = None if rule.exhaustive else fit_latent_space(corpus, queries, *shape, terms.numbered)
+    for shard in range(queries.agg(F.max("shard")).first()[0] + 1):
+        if own := queries.where(F.col("shard") == shard).select(*_Query._fields).collect():
+            yield stored(_search(corpus, own, terms, space, rule), "benchmark-matches")
+
+
+def _search(corpus: DataFrame, shard: list[Row], terms: Terms, space: LatentSpace | None, rule: LeakRule) -> DataFrame:
+    """The matches with one shard. Its words are numbered anew, so those of other shards don't blur a cosine."""
+    numbers = {word: n for n, word in enumerate(sorted({word for row in shard for word in row.words + row.answer}), 1)}
+    queries = [
+        _Query(item_id, [numbers[word] for word in words], [numbers[word] for word in answer], *rest)
+        for item_id, words, answer, *rest in shard
+    ]
+    vocabulary = pa.array(list(numbers), pa.int64())
+    own_space = space and space.take(terms.numbers(vocabulary.to_numpy()))
+    searcher = _Searcher(queries, pa.array([query.words for query in queries], pa.list_(pa.int32())), own_space, rule)
     schema = to_arrow_schema(StructType.fromDDL(MATCH_SCHEMA))
-    with workspace(spark) as scratch:
-        keyed = docs.select(row_key().alias("key"), numbered(text_or_empty())["terms"].alias("terms"))
-        corpus = scratch.table(keyed.select("key.*", "terms"))
-        terms = pa.array([query.words for query in queries], pa.list_(pa.int32()))
-        shape = len(vocabulary) + 1, rule.rank, rule.passes, rule.idf_power
-        space = None if rule.exhaustive else fit_latent_space(corpus, terms, *shape)
-        searcher = _Searcher(queries, terms, space, rule)
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if found := list(searcher.matches(batch["terms"])):
-                    rows, *facts = map(list, zip(*found, strict=True))
-                    yield pa.record_batch([batch["doc_id"].take(rows), batch["text_hash"].take(rows), *facts], schema)
-
-        return stored(corpus.mapInArrow(search, MATCH_SCHEMA), "benchmark-matches")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if found := list(searcher.matches(map_words(batch["words"], partial(places_in, vocabulary)))):
+                rows, *facts = map(list, zip(*found, strict=True))
+                yield pa.record_batch([batch["doc_id"].take(rows), batch["text_hash"].take(rows), *facts], schema)
+
+    return corpus.mapInArrow(search, MATCH_SCHEMA)

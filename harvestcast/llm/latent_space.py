@@ -5,7 +5,7 @@ adds the results up in a tree; the singular vectors then come from a small Nystr
 (Halko, Martinsson and Tropp 2011). Only matrices of terms by rank ever travel.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,8 @@ from harvestcast.llm.passages import count_passages
 
 OVERSAMPLING, FAN_IN = 16, 8
 
+Numbering = Callable[[pa.ListArray], pa.ListArray]
+
 
 @dataclass(frozen=True)
 class LatentSpace:
@@ -25,30 +27,36 @@ class LatentSpace:
     idf: np.ndarray
     basis: np.ndarray
 
+    def take(self, terms: np.ndarray) -> "LatentSpace":
+        """The space for a vocabulary that is counted from 1, and whose words have these terms."""
+        rows = np.append(0, terms)
+        return LatentSpace(self.idf[rows], self.basis[rows])
+
 
 def fit_latent_space(
     corpus: DataFrame,
-    queries: pa.ListArray,
+    queries: DataFrame,
     n_terms: int,
     rank: int,
     passes: int = 1,
     idf_power: float = 1.0,
+    as_terms: Numbering = lambda words: words,
     seed: int = 0,
 ) -> LatentSpace:
-    """Decompose the passages of all `corpus` rows, which have `terms` below `n_terms`, and of the queries.
+    """Decompose the passages of all rows of both tables, whose `words` `as_terms` numbers below `n_terms`.
 
     The few query passages weigh as much as the whole corpus, so the space keeps what sets them apart.
     The random start is drawn from their span, which saves the first pass.
     """
-    idf, n_passages = _inverse_frequencies(corpus, n_terms)
+    idf, n_passages = _inverse_frequencies(corpus, as_terms, n_terms)
     idf **= idf_power
-    n_queries = sum(len(chunk.owners) for chunk in count_passages(queries))
+    _, n_queries = _inverse_frequencies(queries, as_terms, n_terms)
     random = np.random.default_rng(seed).standard_normal((n_terms, min(rank + OVERSAMPLING, n_terms)), np.float32)
-    product = gram_product([queries], idf, random) + 1e-6 * random
+    product = _distributed_gram_product(queries, as_terms, idf, random) + 1e-6 * random
     for _ in range(passes):
         start = np.linalg.qr(product)[0].astype(np.float32)
-        own = gram_product([queries], idf, start) / n_queries
-        product = own + _distributed_gram_product(corpus, idf, start) / max(n_passages, 1)
+        own = _distributed_gram_product(queries, as_terms, idf, start) / n_queries
+        product = own + _distributed_gram_product(corpus, as_terms, idf, start) / max(n_passages, 1)
     strengths, directions = np.linalg.eigh(start.T @ product)
     real = strengths > 1e-6 * strengths[-1]
     vectors = np.linalg.svd(product @ directions[:, real] / np.sqrt(strengths[real]), full_matrices=False)[0]
@@ -66,34 +74,34 @@ def gram_product(batches: Iterable[pa.ListArray], idf: np.ndarray, basis: np.nda
     return total
 
 
-def _inverse_frequencies(corpus: DataFrame, n_terms: int) -> tuple[np.ndarray, int]:
+def _inverse_frequencies(corpus: DataFrame, as_terms: Numbering, n_terms: int) -> tuple[np.ndarray, int]:
     """Smoothed inverse frequencies over all passages, and their number, which term 0 carries."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(n_terms, np.int64)
         for batch in batches:
-            for passages in count_passages(batch["terms"]):
+            for passages in count_passages(as_terms(batch["words"])):
                 holders += np.bincount(passages.terms, minlength=n_terms)
                 holders[0] += len(passages.owners)
         yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
     holders = np.zeros(n_terms)
-    counted = corpus.select("terms").mapInArrow(count, "term long, holders long")
+    counted = corpus.select("words").mapInArrow(count, "term long, holders long")
     for term, total in counted.groupBy("term").sum("holders").collect():
         holders[term] = total
     return np.log((holders[0] + 2) / (holders + 1)).astype(np.float32), int(holders[0])
 
 
-def _distributed_gram_product(corpus: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+def _distributed_gram_product(corpus: DataFrame, as_terms: Numbering, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = gram_product((batch["terms"] for batch in batches), idf, basis)
+        total = gram_product((as_terms(batch["words"]) for batch in batches), idf, basis)
         yield pa.record_batch({"total": [total.astype(np.float32).tobytes()]})
 
     def add(parts: pa.Table) -> pa.Table:
         total = _sum(parts.sort_by("place")["total"].to_pylist())
         return pa.table({"total": [total.astype(np.float32).tobytes()], "place": parts["parent"][:1]})
 
-    texts = corpus.select("terms")
+    texts = corpus.select("words")
     totals = texts.mapInArrow(multiply, "total binary").withColumn("place", F.spark_partition_id().cast("long"))
     count = texts.rdd.getNumPartitions()
     while count > 1:

@@ -23,16 +23,6 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pa.Array.from_buffers(plain.type, len(plain), [validity, offsets, spaced]))
 
 
-def term_numbers(texts: pa.Array, vocabulary: pa.Array) -> pa.ListArray:
-    """Each text's words as positions in the vocabulary, counted from 1; other words are 0."""
-    words = split_words(texts)
-    flat = words.flatten()
-    real = pc.binary_length(flat).to_numpy() > 0
-    numbers = pc.index_in(flat, vocabulary).fill_null(-1).to_numpy() + 1
-    offsets = np.append(0, np.cumsum(real))[words.offsets.to_numpy()]
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), numbers[real])
-
-
 @dataclass(frozen=True)
 class Passages:
     """A sparse matrix of passages by terms, in order of passage. Passage i is in text `owners[i]` at `starts[i]`."""

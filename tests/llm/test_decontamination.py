@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from harvestcast.llm.decontamination import (
 )
 from harvestcast.llm.jobs import benchmark_leaks
 from harvestcast.llm.latent_space import fit_latent_space
+from harvestcast.llm.terms import OTHER_WORD, Terms, word_hashes
 from harvestcast.llm.word_index import WordIndex
 from tests.llm.corpus import Language, documents
 from tests.support import load, sample_dir
@@ -52,8 +54,8 @@ def test_the_randomised_decomposition_finds_the_leading_singular_vectors(spark):
         return np.array([np.bincount(passage, minlength=n_terms)[1:] for passage in passages])
 
     corpus, queries = topical(300), topical(10)
-    table = spark.createDataFrame([(text,) for text in corpus], "terms array<int>").repartition(11)
-    space = fit_latent_space(table, pa.array(queries, pa.list_(pa.int32())), n_terms, rank=5, passes=2)
+    tables = (spark.createDataFrame([(text,) for text in own], "words array<int>") for own in (corpus, queries))
+    space = fit_latent_space(*(table.repartition(11) for table in tables), n_terms, rank=5, passes=2)
 
     counts = passage_counts(corpus)
     idf = np.log((len(counts) + 2) / ((counts > 0).sum(axis=0) + 1))
@@ -135,7 +137,18 @@ def test_items_with_their_rare_words_replaced_leak_as_a_brute_force_search_says(
     assert {(row.doc_id, row.item_id): row.overlap for row in found} == expected
 
 
-def test_the_latent_search_recalls_reworded_items_of_a_benchmark_larger_than_its_rank(spark):
+def test_words_beyond_the_bound_share_terms_but_keep_their_hashes(spark):
+    hashes = word_hashes(pa.array([" ".join(f"Word{n}," for n in range(50))])).flatten()
+    terms = Terms.of(spark.createDataFrame(pa.table({"word": hashes})), max_terms=10)
+    assert Counter(terms.numbers(hashes.to_numpy()).tolist()) == dict.fromkeys(range(1, terms.count), 5)
+    texts = terms.tokenised(pa.array(["skipped", "", " word7 unknown WORD8 "]))[1:]
+    assert texts.to_pylist() == [[], [hashes[7].as_py(), OTHER_WORD, hashes[8].as_py()]]
+    assert [list(map(bool, text)) for text in terms.numbered(texts).to_pylist()] == [[], [True, False, True]]
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(shard_bytes=40_000, max_terms=1_000)])
+def test_one_fit_recalls_reworded_items_of_a_benchmark_larger_than_its_rank(spark, monkeypatch, rule):
+    monkeypatch.setattr(decontamination, "fit_latent_space", fit := Mock(wraps=fit_latent_space))
     language = Language(9, 6000)
     frequency, texts = Counter(language.words(200_000)), []
     items = [language.words(language.rng.randint(15, 60)) for _ in range(600)]
@@ -144,10 +157,11 @@ def test_the_latent_search_recalls_reworded_items_of_a_benchmark_larger_than_its
         reworded = ("other" if at in replaced else word for at, word in enumerate(item))
         texts.append(" ".join([language.text(language.rng.randint(0, 90)), *reworded, language.text(40)]))
     benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
-    found = benchmark_matches(documents(spark, enumerate(texts)), benchmark).where("doc_id = item_id").collect()
+    found = benchmark_matches(documents(spark, enumerate(texts)), benchmark, rule).where("doc_id = item_id").collect()
     recalled = Counter(row.doc_id % 3 for row in found)
     assert min(recalled[share] for share in range(3)) >= 198
     assert all(0 < row.cosine <= 1 for row in found)
+    fit.assert_called_once()
 
 
 def test_nothing_is_found_without_the_singular_vectors(spark, monkeypatch):
