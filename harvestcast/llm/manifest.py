@@ -8,7 +8,7 @@ appended in the same way, and their witnesses extend those of their leaves. Text
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
@@ -109,6 +109,31 @@ def _witnessed(scratch: Scratch, nodes: DataFrame, largest: int, shape: TreeShap
     return tier.drop("top").join(above, ["tree", "block"]).withColumn("proof", F.concat("proof", "rest")).drop("rest")
 
 
+def _tree_name() -> Column:
+    """A source's name that is never null, and sorts like it."""
+    return F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit("")).alias("tree")
+
+
+def _leaves(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return docs.select(_tree_name(), "doc_id", F.unhex(leaf_digest(fields))).toDF("tree", "label", "digest")
+
+
+def _under_one_root(scratch: Scratch, in_source: DataFrame, shape: TreeShape) -> DataFrame:
+    """Store the manifest of leaves that are witnessed up to their subroots."""
+    subroots = in_source.where("position = 0").selectExpr("'' AS tree", "tree AS label", "top AS digest")
+    sources = _witnessed(scratch, *_numbered(scratch, subroots), shape)
+    entries = in_source.join(sources.selectExpr("label AS tree", "proof AS rest", "top AS root"), "tree").select(
+        F.col("label").alias("doc_id"),
+        F.expr("if(tree = '', NULL, substr(tree, 2)) AS source"),
+        "position",
+        _hex("digest").alias("leaf"),
+        _hex("top").alias("subroot"),
+        _hex("root").alias("root"),
+        F.concat("proof", "rest").alias("proof"),
+    )
+    return stored(entries, "manifest")
+
+
 def build_manifest(docs: DataFrame, fields: Sequence[str] = LEAF_FIELDS, shape: TreeShape = TreeShape()) -> DataFrame:
     """One row per document: doc_id, source, position, leaf, subroot, root and the `proof` from leaf to root.
 
@@ -117,22 +142,67 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = LEAF_FIELDS, shape:
     other, but a tree of one node is that node. Null, empty and very long texts are hashed whole and differ.
     Columns outside `fields` have no effect, and an empty table has an empty manifest.
     """
-    tree_name = F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit(""))
-    leaves = docs.select(tree_name, "doc_id", F.unhex(leaf_digest(fields))).toDF("tree", "label", "digest")
     with workspace(docs.sparkSession) as scratch:
-        in_source = _witnessed(scratch, *_numbered(scratch, scratch.table(leaves)), shape)
-        subroots = in_source.where("position = 0").selectExpr("'' AS tree", "tree AS label", "top AS digest")
-        sources = _witnessed(scratch, *_numbered(scratch, subroots), shape)
-        entries = in_source.join(sources.selectExpr("label AS tree", "proof AS rest", "top AS root"), "tree").select(
-            F.col("label").alias("doc_id"),
-            F.expr("if(tree = '', NULL, substr(tree, 2)) AS source"),
-            "position",
-            _hex("digest").alias("leaf"),
-            _hex("top").alias("subroot"),
-            _hex("root").alias("root"),
-            F.concat("proof", "rest").alias("proof"),
-        )
-        return stored(entries, "manifest")
+        in_source = _witnessed(scratch, *_numbered(scratch, scratch.table(_leaves(docs, fields))), shape)
+        return _under_one_root(scratch, in_source, shape)
+
+
+def _up_to_subroots(manifest: DataFrame, shape: TreeShape) -> DataFrame:
+    """A manifest's leaves, with their proofs cut off where the tree of the sources begins."""
+    sources = manifest.where("position = 0").count()
+    upper_levels = next(height for height in count() if shape.arity**height >= sources)
+    return manifest.select(
+        _tree_name(),
+        F.col("doc_id").alias("label"),
+        F.unhex("leaf").alias("digest"),
+        "position",
+        F.unhex("subroot").alias("top"),
+        F.slice("proof", 1, F.size("proof") - upper_levels).alias("proof"),
+    )
+
+
+def update_manifest(
+    manifest: DataFrame,
+    docs: DataFrame,
+    removed: DataFrame | None = None,
+    fields: Sequence[str] = LEAF_FIELDS,
+    shape: TreeShape = TreeShape(),
+) -> DataFrame:
+    """The manifest without the `removed` doc_ids, and with `docs` added or in place of all entries with their ids.
+
+    It equals the manifest built from the changed corpus, given the same `fields` and arity, but reads none of the
+    earlier texts. Only the sources that change are appended again, from their listed leaves; all others keep
+    their witnesses up to their subroots. A null id is an id like any other, unknown removed ids are ignored,
+    and an id in both tables is replaced. Either table may be empty, and so may the manifest.
+    """
+    listed, key = _up_to_subroots(manifest, shape), F.struct("label").alias("key")
+    with workspace(docs.sparkSession) as scratch:
+        added = scratch.table(_leaves(docs, fields))
+        ids = added.select("label") if removed is None else added.select("label").union(removed.select("doc_id"))
+        keyed, gone = listed.select(*added.columns, key), ids.select(key).distinct()
+        touched = scratch.table(keyed.join(gone, "key").select("tree").union(added.select("tree")).distinct())
+        staying = keyed.join(touched, "tree", "left_semi").join(gone, "key", "left_anti").select(added.columns)
+        regrown = _witnessed(scratch, *_numbered(scratch, scratch.table(staying.union(added))), shape)
+        in_source = regrown.select(listed.columns).unionByName(listed.join(touched, "tree", "left_anti"))
+        return _under_one_root(scratch, in_source, shape)
+
+
+def manifest_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """One row per doc_id whose entries differ, with its `change`: added, removed or changed.
+
+    Subroots are compared first, and only the leaves of the sources that differ. An id that only gained
+    entries, such as one more copy, is added, and one that only lost some is removed.
+    """
+
+    def differing(own: DataFrame, other: DataFrame, sign: int) -> DataFrame:
+        subroots = other.where("position = 0").select(_tree_name(), "subroot")
+        entries = own.select(_tree_name(), "subroot", "doc_id", "leaf", F.lit(sign).alias("sign"))
+        return entries.join(subroots, subroots.columns, "left_anti")
+
+    entries = differing(earlier, later, -1).union(differing(later, earlier, 1))
+    balances = entries.groupBy("doc_id", "tree", "leaf").agg(F.sum("sign").alias("gain")).where("gain <> 0")
+    change = F.when(F.min("gain") > 0, "added").when(F.max("gain") < 0, "removed").otherwise("changed")
+    return balances.groupBy("doc_id").agg(change.alias("change"))
 
 
 def verify_documents(docs: DataFrame, manifest: DataFrame, fields: Sequence[str] = LEAF_FIELDS) -> DataFrame:

@@ -11,8 +11,10 @@ from harvestcast.llm.manifest import (
     LEAF_FIELDS,
     TreeShape,
     build_manifest,
+    manifest_changes,
     siblings_text,
     unlisted_documents,
+    update_manifest,
     verify_documents,
 )
 from harvestcast.llm.witnesses import GrowingTree
@@ -106,3 +108,27 @@ def test_no_document_has_no_entry_and_one_is_its_own_root(spark):
     assert verify_documents(one, build_manifest(one.limit(0))).isEmpty()
     (entry,) = build_manifest(one).collect()
     assert entry.leaf == entry.subroot == entry.root and entry.proof == []
+
+
+def test_an_updated_manifest_equals_that_of_the_changed_corpus(spark):
+    # Made-up documents. One source vanishes, two appear and add a level, and a document moves to another source.
+    rows = [(n, ("quiet", "busy")[n % 2], "en", 1, str(n)) for n in range(24)] + [(None, None, None, None, None)]
+    given = [(1, "busy", "en", 1, "edited"), (3, "new", "en", 1, "3"), rows[5], *[(99, "", None, 0, "")] * 2]
+    earlier = build_manifest(spark.createDataFrame(rows, SCHEMA))
+    docs = spark.createDataFrame(given, SCHEMA).withColumns({name: F.lit(0) for name in ("label", "tree", "key")})
+    removed = spark.createDataFrame([(None,), (1,), (7,), (7,), (1000,)], "doc_id long")
+    later = update_manifest(earlier, docs, removed, shape=TreeShape(3, 2))
+
+    corpus = [row for row in rows if row[0] not in (None, 1, 3, 5, 7)] + given
+    assert_manifest(later, [dict(zip(LEAF_FIELDS, row, strict=True)) for row in corpus])
+    changes = {None: "removed", 1: "changed", 3: "changed", 7: "removed", 99: "added"}
+    assert dict(manifest_changes(earlier, later).collect()) == changes
+    assert manifest_changes(later, later).isEmpty()
+
+
+def test_updates_can_start_from_nothing_and_end_with_nothing(spark):
+    one = spark.createDataFrame([(1, "s", "en", 1, "x")], SCHEMA)
+    built = build_manifest(one)
+    emptied = update_manifest(built, one.limit(0), one)
+    assert emptied.isEmpty()
+    assert update_manifest(emptied, one).collect() == built.collect()
