@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from harvestcast.errors import DataError
 from harvestcast.llm.frames import as_bytes, splittable, stored, text_or_empty, workspace
-from harvestcast.llm.warc_format import REVISIT, deflate_record, inflate_records
+from harvestcast.llm.warc_format import RESPONSE, REVISIT, deflate_record, inflate_records
 from harvestcast.operators.row_streams import Rows, arrow_schema, as_batches, map_rows
 from harvestcast.sources.files import Location, OwnFolder
 
@@ -39,7 +39,7 @@ UNINFLATED = {
 CHUNK_COLUMNS = ["record_id", "chunk_no", "chunk", "is_last", "page_id", "url"]
 RECORD_SCHEMA = "record_id string, page_id bigint, url string, payload_bytes bigint, payload_digest string"
 READ_SCHEMA = (
-    f"archive string, {RECORD_SCHEMA}, record_type string, original string, "
+    f"archive string, record_no bigint, {RECORD_SCHEMA}, record_type string, original string, "
     "chunk_no bigint, is_last boolean, status string"
 )
 
@@ -183,14 +183,18 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
     """The chunk table of all `.warc.gz` files under a folder, whoever wrote them; without `payloads`, less `chunk`.
 
     A record's last row has its `status`: ok, digest_mismatch or damaged. Damage costs only the gzip members
-    that it lies in. HTTP headers are no part of a payload, and a revisit names its `original`.
+    that it lies in. HTTP headers are no part of a payload, and a revisit names its `original`. An
+    `archive` and a `record_no` tell records apart even where their ids repeat.
     """
     schema = READ_SCHEMA + (", chunk binary" if payloads else "")
     fields = arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Rows:
         for archive, own in groupby(_file_pieces(batches), itemgetter(0)):
-            yield from (row | {"archive": archive} for row in inflate_records(map(itemgetter(1), own), chunk_bytes))
+            record_no = 0
+            for row in inflate_records(map(itemgetter(1), own), chunk_bytes):
+                yield row | {"archive": archive, "record_no": record_no}
+                record_no += row["is_last"]
 
     reader = spark.read.options(**UNINFLATED, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     files = reader.text(folder, lineSep=LINE_END.decode())
@@ -218,3 +222,29 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     }
     others = records.where(~is_revisit)
     return others.unionByName(revisits.withColumns(resolved).drop("found"), allowMissingColumns=True)
+
+
+def read_payloads(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The chunk table of all sound records, in which each revisit has the chunks of its original.
+
+    A record is known to be sound only at its end, so the archives are first verified and then read again.
+    Nothing of a damaged record comes back, nor a revisit without an original; `read_records` lists these.
+    """
+    address, is_revisit = F.struct("archive", "record_no").alias("holder"), F.col("record_type").eqNullSafe(REVISIT)
+    sound = read_records(spark, folder).where("status = 'ok'")
+    full = sound.where(~is_revisit).select("*", address)
+    holders = full.groupBy(F.col("record_id").alias("original")).agg(F.min("holder").alias("holder"))
+    records = full.unionByName(sound.where(is_revisit).join(splittable(holders, "original"), "original"))
+    chunks = read_chunks(spark, folder, chunk_bytes).select(address, "chunk_no", "chunk", "is_last")
+    return records.join(chunks.hint("merge"), "holder").select("archive", "record_no", "record_type", *CHUNK_COLUMNS)
+
+
+def read_pages(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """A (page_id, url, html) row per sound response and revisit. Unlike `read_payloads`, it holds a page whole.
+
+    The url is the archived one, with percent escapes. Bytes that are not UTF-8 become replacement characters.
+    """
+    chunks = read_payloads(spark, folder, chunk_bytes).where(F.col("record_type").isin(RESPONSE, REVISIT))
+    in_order = F.sort_array(F.collect_list(F.struct("chunk_no", F.col("chunk").cast("string").alias("text"))))
+    html = F.make_valid_utf8(F.array_join(in_order["text"], "")).alias("html")
+    return chunks.groupBy("archive", "record_no", "page_id", "url").agg(html).select("page_id", "url", "html")
