@@ -113,6 +113,7 @@ JOBS = {
         registration.retrain_on_drift,
         training.train_models,
         training.train_with_regressor,
+        training.select_regressor,
         training.model_backtest,
         training.per_market_models,
         training.score_with_saved_model,

@@ -5,6 +5,7 @@ Without `targets`, the tracked products are trained. Models of a single market s
 and those that markets share see the flat columns that they share.
 """
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from harvestcast.columns import DAY_KEY, OVERALL
 from harvestcast.config import BoostingConfig, FeatureConfig, SplitConfig
-from harvestcast.learning import backtest, per_market, regressors
+from harvestcast.learning import backtest, per_market, regressors, selection
 from harvestcast.learning.learners import Learner, learner_for, load_model
 from harvestcast.operators import evaluation, splits
 from harvestcast.operators.features import newest_days, without_targets
@@ -27,6 +28,7 @@ from harvestcast.sources.drafts import draft_of
 from harvestcast.sources.files import Scratch, output_folder
 
 SMALL_FOREST = "RandomForestRegressor:numTrees=10,maxDepth=4,seed=42"
+CANDIDATES = (SMALL_FOREST, "LinearRegression:regParam=0.01", "LinearRegression:regParam=1.0")
 METRICS_SCHEMA = (
     "market_id bigint, target string, train_rows bigint, validation_rows bigint, train_start date, train_end date, "
     "validation_start date, validation_end date, fold_count int, mae double, rmse double, winner string"
@@ -36,6 +38,10 @@ VERDICT_SCHEMA = (
     "rmse double, backtest_mae double, backtest_rmse double, persistence_mae double, seasonal_naive_mae double, "
     "winner string, date date, prediction double"
 )
+CHOICE_SCHEMA = (
+    "market_id bigint, target string, candidate_no int, model string, settings string, is_chosen boolean, "
+    "fold_count int, mean_mae double, mean_rmse double, holdout_mae double, holdout_rmse double"
+)
 
 log = logging.getLogger(__name__)
 
@@ -85,8 +91,10 @@ def _training_summary(metrics: DataFrame, data: TrainingSet, split: SplitConfig,
     )
 
 
-def _train(scratch: Scratch, data: TrainingSet, learner: Learner, split: SplitConfig, output: str) -> bool:
-    """Replace the model and its three reports together, unless no market can be trained."""
+def _train(
+    scratch: Scratch, data: TrainingSet, learner: Learner, split: SplitConfig, output: str, **reports: DataFrame
+) -> bool:
+    """Replace the model, its three reports and any further `reports` together, unless no market can be trained."""
     spark, labelled = data.features.sparkSession, data.labelled
     write_report(splits.markets_too_short(data.features, data.targets, split), output, "markets_too_short")
     if not data.can_train(split):
@@ -103,7 +111,10 @@ def _train(scratch: Scratch, data: TrainingSet, learner: Learner, split: SplitCo
         metrics = holdout.fillna({"fold_count": 0}).to(StructType.fromDDL(METRICS_SCHEMA))
         metrics = write_report(metrics, draft.path, "metrics")
         write_report(_training_summary(metrics, data, split, learner), draft.path, "training_summary")
-        draft.promote(["reports/comparison_report", "reports/metrics", "reports/training_summary", "model"])
+        for name, report in reports.items():
+            write_report(report, draft.path, name)
+        names = "comparison_report", "metrics", "training_summary", *reports
+        draft.promote([*(f"reports/{name}" for name in names), "model"])
     return True
 
 
@@ -163,6 +174,45 @@ def train_with_regressor(
         return replace_dataset(verdicts.to(StructType.fromDDL(VERDICT_SCHEMA)), f"{output}/regressor_forecasts")
 
 
+def select_regressor(
+    spark: SparkSession,
+    data_dir: str | None,
+    output_dir: str | None = None,
+    features_dir: str | None = None,
+    targets: Sequence[str] = (),
+    candidates: Sequence[str] = CANDIDATES,
+    config: FeatureConfig = FeatureConfig(),
+    split: SplitConfig = SplitConfig(),
+) -> DataFrame:
+    """Backtest several MLlib regressors on the folds before the holdout rows, then train and save the best.
+
+    Each candidate is a text such as `LinearRegression:regParam=0.1`. Returns every candidate's errors per market
+    and target, and the holdout errors of the chosen one. A market without such a fold has no say in the choice,
+    and only rows for the chosen regressor. If no market has one, the first candidate is trained.
+    """
+    if not candidates:
+        raise ValueError("Name at least one candidate.")
+    output, learners = output_folder(spark, output_dir), [learner_for(candidate) for candidate in candidates]
+    with Scratch(spark) as scratch:
+        data = TrainingSet.of(scratch, flat_features(spark, data_dir, config, features_dir, targets), targets)
+        folds = selection.earlier_folds(data.labelled, split)
+        errors = scratch.table(selection.candidate_errors(folds, data.inputs, data.targets, learners))
+        best = selection.best_candidate(errors)
+        about = {
+            "model": F.get(F.lit([learner.name for learner in learners]), "candidate_no"),
+            "settings": F.get(F.lit([json.dumps(learner.settings) for learner in learners]), "candidate_no"),
+            "is_chosen": F.col("candidate_no") == best,
+        }
+        if not _train(scratch, data, learners[best], split, output, regressor_choice=errors.withColumns(about)):
+            return empty_dataset(spark, CHOICE_SCHEMA)
+    holdout = read_report(spark, output, "metrics", METRICS_SCHEMA).selectExpr(
+        "market_id", "target", f"{best} AS candidate_no", "mae AS holdout_mae", "rmse AS holdout_rmse"
+    )
+    backtested = read_report(spark, output, "regressor_choice", errors.schema)
+    choice = backtested.join(holdout, ["market_id", "target", "candidate_no"], "full").fillna({"fold_count": 0})
+    return choice.withColumns(about).to(StructType.fromDDL(CHOICE_SCHEMA))
+
+
 def model_backtest(
     spark: SparkSession,
     data_dir: str | None,
