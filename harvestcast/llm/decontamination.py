@@ -5,8 +5,8 @@ hold the item. Candidates are confirmed by the longest common subsequence of the
 also by the item's answer.
 
 Only the benchmark's words are terms, since no other word can show a leak. The corpus is tokenised and the
-space is fitted once, however large the benchmark. Each shard of the benchmark then takes one pass over the
-stored words, which are never shuffled.
+space is fitted once for up to `MAX_WORDS` distinct words. Each shard of the benchmark then takes one pass over
+the stored words, which are never shuffled.
 """
 
 import logging
@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from harvestcast.llm.frames import row_key, slice_bounds, stored, text_function, text_or_empty, without_rows, workspace
 from harvestcast.llm.latent_space import LatentSpace, fit_latent_space
 from harvestcast.llm.passages import PASSAGE_STEP, PASSAGE_WORDS, SLICE_WORDS, count_passages, split_words
-from harvestcast.llm.terms import Terms, map_words, places_in, word_hashes
+from harvestcast.llm.terms import Terms, places_in, word_hashes
 from harvestcast.llm.word_index import WordIndex
 from harvestcast.operators.row_streams import Rows, map_rows
 from harvestcast.sources.datasets import empty_dataset
@@ -38,6 +38,7 @@ MATCH_SCHEMA = "doc_id long, text_hash long, item_id long, cosine double, overla
 QUERY_SCHEMA = (
     "shard long, item_id long, words array<long>, answer array<long>, share double, exact boolean, distinctive boolean"
 )
+MAX_WORDS = 2**21
 IDS_PER_WARNING = 1000
 SCORED_TOGETHER = 4096
 PIECES_AT_ONCE = 512
@@ -92,7 +93,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
     empty, so is the result.
     """
     with workspace(docs.sparkSession) as scratch:
-        found = list(_shard_matches(scratch, docs, _query_table(scratch, benchmark, rule), rule))
+        found = list(_shard_matches(scratch, docs, *_query_table(scratch, benchmark, rule), rule))
     return (
         reduce(DataFrame.union, found, empty_dataset(docs.sparkSession, MATCH_SCHEMA))
         .groupBy("doc_id", "text_hash", "item_id")
@@ -185,8 +186,8 @@ def _queries(items: Rows, rule: LeakRule) -> Rows:
             yield item | query | {"words": part, "share": len(part) / len(words)}
 
 
-def _query_table(scratch: Scratch, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """All that is searched for, dealt into shards. A warning names the items that are left out."""
+def _query_table(scratch: Scratch, benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, range]:
+    """All that is searched for, and the shards that it is dealt into. A warning names the items that are left out."""
     answer = text_or_empty("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"), answer.alias("answer"))
     shards = (items.agg(F.sum(F.octet_length(F.concat("text", "answer")))).first()[0] or 0) // rule.shard_bytes + 1
@@ -196,7 +197,7 @@ def _query_table(scratch: Scratch, benchmark: DataFrame, rule: LeakRule) -> Data
     skipped = queries.where("words IS NULL").select("item_id").sortWithinPartitions("item_id")
     for rows in batched(skipped.toLocalIterator(), IDS_PER_WARNING):
         log.warning("Benchmark items too short to tell from chance were not searched: %s", [row[0] for row in rows])
-    return queries.dropna(subset="words")
+    return queries.dropna(subset="words"), range(shards)
 
 
 class _Piece(NamedTuple):
@@ -334,21 +335,36 @@ def _answers_after(words: np.ndarray, phrase: list[int], answer: list[int]) -> I
             yield bool(answer) and _contains(words[end : end + ANSWER_GAP + len(answer)], answer)
 
 
-def _shard_matches(scratch: Scratch, docs: DataFrame, queries: DataFrame, rule: LeakRule) -> Iterator[DataFrame]:
-    """Tokenise and fit, then store the matches with one shard of the queries after another."""
-    terms = Terms.of(queries.select(F.explode(F.concat("words", "answer")).alias("word")), rule.max_terms)
-    if not len(terms.buckets):
+def _shard_matches(
+    scratch: Scratch, docs: DataFrame, queries: DataFrame, shards: range, rule: LeakRule
+) -> Iterator[DataFrame]:
+    """Tokenise and fit, then store each shard's matches. Shards with too many words among them are halved first."""
+    searched = queries.where(F.col("shard").between(shards[0], shards[-1]))
+    words = searched.select(F.explode(F.concat("words", "answer"))).distinct()
+    if len(shards) > 1 and words.count() > MAX_WORDS:
+        for half in shards[: len(shards) // 2], shards[len(shards) // 2 :]:
+            yield from _shard_matches(scratch, docs, queries, half, rule)
         return
-    tokenised = text_function("words array<long>", lambda: lambda texts: [terms.tokenised(texts)])
-    keyed = docs.select(row_key().alias("key"), tokenised(text_or_empty())["words"].alias("words"))
+    terms = Terms(words.toArrow()[0].combine_chunks().sort(), rule.max_terms)
+    if not len(terms.hashes):
+        return
+    packed = text_function("words binary", lambda: lambda texts: [terms.packed(word_hashes(texts))])
+    keyed = docs.select(row_key().alias("key"), packed(text_or_empty())["words"].alias("words"))
     corpus = scratch.table(keyed.select("key.*", "words"))
-    shape = terms.count, rule.rank, rule.passes, rule.idf_power
-    space = None if rule.exhaustive else fit_latent_space(corpus, queries, *shape, terms.numbered)
-    for shard in range(queries.agg(F.max("shard")).first()[0] + 1):
+    space = None if rule.exhaustive else _fit(scratch, corpus, searched, terms, rule)
+    for shard in shards:
         if own := queries.where(F.col("shard") == shard).select(*_Query._fields).collect():
             yield stored(_search(corpus, own, terms, space, rule), "benchmark-matches")
 
 
+def _fit(scratch: Scratch, corpus: DataFrame, queries: DataFrame, terms: Terms, rule: LeakRule) -> LatentSpace:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"words": terms.packed(batch["words"])}) for batch in batches)
+
+    packed = scratch.table(queries.select("words").mapInArrow(pack, "words binary"))
+    return fit_latent_space(corpus, packed, terms.count, rule.rank, rule.passes, rule.idf_power, terms.unpacked)
+
+
 def _search(corpus: DataFrame, shard: list[Row], terms: Terms, space: LatentSpace | None, rule: LeakRule) -> DataFrame:
     """The matches with one shard. Its words are numbered anew, so those of other shards don't blur a cosine."""
     numbers = {word: n for n, word in enumerate(sorted({word for row in shard for word in row.words + row.answer}), 1)}
@@ -357,14 +373,17 @@ def _search(corpus: DataFrame, shard: list[Row], terms: Terms, space: LatentSpac
         for item_id, words, answer, *rest in shard
     ]
     vocabulary = pa.array(list(numbers), pa.int64())
-    own_space = space and space.take(terms.numbers(vocabulary.to_numpy()))
+    own_space = space and space.take(terms.of_code[places_in(terms.hashes, vocabulary)])
     searcher = _Searcher(queries, pa.array([query.words for query in queries], pa.list_(pa.int32())), own_space, rule)
     schema = to_arrow_schema(StructType.fromDDL(MATCH_SCHEMA))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if found := list(searcher.matches(map_words(batch["words"], partial(places_in, vocabulary)))):
-                rows, *facts = map(list, zip(*found, strict=True))
-                yield pa.record_batch([batch["doc_id"].take(rows), batch["text_hash"].take(rows), *facts], schema)
+            keys = batch.drop_columns("words")
+            for texts in terms.unpacked(batch["words"], vocabulary):
+                if found := list(searcher.matches(texts)):
+                    rows, *facts = map(list, zip(*found, strict=True))
+                    yield pa.record_batch([keys["doc_id"].take(rows), keys["text_hash"].take(rows), *facts], schema)
+                keys = keys.slice(len(texts))
 
     return corpus.mapInArrow(search, MATCH_SCHEMA)

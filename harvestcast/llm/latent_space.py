@@ -17,7 +17,7 @@ from harvestcast.llm.passages import count_passages
 
 OVERSAMPLING, FAN_IN = 16, 8
 
-Numbering = Callable[[pa.ListArray], pa.ListArray]
+Numbering = Callable[[pa.Array], Iterable[pa.ListArray]]
 
 
 @dataclass(frozen=True)
@@ -40,10 +40,10 @@ def fit_latent_space(
     rank: int,
     passes: int = 1,
     idf_power: float = 1.0,
-    as_terms: Numbering = lambda words: words,
+    as_terms: Numbering = lambda words: [words],
     seed: int = 0,
 ) -> LatentSpace:
-    """Decompose the passages of all rows of both tables, whose `words` `as_terms` numbers below `n_terms`.
+    """Decompose the passages of both tables. `as_terms` turns their `words` into lists of terms below `n_terms`.
 
     The few query passages weigh as much as the whole corpus, so the space keeps what sets them apart.
     The random start is drawn from their span, which saves the first pass.
@@ -79,8 +79,8 @@ def _inverse_frequencies(corpus: DataFrame, as_terms: Numbering, n_terms: int) -
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(n_terms, np.int64)
-        for batch in batches:
-            for passages in count_passages(as_terms(batch["words"])):
+        for texts in (run for batch in batches for run in as_terms(batch["words"])):
+            for passages in count_passages(texts):
                 holders += np.bincount(passages.terms, minlength=n_terms)
                 holders[0] += len(passages.owners)
         yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
@@ -94,7 +94,7 @@ def _inverse_frequencies(corpus: DataFrame, as_terms: Numbering, n_terms: int) -
 
 def _distributed_gram_product(corpus: DataFrame, as_terms: Numbering, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = gram_product((as_terms(batch["words"]) for batch in batches), idf, basis)
+        total = gram_product((run for batch in batches for run in as_terms(batch["words"])), idf, basis)
         yield pa.record_batch({"total": [total.astype(np.float32).tobytes()]})
 
     def add(parts: pa.Table) -> pa.Table:

@@ -1,20 +1,20 @@
-"""Words as 64-bit hashes, and the bounded set of terms that a benchmark of any size maps them to."""
+"""Words as 64-bit hashes, and texts as packed codes of a benchmark's words.
 
-from collections.abc import Callable
+A packed text is one binary value of a few bytes per word, which Spark hands on without converting each word.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from harvestcast.llm.frames import as_bytes
+from harvestcast.llm.frames import as_bytes, slice_bounds
 from harvestcast.llm.passages import split_words
 
-BUCKETS = 2**22
-OTHER_WORD = 0
+WORDS_AT_ONCE = 2**17
 
 
 def word_hashes(texts: pa.Array) -> pa.ListArray:
@@ -27,49 +27,44 @@ def word_hashes(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), hashes[coded.indices.to_numpy()[real]])
 
 
-def map_words(texts: pa.ListArray, convert: Callable[[np.ndarray], np.ndarray]) -> pa.ListArray:
-    """The same lists with all their values converted at once."""
-    offsets = texts.offsets.to_numpy()
-    return pa.ListArray.from_arrays(offsets - offsets[0], convert(texts.flatten().to_numpy()))
-
-
-def places_in(known: pa.Array, values: np.ndarray) -> np.ndarray:
+def places_in(known: pa.Array, values: pa.Array) -> np.ndarray:
     """Each value's position among the known ones, counted from 1; others are 0."""
     return pc.index_in(values, known).fill_null(-1).to_numpy() + 1
 
 
 @dataclass(frozen=True)
 class Terms:
-    """The hash buckets that hold a word of the benchmark, at most `BUCKETS` of them.
+    """A word's code is its place among the `hashes`, and 0 stands for all other words.
 
-    Each is a term of its own, until there are more than `max_terms` and they have to share. That only blurs
-    the cosines: candidates are confirmed on the words' full hashes.
+    Each code is a term of its own, until there are more than `max_terms` and they have to share. That only blurs
+    the cosines: candidates are confirmed word by word.
     """
 
-    buckets: pa.Array
+    hashes: pa.Array
     max_terms: int
 
-    @classmethod
-    def of(cls, words: DataFrame, max_terms: int) -> "Terms":
-        """The terms of a table's `word` hashes."""
-        used = words.select(F.pmod("word", F.lit(BUCKETS)).alias("bucket")).distinct()
-        return cls(used.toArrow()["bucket"].combine_chunks().sort(), max_terms)
-
     @property
     def count(self) -> int:
-        """The number of terms, with term 0 for all other words."""
-        return min(len(self.buckets), self.max_terms) + 1
+        return min(len(self.hashes), self.max_terms) + 1
 
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        places = self._places(hashes)
-        return places if len(self.buckets) <= self.max_terms else np.where(places, (places - 1) % self.max_terms + 1, 0)
-
-    def numbered(self, texts: pa.ListArray) -> pa.ListArray:
-        return map_words(texts, self.numbers)
-
-    def tokenised(self, texts: pa.Array) -> pa.ListArray:
-        """Like `word_hashes`, but all words without a term are `OTHER_WORD`, which keeps a stored corpus small."""
-        return map_words(word_hashes(texts), lambda hashes: np.where(self._places(hashes), hashes, OTHER_WORD))
+    @property
+    def of_code(self) -> np.ndarray:
+        return np.append(0, np.arange(len(self.hashes)) % self.max_terms + 1)
 
-    def _places(self, hashes: np.ndarray) -> np.ndarray:
-        return places_in(self.buckets, hashes & (BUCKETS - 1)) * (hashes != OTHER_WORD)
+    @property
+    def _code_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self.hashes))
+
+    def packed(self, texts: pa.ListArray) -> pa.Array:
+        """Lists of word hashes as the bytes of their codes."""
+        codes, offsets = places_in(self.hashes, texts.flatten()).astype(self._code_type), texts.offsets.to_numpy()
+        bounds = (offsets - offsets[0]) * codes.itemsize
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds), pa.py_buffer(codes)])
+
+    def unpacked(self, texts: pa.Array, vocabulary: pa.Array | None = None) -> Iterator[pa.ListArray]:
+        """Packed texts as lists of terms, or of places in a `vocabulary` of hashes, a bounded run at a time."""
+        numbers = self.of_code if vocabulary is None else np.append(0, places_in(vocabulary, self.hashes))
+        numbers, sizes = numbers.astype(np.int32), pc.binary_length(texts).to_numpy() // self._code_type.itemsize
+        for first, end in slice_bounds(sizes, WORDS_AT_ONCE):
+            codes = np.frombuffer(b"".join(as_bytes(texts[first:end])), self._code_type)
+            yield pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes[first:end])).astype(np.int32), numbers[codes])

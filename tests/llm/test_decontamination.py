@@ -17,7 +17,7 @@ from harvestcast.llm.decontamination import (
 )
 from harvestcast.llm.jobs import benchmark_leaks
 from harvestcast.llm.latent_space import fit_latent_space
-from harvestcast.llm.terms import OTHER_WORD, Terms, word_hashes
+from harvestcast.llm.terms import Terms, word_hashes
 from harvestcast.llm.word_index import WordIndex
 from tests.llm.corpus import Language, documents
 from tests.support import load, sample_dir
@@ -137,13 +137,23 @@ def test_items_with_their_rare_words_replaced_leak_as_a_brute_force_search_says(
     assert {(row.doc_id, row.item_id): row.overlap for row in found} == expected
 
 
-def test_words_beyond_the_bound_share_terms_but_keep_their_hashes(spark):
-    hashes = word_hashes(pa.array([" ".join(f"Word{n}," for n in range(50))])).flatten()
-    terms = Terms.of(spark.createDataFrame(pa.table({"word": hashes})), max_terms=10)
-    assert Counter(terms.numbers(hashes.to_numpy()).tolist()) == dict.fromkeys(range(1, terms.count), 5)
-    texts = terms.tokenised(pa.array(["skipped", "", " word7 unknown WORD8 "]))[1:]
-    assert texts.to_pylist() == [[], [hashes[7].as_py(), OTHER_WORD, hashes[8].as_py()]]
-    assert [list(map(bool, text)) for text in terms.numbered(texts).to_pylist()] == [[], [True, False, True]]
+@pytest.mark.parametrize("size", [250, 260, 70_000])
+def test_packed_words_share_terms_beyond_the_bound_but_stay_apart(size):
+    hashes = word_hashes(pa.array([" ".join(f"Word{n}," for n in range(size))])).flatten()
+    terms, texts = Terms(hashes, max_terms=10), ["word1", "", "word2 " * 200_000, f" word9 unknown WORD{size - 1} "]
+    packed = terms.packed(word_hashes(pa.array(texts))[1:])
+    assert [run.to_pylist() for run in terms.unpacked(packed)] == [[[], [3] * 200_000], [[10, 0, 10]]]
+    assert [run.to_pylist() for run in terms.unpacked(packed[2:], hashes)] == [[[10, 0, size]]]
+
+
+def test_a_benchmark_of_too_many_words_is_searched_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_WORDS", 10)
+    language = Language(11)
+    items = [(n, language.text(30)) for n in range(8)]
+    docs = documents(spark, [(99, "filler " * 200_000), *items]).coalesce(1)
+    rule = LeakRule(shard_bytes=sum(len(text.encode()) for _, text in items))
+    found = benchmark_matches(docs, spark.createDataFrame(items, ITEMS), rule).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(n, n) for n in range(8)]
 
 
 @pytest.mark.parametrize("rule", [LeakRule(), LeakRule(shard_bytes=40_000, max_terms=1_000)])
