@@ -14,7 +14,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestcast.llm.frames import stored, workspace
+from harvestcast.llm.frames import splittable, stored, workspace
 from harvestcast.llm.witnesses import GrowingTree
 from harvestcast.operators.row_streams import Rows, map_rows
 from harvestcast.sources.files import Scratch
@@ -98,7 +98,12 @@ def _append_blocks(nodes: DataFrame, shape: TreeShape) -> DataFrame:
 
 def _witnessed(scratch: Scratch, nodes: DataFrame, largest: int, shape: TreeShape) -> DataFrame:
     """Numbered nodes, each with the `top` of its tree and its `proof` up to there."""
-    tier, width = scratch.table(_append_blocks(nodes, shape)), shape.block_size
+    return _extended(scratch, scratch.table(_append_blocks(nodes, shape)), largest, shape)
+
+
+def _extended(scratch: Scratch, tier: DataFrame, largest: int, shape: TreeShape) -> DataFrame:
+    """Carry proofs on from the tops of their blocks to those of their trees, by appending the blocks' roots."""
+    width = shape.block_size
     if largest <= width:
         return tier
     roots = tier.where(F.col("position") % width == 0).selectExpr(
@@ -161,6 +166,32 @@ def _up_to_subroots(manifest: DataFrame, shape: TreeShape) -> DataFrame:
     )
 
 
+def _settled_sizes(listed: DataFrame, added: DataFrame, gone: DataFrame, shape: TreeShape) -> DataFrame:
+    """Per tree that changes, the number of `settled` leaves: those in the whole blocks before its first change."""
+    keyed = listed.select("tree", "position", F.struct("label").alias("key"))
+    firsts = added.groupBy("tree").agg(F.min(F.struct("label")).alias("first_added"))
+    before = keyed.join(splittable(firsts, "tree"), "tree").where("key < first_added")
+    counted = before.selectExpr("tree", "position + 1 AS position").union(firsts.selectExpr("tree", "0L"))
+    insertions = counted.groupBy("tree").agg(F.max("position").alias("position"))
+    changes = insertions.union(keyed.join(gone, "key", "left_semi").select(insertions.columns))
+    return changes.groupBy("tree").agg((F.min("position") - F.min("position") % shape.block_size).alias("settled"))
+
+
+def _regrown(scratch: Scratch, kept: DataFrame, rest: DataFrame, settled: DataFrame, shape: TreeShape) -> DataFrame:
+    """Append the `rest` of each tree after its `kept` leaves, whose witnesses hold up to the tops of their blocks."""
+    numbered, _ = _numbered(scratch, rest)
+    counts = settled.join(rest.groupBy("tree").count(), "tree", "left")
+    sizes = scratch.table(counts.selectExpr("tree", "settled", "settled + coalesce(count, 0) AS size"))
+    shifted = numbered.drop("size").join(sizes, "tree").withColumn("position", F.expr("position + settled"))
+
+    block = F.expr(f"position DIV {shape.block_size}")
+    inside = kept.join(sizes, "tree").withColumns({"block": block, "proof": F.slice("proof", 1, shape.block_height)})
+    needs_top = (F.col("position") % shape.block_size == 0) | (F.col("size") == shape.block_size)
+    reused = inside.withColumn("top", F.when(needs_top, F.unhex(fold_proof(_hex("digest"))))).drop("settled")
+    tier = scratch.table(_append_blocks(shifted.drop("settled"), shape).unionByName(reused))
+    return _extended(scratch, tier, sizes.agg(F.max("size")).first()[0] or 0, shape)
+
+
 def update_manifest(
     manifest: DataFrame,
     docs: DataFrame,
@@ -171,19 +202,24 @@ def update_manifest(
     """The manifest without the `removed` doc_ids, and with `docs` added or in place of all entries with their ids.
 
     It equals the manifest built from the changed corpus, given the same `fields` and arity, but reads none of the
-    earlier texts. Only the sources that change are appended again, from their listed leaves; all others keep
-    their witnesses up to their subroots. A null id is an id like any other, unknown removed ids are ignored,
-    and an id in both tables is replaced. Either table may be empty, and so may the manifest.
+    earlier texts. A source is appended again only from the block of its first change on, so new documents with
+    greater ids reopen at most one block of it. Earlier blocks keep their witnesses and count as one append each.
+    Every entry is written anew all the same, since its proof ends in another root.
+
+    A null id is an id like any other, unknown removed ids are ignored, and an id in both tables is replaced.
+    Either table may be empty, and so may the manifest.
     """
     listed, key = _up_to_subroots(manifest, shape), F.struct("label").alias("key")
     with workspace(docs.sparkSession) as scratch:
         added = scratch.table(_leaves(docs, fields))
         ids = added.select("label") if removed is None else added.select("label").union(removed.select("doc_id"))
-        keyed, gone = listed.select(*added.columns, key), ids.select(key).distinct()
-        touched = scratch.table(keyed.join(gone, "key").select("tree").union(added.select("tree")).distinct())
-        staying = keyed.join(touched, "tree", "left_semi").join(gone, "key", "left_anti").select(added.columns)
-        regrown = _witnessed(scratch, *_numbered(scratch, scratch.table(staying.union(added))), shape)
-        in_source = regrown.select(listed.columns).unionByName(listed.join(touched, "tree", "left_anti"))
+        gone = ids.select(key).distinct()
+        settled = scratch.table(_settled_sizes(listed, added, gone, shape))
+        touched = listed.join(settled, "tree")
+        reopened = touched.where("position >= settled").select(*added.columns, key).join(gone, "key", "left_anti")
+        rest = scratch.table(reopened.select(added.columns).union(added))
+        regrown = _regrown(scratch, touched.where("position < settled").drop("settled"), rest, settled, shape)
+        in_source = regrown.select(listed.columns).unionByName(listed.join(settled, "tree", "left_anti"))
         return _under_one_root(scratch, in_source, shape)
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from harvestcast.llm import jobs
+from harvestcast.llm import manifest as manifests
 from harvestcast.llm.manifest import (
     LEAF_FIELDS,
     TreeShape,
@@ -132,3 +133,35 @@ def test_updates_can_start_from_nothing_and_end_with_nothing(spark):
     emptied = update_manifest(built, one.limit(0), one)
     assert emptied.isEmpty()
     assert update_manifest(emptied, one).collect() == built.collect()
+
+
+def test_an_update_appends_only_from_the_block_of_the_first_change_on(spark, monkeypatch):
+    # Made-up sources, in blocks of 9 leaves. They grow at the end, by a level, in the middle and at the start,
+    # or shrink to exactly one block and to exactly two.
+    def document(source, n):
+        return 1000 * list(sizes).index(source) + n, source, "en", 1, str(n)
+
+    def counting(nodes, shape):
+        appended.append(dict(nodes.groupBy("tree").count().collect()))
+        return append_blocks(nodes, shape)
+
+    sizes, shape = {"end": 40, "level": 81, "middle": 30, "start": 12, "one": 11, "two": 20}, TreeShape(3, 2)
+    rows = [document(source, 2 * n) for source, size in sizes.items() for n in range(size)]
+    given = [document("end", 500), document("level", 500), document("middle", 41), document("start", -1)]
+    gone = [document("one", 18), document("one", 20), document("two", 36), document("two", 38)]
+    earlier, append_blocks, appended = build_manifest(spark.createDataFrame(rows, SCHEMA)), manifests._append_blocks, []
+    monkeypatch.setattr(manifests, "_append_blocks", counting)
+    later = update_manifest(earlier, *(spark.createDataFrame(own, SCHEMA) for own in (given, gone)), shape=shape)
+
+    assert appended[0] == {"+end": 5, "+level": 1, "+middle": 13, "+start": 13}
+    corpus = [row for row in rows if row not in gone] + given
+    assert_manifest(later, [dict(zip(LEAF_FIELDS, row, strict=True)) for row in corpus])
+    places = later.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("doc_id", "position")))["position"])
+    assert all(own == list(range(len(own))) for _, own in places.collect())
+
+
+def test_a_corpus_that_shrinks_to_one_whole_block_has_its_top_for_a_root(spark):
+    rows = [(n, "s", "en", 1, str(n)) for n in range(4)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    later = update_manifest(build_manifest(docs), docs.limit(0), docs.where("doc_id = 3"), shape=TreeShape(3, 1))
+    assert_manifest(later, [dict(zip(LEAF_FIELDS, row, strict=True)) for row in rows[:3]])
