@@ -44,12 +44,13 @@ READ_SCHEMA = (
 )
 
 
-def page_chunks(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def page_chunks(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES, crawl: str = "") -> DataFrame:
     """The chunk table of (page_id, url, html) rows. A null or empty page has one empty chunk.
 
-    A record's id follows from these three values, so that a retried task or a repeated row repeats it.
+    A record's id follows from these three values and the name of the `crawl`. So a retried task or a repeated
+    row repeats it, but a later capture of an unchanged page does not.
     """
-    name = F.md5(F.to_json(F.struct("page_id", "url", F.xxhash64("payload").alias("payload"))))
+    name = F.md5(F.concat(F.lit(crawl), F.to_json(F.struct("page_id", "url", F.xxhash64("payload").alias("payload")))))
     record_id = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
     last_no = F.expr(f"greatest(length(payload) - 1, 0) DIV {chunk_bytes}").cast("int")
     chunks = F.transform(
@@ -88,12 +89,16 @@ def _digest_records(rows: Rows) -> Rows:
         yield row | {"payload_bytes": size, "payload_digest": digest.hexdigest()}
 
 
-def _with_originals(records: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Name the `original` of every record that repeats a payload."""
-    keyed = records.withColumn("payload", F.struct("payload_digest", "payload_bytes"))
-    large = F.col("payload_bytes") >= min_revisit_bytes
-    kept = keyed.where(large).groupBy("payload").agg(F.max(F.struct("page_id", "record_id"))["record_id"].alias("kept"))
-    repeats = keyed.where(large).join(splittable(kept, "payload"), "payload")
+def _with_originals(records: DataFrame, archived: DataFrame | None, min_revisit_bytes: int) -> DataFrame:
+    """Name the `original` of every record that repeats a payload. An archived response beats any new record."""
+    payload, large = F.struct("payload_digest", "payload_bytes"), F.col("payload_bytes") >= min_revisit_bytes
+    holders = records.withColumn("is_archived", F.lit(False))
+    if archived is not None:
+        sound = archived.where((F.col("record_type") == RESPONSE) & (F.col("status") == "ok"))
+        holders = holders.union(sound.dropna(subset="record_id").select(*records.columns, F.lit(True)))
+    best = F.max(F.struct("is_archived", "page_id", "record_id"))["record_id"]
+    kept = holders.where(large).groupBy(payload.alias("payload")).agg(best.alias("kept"))
+    repeats = records.where(large).withColumn("payload", payload).join(splittable(kept, "payload"), "payload")
     named = repeats.select(*records.columns, F.nullif("kept", "record_id").alias("original"))
     return named.unionByName(records.where(~large), allowMissingColumns=True)
 
@@ -130,6 +135,7 @@ def write_chunks(
     captured_at: datetime | None = None,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     in_order: bool = False,
+    archived: DataFrame | None = None,
 ) -> None:
     """Write a chunk table as `.warc.gz` files into a new folder.
 
@@ -137,6 +143,9 @@ def write_chunks(
     record_id, is a response and the others revisit it. A repeated chunk is written once; an absent one
     fails the job. `in_order` promises that each record's chunks follow each other in one partition,
     which saves a shuffle. The table is read twice, since a header states its payload's size and digest.
+
+    `archived` lists the records of earlier crawls, as `read_records` gives them. A payload that one of their sound
+    responses holds is not stored again, but revisited. Read such crawls through a folder that holds them all.
     """
     if Location(chunks.sparkSession, folder).exists():
         raise DataError(f"{folder} exists already, and archives are never overwritten.")
@@ -150,7 +159,8 @@ def write_chunks(
     chunks = chunks.select(*CHUNK_COLUMNS)
     with workspace(chunks.sparkSession) as scratch:
         digested = map_rows(chunks if in_order else _in_record_order(chunks), _digest_records, RECORD_SCHEMA)
-        heads = _with_originals(scratch.table(digested.distinct()), min_revisit_bytes).withColumn("chunk_no", F.lit(-1))
+        records = _with_originals(scratch.table(digested.distinct()), archived, min_revisit_bytes)
+        heads = records.withColumn("chunk_no", F.lit(-1))
         rows = heads.unionByName(chunks.drop("page_id", "url"), allowMissingColumns=True)
         _write_lines(map_rows(_in_record_order(rows), lambda own: _as_lines(members(own)), "line binary"), folder)
 
@@ -161,6 +171,7 @@ def write_pages(
     captured_at: datetime | None = None,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     chunk_bytes: int = CHUNK_BYTES,
+    archived: DataFrame | None = None,
 ) -> None:
     """Archive (page_id, url, html) rows of any length, the html in UTF-8; see `write_chunks`.
 
@@ -168,7 +179,8 @@ def write_pages(
     Rows that agree in all three columns make one record. Other columns are ignored, and an empty table
     gives a folder without records.
     """
-    write_chunks(page_chunks(pages, chunk_bytes), folder, captured_at, min_revisit_bytes, in_order=True)
+    chunks = page_chunks(pages, chunk_bytes, crawl=Location(pages.sparkSession, folder).qualified())
+    write_chunks(chunks, folder, captured_at, min_revisit_bytes, in_order=True, archived=archived)
 
 
 def _file_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:

@@ -5,6 +5,7 @@ Neither direction holds more of a payload than one chunk.
 
 import base64
 import hashlib
+import re
 import string
 import zlib
 from collections.abc import Iterable, Iterator
@@ -152,11 +153,16 @@ def _status(fields: dict[str, str], sha1: bytes) -> str:
     return "digest_mismatch" if is_checked and declared not in (_labelled(sha1).lower(), f"sha1:{sha1.hex()}") else "ok"
 
 
+def _page_id(written: str) -> int | None:
+    """Other writers may use the field for something else than a 64-bit number; their records are sound all the same."""
+    return int(written) if re.fullmatch("-?[0-9]{1,19}", written) and -(2**63) <= int(written) < 2**63 else None
+
+
 def _identity(fields: dict[str, str]) -> dict[str, Any]:
     return {
         "record_id": fields.get("warc-record-id"),
         "record_type": fields.get("warc-type"),
-        "page_id": int(fields["page-id"]) if "page-id" in fields else None,
+        "page_id": _page_id(fields.get("page-id", "")),
         "url": fields.get("warc-target-uri"),
         "original": fields.get("warc-refers-to"),
     }
