@@ -19,7 +19,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestcast.llm import turn_edits
@@ -206,6 +206,27 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), part_
     return _repaired(alone.select("*", "context.*"), costs).union(_repaired(joined, costs))
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """Repaired parts as (conv_id, turn, role, text) rows again, numbered from 0 without gaps and ready to format.
+
+    `given_turn` is the number that a row came with, and `is_inserted` marks the empty turns that the repair added.
+    A conversation of which nothing is left has no row. Only the parts' sizes are added up, so the turns of a long
+    conversation never meet in one task.
+    """
+    cut, size = repaired.where("NOT whole"), F.size("turns")
+    before = F.sum(size).over(Window.partitionBy("conv_id").orderBy("part")) - size
+    shifted = cut.join(cut.select("part", before.alias("first_turn")), "part")
+    placed = repaired.where("whole").withColumn("first_turn", F.lit(0)).unionByName(shifted)
+    return placed.select("conv_id", "first_turn", F.posexplode("turns").alias("place", "said")).selectExpr(
+        "conv_id",
+        "first_turn + place AS turn",
+        "said.role",
+        "said.text",
+        "said.turn AS given_turn",
+        "said.text = '' AS is_inserted",
+    )
+
+
 def _sum_up(parts: Rows) -> Rows:
     for conv_id, own in groupby(parts, itemgetter("conv_id")):
         totals, audits, digest, separator = dict.fromkeys(COUNTS, 0), [], hashlib.sha256(), b""
