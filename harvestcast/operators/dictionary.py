@@ -27,6 +27,8 @@ LABEL_COLUMNS = [
     "unit_th",
     "unit_en",
 ]
+ENTRY_KEY = ["kind", "thai_name"]
+ENTRY_SCHEMA = "kind string, thai_name string, english_name string"
 
 
 def name_dictionary(mapping_files: DataFrame) -> DataFrame:
@@ -86,6 +88,20 @@ def untranslated_names(documents: DataFrame, dictionary: DataFrame) -> DataFrame
     return usage.join(dictionary, ["kind", "thai_name"], "left_anti")
 
 
+def changed_entries(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The kind and Thai name of every entry that was added, removed or translated differently."""
+    entry = [*ENTRY_KEY, "english_name"]
+    counts = earlier.select(entry).union(later.select(entry)).groupBy(entry).count()
+    return counts.where("count = 1").select(ENTRY_KEY).distinct()
+
+
+def rows_naming(clean_prices: DataFrame, entries: DataFrame) -> DataFrame:
+    """The rows that have a label for which one of the entries is looked up."""
+    own = (f"struct('{kind}' AS kind, {label}_th AS thai_name)" for kind, label in LABEL_OF_KIND.items())
+    labels = clean_prices.selectExpr("*", f"inline(array({', '.join(own)}))")
+    return labels.join(entries, ENTRY_KEY, "left_semi").select(clean_prices.columns).distinct()
+
+
 def mapped_keys(dictionary: DataFrame) -> DataFrame:
     """The distinct series `key` of the dictionary's products."""
     return dictionary.where("kind = 'product'").select(series_key(F.col("english_name")).alias("key")).distinct()

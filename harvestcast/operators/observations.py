@@ -17,6 +17,7 @@ from harvestcast.operators.dictionary import LABEL_COLUMNS, resolve_products
 PRICE_VALUES = ["price_min", "price_max", "price_mid", "price_spread"]
 WEATHER_VALUES = [*MEASURES, "latitude", "longitude", "timezone"]
 PROVENANCE = ["source_record_count", "latest_source_key", "fetched_at_utc"]
+FILE_KEY = ["market_id", "product_id", "latest_source_key"]
 
 
 def latest_fetch(
@@ -63,19 +64,31 @@ def _winning_prices(priced: DataFrame, values: Sequence[str]) -> DataFrame:
     return _clean(documents.price_observations(priced), [*DAY_KEY, "product_id"], values)
 
 
+def _file_labels(priced: DataFrame, dictionary: DataFrame) -> DataFrame:
+    resolved = resolve_products(priced, dictionary).withColumnRenamed("source_key", "latest_source_key")
+    return resolved.select(*FILE_KEY, *LABEL_COLUMNS).dropDuplicates(FILE_KEY)
+
+
 def clean_prices(scanned: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One translated row per market, day and product of the scanned raw files.
 
     Winners are chosen on narrow rows, and only then get the labels of their file. This reads
     `scanned` twice, so it should be stored or cached.
     """
-    priced, file = documents.price_documents(scanned), ["market_id", "product_id", "latest_source_key"]
-    resolved = resolve_products(priced, dictionary).withColumnRenamed("source_key", "latest_source_key")
-    labels = resolved.select(*file, *LABEL_COLUMNS).dropDuplicates(file)
-    labelled = _winning_prices(priced, PRICE_VALUES).join(labels, file, "left")
+    priced = documents.price_documents(scanned)
+    labelled = _winning_prices(priced, PRICE_VALUES).join(_file_labels(priced, dictionary), FILE_KEY, "left")
     return labelled.select(*DAY_KEY, "product_id", *LABEL_COLUMNS, *PRICE_VALUES, *PROVENANCE, *BY_MONTH)
 
 
+def relabelled(clean: DataFrame, scanned: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The clean price rows that came from the scanned files, with their labels under another dictionary.
+
+    The rows alone would not do: they don't tell whether a file brought an English name of its own.
+    """
+    labels = _file_labels(documents.price_documents(scanned), dictionary)
+    return clean.drop(*LABEL_COLUMNS).join(labels, FILE_KEY).select(clean.columns)
+
+
 def _keyed_prices(scanned: DataFrame, dictionary: DataFrame, values: Sequence[str]) -> DataFrame:
     resolved = resolve_products(documents.price_documents(scanned), dictionary)
     return _winning_prices(resolved, ["product_name_en_key", *values])

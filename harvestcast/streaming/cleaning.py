@@ -14,40 +14,52 @@ from harvestcast.operators import documents, observations
 from harvestcast.plans.cleaning import name_dictionary
 from harvestcast.session import cached
 from harvestcast.sources.datasets import empty_dataset, write_report
-from harvestcast.sources.files import Scratch, output_folder
-from harvestcast.sources.merged_table import MergedTable
+from harvestcast.sources.files import output_folder
+from harvestcast.sources.merged_table import MergedTable, replacing
+from harvestcast.sources.raw_zone import read_documents
 from harvestcast.sources.tables import spread
 from harvestcast.streaming.arrivals import BACKLOG_BATCHES, follow_raw_zone, for_each_batch, read_arrivals
+from harvestcast.streaming.translation import catch_up_translated
 
+Clean = Callable[[DataFrame], DataFrame]
 
-def _keep_clean(
-    spark: SparkSession,
-    data_dir: str | None,
-    raw_dir: str | None,
-    folder: str,
-    clean: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    batches: int,
-) -> DataFrame:
-    table = MergedTable(spark, f"{folder}/table", BY_MONTH)
-
-    def merge(files: DataFrame, batch_no: int) -> None:
-        if batch_no < table.batch_count:
-            return
-        with cached(documents.scan_documents(spread(files, "source_key"))) as scanned:
-            write_report(documents.malformed_files(scanned), folder, f"malformed_files/batch={batch_no}")
-            table.merge(clean(scanned), partial(observations.merge_clean, keys=keys))
 
+def _raw_files(spark: SparkSession, data_dir: str | None, raw_dir: str | None, folder: str, batches: int) -> DataFrame:
     if raw_dir is None:
-        stream = read_arrivals(spark, data_dir, "raw_documents", "landed_at", folder, batches)
-    else:
-        stream = follow_raw_zone(spark, raw_dir, folder, batches)
-    for_each_batch(stream, merge, folder)
+        return read_arrivals(spark, data_dir, "raw_documents", "landed_at", folder, batches)
+    return follow_raw_zone(spark, raw_dir, folder, batches)
+
+
+def _take(table: MergedTable, folder: str, clean: Clean, keys: Sequence[str], files: DataFrame, step: int) -> None:
+    if step < table.batch_count:
+        return
+    with cached(documents.scan_documents(spread(files, "source_key"))) as scanned:
+        write_report(documents.malformed_files(scanned), folder, f"malformed_files/batch={step}")
+        table.merge(clean(scanned), partial(observations.merge_clean, keys=keys))
+
+
+def _rows_of(table: MergedTable, clean: Clean, stream: DataFrame) -> DataFrame:
     if table.batch_count == 0:
-        return empty_dataset(spark, clean(documents.scan_documents(stream)).schema)
+        return empty_dataset(stream.sparkSession, clean(documents.scan_documents(stream)).schema)
     return table.read()
 
 
+class _LivePrices:
+    """The clean price table on its own, as `TranslatedTables`."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder, self.prices = folder, MergedTable(spark, f"{folder}/table", BY_MONTH)
+
+    def has_taken(self, step: int) -> bool:
+        return step < self.prices.batch_count
+
+    def take(self, files: DataFrame, names: DataFrame, step: int) -> None:
+        _take(self.prices, self._folder, partial(observations.clean_prices, dictionary=names), PRICE_KEY, files, step)
+
+    def restate(self, prices: DataFrame, _names: DataFrame, _step: int) -> None:
+        self.prices.merge(prices, replacing(PRICE_KEY))
+
+
 def stream_clean_prices(
     spark: SparkSession,
     data_dir: str | None,
@@ -56,12 +68,14 @@ def stream_clean_prices(
     raw_dir: str | None = None,
     mapping_dir: str | None = None,
 ) -> DataFrame:
-    """Keep the clean price table current, letting corrections of any age replace older prices."""
-    folder = f"{output_folder(spark, output_dir)}/live_prices"
-    with Scratch(spark) as scratch:
-        names = scratch.table(name_dictionary(spark, data_dir, mapping_dir))
-        clean = partial(observations.clean_prices, dictionary=names)
-        return _keep_clean(spark, data_dir, raw_dir, folder, clean, PRICE_KEY, batches)
+    """Keep the clean price table current, letting corrections of any age replace older prices.
+
+    If the name dictionaries have changed since the last run, the stored rows are translated anew.
+    """
+    folder, names = f"{output_folder(spark, output_dir)}/live_prices", name_dictionary(spark, data_dir, mapping_dir)
+    live, stream = _LivePrices(spark, folder), _raw_files(spark, data_dir, raw_dir, folder, batches)
+    catch_up_translated(live, stream, partial(read_documents, spark, data_dir, raw_dir), names, folder)
+    return _rows_of(live.prices, partial(observations.clean_prices, dictionary=names), stream)
 
 
 def stream_clean_weather(
@@ -73,4 +87,7 @@ def stream_clean_weather(
 ) -> DataFrame:
     """Keep the clean weather table current, including backfills of old days."""
     folder = f"{output_folder(spark, output_dir)}/live_weather"
-    return _keep_clean(spark, data_dir, raw_dir, folder, observations.clean_weather, DAY_KEY, batches)
+    table = MergedTable(spark, f"{folder}/table", BY_MONTH)
+    stream = _raw_files(spark, data_dir, raw_dir, folder, batches)
+    for_each_batch(stream, partial(_take, table, folder, observations.clean_weather, DAY_KEY), folder)
+    return _rows_of(table, observations.clean_weather, stream)
