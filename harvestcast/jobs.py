@@ -3,6 +3,7 @@
 from harvestcast.plans import (
     alarms,
     all_products,
+    calendar_backtest,
     cleaning,
     curation,
     cycle,
@@ -109,12 +110,15 @@ JOBS = {
         registration.latest_approved_model,
         registration.evaluate_saved_model,
         registration.pending_version_review,
+        registration.shadow_version_review,
         registration.train_evaluate_register,
         registration.retrain_on_drift,
         training.train_models,
         training.train_with_regressor,
         training.select_regressor,
         training.model_backtest,
+        calendar_backtest.calendar_baseline_metrics,
+        calendar_backtest.calendar_backtest,
         training.per_market_models,
         training.score_with_saved_model,
         training.single_target_forest,

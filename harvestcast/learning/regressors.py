@@ -136,9 +136,14 @@ class FittedRegressors:
     def is_saved_at(spark: SparkSession, path: str) -> bool:
         return Location(spark, f"{path}/{CARD_FILE}").exists()
 
+    @staticmethod
+    def card_at(spark: SparkSession, path: str) -> dict[str, Any]:
+        """What a saved model says of itself, without its pipeline being loaded."""
+        return json.loads(Location(spark, f"{path}/{CARD_FILE}").read_text())
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FittedRegressors":
-        card = json.loads(Location(spark, f"{path}/{CARD_FILE}").read_text())
+        card = cls.card_at(spark, path)
         fill_values = dict(zip(card.pop("inputs"), card.pop("fill_values"), strict=True))
         return cls(fill_values, **card, pipeline=PipelineModel.load(f"{path}/pipeline"))
 

@@ -1,20 +1,21 @@
 """Model versions: evaluating the registered ones, and offering new ones for approval."""
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestcast.columns import OVERALL
+from harvestcast.columns import DAY_KEY, OVERALL
 from harvestcast.config import MAPE_THRESHOLD, BoostingConfig, FeatureConfig, SplitConfig
 from harvestcast.functions.trees import MODEL_COLUMNS, MODEL_SCHEMA
 from harvestcast.learning.learners import learner_for
 from harvestcast.learning.per_market import FIT_KEY, fit_models
 from harvestcast.learning.regressors import FittedRegressors
-from harvestcast.operators import approvals, decisions, layout, monitoring, scoring, splits
+from harvestcast.learning.serving import score_versions, version_inputs
+from harvestcast.operators import approvals, decisions, layout, monitoring, scoring, shadow, splits
 from harvestcast.operators.features import newest_days
 from harvestcast.plans.features import filled_days, flat_features
 from harvestcast.plans.monitoring import stored_forecasts
@@ -44,11 +45,45 @@ def _evaluation_report(metrics: DataFrame) -> DataFrame:
     return listed.withColumn("targets", F.array_remove("metrics.target", OVERALL))
 
 
-def _holdout_errors(days: DataFrame, versions: DataFrame, config: FeatureConfig, split: SplitConfig) -> DataFrame:
-    validation = splits.holdout_split(splits.labelled_rows(days, config.targets), split).where("role = 'validation'")
-    records = validation.select("market_id", "train_rows", "validation_rows", *config.base_columns, *config.targets)
-    scored = scoring.score(records, versions.select(*VERSION_KEY, *MODEL_COLUMNS), config.base_columns)
-    return scoring.model_errors(scored, VERSION_KEY, config.targets)
+@dataclass(frozen=True)
+class _SavedVersions:
+    """The versions of a stored registry, or else of the `model_versions` table, and the days to judge them on."""
+
+    versions: DataFrame
+    days: DataFrame
+    inputs: list[str]
+    targets: list[str]
+    registry: ModelRegistry | None = None
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, registry_dir: str | None, config: FeatureConfig) -> "_SavedVersions":
+        if registry_dir is None:
+            versions = read_table(spark, data_dir, "model_versions")
+            return cls(versions, filled_days(spark, data_dir, config), config.base_columns, config.targets)
+        registry = ModelRegistry(spark, registry_dir)
+        return cls(registry.versions(), flat_features(spark, data_dir, config), config.inputs, config.targets, registry)
+
+    @property
+    def pending(self) -> DataFrame:
+        return self.versions.where(F.col("approval_status") == scoring.PENDING)
+
+    @property
+    def in_use(self) -> DataFrame:
+        return scoring.latest_approved(self.versions)
+
+    def models(self, versions: DataFrame) -> DataFrame:
+        if self.registry is None:
+            return versions.select(*VERSION_KEY, *MODEL_COLUMNS)
+        return self.registry.with_models(versions, *VERSION_KEY)
+
+    def score(self, days: DataFrame, models: DataFrame, *keep: str) -> DataFrame:
+        inputs = layout.named_inputs(days, self.inputs).alias("inputs")
+        return score_versions(days.select(*keep, *self.targets, inputs), models)
+
+    def holdout_errors(self, models: DataFrame, split: SplitConfig) -> DataFrame:
+        rows = splits.holdout_split(splits.labelled_rows(self.days, self.targets), split)
+        scored = self.score(rows.where("role = 'validation'"), models, *FIT_KEY)
+        return scoring.model_errors(scored, VERSION_KEY, self.targets)
 
 
 def evaluate_saved_model(
@@ -57,12 +92,16 @@ def evaluate_saved_model(
     output_dir: str | None = None,
     config: FeatureConfig = FeatureConfig(),
     split: SplitConfig = SplitConfig(),
+    registry_dir: str | None = None,
 ) -> DataFrame:
-    """Score every registered version on its market's holdout days, and store the approver's report."""
-    versions = read_table(spark, data_dir, "model_versions")
-    metrics = _holdout_errors(filled_days(spark, data_dir, config), versions, config, split)
-    described = versions.select("package_id", "approval_status", F.col("feature_columns").alias("inputs"))
-    report = _evaluation_report(metrics).join(described, "package_id")
+    """Score every registered version on its market's holdout days, and store the approver's report.
+
+    With `registry_dir`, these are the versions of a stored registry, shared MLlib models among them.
+    """
+    saved = _SavedVersions.of(spark, data_dir, registry_dir, config)
+    models = saved.models(saved.versions)
+    described = saved.versions.select("package_id", "approval_status").join(version_inputs(models), "package_id")
+    report = _evaluation_report(saved.holdout_errors(models, split)).join(described, "package_id")
     stored = write_report(report, output_folder(spark, output_dir), "evaluation").select("*", F.inline("metrics"))
     return stored.select(*VERSION_KEY, "target", "train_rows", "validation_rows", "mae", "rmse")
 
@@ -73,17 +112,39 @@ def pending_version_review(
     output_dir: str | None = None,
     config: FeatureConfig = FeatureConfig(),
     split: SplitConfig = SplitConfig(),
+    registry_dir: str | None = None,
 ) -> DataFrame:
     """Show an approver each waiting version's holdout error beside that of the version in use."""
-    versions = read_table(spark, data_dir, "model_versions")
-    pending, in_use = versions.where(F.col("approval_status") == scoring.PENDING), scoring.latest_approved(versions)
-    metrics = _holdout_errors(filled_days(spark, data_dir, config), pending.unionByName(in_use), config, split)
+    saved = _SavedVersions.of(spark, data_dir, registry_dir, config)
+    metrics = saved.holdout_errors(saved.models(saved.pending.unionByName(saved.in_use)), split)
     with Scratch(spark) as scratch:
         errors = scratch.table(metrics.where(F.col("target") == OVERALL))
-        review = approvals.version_review(pending, in_use, errors)
+        review = approvals.version_review(saved.pending, saved.in_use, errors)
         return write_report(review, output_folder(spark, output_dir), "pending_version_review")
 
 
+def shadow_version_review(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: FeatureConfig = FeatureConfig(),
+    registry_dir: str | None = None,
+) -> DataFrame:
+    """Compare each waiting version with the one in use, on the labelled days since both were created.
+
+    A final model is fitted on its holdout days too, which flatters the newer one; neither has seen these days.
+    Gives both overall errors, and on how many days the waiting version was better. Without such a day they are null.
+    """
+    saved = _SavedVersions.of(spark, data_dir, registry_dir, config)
+    with Scratch(spark) as scratch:
+        pairs = scratch.table(shadow.rivals(saved.pending, saved.in_use))
+        days = scratch.table(shadow.unseen_days(saved.days.dropna(subset=saved.targets), pairs))
+        models = saved.models(saved.pending.unionByName(saved.in_use.join(pairs, "market_id", "left_semi")))
+        scored = scoring.by_target(saved.score(days, models, *DAY_KEY), saved.targets)
+        review = shadow.shadow_review(pairs, scratch.table(shadow.daily_misses(scored)))
+        return write_report(review, output_folder(spark, output_dir), "shadow_version_review")
+
+
 def _evaluate_saved(known: DataFrame, data: TrainingSet, split: SplitConfig, path: str) -> DataFrame:
     """The report on each saved version, from the holdout days of the rows that it knows."""
     spark, validation = known.sparkSession, splits.holdout_split(known, split).where("role = 'validation'")
@@ -230,11 +291,12 @@ def retrain_on_drift(
     config: FeatureConfig = FeatureConfig(),
     split: SplitConfig = SplitConfig(),
     boosting: BoostingConfig = BoostingConfig(),
+    regressor: str | Estimator | None = None,
 ) -> DataFrame:
     """Retrain the markets whose latest measured error is too high, and show each new forecast.
 
     The new versions await approval, so the approved ones stay in use. A breaching run triggers one
-    version, however often the job sees it.
+    version, however often the job sees it. With a `regressor`, the drifting markets share one MLlib model.
     """
     output = output_folder(spark, output_dir)
     registry = ModelRegistry(spark, f"{output}/registry").adopt(data_dir)
@@ -252,12 +314,12 @@ def retrain_on_drift(
         drifting = scratch.table(drifting.join(splits.market_sizes(data.features, data.targets), "market_id"))
         write_report(drifting.where(~splits.can_train(split)), output, "drifting_markets_too_short")
         triggers = drifting.where(splits.can_train(split))
-        offer_versions(registry, data, triggers.withColumn("created_at", F.current_timestamp()), split, boosting)
+        dated = triggers.withColumn("created_at", F.current_timestamp())
+        offer_versions(registry, data, dated, split, boosting, regressor=regressor)
 
-        offered = registry.with_models(registry.versions().join(triggers, TRIGGER_KEY))
         version = ["trigger_run_date", "trigger_mape", "fitted_rows", "version_no", "approval_status"]
-        models = offered.select("market_id", *version, *MODEL_COLUMNS)
-        scored = scoring.score(newest_days(data.features, 1), models, data.inputs)
+        models = registry.with_models(registry.versions().join(triggers, TRIGGER_KEY), "market_id", *version)
+        scored = score_versions(scoring.as_entries(newest_days(data.features, 1), data.inputs), models)
         forecasts = scored.select("*", F.explode("predictions").alias("target", "prediction"))
         forecasts = forecasts.select("market_id", "target", *version, "date", "prediction")
         return replace_dataset(forecasts, f"{output}/retrained_forecasts")

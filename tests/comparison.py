@@ -19,7 +19,7 @@ SAME_NAMED_SQL = """
     median_imputation export_scoring_input latest_snapshot actual_vs_pred mape_by_run monitor_overall_mape
     latest_labelled_mape recent_comparisons recent_run_dates usable_actuals drift_drill
     live_error_vs_persistence mape_by_model_version register_monitoring_tables drift_alarm daily_alarm_states
-    latest_approved_model retraining_requests apply_version_decisions
+    latest_approved_model retraining_requests apply_version_decisions calendar_baseline_metrics
 """.split()
 BY_SQL = {name: name for name in SAME_NAMED_SQL} | {
     "stream_drift_alarm": "alarm_transitions",
