@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from typing import Self
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,7 @@ class _SavedVersions:
     registry: ModelRegistry | None = None
 
     @classmethod
-    def of(cls, spark: SparkSession, data_dir: str, registry_dir: str | None, config: FeatureConfig) -> "_SavedVersions":
+    def of(cls, spark: SparkSession, data_dir: str, registry_dir: str | None, config: FeatureConfig) -> Self:
         if registry_dir is None:
             versions = read_table(spark, data_dir, "model_versions")
             return cls(versions, filled_days(spark, data_dir, config), config.base_columns, config.targets)
