@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestcast.columns import DAY_KEY
 from harvestcast.config import FeatureConfig
 from harvestcast.functions.trees import MODEL_COLUMNS
 from harvestcast.learning.serving import score_versions
@@ -15,7 +16,7 @@ from harvestcast.session import run_together
 from harvestcast.sources.datasets import in_partitions, partitions_of, read_dataset, replace_partitions, write_report
 from harvestcast.sources.files import Scratch, output_folder
 from harvestcast.sources.registry import ModelRegistry
-from harvestcast.sources.scoring_files import write_raw_predictions, write_scoring_input
+from harvestcast.sources.scoring_files import read_flat_inputs, write_raw_predictions, write_scoring_input
 from harvestcast.sources.tables import read_table, spread
 
 RECORD_COLUMNS = ["request_id", "position", "market_id", "run_date", "date"]
@@ -45,9 +46,11 @@ def export_scoring_input(
     config: FeatureConfig = FeatureConfig(),
 ) -> DataFrame:
     """Write each market's newest feature rows, without targets, as a payload with its manifest."""
+    folder = f"{output_folder(spark, output_dir)}/scoring_input"
     with Scratch(spark) as scratch:
         newest = scratch.table(latest_features(spark, data_dir, lookback_days, config, features_dir))
-        _, written = write_scoring_input(newest, run_date, f"{output_folder(spark, output_dir)}/scoring_input")
+        manifest = write_scoring_input(newest, run_date, folder)
+        written = manifest.join(read_flat_inputs(newest, run_date, folder), DAY_KEY)
     return pack_inputs(written, ["market_id", "row_id", "run_date", "date"], config)
 
 
