@@ -32,6 +32,7 @@ CURVE_SCHEMA = (
     "train_rmse double, validation_rmse double"
 )
 ROWS_PER_TASK = 10_000
+SMALL_TASKS, ROWS_PER_LARGE_TASK = 12, 250_000
 COLUMN_PARAMS = {"featuresCol": "features", "labelCol": "label", "predictionCol": "prediction"}
 CARD_FILE = "model_card.json"
 
@@ -161,6 +162,14 @@ def _assembly(fill_values: dict[str, float]) -> list[Transformer]:
     ]
 
 
+def _fit_tasks(row_count: int) -> int:
+    """A few small tasks, and more only once these are large; the cluster has no say, so it can't change a model.
+
+    For every level of its trees a task shuffles a histogram of each node, input and bin, however few rows it has.
+    """
+    return min(math.ceil(row_count / ROWS_PER_TASK), max(SMALL_TASKS, math.ceil(row_count / ROWS_PER_LARGE_TASK)))
+
+
 def _fit_target(estimator: Estimator, examples: DataFrame, target: str) -> list[Transformer]:
     names = {estimator.getParam(param): name for param, name in COLUMN_PARAMS.items() if estimator.hasParam(param)}
     model = estimator.copy(names).fit(_labelled(examples, target))
@@ -181,7 +190,7 @@ def fit_regressors(
     row_count, stages = medians[inputs[0]].value_count + medians[inputs[0]].null_count, _assembly(fill_values)
     if row_count == 0:
         return FittedRegressors(fill_values, [], settings, 0, PipelineModel(stages))
-    ordered = train.repartition(math.ceil(row_count / ROWS_PER_TASK), *DAY_KEY).sortWithinPartitions(*DAY_KEY)
+    ordered = train.repartition(_fit_tasks(row_count), *DAY_KEY).sortWithinPartitions(*DAY_KEY)
     with cached(ordered.select(array_to_vector(filled_array(fill_values)).alias("features"), *targets)) as examples:
         for own in run_together(train.sparkSession, *(partial(_fit_target, regressor, examples, t) for t in targets)):
             stages += own
