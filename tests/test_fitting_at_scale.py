@@ -1,9 +1,12 @@
 """What a model that all markets share costs in tasks, shuffles and copies of its rows."""
 
+import time
+
 import pytest
 from pyspark.ml.regression import LinearRegression
 
 from harvestcast.learning import regressors
+from harvestcast.session import run_together
 
 
 @pytest.fixture
@@ -19,3 +22,28 @@ def test_more_rows_make_larger_tasks_before_they_make_more(days, monkeypatch):
     regressors.fit_regressors(days, ["x"], ["t1"], LinearRegression())
     assert (len(tasks[0]), sum(map(len, tasks[0]))) == (12, 100)
     assert [regressors._fit_tasks(rows) for rows in (3_000_000, 30_000_000)] == [12, 120]
+
+
+def test_large_fits_take_turns_with_two_targets_at_a_time(spark, days, monkeypatch):
+    running, seen, targets = [], [], [f"t{n}" for n in range(5)]
+
+    def fit_target(_estimator, _examples, target):
+        running.append(target)
+        time.sleep(0.3)
+        seen.append((target, len(running)))
+        running.remove(target)
+        return []
+
+    monkeypatch.setattr(regressors, "LARGE_FIT_ROWS_PER_CORE", 0)
+    monkeypatch.setattr(regressors, "_fit_target", fit_target)
+    run_together(spark, *[lambda: regressors.fit_regressors(days, ["x"], targets, LinearRegression())] * 2)
+    assert sorted(target for target, _ in seen) == sorted(targets * 2)
+    assert max(at_once for _, at_once in seen) == 2
+
+
+def test_a_fit_frees_the_shuffle_of_its_rows(spark, days):
+    shuffles = spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses()
+    with regressors._held(days.repartition(3, "market_id")) as rows:
+        assert len(rows.collect()) == 100
+        newest = max(map(int, shuffles.keys().mkString(" ").split()))
+    assert not shuffles.contains(newest)
