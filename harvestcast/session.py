@@ -17,6 +17,9 @@ DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Calendars, windows and tree walks do much work per shuffled byte, so keep small stages wide.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # A day's observation takes about ten bytes in a file or shuffle, and over ten times that in a sort or aggregate.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # The JVM only interprets methods of over 8,000 bytes, so a stage that long is faster in parts.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams that accept rows of any age never drop state, so it belongs on disk rather than in the heap.
@@ -29,6 +32,8 @@ LOCAL_DEFAULTS = {
     # On one machine, listing folders directly is faster than starting a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+INPUT_BYTES_PER_PARTITION = 4 * 2**20
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -44,6 +49,13 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for an input. Adaptive execution merges them, but cannot add any."""
+    wanted = input_bytes // INPUT_BYTES_PER_PARTITION
+    if wanted > int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(INITIAL_PARTITIONS, wanted)
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session; without `master`, the one that spark-submit names is used."""
     builder = SparkSession.builder.appName("harvestcast").config(

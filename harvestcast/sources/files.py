@@ -35,6 +35,10 @@ class Location:
         """The number of files at or below the path."""
         return self._system.getContentSummary(self._path).getFileCount()
 
+    def total_bytes(self) -> int:
+        """The size of the files at or below the path; 0 if there are none."""
+        return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def size_and_time(self) -> tuple[int, int]:
         """A file's bytes, and the millisecond at which it was last changed."""
         status = self._system.getFileStatus(self._path)

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from harvestcast.columns import MEASURES
 from harvestcast.errors import DataError
 from harvestcast.functions.trees import MODEL_SCHEMA
-from harvestcast.session import apply_defaults
+from harvestcast.session import apply_defaults, widen_shuffles
+from harvestcast.sources.files import Location
 
 SCHEMAS = {
     "price_history": (
@@ -58,6 +59,7 @@ def read_table(spark: SparkSession, data_dir: str | None, name: str) -> DataFram
     reader = apply_defaults(spark).read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
+        widen_shuffles(spark, Location(spark, table_path(data_dir, name)).total_bytes())
     return reader.parquet(table_path(data_dir, name))
 
 
