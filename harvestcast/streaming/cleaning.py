@@ -35,7 +35,7 @@ def _take(table: MergedTable, folder: str, clean: Clean, keys: Sequence[str], fi
         return
     with cached(documents.scan_documents(spread(files, "source_key"))) as scanned:
         write_report(documents.malformed_files(scanned), folder, f"malformed_files/batch={step}")
-        table.merge(clean(scanned), partial(observations.merge_clean, keys=keys))
+        table.merge(clean(scanned), partial(observations.merge_clean, keys=keys), gathers=True)
 
 
 def _rows_of(table: MergedTable, clean: Clean, stream: DataFrame) -> DataFrame:
