@@ -85,7 +85,7 @@ def fit_model(toxic: Sequence[str], ordinary: Sequence[str], max_entries: int =
     bad, good = (sorted(set(map(fold, texts))) for texts in (toxic, ordinary))
     if not bad or not good:
         return ToxicityModel(Dictionaries(b"", b""), 0, (float(np.log((len(bad) + 1) / (len(good) + 1))), 0, 0, 0))
-    stems = [{stem for word in set(text.split()) for stem in _stems(word)} for text in bad]
+    stems = _held_stems(bad)
     words = [Counter(word for text in good[part::FOLDS] for word in set(text.split())) for part in range(FOLDS)]
 
     gains, labels = [], []
@@ -128,7 +128,14 @@ def _stems(word: bytes) -> list[bytes]:
     return [spaced[:size] for size in range(MIN_MATCH, min(len(spaced), MAX_STEM) + 1)]
 
 
-def _train_dictionaries(toxic_stems: list[set[bytes]], ordinary_words: Counter, max_entries: int) -> Dictionaries:
+def _held_stems(texts: Iterable[bytes]) -> list[list[bytes]]:
+    """Each text's distinct stems. Texts share most of them, so they also share the one copy that is kept of each."""
+    copies: dict[bytes, bytes] = {}
+    distinct = ({stem for word in set(text.split()) for stem in _stems(word)} for text in texts)
+    return [[copies.setdefault(stem, stem) for stem in held] for held in distinct]
+
+
+def _train_dictionaries(toxic_stems: list[list[bytes]], ordinary_words: Counter, max_entries: int) -> Dictionaries:
     in_toxic = Counter(stem for held in toxic_stems for stem in held)
     in_ordinary, ordinary_total = Counter(), 0
     for word, texts in ordinary_words.items():
