@@ -47,3 +47,13 @@ def test_a_fit_frees_the_shuffle_of_its_rows(spark, days):
         assert len(rows.collect()) == 100
         newest = max(map(int, shuffles.keys().mkString(" ").split()))
     assert not shuffles.contains(newest)
+
+
+def test_a_fit_frees_the_shuffles_that_its_medians_needed(spark, days):
+    def held_shuffles():
+        return set(spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses().keys().mkString(" ").split())
+
+    before = held_shuffles()
+    fitted = regressors.fit_regressors(days.repartition("market_id"), ["x"], ["t1"], LinearRegression())
+    assert (fitted.fitted_rows, fitted.fill_values) == (100, {"x": 49})
+    assert held_shuffles() <= before
