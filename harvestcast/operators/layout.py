@@ -70,8 +70,11 @@ def _input_fields(wide: DataFrame) -> list[str]:
     return wide.schema[OTHER_INPUTS].dataType.valueType.names
 
 
-def _cells(wide: DataFrame) -> Column:
-    """The row's own series as structs with the fields of the long table. Absent targets are null."""
+def _all_cells(wide: DataFrame) -> Column:
+    """The flat series and the row's others as structs with the fields of the long table. Absent targets are null.
+
+    It uses no lambda, since Spark interprets those and all that they contain instead of compiling them.
+    """
     fields, present = _input_fields(wide), set(wide.columns)
 
     def flat_cell(series: str) -> str:
@@ -80,22 +83,24 @@ def _cells(wide: DataFrame) -> Column:
         return f"struct('{series}' AS series, {', '.join(values)})"
 
     flat = [name.removesuffix("_was_missing") for name in wide.columns if name.endswith("_was_missing")]
-    others = F.zip_with(
-        F.map_entries(OTHER_INPUTS),
-        F.map_values(OTHER_TARGETS) if OTHER_TARGETS in present else F.array().cast("array<double>"),
-        lambda entry, target: F.struct(
-            entry["key"].alias("series"),
-            *(entry["value"][field].alias(field) for field in fields),
-            target.alias(TARGET_FIELD),
-        ),
+    targets = F.map_values(OTHER_TARGETS) if OTHER_TARGETS in present else F.array().cast("array<double>")
+    others = F.arrays_zip(
+        F.map_keys(OTHER_INPUTS).alias("series"),
+        *(F.map_values(OTHER_INPUTS)[field].alias(field) for field in fields),
+        targets.alias(TARGET_FIELD),
     )
-    listed = F.filter(F.expr(f"array({', '.join(map(flat_cell, flat))})"), lambda cell: cell["was_missing"].isNotNull())
-    return F.concat(listed, others)
+    return F.concat(F.expr(f"array({', '.join(map(flat_cell, flat))})"), others)
+
+
+def _cells(wide: DataFrame) -> Column:
+    """The cells of those series that the row's market has."""
+    return F.filter(_all_cells(wide), lambda cell: cell["was_missing"].isNotNull())
 
 
 def to_long(wide: DataFrame) -> DataFrame:
     """The inverse of `to_wide`."""
-    return wide.select(*DAY_KEY, F.inline(_cells(wide))).select(*SERIES_DAY_KEY, *_input_fields(wide), TARGET_FIELD)
+    cells = wide.select(*DAY_KEY, _all_cells(wide).alias("cells")).select(*DAY_KEY, F.inline_outer("cells"))
+    return cells.where("was_missing IS NOT NULL").select(*SERIES_DAY_KEY, *_input_fields(wide), TARGET_FIELD)
 
 
 def own_inputs(wide: DataFrame) -> Column:

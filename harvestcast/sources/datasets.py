@@ -51,7 +51,7 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType | str) -> Da
     if not Location(spark, path).exists():
         return empty_dataset(spark, schema)
     declared = _struct_type(schema)
-    return spark.read.schema(declared).parquet(path).to(declared)
+    return spark.read.schema(declared).parquet(path).select(*(f"`{name}`" for name in declared.names))
 
 
 def replace_dataset(
