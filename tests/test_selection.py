@@ -6,7 +6,7 @@ import pytest
 
 from harvestcast import BoostingConfig, SplitConfig
 from harvestcast.cli import build_parser, job_arguments
-from harvestcast.learning import selection
+from harvestcast.learning import regressors, selection
 from harvestcast.learning.learners import learner_for, load_model
 from harvestcast.operators import splits
 from harvestcast.plans import training
@@ -42,6 +42,20 @@ def test_the_earlier_folds_decide_even_if_the_holdout_rows_disagree(spark, tmp_p
     assert training.select_regressor(spark, None, str(output), features_dir, [STEP], split=too_much).isEmpty()
 
 
+def test_candidates_share_a_folds_rows_and_the_chosen_one_fits_no_fold_twice(spark, tmp_path, monkeypatch):
+    toy_features([1]).drop(columns="never").to_parquet(features_dir := str(tmp_path / "features.parquet"), index=False)
+    prepared, fitted, medians, fit = [], [], regressors.pooled_medians, regressors._fit_target
+    monkeypatch.setattr(regressors, "pooled_medians", lambda *given: prepared.append(given) or medians(*given))
+    monkeypatch.setattr(regressors, "_fit_target", lambda *given: fitted.append(given) or fit(*given))
+    result = training.select_regressor(spark, None, str(tmp_path / "chosen"), features_dir, [STEP], [LINE, TREE])
+    assert (len(prepared), len(fitted)) == (4, 6)
+
+    assert {row.model for row in result.where("is_chosen").collect()} == {"decision_tree"}
+    training.train_models(spark, None, str(tmp_path / "named"), features_dir, [STEP], regressor=TREE)
+    chosen, named = (json_lines(tmp_path / name / "reports/comparison_report") for name in ("chosen", "named"))
+    assert chosen == named
+
+
 def test_the_markets_own_trees_can_be_a_candidate(spark):
     features = spark.createDataFrame(toy_features([1]).drop(columns="never"))
     folds = selection.earlier_folds(splits.labelled_rows(features, [STEP]), SplitConfig(folds=2))
