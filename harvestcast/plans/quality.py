@@ -10,6 +10,7 @@ from harvestcast.config import FeatureConfig
 from harvestcast.functions.values import month_columns
 from harvestcast.operators import features, layout, quality, series
 from harvestcast.plans.features import current_history, flat_features, forward_fill
+from harvestcast.session import shuffle_width
 from harvestcast.sources.datasets import replace_dataset, write_report
 from harvestcast.sources.files import Scratch, output_folder
 from harvestcast.sources.tables import read_table
@@ -26,7 +27,9 @@ def _gate(data_dir: str, prices: DataFrame, weather: DataFrame, config: FeatureC
     markets = read_table(prices.sparkSession, data_dir, "price_history").select("market_id")
     markets = markets.union(read_table(prices.sparkSession, data_dir, "weather_history").select("market_id"))
     observed_days = features.price_weather_wide(prices, weather).select(*DAY_KEY)
-    days = features.densify(observed_days).withColumns(month_columns())
+    # Bare days shuffle as a few bytes each, so tasks that are merged by size would sort and count millions of them.
+    by_market = observed_days.repartition(shuffle_width(prices.sparkSession), "market_id")
+    days = features.densify(by_market).withColumns(month_columns())
     listed = prices.select("market_id", F.concat(F.lit(PRICE_PREFIX), "product_key").alias("name")).distinct()
     names = listed.join(observed_days.select("market_id").distinct(), "market_id")
     required = [price_column(key) for key in config.tracked_keys]

@@ -49,10 +49,15 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The partitions that a shuffle starts with, before adaptive execution merges any."""
+    return int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Start shuffles with enough partitions for an input. Adaptive execution merges them, but cannot add any."""
     wanted = input_bytes // INPUT_BYTES_PER_PARTITION
-    if wanted > int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+    if wanted > shuffle_width(spark):
         spark.conf.set(INITIAL_PARTITIONS, wanted)
 
 

@@ -1,6 +1,7 @@
 """A task's share of the history stays bounded as that grows."""
 
-from harvestcast import session
+from harvestcast import FeatureConfig, session
+from harvestcast.plans import features, quality
 from harvestcast.sources.tables import read_table
 
 
@@ -21,3 +22,11 @@ def test_scans_and_shuffles_get_more_tasks_as_the_history_grows(spark, tmp_path)
     read_table(own, made_up_history(tmp_path / "small", 64), "price_history")
     assert own.conf.get(session.INITIAL_PARTITIONS) == "400"
     assert own.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
+def test_the_gate_counts_calendar_days_in_as_many_tasks_as_the_history_needs(spark, awkward, monkeypatch):
+    own = spark.newSession()
+    own.conf.set(session.INITIAL_PARTITIONS, 11)
+    monkeypatch.setattr(quality.quality, "validation_report", lambda _markets, _prices, _weather, days, *_: days)
+    days = quality._gate(awkward, *features.current_history(own, awkward), FeatureConfig())
+    assert days.rdd.getNumPartitions() == 11
