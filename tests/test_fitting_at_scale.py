@@ -1,6 +1,7 @@
 """What a model that all markets share costs in tasks, shuffles and copies of its rows."""
 
 import time
+from threading import Barrier
 
 import pytest
 from pyspark.ml.regression import LinearRegression
@@ -57,3 +58,12 @@ def test_a_fit_frees_the_shuffles_that_its_medians_needed(spark, days):
     fitted = regressors.fit_regressors(days.repartition("market_id"), ["x"], ["t1"], LinearRegression())
     assert (fitted.fitted_rows, fitted.fill_values) == (100, {"x": 49})
     assert held_shuffles() <= before
+
+
+def test_large_fits_of_boosted_trees_run_their_targets_together(days, monkeypatch):
+    targets = [f"t{n}" for n in range(5)]
+    everyone, met = Barrier(len(targets), timeout=20), []
+    monkeypatch.setattr(regressors, "LARGE_FIT_ROWS_PER_CORE", 0)
+    monkeypatch.setattr(regressors, "_fit_target", lambda *_: met.append(everyone.wait()) or [])
+    regressors.fit_regressors(days, ["x"], targets, regressors.boosted_trees())
+    assert sorted(met) == [0, 1, 2, 3, 4]
